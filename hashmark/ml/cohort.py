@@ -1,0 +1,162 @@
+"""A group of trees that grow together, and the arithmetic that tasks do for them.
+
+Inputs are bin numbers, 0 standing for a missing value. A histogram cell is one complex number: the
+sum of the residuals in its real part and the number of rows in its imaginary part, so that one
+addition updates both.
+"""
+
+from dataclasses import dataclass, field
+
+import numpy as np
+
+from hashmark.ml.settings import BoosterSettings
+from hashmark.ml.trees import LEAF, NODE
+
+BINS = 32
+
+# A node sends rows with a bin up to `cut` left. One that is not split sends all rows left.
+SPLIT = np.dtype(
+    [
+        ("feature", "int32"),
+        ("cut", "uint8"),
+        ("missing_left", "bool"),
+        ("gain", "float64"),
+        ("left_value", "float64"),
+        ("right_value", "float64"),
+    ]
+)
+UNSPLIT = np.array((0, BINS, True, 0, 0, 0), SPLIT)
+
+
+@dataclass(eq=False)
+class Cohort:
+    """Trees of one fit that are all equally deep.
+
+    `levels[d][t, p]` is the split of tree t at position p of depth d; its children are at
+    positions 2p and 2p + 1 of the next level.
+    """
+
+    fit: int
+    settings: BoosterSettings
+    columns: np.ndarray
+    salts: np.ndarray
+    levels: list[np.ndarray] = field(default_factory=list)
+
+    @classmethod
+    def sow(cls, fit: int, settings: BoosterSettings, n_inputs: int) -> list["Cohort"]:
+        """All cohorts of a fit, each tree with its own draw of inputs and of rows."""
+        random = np.random.default_rng(settings.seed)
+        width = max(1, round(settings.colsample_bytree * n_inputs))
+        columns = np.sort(random.random((settings.n_estimators, n_inputs)).argsort()[:, :width])
+        salts = random.integers(2**32, size=settings.n_estimators, dtype="uint32") | 1
+        count = min(settings.cohorts, settings.n_estimators)
+        shares = zip(np.array_split(columns, count), np.array_split(salts, count))
+        return [cls(fit, settings, *share) for share in shares]
+
+    @property
+    def is_grown(self) -> bool:
+        """Whether the trees have reached their full depth."""
+        return len(self.levels) == self.settings.max_depth
+
+    def leaf_values(self) -> np.ndarray:
+        """What each position below the last level adds to a prediction, per tree.
+
+        k trees that each remove a share r of an error together remove 1 - (1 - r)^k of it. The
+        cohort's trees have fitted the same residuals, so they divide that step between them.
+        """
+        size, last = len(self.columns), self.levels[-1]
+        step = (1 - (1 - self.settings.learning_rate) ** size) / size
+        return step * np.stack([last["left_value"], last["right_value"]], axis=2).reshape(size, -1)
+
+    def positions(self, tree: int, bins: np.ndarray) -> np.ndarray:
+        """Where each row of `bins` stands below the levels that a tree has so far."""
+        position = np.zeros(len(bins), np.intp)
+        row_start = np.arange(0, bins.size, bins.shape[1])
+        for level in self.levels:
+            splits = level[tree]
+            goes_right = np.arange(BINS) > splits["cut"][:, None]
+            goes_right[:, 0] = ~splits["missing_left"]
+            child = 2 * np.arange(len(splits))[:, None] + goes_right
+            own_bin = bins.take(row_start + splits["feature"].astype(np.intp).take(position))
+            position = child.take(position * BINS + own_bin)
+        return position
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        """What the grown trees together add to each row's prediction."""
+        values = self.leaf_values()
+        return sum(values[tree].take(self.positions(tree, bins)) for tree in range(len(values)))
+
+    def histograms(
+        self, tree: int, bins: np.ndarray, draws: np.ndarray, residuals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The open positions of a tree that rows reach, and for each its [input, bin] cells."""
+        drawn = np.flatnonzero(draws * self.salts[tree] < self.settings.subsample * 2**32)
+        bins, cells = bins.take(drawn, axis=0), residuals.take(drawn) + 1j
+        position = self.positions(tree, bins)
+        is_reached = np.bincount(position) > 0
+        first_cell = ((is_reached.cumsum() - 1) * BINS).take(position)
+        totals = np.zeros((self.columns.shape[1], is_reached.sum(), BINS), complex)
+        for total, column in zip(totals, self.columns[tree].tolist()):
+            np.add.at(total.reshape(-1), first_cell + bins[:, column], cells)
+        return np.flatnonzero(is_reached), totals.swapaxes(0, 1)
+
+    def best_splits(self, trees: np.ndarray, histograms: np.ndarray) -> np.ndarray:
+        """For nodes of the given trees, the split that removes the most penalised error."""
+        node = np.arange(len(histograms))
+        whole = histograms[:, 0].sum(axis=1)
+        missing, known = histograms[:, :, :1], histograms[:, :, 1:-1].cumsum(axis=2)
+        left = np.stack([known + missing, known], axis=1)
+        right = whole[:, None, None, None] - left
+        merit = self._merit(left) + self._merit(right)
+        merit[np.minimum(left.imag, right.imag) < self.settings.min_child_weight] = -np.inf
+        side, slot, cut = np.unravel_index(merit.reshape(len(node), -1).argmax(1), merit.shape[1:])
+        best = node, side, slot, cut
+        left, right, gain = left[best], right[best], merit[best] - self._merit(whole)
+        splits = np.empty(len(node), SPLIT)
+        splits["feature"], splits["cut"], splits["gain"] = self.columns[trees, slot], cut + 1, gain
+        # A node that has met no missing value sends later ones the way that most rows go.
+        has_missing = missing[node, slot, 0].imag > 0
+        splits["missing_left"] = np.where(has_missing, side == 0, left.imag >= right.imag)
+        splits["right_value"] = self._value(right)
+        is_worthwhile = gain > self.settings.gamma
+        splits[~is_worthwhile] = UNSPLIT
+        splits["left_value"] = self._value(np.where(is_worthwhile, left, whole))
+        return splits
+
+    def _pull(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Residual sums less the L1 penalty, and row counts plus the L2 penalty."""
+        alpha = self.settings.reg_alpha
+        sums = np.ascontiguousarray(cells.real)
+        return sums - sums.clip(-alpha, alpha), np.maximum(cells.imag, 1) + self.settings.reg_lambda
+
+    def _value(self, cells: np.ndarray) -> np.ndarray:
+        pull, weight = self._pull(cells)
+        return pull / weight
+
+    def _merit(self, cells: np.ndarray) -> np.ndarray:
+        pull, weight = self._pull(cells)
+        return pull * pull / weight
+
+    def as_trees(self, edges: np.ndarray) -> list[np.ndarray]:
+        """The grown trees as node arrays; `edges[input, cut - 1]` turns a cut into a threshold."""
+        leaves = self.leaf_values()
+        splits = np.concatenate(self.levels, axis=1)
+        n_trees, n_inner = splits.shape
+        is_split = splits["cut"] < BINS
+        # In this layout the children of node i are 2i + 1 and 2i + 2.
+        is_reached = np.ones((n_trees, 2 * n_inner + 1), bool)
+        for node in range(n_inner):
+            is_reached[:, 2 * node + 1] = is_reached[:, node]
+            is_reached[:, 2 * node + 2] = is_reached[:, node] & is_split[:, node]
+        is_kept = is_reached & np.hstack([is_split, np.ones_like(leaves, bool)])
+        place = is_kept.cumsum(axis=1) - 1
+        for node in reversed(range(n_inner)):
+            place[:, node] = np.where(is_split[:, node], place[:, node], place[:, 2 * node + 1])
+        nodes = np.zeros(is_kept.shape, NODE)
+        inner, outer = nodes[:, :n_inner], nodes[:, n_inner:]
+        inner["feature"], inner["gain"] = splits["feature"], splits["gain"]
+        inner["threshold"] = edges[splits["feature"], np.where(is_split, splits["cut"] - 1, 0)]
+        inner["on_less"], inner["on_else"] = place[:, 1::2], place[:, 2::2]
+        inner["on_missing"] = np.where(splits["missing_left"], inner["on_less"], inner["on_else"])
+        outer["feature"], outer["leaf"] = LEAF, leaves
+        return [tree[kept] for tree, kept in zip(nodes, is_kept)]
