@@ -13,7 +13,7 @@ def is_finite(number: str) -> str:
 
 def finite(number: str) -> str:
     """The number as a double, or null unless it is finite."""
-    return f"CASE WHEN {is_finite(number)} THEN double({number}) END"
+    return f"if({is_finite(number)}, double({number}), NULL)"
 
 
 def clipped(number: str, bounds: tuple[float, float] | None) -> str:
@@ -21,7 +21,7 @@ def clipped(number: str, bounds: tuple[float, float] | None) -> str:
     if bounds is None:
         return finite(number)
     low, high = map(double_literal, bounds)
-    return f"CASE WHEN {is_finite(number)} THEN least(greatest(double({number}), {low}), {high}) END"
+    return f"if({is_finite(number)}, least(greatest(double({number}), {low}), {high}), NULL)"
 
 
 def parse_decimal(text: str) -> str:

@@ -23,7 +23,6 @@ from hashmark.workspace import (
     concurrently,
     map_concurrently,
     small_frame,
-    stage,
 )
 
 logger = logging.getLogger(__name__)
@@ -96,7 +95,7 @@ def build_clean_features(
     spark: SparkSession, source: str, output_folder: str, seasons: Sequence[int] | None = None
 ) -> DataFrame:
     """Store `features` of the current, valid plays by season, and a `quarantine` of the others."""
-    current = stage(current_plays(read_seasons(spark, source, seasons)).drop("first_received_at"))
+    current = current_plays(read_seasons(spark, source, seasons))
     features = team_game_features(rules.accepted(current, ALL_RULES))
     counted = features.withColumnRenamed("n_rows", "n_plays")
     stored, _ = concurrently(

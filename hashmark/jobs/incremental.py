@@ -5,7 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.operators.corrections import current_plays, current_plays_of, touched_team_games
+from hashmark.operators.corrections import (
+    current_plays,
+    current_plays_of,
+    merge_versions,
+    touched_team_games,
+)
 from hashmark.operators.features import team_game_features
 from hashmark.schemas import TEAM_GAME_KEY
 from hashmark.sources.merge_table import MergeTable, UpsertTable
@@ -15,7 +20,7 @@ from hashmark.workspace import stage
 
 def play_table(spark: SparkSession, path: str) -> MergeTable:
     """The stored table that holds the current version of every play."""
-    return MergeTable(spark, path, current_plays)
+    return MergeTable(spark, path, merge_versions)
 
 
 def feature_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -42,7 +47,9 @@ def merge_plays(
 
     Batches may come in any order and more than once.
     """
-    play_table(spark, table_path).merge(current_plays(_deliveries(spark, plays_path, since, until)))
+    batch = _deliveries(spark, plays_path, since, until)
+    versions = batch.withColumn("first_received_at", F.col("received_at"))
+    play_table(spark, table_path).merge(versions, may_repeat_keys=True)
 
 
 def _current_features(current: DataFrame) -> DataFrame:

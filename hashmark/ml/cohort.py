@@ -1,8 +1,8 @@
 """A group of trees that grow together, and the arithmetic that tasks do for them.
 
-Inputs are bin numbers, 0 standing for a missing value. A histogram cell is one complex number: the
-sum of the residuals in its real part and the number of rows in its imaginary part, so that one
-addition updates both.
+Tasks see a block of rows as `bins[input, row]`, with bin 0 for a missing value, and residuals as
+whole numbers of grains. Whole numbers add up exactly, so the trees depend neither on how the rows
+are partitioned nor on the order in which tasks finish.
 """
 
 from dataclasses import dataclass, field
@@ -14,6 +14,12 @@ from hashmark.ml.trees import LEAF, NODE
 
 BINS = 32
 
+# A histogram cell is the sum of ONE_ROW + residual over its rows, so that one addition updates both
+# the count and the residual sum. Within these limits a double holds both without loss.
+MAX_BLOCK_ROWS = 250_000
+MAX_GRAINS = 2**16
+ONE_ROW = 2.0**35
+
 # A node sends rows with a bin up to `cut` left. One that is not split sends all rows left.
 SPLIT = np.dtype(
     [
@@ -33,25 +39,30 @@ class Cohort:
     """Trees of one fit that are all equally deep.
 
     `levels[d][t, p]` is the split of tree t at position p of depth d; its children are at
-    positions 2p and 2p + 1 of the next level.
+    positions 2p and 2p + 1 of the next level. Tree t may split on the inputs `columns[t]`, and
+    `salts[t]` decides which rows it draws.
     """
 
     fit: int
     settings: BoosterSettings
+    grain: float
     columns: np.ndarray
     salts: np.ndarray
     levels: list[np.ndarray] = field(default_factory=list)
 
     @classmethod
-    def sow(cls, fit: int, settings: BoosterSettings, n_inputs: int) -> list["Cohort"]:
-        """All cohorts of a fit, each tree with its own draw of inputs and of rows."""
+    def sow(cls, fit: int, settings: BoosterSettings, grain: float, n_inputs: int) -> list["Cohort"]:
+        """All cohorts of a fit, in the order in which they are to grow."""
         random = np.random.default_rng(settings.seed)
         width = max(1, round(settings.colsample_bytree * n_inputs))
         columns = np.sort(random.random((settings.n_estimators, n_inputs)).argsort()[:, :width])
         salts = random.integers(2**32, size=settings.n_estimators, dtype="uint32") | 1
         count = min(settings.cohorts, settings.n_estimators)
         shares = zip(np.array_split(columns, count), np.array_split(salts, count))
-        return [cls(fit, settings, *share) for share in shares]
+        return [cls(fit, settings, grain, *share) for share in shares]
+
+    def __len__(self) -> int:
+        return len(self.salts)
 
     @property
     def is_grown(self) -> bool:
@@ -64,78 +75,85 @@ class Cohort:
         k trees that each remove a share r of an error together remove 1 - (1 - r)^k of it. The
         cohort's trees have fitted the same residuals, so they divide that step between them.
         """
-        size, last = len(self.columns), self.levels[-1]
+        size, last = len(self), self.levels[-1]
         step = (1 - (1 - self.settings.learning_rate) ** size) / size
         return step * np.stack([last["left_value"], last["right_value"]], axis=2).reshape(size, -1)
 
     def positions(self, tree: int, bins: np.ndarray) -> np.ndarray:
-        """Where each row of `bins` stands below the levels that a tree has so far."""
-        position = np.zeros(len(bins), np.intp)
-        row_start = np.arange(0, bins.size, bins.shape[1])
+        """Where each row stands below the levels that a tree has so far."""
+        position = np.zeros(bins.shape[1], np.min_scalar_type((BINS << len(self.levels)) - 1))
         for level in self.levels:
-            splits = level[tree]
-            goes_right = np.arange(BINS) > splits["cut"][:, None]
-            goes_right[:, 0] = ~splits["missing_left"]
-            child = 2 * np.arange(len(splits))[:, None] + goes_right
-            own_bin = bins.take(row_start + splits["feature"].astype(np.intp).take(position))
-            position = child.take(position * BINS + own_bin)
+            goes_right = np.zeros(len(position), bool)
+            for node, (feature, cut, missing_left, *_) in enumerate(level[tree].tolist()):
+                if cut < BINS:
+                    # Subtracting 1 wraps bin 0 around to the top.
+                    is_above = bins[feature] > cut if missing_left else bins[feature] - 1 >= cut
+                    goes_right |= is_above & (position == node)
+            position += position + goes_right
         return position
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """What the grown trees together add to each row's prediction."""
         values = self.leaf_values()
-        return sum(values[tree].take(self.positions(tree, bins)) for tree in range(len(values)))
+        return sum(values[tree].take(self.positions(tree, bins)) for tree in range(len(self)))
+
+    def row_weights(self, residuals: np.ndarray) -> np.ndarray:
+        """What each row adds to the histogram cells that it falls in."""
+        return ONE_ROW + np.rint(residuals / self.grain).clip(-MAX_GRAINS, MAX_GRAINS)
 
-    def histograms(
-        self, tree: int, bins: np.ndarray, draws: np.ndarray, residuals: np.ndarray
+    def histogram(
+        self, tree: int, bins: np.ndarray, draws: np.ndarray, weights: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The open positions of a tree that rows reach, and for each its [input, bin] cells."""
-        drawn = np.flatnonzero(draws * self.salts[tree] < self.settings.subsample * 2**32)
-        bins, cells = bins.take(drawn, axis=0), residuals.take(drawn) + 1j
-        position = self.positions(tree, bins)
-        is_reached = np.bincount(position) > 0
-        first_cell = ((is_reached.cumsum() - 1) * BINS).take(position)
-        totals = np.zeros((self.columns.shape[1], is_reached.sum(), BINS), complex)
-        for total, column in zip(totals, self.columns[tree].tolist()):
-            np.add.at(total.reshape(-1), first_cell + bins[:, column], cells)
-        return np.flatnonzero(is_reached), totals.swapaxes(0, 1)
-
-    def best_splits(self, trees: np.ndarray, histograms: np.ndarray) -> np.ndarray:
-        """For nodes of the given trees, the split that removes the most penalised error."""
-        node = np.arange(len(histograms))
-        whole = histograms[:, 0].sum(axis=1)
-        missing, known = histograms[:, :, :1], histograms[:, :, 1:-1].cumsum(axis=2)
-        left = np.stack([known + missing, known], axis=1)
-        right = whole[:, None, None, None] - left
-        merit = self._merit(left) + self._merit(right)
-        merit[np.minimum(left.imag, right.imag) < self.settings.min_child_weight] = -np.inf
-        side, slot, cut = np.unravel_index(merit.reshape(len(node), -1).argmax(1), merit.shape[1:])
-        best = node, side, slot, cut
-        left, right, gain = left[best], right[best], merit[best] - self._merit(whole)
-        splits = np.empty(len(node), SPLIT)
-        splits["feature"], splits["cut"], splits["gain"] = self.columns[trees, slot], cut + 1, gain
+        """The open positions that a tree's drawn rows reach, and their [position, input, bin] cells."""
+        is_drawn = draws * self.salts[tree] < int(self.settings.subsample * 2**32)
+        drawn, first_cell = weights * is_drawn, self.positions(tree, bins) * BINS
+        size = BINS << len(self.levels)
+        counted = [np.bincount(first_cell + bins[column], drawn, size) for column in self.columns[tree]]
+        cells = np.reshape(counted, (len(counted), -1, BINS))
+        reached = np.flatnonzero(cells[0].any(axis=1))
+        return reached, cells.swapaxes(0, 1)[reached]
+
+    def unpack(self, cells: np.ndarray) -> np.ndarray:
+        """One block's cells as [residual sums, row counts], which add up over any number of blocks."""
+        counts = np.rint(cells / ONE_ROW)
+        return np.stack([(cells - counts * ONE_ROW) * self.grain, counts])
+
+    def best_splits(self, trees: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """The split that removes the most penalised error, for every open position of `trees`."""
+        whole = totals[:, :, 0].sum(axis=2)
+        splits = np.full(whole.shape[1], UNSPLIT)
+        splits["left_value"] = self._leaf(whole)[0]
+        nodes = np.flatnonzero(whole[1] >= 2 * self.settings.min_child_weight)
+        if not len(nodes):
+            return splits
+        whole, cells = whole[:, nodes], totals.take(nodes, axis=1)
+        missing, known = cells[..., :1], cells[..., 1:-1].cumsum(axis=3)
+        # Every input is tried with its missing values on the right; those that have any, on the left.
+        gappy = np.flatnonzero(missing[1].any(axis=(0, 2)))
+        left = np.concatenate([known, known[:, :, gappy] + missing[:, :, gappy]], axis=2)
+        right = whole[:, :, None, None] - left
+        merit = self._leaf(left)[1] + self._leaf(right)[1]
+        merit[np.minimum(left[1], right[1]) < self.settings.min_child_weight] = -np.inf
+        row = np.arange(len(nodes))
+        way, cut = np.divmod(merit.reshape(len(nodes), -1).argmax(axis=1), BINS - 2)
+        slot = np.append(np.arange(known.shape[2]), gappy)[way]
+        left, right = left[:, row, way, cut], right[:, row, way, cut]
+        best = np.empty(len(nodes), SPLIT)
+        best["feature"], best["cut"] = self.columns[trees[nodes >> len(self.levels)], slot], cut + 1
         # A node that has met no missing value sends later ones the way that most rows go.
-        has_missing = missing[node, slot, 0].imag > 0
-        splits["missing_left"] = np.where(has_missing, side == 0, left.imag >= right.imag)
-        splits["right_value"] = self._value(right)
-        is_worthwhile = gain > self.settings.gamma
-        splits[~is_worthwhile] = UNSPLIT
-        splits["left_value"] = self._value(np.where(is_worthwhile, left, whole))
+        best["missing_left"] = np.where(missing[1, row, slot, 0], way != slot, left[1] >= right[1])
+        best["gain"] = merit[row, way, cut] - self._leaf(whole)[1]
+        best["left_value"], best["right_value"] = self._leaf(left)[0], self._leaf(right)[0]
+        is_worthwhile = best["gain"] > self.settings.gamma
+        splits[nodes[is_worthwhile]] = best[is_worthwhile]
         return splits
 
-    def _pull(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Residual sums less the L1 penalty, and row counts plus the L2 penalty."""
-        alpha = self.settings.reg_alpha
-        sums = np.ascontiguousarray(cells.real)
-        return sums - sums.clip(-alpha, alpha), np.maximum(cells.imag, 1) + self.settings.reg_lambda
-
-    def _value(self, cells: np.ndarray) -> np.ndarray:
-        pull, weight = self._pull(cells)
-        return pull / weight
-
-    def _merit(self, cells: np.ndarray) -> np.ndarray:
-        pull, weight = self._pull(cells)
-        return pull * pull / weight
+    def _leaf(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The penalised value of leaves with these totals, and the squared error that it removes."""
+        sums, counts = totals
+        pull = sums - sums.clip(-self.settings.reg_alpha, self.settings.reg_alpha)
+        value = pull / (np.maximum(counts, 1) + self.settings.reg_lambda)
+        return value, value * pull
 
     def as_trees(self, edges: np.ndarray) -> list[np.ndarray]:
         """The grown trees as node arrays; `edges[input, cut - 1]` turns a cut into a threshold."""

@@ -4,7 +4,7 @@ Inputs are prepared by Spark expressions. The trees run on Arrow batches inside
 thousands of nested conditions exceed what Spark can compile. Scoring needs no shuffle.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,29 +14,45 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.quoting import text_array
 from hashmark.ml.preparation import input_expressions
-from hashmark.ml.trees import Ensemble, input_matrix
+from hashmark.ml.trees import Ensemble
 from hashmark.operators.encoding import Teams, with_team_id
-from hashmark.operators.frames import aggregate
+from hashmark.operators.frames import aggregate, derive
 from hashmark.operators.ordering import over
 from hashmark.operators.winsor import Bounds
 from hashmark.schemas import TARGET
 from hashmark.workspace import small_frame
 
 
-def pack_inputs(ensemble: Ensemble, expressions: Mapping[str, str]) -> Column:
-    """The ensemble's inputs, given as SQL by name, as one struct of doubles in its order."""
-    fields = [f"double({expressions[name]}) AS _{i}" for i, name in enumerate(ensemble.inputs)]
+def _pack(expressions: Iterable[str]) -> Column:
+    """SQL inputs as one struct of doubles, which reaches a task column by column."""
+    fields = [f"double({sql}) AS _{position}" for position, sql in enumerate(expressions)]
     return F.expr(f"struct({', '.join(fields or ['0D'])})")
 
 
-def prediction(ensemble: Ensemble, inputs: Column) -> Column:
-    """The ensemble's prediction from packed inputs."""
+def _unpack(inputs: pa.StructArray) -> list[np.ndarray]:
+    return [field.to_numpy(zero_copy_only=False) for field in inputs.flatten()]
 
-    @F.arrow_udf("double")
+
+def predictions(jobs: Sequence[tuple[Ensemble, Mapping[str, str]]]) -> Column:
+    """An array with each ensemble's prediction from its inputs, which are given as SQL by name.
+
+    An input that several ensembles share is computed and handed over once.
+    """
+    places: dict[str, int] = {}
+    layouts = [
+        (ensemble, [places.setdefault(inputs[name], len(places)) for name in ensemble.inputs])
+        for ensemble, inputs in jobs
+    ]
+
+    @F.arrow_udf("array<double>")
     def predict(batch: pa.Array) -> pa.Array:
-        return pa.array(ensemble.predict(batch))
+        columns, points = _unpack(batch), np.empty((len(batch), len(layouts)))
+        for number, (ensemble, layout) in enumerate(layouts):
+            points[:, number] = ensemble.predict([columns[place] for place in layout], len(batch))
+        starts = np.arange(len(batch) + 1, dtype="int32") * len(layouts)
+        return pa.ListArray.from_arrays(starts, points.ravel())
 
-    return predict(inputs)
+    return predict(_pack(places))
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,33 +63,33 @@ class PointsModel:
     bounds: Bounds
     teams: Teams
 
-    def inputs(self, rows: DataFrame, team_id: str) -> Column:
-        """The packed inputs of rows that hold this model's team numbers in the column `team_id`."""
-        expressions = input_expressions(rows, self.ensemble.inputs, self.bounds, team_id)
-        return pack_inputs(self.ensemble, expressions)
+    def inputs(self, rows: DataFrame, team_id: str) -> dict[str, str]:
+        """SQL for the inputs, over rows that hold this model's team numbers as `team_id`."""
+        return input_expressions(rows, self.ensemble.inputs, self.bounds, team_id)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_points`, which is never null and depends on no score column."""
-        points = prediction(self.ensemble, self.inputs(rows, "_team"))
-        numbered = with_team_id(rows, self.teams, "_team")
-        return numbered.withColumn("predicted_points", points).drop("_team")
+        return score_each(rows, [self]).drop("model_no")
 
 
-def score_versions(rows: DataFrame, models: Mapping[str, PointsModel]) -> DataFrame:
-    """One row per input row and `model_version`, with `predicted_points`, from a single scan."""
-    numbered, team_ids, points = rows, {}, []
-    for model in models.values():
+def score_each(rows: DataFrame, models: Iterable[PointsModel]) -> DataFrame:
+    """One row per input row and zero-based `model_no`, with `predicted_points`, in a single scan."""
+    numbered, team_ids, jobs = rows.drop("predicted_points"), {}, []
+    for model in models:
         if id(model.teams) not in team_ids:
             team_ids[id(model.teams)] = f"_team{len(team_ids)}"
             numbered = with_team_id(numbered, model.teams, team_ids[id(model.teams)])
-        points.append(prediction(model.ensemble, model.inputs(rows, team_ids[id(model.teams)])))
-    by_version = F.map_from_arrays(
-        F.expr(text_array(models)), F.array(*points).cast("array<double>")
-    )
-    each = F.explode(by_version).alias("model_version", "predicted_points")
+        jobs.append((model.ensemble, model.inputs(rows, team_ids[id(model.teams)])))
+    each = F.posexplode(predictions(jobs)).alias("model_no", "predicted_points")
     return numbered.select("*", each).drop(*team_ids.values())
 
 
+def score_versions(rows: DataFrame, models: Mapping[str, PointsModel]) -> DataFrame:
+    """One row per input row and `model_version`, with `predicted_points`."""
+    scored = score_each(rows, models.values())
+    return derive(scored, model_version=f"{text_array(models)}[model_no]").drop("model_no")
+
+
 def error_curve(rows: DataFrame, model: PointsModel) -> DataFrame:
     """The model's errors with only its first `n_trees` trees, for every number of them.
 
@@ -87,7 +103,7 @@ def error_curve(rows: DataFrame, model: PointsModel) -> DataFrame:
         for batch in batches:
             n += len(batch)
             errors = ensemble.base_score - batch["actual"].to_numpy()
-            for tree, leaves in enumerate(ensemble.leaves(input_matrix(batch["inputs"]))):
+            for tree, leaves in enumerate(ensemble.leaves(_unpack(batch["inputs"]))):
                 errors += leaves
                 absolute[tree] += np.abs(errors).sum()
                 squared[tree] += errors @ errors
@@ -95,7 +111,8 @@ def error_curve(rows: DataFrame, model: PointsModel) -> DataFrame:
         yield pa.record_batch(dict(n_trees=n_trees, n=n, absolute=absolute, squared=squared))
 
     known = with_team_id(rows.dropna(subset=[TARGET]), model.teams, "_team").select(
-        model.inputs(rows, "_team").alias("inputs"), F.expr(f"double({TARGET}) AS actual")
+        _pack(model.inputs(rows, "_team").values()).alias("inputs"),
+        F.expr(f"double({TARGET}) AS actual"),
     )
     zeros = small_frame(rows.sparkSession, [(n + 1, 0, 0.0, 0.0) for n in range(size)], schema)
     return aggregate(

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 
 LEAF = -1
 
@@ -24,11 +23,6 @@ NODE = np.dtype(
 )
 
 
-def input_matrix(inputs: pa.StructArray) -> list[np.ndarray]:
-    """The fields of a struct column of doubles, with NaN for null."""
-    return [field.to_numpy(zero_copy_only=False) for field in inputs.flatten()]
-
-
 @dataclass(frozen=True, eq=False)
 class Ensemble:
     """Trees whose leaves add up, with `base_score`, to a prediction from the named `inputs`."""
@@ -63,10 +57,10 @@ class Ensemble:
                 reached[position] = chosen
             yield tree["leaf"].take(reached[0])
 
-    def predict(self, inputs: pa.StructArray) -> np.ndarray:
-        """The prediction for each row of a struct column that holds the inputs in order."""
-        total = np.full(len(inputs), self.base_score)
-        for leaves in self.leaves(input_matrix(inputs)):
+    def predict(self, columns: list[np.ndarray], n_rows: int) -> np.ndarray:
+        """The prediction for each row, given one column per input with NaN for missing values."""
+        total = np.full(n_rows, self.base_score)
+        for leaves in self.leaves(columns):
             total += leaves
         return total
 

@@ -1,15 +1,15 @@
 """Warnings about columns that would make poor model inputs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
-from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.numbers import is_finite
-from hashmark.functions.quoting import double_literal, identifier, text_literal
-from hashmark.operators.correlation import correlate
+from hashmark.functions.quoting import identifier, text_array
+from hashmark.operators.correlation import correlation_matrix
 from hashmark.operators.frames import (
     aggregate,
     aggregate_columns,
@@ -18,8 +18,8 @@ from hashmark.operators.frames import (
     text_columns,
 )
 from hashmark.operators.ordering import over
-from hashmark.operators.profile import text_values
-from hashmark.operators.quantiles import Distribution, finite_values, value_counts
+from hashmark.operators.profile import text_counts
+from hashmark.operators.quantiles import Distribution, finite_values
 from hashmark.workspace import checkpoint, concurrently, small_frame
 
 # Each alert with the score that it reports and the condition that raises it.
@@ -71,7 +71,7 @@ def column_associations(rows: DataFrame) -> DataFrame:
 def _examine(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Statistics per column and associations per pair, which share one count of all values."""
     numeric, text = numeric_columns(rows), text_columns(rows)
-    numbers = Distribution.of(finite_values(rows, [], numeric), ["column_name"])
+    numbers = Distribution.of_columns(rows, numeric)
     shares = [Fraction(2 * step + 1, 2 * RANK_STEPS) for step in range(RANK_STEPS)]
     statistics, ladders = concurrently(
         rows.sparkSession,
@@ -81,13 +81,15 @@ def _examine(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     ranks = {row.column_name: _rank(row.column_name, row.quantiles) for row in sorted(ladders)}
     few_valued = statistics.where(f"n_distinct BETWEEN 2 AND {MAX_CATEGORIES}").collect()
     categories = sorted(row.column_name for row in few_valued if row.column_name in text)
-    return statistics, _spearman(rows, ranks).unionByName(_cramers_v(rows, categories, ranks))
+    graded = checkpoint(rows.select(*map(identifier, categories), *ranks.values()))
+    by_rank, by_class = _spearman(graded, list(ranks)), _cramers_v(graded, categories, list(ranks))
+    return statistics, by_rank.unionByName(by_class)
 
 
 def _column_statistics(rows: DataFrame, numbers: Distribution) -> DataFrame:
     group, numeric, text = ["column_name"], numeric_columns(rows), text_columns(rows)
     counts = numbers.counts.selectExpr(*group, "n", "value = 0 AS is_zero").unionByName(
-        value_counts(text_values(rows, [], text), group).drop("value"), allowMissingColumns=True
+        text_counts(rows, [], text).drop("value"), allowMissingColumns=True
     )
     variety = aggregate(
         counts,
@@ -104,40 +106,33 @@ def _column_statistics(rows: DataFrame, numbers: Distribution) -> DataFrame:
     return joined.withColumn("is_text", F.col("column_name").isin(text))
 
 
-def _rank(name: str, ladder: Sequence[float]) -> str:
-    """SQL for a value's rank between 0 and 1, found by bisecting evenly spaced quantiles."""
-    column = identifier(name)
+def _rank(name: str, ladder: Sequence[float]) -> Column:
+    """A column's ranks between 0 and 1, from its place among evenly spaced quantiles."""
 
-    def bisect(start: int, stop: int) -> str:
-        if start == stop:
-            return double_literal(start / len(ladder))
-        pivot = ladder[(start + stop) // 2]
-        first = ladder.index(pivot)
-        after = first + ladder.count(pivot)
-        return f"""CASE WHEN {column} < {double_literal(pivot)} THEN {bisect(start, first)}
-                        WHEN {column} > {double_literal(pivot)} THEN {bisect(after, stop)}
-                        ELSE {double_literal((first + after) / 2 / len(ladder))} END"""
+    @F.arrow_udf("double")
+    def grade(cells: pa.Array) -> pa.Array:
+        values = cells.to_numpy(zero_copy_only=False)
+        places = np.searchsorted(ladder, values, "left") + np.searchsorted(ladder, values, "right")
+        return pa.array(places / (2 * len(ladder)), mask=~np.isfinite(values))
 
-    return f"CASE WHEN {is_finite(column)} THEN {bisect(0, len(ladder))} END"
+    return grade(F.expr(f"double({identifier(name)})")).alias(name)
 
 
-def _spearman(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
-    if not ranks:
-        return small_frame(rows.sparkSession, [], _ASSOCIATION_SCHEMA)
-    matrix = correlate(rows, ranks).where("column_a < column_b")
+def _spearman(graded: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    matrix = correlation_matrix(graded, numbers).where("column_a < column_b")
     return matrix.selectExpr("column_a", "column_b", "'spearman' AS method", "corr AS strength")
 
 
-def _cramers_v(rows: DataFrame, categories: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
-    pairs = [*combinations(categories, 2), *product(categories, ranks)]
-    if not pairs:
-        return small_frame(rows.sparkSession, [], _ASSOCIATION_SCHEMA)
-    classes = {name: f"string(ceil({rank} * {NUMBER_CLASSES}))" for name, rank in ranks.items()}
-    stacked = ", ".join(
-        f"{text_literal(a)}, {text_literal(b)}, {identifier(a)}, {identifier(b)}" for a, b in pairs
-    )
-    observed = derive(rows, **classes).selectExpr(
-        f"stack({len(pairs)}, {stacked}) AS (column_a, column_b, a, b)"
+def _cramers_v(graded: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+    if not categories:
+        return small_frame(graded.sparkSession, [], _ASSOCIATION_SCHEMA)
+    codes = [f"if({name} IS NULL, NULL, xxhash64({name}))" for name in map(identifier, categories)]
+    codes += [f"floor({identifier(name)} * {NUMBER_CLASSES - 1e-9}D)" for name in numbers]
+    observed = (
+        graded.selectExpr(f"array({', '.join(codes)}) AS codes")
+        .selectExpr("codes", f"posexplode(slice(codes, 1, {len(categories)})) AS (column_a, a)")
+        .selectExpr("column_a", "a", "posexplode(codes) AS (column_b, b)")
+        .where("column_a < column_b")
     )
     pair = ["column_a", "column_b"]
     # A pair has MAX_CATEGORIES squared cells at most, so its margins fit in a window.
@@ -149,6 +144,7 @@ def _cramers_v(rows: DataFrame, categories: Sequence[str], ranks: Mapping[str, s
     # Each category's cells add up to 1 in n / n_a, so that sum counts the categories.
     freedom = "round(least(sum(n / n_a), sum(n / n_b))) - 1"
     phi_squared = "greatest(sum(n * n / (n_a * n_b)) - 1, 0)"
-    return aggregate(
-        cells, pair, method="'cramers_v'", strength=f"sqrt(try_divide({phi_squared}, {freedom}))"
-    )
+    strengths = aggregate(cells, pair, strength=f"sqrt(try_divide({phi_squared}, {freedom}))")
+    names = text_array([*categories, *numbers])
+    named = (f"{names}[{column}] AS {column}" for column in pair)
+    return strengths.selectExpr(*named, "'cramers_v' AS method", "strength")

@@ -16,12 +16,12 @@ logger = logging.getLogger(__name__)
 
 
 def _cells(rows: DataFrame, expected: Sequence[str] | None, model: str) -> dict[str, str | None]:
-    """SQL for each expected input, or None if the rows lack it. Logs what is added and dropped."""
+    """The column of each expected input, or None if the rows lack it. Logs what is added and dropped."""
     numeric = numeric_columns(rows, with_booleans=True)
     if expected is None and not numeric:
         raise SchemaError(f"Model {model} lists no inputs and the rows have no numeric column.")
     names = numeric if expected is None else expected
-    cells = {name: finite(identifier(name)) if name in numeric else None for name in names}
+    cells = {name: identifier(name) if name in numeric else None for name in names}
     added = [name for name, cell in cells.items() if cell is None]
     dropped = [name for name in rows.columns if cells.get(name) is None]
     logger.info("Model %s: added %s as zeros and dropped %s", model, added, dropped)
@@ -36,16 +36,25 @@ def align_features(
     `expected` has each version's input names, or None for all numeric columns. `n_added` counts
     the inputs that are no column and `n_filled` those that are null or not finite in the row.
     """
-    versions = []
+    numeric = [identifier(name) for name in numeric_columns(rows, with_booleans=True)]
+    layouts = []
     for version, names in expected.items():
         cells = _cells(rows, names, version).values()
-        inputs = ", ".join(f"coalesce({cell}, 0D)" if cell else "0D" for cell in cells)
-        n_added = sum(cell is None for cell in cells)
-        n_filled = " + ".join(["0", *(f"int({cell} IS NULL)" for cell in cells if cell)])
-        versions.append(f"struct({text_literal(version)}, array({inputs}), {n_added}, {n_filled})")
-    shape = "struct<model_version: string, inputs: array<double>, n_added: int, n_filled: int>"
-    aligned = rows.selectExpr(*keys, f"inline(cast(array({', '.join(versions)}) AS array<{shape}>))")
-    return aligned.select("model_version", *keys, "inputs", "n_added", "n_filled")
+        places = [numeric.index(cell) + 1 if cell else 0 for cell in cells]
+        layouts.append(f"({text_literal(version)}, array({str(places)[1:-1]}), {places.count(0)})")
+    layout = "struct<model_version: string, places: array<int>, n_added: int>"
+    # Each version picks its inputs by position from one array per row, which starts with a zero.
+    row_values = f"array({', '.join(['0D', *map(finite, numeric)])}) AS row_values"
+    return (
+        rows.selectExpr(*keys, row_values)
+        .selectExpr("*", f"inline(cast(array({', '.join(layouts)}) AS array<{layout}>))")
+        .selectExpr(
+            *("model_version", *keys),
+            "transform(places, place -> coalesce(row_values[place], 0D)) AS inputs",
+            "n_added",
+            "size(filter(places, place -> row_values[place] IS NULL)) AS n_filled",
+        )
+    )
 
 
 def with_outside_predictions(
@@ -64,7 +73,7 @@ def with_outside_predictions(
         return pd.Series(predict(inputs), dtype="float64")
 
     inputs = [
-        F.expr(f"coalesce({cell}, 0D)" if cell else "0D").alias(name)
+        F.expr(f"coalesce({finite(cell)}, 0D)" if cell else "0D").alias(name)
         for name, cell in _cells(rows, expected, "from outside").items()
     ]
     return rows.withColumn("predicted_points", points(F.struct(*inputs)))

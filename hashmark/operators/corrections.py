@@ -7,24 +7,29 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.quoting import identifier
 from hashmark.operators.features import IS_KEYED
-from hashmark.operators.frames import aggregate
+from hashmark.operators.frames import aggregate, reduce_repeats
 from hashmark.schemas import TEAM_GAME_KEY
 from hashmark.workspace import stage
 
 
+def _latest_version(plays: DataFrame, **also: str) -> DataFrame:
+    # One aggregate per column lets Spark leave out the columns that nobody reads.
+    latest = {name: f"max_by({identifier(name)}, received_at)" for name in plays.columns}
+    del latest["play_id"]
+    return aggregate(plays, ["play_id"], **(latest | also))
+
+
 def current_plays(plays: DataFrame) -> DataFrame:
-    """The latest version of every play, whole, with the `first_received_at` of any version.
+    """The latest version of every play, whole and once."""
+    return reduce_repeats(plays, ["play_id"], _latest_version)
 
-    Accepts its own output, so batches can be reduced apart and merged in any order.
+
+def merge_versions(plays: DataFrame) -> DataFrame:
+    """Like `current_plays`, keeping each play's earliest `first_received_at`.
+
+    Accepts its own output, so batches can be merged in any order and any number of times.
     """
-    earliest = "first_received_at" if "first_received_at" in plays.columns else "received_at"
-    # One aggregate per column lets Spark leave out the columns that nobody reads.
-    latest = {
-        name: f"max_by({identifier(name)}, received_at)"
-        for name in plays.columns
-        if name not in ("play_id", "first_received_at")
-    }
-    return aggregate(plays, ["play_id"], **latest, first_received_at=f"min({earliest})")
+    return _latest_version(plays, first_received_at="min(first_received_at)")
 
 
 def touched_team_games(plays: DataFrame, since: datetime) -> DataFrame:
@@ -45,4 +50,4 @@ def current_plays_of(plays: DataFrame, team_games: DataFrame) -> DataFrame:
     keys = list(TEAM_GAME_KEY)
     ever_there = stage(plays.join(team_games, keys, "left_semi").select("play_id").distinct())
     candidates = plays.join(ever_there, "play_id", "left_semi")
-    return current_plays(candidates).join(team_games, keys, "left_semi")
+    return _latest_version(candidates).join(team_games, keys, "left_semi")

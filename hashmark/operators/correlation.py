@@ -1,6 +1,6 @@
 """Correlations over pairwise complete rows: each pair uses every row that has both values."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from hashmark.functions.numbers import clipped, finite
 from hashmark.functions.quoting import identifier, text_array
 from hashmark.functions.stats import pearson
-from hashmark.operators.frames import aggregate, derive, name_frame
+from hashmark.operators.frames import aggregate, column_counts, derive, name_frame
 from hashmark.operators.ordering import over
-from hashmark.operators.quantiles import finite_values, mean_ranks, value_counts
+from hashmark.operators.quantiles import finite_values, mean_ranks, recount
 from hashmark.workspace import small_frame, stage
 
 _MOMENTS = ("mean_a", "mean_b", "squares_a", "squares_b", "products")
 _EXTREMES = ("low_a", "low_b", "high_a", "high_b")
 _PAIR_SCHEMA = "a int, b int, n bigint, " + ", ".join(f"{x} double" for x in _MOMENTS + _EXTREMES)
+_MATRIX_SCHEMA = "column_a string, column_b string, n_pairs bigint, corr double"
 
 
 def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,14 +56,16 @@ def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def correlate(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    """Pearson's `corr` and `n_pairs` for every ordered pair of named SQL expressions.
+def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson's `corr` and `n_pairs` for every ordered pair of numeric columns, in long form.
 
     Each task reduces its rows to moments with matrix arithmetic, where built-in aggregates would
     update one buffer per pair and row. `corr` is null where either side is constant.
     """
-    cells = rows.selectExpr(*(f"{finite(sql)} AS c{i}" for i, sql in enumerate(values.values())))
-    every_pair = [(a, b, 0) for b in range(len(values)) for a in range(b + 1)]
+    if not columns:
+        return small_frame(rows.sparkSession, [], _MATRIX_SCHEMA)
+    cells = rows.selectExpr(*(f"{finite(identifier(name))} AS _{i}" for i, name in enumerate(columns)))
+    every_pair = [(a, b, 0) for b in range(len(columns)) for a in range(b + 1)]
     partials = cells.mapInArrow(_pair_moments, _PAIR_SCHEMA).unionByName(
         small_frame(rows.sparkSession, every_pair, "a int, b int, n bigint"),
         allowMissingColumns=True,
@@ -81,7 +84,7 @@ def correlate(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
             sqrt(sum(squares_a + n * shift_a * shift_a))
             * sqrt(sum(squares_b + n * shift_b * shift_b)))""",
     )
-    names = text_array(values)
+    names = text_array(columns)
     both_ways = f"array(struct({names}[a], {names}[b]), struct({names}[b], {names}[a]))"
     return merged.selectExpr(
         f"inline(array_distinct({both_ways})) AS (column_a, column_b)",
@@ -90,11 +93,6 @@ def correlate(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
     )
 
 
-def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The correlation matrix of numeric columns in long form, diagonal included."""
-    return correlate(rows, {name: identifier(name) for name in columns})
-
-
 def target_correlations(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """Pearson's and Spearman's correlation of each feature with the target.
 
@@ -102,12 +100,12 @@ def target_correlations(rows: DataFrame, features: Sequence[str], target: str) -
     """
     known = derive(rows, _target=finite(target)).where("_target IS NOT NULL")
     pairs = finite_values(known, ["_target"], features)
-    cells = stage(value_counts(pairs, ["column_name", "_target"]))
+    cells = stage(column_counts(known, ["_target"], features, finite))
     axes = cells.selectExpr(
         "column_name", "n", "stack(2, 'feature', value, 'target', _target) AS (axis, value)"
     )
     axis = ["column_name", "axis"]
-    ranks = stage(mean_ranks(value_counts(axes, axis, weight="n"), axis))
+    ranks = stage(mean_ranks(recount(axes, axis), axis))
     of_feature = ranks.where("axis = 'feature'").selectExpr("column_name", "value", "rank AS x")
     of_target = ranks.where("axis = 'target'").selectExpr(
         "column_name", "value AS _target", "rank AS y"

@@ -10,47 +10,66 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from hashmark.functions.games import HAS_SEASON, SEASON_OF_GAME
-from hashmark.functions.numbers import finite
+from hashmark.functions.numbers import is_finite
 from hashmark.operators.frames import aggregate, derive
 from hashmark.operators.rules import HAS_KEYS
-from hashmark.schemas import DECLARED_PLAY_COLUMNS, MEASURES, TEAM_GAME_KEY
+from hashmark.schemas import MEASURES, TEAM_GAME_KEY
 
 IS_KEYED = f"{HAS_KEYS} AND {HAS_SEASON}"
 
 
 class Measure(NamedTuple):
-    """The sum of `amount` over the sum of `weight`, or `fallback` unless that is positive."""
+    """The aggregate `amount` over the aggregate `weight`, or `fallback` unless that is positive."""
 
     amount: str
     weight: str | None = None
     fallback: str = "NULL"
 
+    @property
+    def sql(self) -> str:
+        """The measure as one aggregate expression."""
+        if self.weight is None:
+            return self.amount
+        return f"if({self.weight} > 0, {self.amount} / {self.weight}, {self.fallback})"
 
-def _mean(value: str, where: str = "true") -> Measure:
-    counted = f"CASE WHEN {where} THEN {value} END"
-    return Measure(counted, f"int({counted} IS NOT NULL)")
 
+def _total(value: str, where: str) -> str:
+    return f"sum(if({where}, {value}, 0D))"
 
-_CONVERTED = "coalesce(third_down_converted, 0) + coalesce(fourth_down_converted, 0)"
-_FAILED = "coalesce(third_down_failed, 0) + coalesce(fourth_down_failed, 0)"
+
+def _sum(*columns: str) -> str:
+    """The sum of all finite values in the columns."""
+    return "(" + " + ".join(_total(column, is_finite(column)) for column in columns) + ")"
+
+
+def _mean(column: str, where: str = "true", of: str | None = None) -> Measure:
+    """The mean of a column, or `of` something derived from it, where the column is finite."""
+    counts = f"{where} AND {is_finite(column)}"
+    return Measure(_total(of or column, counts), f"count(if({counts}, 1, NULL))")
+
+
+_CONVERTED = ("third_down_converted", "fourth_down_converted")
+_FAILED = ("third_down_failed", "fourth_down_failed")
+_IN_RED_ZONE = f"yardline_100 <= 20 AND {is_finite('yardline_100')}"
+_TURNOVERS = "interception + fumble_lost"
 
 DEFINITIONS = {
     "avg_epa": _mean("epa"),
     "success_rate": _mean("success"),
     "pct_drives_scored": _mean("drive_ended_with_score"),
     "avg_drive_yards_penalized": _mean("drive_yards_penalized"),
-    "total_epa": Measure("epa"),
-    "penalty_yards_total": Measure("penalty_yards"),
+    "total_epa": Measure(_sum("epa")),
+    "penalty_yards_total": Measure(_sum("penalty_yards")),
     "pass_epa_mean": _mean("epa", "pass_attempt = 1"),
     "pass_yards_avg": _mean("passing_yards", "pass_attempt = 1"),
     "comp_pct": _mean("complete_pass", "pass_attempt = 1"),
     "rush_epa_mean": _mean("epa", "rush_attempt = 1"),
     "rush_yards_avg": _mean("rushing_yards", "rush_attempt = 1"),
-    "td_rate_in_redzone": _mean("touchdown", "yardline_100 <= 20"),
-    "pct_plays_over_15yds": _mean("double(yards_gained > 15)"),
-    "turnover_count": Measure("interception + fumble_lost"),
+    "td_rate_in_redzone": _mean("touchdown", _IN_RED_ZONE),
+    "pct_plays_over_15yds": _mean("yards_gained", of="double(yards_gained > 15)"),
+    "turnover_count": Measure(_total(_TURNOVERS, is_finite(_TURNOVERS))),
     # Fourth downs count too, despite the name.
-    "third_down_success_rate": Measure(_CONVERTED, f"{_CONVERTED} + {_FAILED}", fallback="0"),
+    "third_down_success_rate": Measure(_sum(*_CONVERTED), _sum(*_CONVERTED, *_FAILED), "0"),
 }
 
 # Feature columns taken from a team's first play, and those that are a maximum, with their sources.
@@ -65,54 +84,43 @@ _MAXIMA = {
 # Orders rows by play_id, then received_at. As a struct it would force Spark to sort all plays.
 _PLAY_ORDER = f"cast(play_id AS decimal(19, 0)) * {10**18} + unix_micros(received_at)"
 
-
-def _contributions(plays: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-    """Plays with what each adds to the measures, and the aggregates that add those columns up."""
-    doubles = [name for name, kind in DECLARED_PLAY_COLUMNS.items() if kind == "double"]
-    parts = {"n_rows": "1L"}
-    for name, measure in DEFINITIONS.items():
-        parts[f"{name}_amount"] = f"coalesce({measure.amount}, 0)"
-        if measure.weight:
-            parts[f"{name}_weight"] = measure.weight
-    cleaned = derive(plays, **{name: finite(name) for name in doubles})
-    sums = {name: f"sum({name})" for name in parts}
-    return derive(cleaned, **parts, play_order=_PLAY_ORDER), sums
-
-
-def _measures() -> dict[str, str]:
-    """Each measure as an aggregate over contributions or their subtotals."""
-    return {
-        name: f"sum({name}_amount)"
-        if measure.weight is None
-        else f"if(sum({name}_weight) > 0, sum({name}_amount) / sum({name}_weight), "
-        f"{measure.fallback})"
-        for name, measure in DEFINITIONS.items()
-    }
+# Aggregates over plays that can be added up, and the measures as aggregates over those subtotals.
+_SUBTOTALS = {
+    "n_rows": "count(*)",
+    **{f"{name}_amount": measure.amount for name, measure in DEFINITIONS.items()},
+    **{f"{name}_weight": measure.weight for name, measure in DEFINITIONS.items() if measure.weight},
+}
+_FROM_SUBTOTALS = {
+    name: Measure(f"sum({name}_amount)", measure.weight and f"sum({name}_weight)", measure.fallback).sql
+    for name, measure in DEFINITIONS.items()
+}
 
 
 def play_subtotals(plays: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Reduce plays to about one row of sums per team and game; rows without keys are dropped."""
-    contributions, sums = _contributions(plays.where(HAS_KEYS))
     return aggregate(
-        contributions,
+        plays.where(HAS_KEYS),
         [*TEAM_GAME_KEY, *_FROM_FIRST_PLAY.values(), *also_by],
-        **sums,
+        **_SUBTOTALS,
         **{source: f"max({source})" for source in _MAXIMA.values()},
-        play_order="min(play_order)",
+        play_order=f"min({_PLAY_ORDER})",
         first_play_id="min(play_id)",
     )
 
 
 def features_from_subtotals(subtotals: DataFrame) -> DataFrame:
     """One feature row per team and well-formed game id, with the `n_rows` of plays behind it."""
+    return _feature_rows(subtotals, "play_order", **_FROM_SUBTOTALS, n_rows="sum(n_rows)")
+
+
+def _feature_rows(rows: DataFrame, order: str, **measures: str) -> DataFrame:
     opening = ", ".join(f"{source} AS {name}" for name, source in _FROM_FIRST_PLAY.items())
     grouped = aggregate(
-        subtotals.where(IS_KEYED),
+        rows.where(IS_KEYED),
         TEAM_GAME_KEY,
-        **_measures(),
-        opening=f"min_by(struct({opening}), play_order)",
+        **measures,
+        opening=f"min_by(struct({opening}), {order})",
         **{name: f"max({source})" for name, source in _MAXIMA.items()},
-        n_rows="sum(n_rows)",
     )
     season = f"{SEASON_OF_GAME} AS season_year"
     return grouped.selectExpr(season, *TEAM_GAME_KEY, *MEASURES, "opening.*", *_MAXIMA, "n_rows")
@@ -125,14 +133,19 @@ def team_game_features(plays: DataFrame) -> DataFrame:
     nulls. Side, roof and surface are those of the team's first play, even where they are null.
     Works on streams too, which allow one aggregate only and so skip the subtotals.
     """
-    reduced = _contributions(plays)[0] if plays.isStreaming else play_subtotals(plays)
-    return features_from_subtotals(reduced)
+    if not plays.isStreaming:
+        return features_from_subtotals(play_subtotals(plays))
+    measures = {name: measure.sql for name, measure in DEFINITIONS.items()}
+    return _feature_rows(plays, "struct(play_id, received_at)", **measures, n_rows="count(*)")
 
 
 def team_season_features(plays: DataFrame) -> DataFrame:
     """The measures over all of a team's plays in a season, never as means of game means."""
-    contributions, sums = _contributions(plays.where(IS_KEYED))
-    games = derive(aggregate(contributions, TEAM_GAME_KEY, **sums), season_year=SEASON_OF_GAME)
+    games = aggregate(plays.where(IS_KEYED), TEAM_GAME_KEY, **_SUBTOTALS)
     return aggregate(
-        games, ["season_year", "posteam"], n_rows="sum(n_rows)", n_games="count(*)", **_measures()
+        derive(games, season_year=SEASON_OF_GAME),
+        ["season_year", "posteam"],
+        n_rows="sum(n_rows)",
+        n_games="count(*)",
+        **_FROM_SUBTOTALS,
     )

@@ -8,6 +8,10 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from hashmark.errors import SchemaError
 from hashmark.functions.quoting import identifier, text_array, text_literal
+from hashmark.workspace import checkpoint
+
+# Of eight bytes each.
+MAX_BROADCAST_KEYS = 4_000_000
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -90,6 +94,43 @@ def melt(
     return converted.unpivot(list(keep), names, "column_name", "value")
 
 
+def aggregate_cells(
+    rows: DataFrame,
+    keys: Sequence[str],
+    cells: Mapping[str, str],
+    by: Mapping[str, str],
+    /,
+    **expressions: str,
+) -> DataFrame:
+    """Aggregate the non-null `value` of named SQL cells per group, `column_name` and `by`.
+
+    Like `melt` and `aggregate`, but cells are grouped by their `column_no` and named afterwards,
+    which saves hashing a name for every cell.
+    """
+    exploded = f"posexplode(array({', '.join(cells.values())})) AS (column_no, value)"
+    values = derive(rows.selectExpr(*keys, exploded).where("value IS NOT NULL"), **by)
+    grouped = aggregate(values, [*keys, "column_no", *by], **expressions)
+    name = f"get({text_array(cells)}, column_no) AS column_name"
+    return grouped.selectExpr(*keys, name, *by, *expressions)
+
+
+def column_counts(
+    rows: DataFrame, keys: Sequence[str], columns: Iterable[str], convert: Callable[[str], str]
+) -> DataFrame:
+    """How often, as `n`, each group and `column_name` holds each non-null, converted `value`."""
+    cells = {name: convert(identifier(name)) for name in columns} or {"": convert("NULL")}
+    return aggregate_cells(rows, keys, cells, {"value": "value"}, n="count(*)")
+
+
+def with_group_total(rows: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each group's `total` of `n` in `counts`, where the groups are few, such as seasons."""
+    # Structs match on nulls too. So Spark adds no null filter to one side, and can share the
+    # shuffle if `rows` derive from `counts`.
+    group = f"struct({', '.join(keys) or 0})"
+    totals = aggregate(derive(counts, _group=group), ["_group"], total="sum(n)")
+    return derive(rows, _group=group).join(totals, "_group").drop("_group")
+
+
 def name_frame(spark: SparkSession, names: Iterable[str], column: str = "column_name") -> DataFrame:
     """The names as a table, to give a row to those that an aggregate has found nothing for."""
     return spark.sql(f"SELECT explode({text_array(names)}) AS {column}")
@@ -105,6 +146,24 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "_row.*")
 
 
+def reduce_repeats(
+    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The same as `reduce(rows)`, for a reduction by `keys` that leaves a lone row as it is.
+
+    Few keys of a delivery are repeated, and counting them shuffles only the keys. If they are few
+    enough to broadcast, all other rows pass without a shuffle; if not, all rows are reduced.
+    """
+    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+    repeated = checkpoint(aggregate(hashed, ["_key"], n="count(*)").where("n > 1").drop("n"))
+    if repeated.count() > MAX_BROADCAST_KEYS:
+        return reduce(rows).select(*map(identifier, rows.columns))
+    lone, others = (
+        hashed.join(F.broadcast(repeated), "_key", how).drop("_key") for how in ("anti", "semi")
+    )
+    return lone.unionByName(reduce(others))
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.numbers import finite
-from hashmark.functions.quoting import identifier, text_literal
+from hashmark.functions.quoting import double_literal, identifier, text_literal
 from hashmark.operators.frames import (
     aggregate,
+    aggregate_cells,
     aggregate_columns,
+    column_counts,
     derive,
     melt,
     numeric_columns,
     top_per_key,
+    with_group_total,
 )
-from hashmark.operators.quantiles import Distribution, finite_values, value_counts
+from hashmark.operators.quantiles import Distribution, recount
 from hashmark.workspace import stage
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
@@ -34,19 +37,20 @@ def known_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     return rows.selectExpr(*keys, *cells)
 
 
-def text_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per non-null cell of `columns`, as `column_name` and a string `value`."""
-    return melt(rows, keys, columns, "string({})".format).where("value IS NOT NULL")
+def text_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """How often, as `n`, each group and `column_name` holds each non-null `value`, as text."""
+    return column_counts(rows, keys, columns, "string({})".format)
 
 
 def table_info(rows: DataFrame) -> DataFrame:
     """Per column, its type and nulls beside the size of the table."""
+    kinds = {identifier(name): kind for name, kind in rows.dtypes}
     return aggregate_columns(
         rows,
         [],
         rows.columns,
         lambda column: {
-            "dtype": text_literal({identifier(name): kind for name, kind in rows.dtypes}[column]),
+            "dtype": text_literal(kinds[column]),
             "n_null": f"count(*) - count({column})",
             "n_rows": "count(*)",
             "n_cols": str(len(rows.columns)),
@@ -105,13 +109,8 @@ def column_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     group = [*keys, "column_name"]
     numeric = [name for name in numeric_columns(rows) if name in columns]
     others = [name for name in columns if name not in numeric]
-    numbers = _summary(Distribution.of(finite_values(rows, keys, numeric), group), QUARTILES)
-    texts = aggregate(
-        value_counts(text_values(rows, keys, others), group),
-        group,
-        n_values="sum(n)",
-        n_distinct="count(*)",
-    )
+    numbers = _summary(Distribution.of_columns(rows, numeric, keys), QUARTILES)
+    texts = aggregate(text_counts(rows, keys, others), group, n_values="sum(n)", n_distinct="count(*)")
     found = numbers.unionByName(texts, allowMissingColumns=True)
     profile = _row_counts(rows, keys, columns).join(found, group, "left")
     none_yet = F.when(F.col("column_name").isin(numeric), 0)
@@ -128,10 +127,10 @@ def column_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
 def numeric_profile(rows: DataFrame) -> DataFrame:
     """The full distribution of every numeric column, with `mad`, `skewness` and `kurtosis`."""
     group, columns = ["column_name"], numeric_columns(rows)
-    values = Distribution.of(finite_values(rows, [], columns), group)
+    values = Distribution.of_columns(rows, columns)
     summary = stage(_summary(values, FIVE_QUANTILES))
     centred = values.counts.join(summary.select(*group, "median"), group)
-    distances = Distribution.of(derive(centred, value="abs(value - median)"), group, weight="n")
+    distances = Distribution.of(recount(derive(centred, value="abs(value - median)"), group), group)
     mad = distances.interpolated([0.5]).selectExpr(*group, "quantiles[0] AS mad")
     profile = _row_counts(rows, [], columns).join(summary, group, "left").join(mad, group, "left")
     return profile.fillna(0, ["n_values", "n_distinct", "n_zeros", "n_negative"]).selectExpr(
@@ -146,26 +145,27 @@ def top_values(
 ) -> DataFrame:
     """Each column's most frequent values per group, with their `share` of its non-null values."""
     group = [*keys, "column_name"]
-    counts = value_counts(text_values(rows, keys, columns), group)
+    counts = text_counts(rows, keys, columns)
     top = top_per_key(counts, group, [F.desc("n"), "value"], count)
-    return top.join(aggregate(counts, group, total="sum(n)"), group).selectExpr(
+    return with_group_total(top, counts, group).selectExpr(
         *group, "rank_no", "value", "n AS n_rows", "n / total AS share"
     )
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
     """The non-empty ones of `bins` equally wide bins between each column's extremes."""
-    one_row_per_column = aggregate_columns(
-        known_values(rows, [], columns),
-        [],
-        columns,
-        lambda column: {"low": f"min({column})", "high": f"max({column})"},
+    cells = {name: finite(identifier(name)) for name in columns} or {"": finite("NULL")}
+    extremes = (f"array({', '.join(f'{end}({cell})' for cell in cells.values())})" for end in ("min", "max"))
+    low, high = (
+        f"array({', '.join(double_literal(limit or 0) for limit in limits)})[column_no]"
+        for limits in rows.selectExpr(*extremes).first()
     )
-    values = finite_values(rows, [], columns).join(F.broadcast(one_row_per_column), "column_name")
-    position = f"least({bins} * (value - low) / (high - low), {bins - 1})"
-    return aggregate(
-        derive(values, bin_no=f"if(low = high, 0, int({position}))"),
-        ["column_name", "bin_no"],
+    position = f"least({bins} * (value - {low}) / ({high} - {low}), {bins - 1})"
+    return aggregate_cells(
+        rows,
+        [],
+        cells,
+        {"bin_no": f"if({low} = {high}, 0, int({position}))"},
         n_values="count(*)",
         min_value="min(value)",
         max_value="max(value)",
@@ -197,20 +197,18 @@ def null_patterns(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
         flag = f"if({identifier(name)} IS NULL, {1 << bit}L, 0L)"
         masks[f"_mask{word}"] = f"{masks.get(f'_mask{word}', '0L')} | {flag}"
     counts = aggregate(
-        derive(known_values(rows, keys, columns), **masks), [*keys, *masks], n_rows="count(*)"
+        derive(known_values(rows, keys, columns), **masks), [*keys, *masks], n="count(*)"
     )
     names = ", ".join(
         f"CASE WHEN getbit(_mask{word}, {bit}) = 1 THEN {text_literal(name)} END"
         for name, (word, bit) in places.items()
     )
-    totals = aggregate(counts, keys, total="sum(n_rows)")
-    shared = counts.join(totals, list(keys)) if keys else counts.withColumn("total", totals.scalar())
-    return shared.selectExpr(
+    return with_group_total(counts, counts, keys).selectExpr(
         *keys,
         f"concat_ws(',', {names}) AS missing_columns",
         f"{' + '.join(f'bit_count({mask})' for mask in masks)} AS n_missing",
-        "n_rows",
-        "n_rows / total AS share",
+        "n AS n_rows",
+        "n / total AS share",
     )
 
 

@@ -5,25 +5,29 @@ are counted first, the counts are laid out in sorted blocks, and only the blocks
 position are looked into.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hashmark.functions.numbers import finite
-from hashmark.operators.frames import aggregate, derive, melt
+from hashmark.operators.frames import aggregate, column_counts, derive, melt
 from hashmark.operators.ordering import BLOCK, in_blocks, over, with_running
 
+Share = float | Fraction
+
 
 def finite_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per finite cell of `columns`, as `column_name` and a double `value`."""
     return melt(rows, keys, columns, finite).where("value IS NOT NULL")
 
 
-def value_counts(values: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
-    """How often, as `n`, each group holds each `value`."""
-    return aggregate(values, [*keys, "value"], n=f"sum({weight})")
+def recount(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up the `n` of rows that have come to share their group and `value`."""
+    return aggregate(counts, [*keys, "value"], n="sum(n)")
 
 
 def mean_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,73 +38,68 @@ def mean_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Distribution:
-    """The value counts of each group, in sorted blocks. Keys must not be null."""
+    """The value counts of each group, in sorted blocks.
+
+    The groups are few and large, such as the columns of each season, and their keys not null.
+    """
 
     counts: DataFrame
     keys: Sequence[str]
 
     @classmethod
-    def of(cls, values: DataFrame, keys: Sequence[str], weight: str = "1") -> "Distribution":
-        """Count and sort the non-null `value` column of `values` per group."""
-        return cls(in_blocks(value_counts(values, keys, weight), keys, ["value"]), keys)
+    def of(cls, counts: DataFrame, keys: Sequence[str]) -> "Distribution":
+        """Sort rows that say how often, as `n`, a group holds a non-null `value`."""
+        return cls(in_blocks(counts, keys, ["value"]), keys)
 
-    def nearest(self, shares: Sequence[float | Fraction]) -> DataFrame:
+    @classmethod
+    def of_columns(
+        cls, rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()
+    ) -> "Distribution":
+        """Count and sort the finite values of `columns`, per group and `column_name`."""
+        return cls.of(column_counts(rows, keys, columns, finite), [*keys, "column_name"])
+
+    def nearest(self, shares: Sequence[Share]) -> DataFrame:
         """Per group, `n_values` and as `quantiles` the values at (n - 1) * share, half up."""
-        return self.values_at([_position(share, plus=Fraction(1, 2)) for share in shares])
+        steps, unit = _steps(shares)
+        return self.values_at(f"transform({steps}, step -> (2 * step + {unit}) div {2 * unit})")
 
-    def interpolated(self, shares: Sequence[float | Fraction]) -> DataFrame:
+    def interpolated(self, shares: Sequence[Share]) -> DataFrame:
         """Per group, `n_values` and `quantiles` interpolated linearly at (n - 1) * share."""
-        positions, blends = [], []
-        for share in shares:
-            below = _position(share)
-            low, high = f"quantiles[{len(positions)}]", f"quantiles[{len(positions) + 1}]"
-            positions += [below, f"least({below} + 1, n_values - 1)"]
-            blends.append(f"{low} + ({high} - {low}) * {_remainder(share)}")
-        return derive(self.values_at(positions), quantiles=f"array({', '.join(blends)})")
-
-    def values_at(self, positions: Sequence[str]) -> DataFrame:
-        """The values at zero-based positions, which are given as SQL over `n_values`."""
+        steps, unit = _steps(shares)
+        neighbours = f"array(step div {unit}, (step + {unit - 1}) div {unit})"
+        found = self.values_at(f"flatten(transform({steps}, step -> {neighbours}))")
+        low, high = "quantiles[2 * slot]", "quantiles[2 * slot + 1]"
+        blend = f"{low} + ({high} - {low}) * (double(step % {unit}) / {unit})"
+        return derive(found, quantiles=f"transform({steps}, (step, slot) -> {blend})")
+
+    def values_at(self, positions: str) -> DataFrame:
+        """As `quantiles`, the values at zero-based positions: an SQL array over `n_values`."""
         block = [*self.keys, BLOCK]
-        extents = derive(
-            aggregate(self.counts, block, block_size="sum(n)"),
-            block_end=f"sum(block_size) {over(self.keys, [BLOCK])}",
-            n_values=f"sum(block_size) {over(self.keys)}",
-        )
-        targets = ", ".join(
-            f"struct({slot} AS slot, {position} AS position)"
-            for slot, position in enumerate(positions)
+        extents = aggregate(self.counts, block, size="sum(n)").selectExpr(
+            *block,
+            "size",
+            f"sum(size) {over(self.keys, [BLOCK])} - size AS start",
+            f"sum(size) {over(self.keys)} AS n_values",
         )
-        within = "target -> target.position BETWEEN {end} - {size} AND {end} - 1"
-        in_block = within.format(end="block_end", size="block_size")
-        wanted = derive(extents, targets=f"filter(array({targets}), {in_block})")
-        located = derive(
-            self.counts.join(wanted.where("size(targets) > 0"), block),
-            value_end=f"block_end - block_size + sum(n) {over(block, ['value'])}",
-        )
-        at_value = within.format(end="value_end", size="n")
-        hits = located.selectExpr(
-            *self.keys, "n_values", "value", f"inline(filter(targets, {at_value}))"
+        # One row per group and position, which lies at `offset` in its block.
+        targets = F.broadcast(
+            extents.selectExpr("*", f"posexplode({positions}) AS (slot, position)")
+            .where("position >= start AND position < start + size")
+            .selectExpr(*block, "n_values", "slot", "position - start AS offset")
         )
+        wanted = self.counts.join(targets, block, "left_semi")
+        located = derive(wanted, n_up_to=f"sum(n) {over(block, ['value'])}")
         return aggregate(
-            hits,
+            located.join(targets, block).where("offset >= n_up_to - n AND offset < n_up_to"),
             self.keys,
             n_values="max(n_values)",
             quantiles="sort_array(collect_list(struct(slot, value))).value",
         )
 
 
-def _scaled_position(share: float | Fraction, plus: Fraction) -> tuple[str, int]:
-    """(n_values - 1) * share + plus as a whole numerator and denominator, free of rounding."""
-    exact = Fraction(str(share))
-    steps = f"cast(n_values - 1 AS decimal(19, 0)) * {exact.numerator * plus.denominator}"
-    return f"({steps} + {plus.numerator * exact.denominator})", exact.denominator * plus.denominator
-
-
-def _position(share: float | Fraction, plus: Fraction = Fraction(0)) -> str:
-    numerator, denominator = _scaled_position(share, plus)
-    return f"({numerator} div {denominator})"
-
-
-def _remainder(share: float | Fraction) -> str:
-    numerator, denominator = _scaled_position(share, Fraction(0))
-    return f"(double({numerator} % {denominator}) / {denominator})"
+def _steps(shares: Sequence[Share]) -> tuple[str, int]:
+    """An SQL array of (n_values - 1) * share * unit, and the unit that makes all of them whole."""
+    exact = [Fraction(str(share)) for share in shares]
+    unit = math.lcm(*(share.denominator for share in exact))
+    parts = ", ".join(str(share * unit) for share in exact)
+    return f"transform(array({parts}), part -> cast(n_values - 1 AS decimal(19)) * part)", unit

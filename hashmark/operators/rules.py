@@ -22,16 +22,11 @@ HAS_KEYS = "game_id IS NOT NULL AND posteam IS NOT NULL"
 
 @dataclass(frozen=True)
 class Rule:
-    """A condition on one column. It is broken where it is false, not where it is null."""
+    """A rule on one column, which a row breaks where the SQL `broken` is true, not null."""
 
     column: str
     kind: str
-    condition: str
-
-    @property
-    def broken(self) -> str:
-        """SQL that is true for a breach and otherwise false."""
-        return f"(({self.condition}) IS FALSE)"
+    broken: str
 
     @property
     def reason(self) -> str:
@@ -41,17 +36,17 @@ class Rule:
 
 def not_null(column: str) -> Rule:
     """The column must have a value; NaN is one."""
-    return Rule(column, "not_null", f"{column} IS NOT NULL")
+    return Rule(column, "not_null", f"{column} IS NULL")
 
 
 def in_range(column: str, low: float, high: float) -> Rule:
     """The column's values must lie within the limits, both included; NaN does not."""
-    return Rule(column, "in_range", f"{column} >= {low} AND {column} <= {high}")
+    return Rule(column, "in_range", f"{column} < {low} OR {column} > {high}")
 
 
 def one_of(column: str, *allowed: str) -> Rule:
     """The column's values must be spelt exactly like one of those allowed."""
-    return Rule(column, "one_of", f"{column} IN ({', '.join(map(text_literal, allowed))})")
+    return Rule(column, "one_of", f"{column} NOT IN ({', '.join(map(text_literal, allowed))})")
 
 
 # Play columns that hold 0 or 1.
@@ -76,12 +71,12 @@ VALUE_RULES = (
     *(in_range(column, 0, 1) for column in _FLAG_COLUMNS),
     one_of("posteam_type", "home", "away"),
 )
-ALL_RULES = (*VALUE_RULES, Rule("game_id", "format", HAS_SEASON))
+ALL_RULES = (*VALUE_RULES, Rule("game_id", "format", f"NOT {HAS_SEASON}"))
 
 
 def any_broken(rules: Sequence[Rule]) -> str:
     """SQL that tells whether a row breaks at least one rule."""
-    return "(" + " OR ".join(rule.broken for rule in rules) + ")"
+    return f"coalesce({' OR '.join(rule.broken for rule in rules)}, false)"
 
 
 def accepted(plays: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -92,7 +87,7 @@ def accepted(plays: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def quarantined(plays: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The plays that have keys and break a rule, with all their `reasons` in sorted order."""
     reasons = ", ".join(
-        f"CASE WHEN {rule.broken} THEN {text_literal(rule.reason)} END"
+        f"if({rule.broken}, {text_literal(rule.reason)}, NULL)"
         for rule in sorted(rules, key=lambda rule: rule.reason)
     )
     failing = plays.where(f"{HAS_KEYS} AND {any_broken(rules)}")
@@ -101,7 +96,7 @@ def quarantined(plays: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def with_breaches(plays: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The plays that have keys, with `breaches`: one bit per broken rule, so 0 for a good row."""
-    bits = " + ".join(f"if({rule.broken}, {1 << bit}L, 0L)" for bit, rule in enumerate(rules))
+    bits = " | ".join(f"if({rule.broken}, {1 << bit}L, 0L)" for bit, rule in enumerate(rules))
     return derive(plays.where(HAS_KEYS), breaches=bits)
 
 

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hashmark.operators.frames import aggregate, aggregate_columns, name_frame
-from hashmark.operators.profile import FIVE_QUANTILES, known_values, text_values
+from hashmark.functions.quoting import identifier
+from hashmark.operators.frames import aggregate, aggregate_columns, derive, melt, name_frame
+from hashmark.operators.profile import FIVE_QUANTILES, known_values
 from hashmark.operators.quantiles import finite_values
 
 # 2^14 registers give a standard error of 0.8%.
@@ -14,16 +15,18 @@ _LOG_REGISTERS = 14
 
 def distinct_estimates(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Estimated distinct values of each column, per `key` and, with a null key, overall."""
-
-    def describe(column: str) -> dict[str, str]:
-        # Hashing first lets doubles and the empty string in, which the sketch does not take.
-        hashed = f"CASE WHEN {column} IS NOT NULL THEN xxhash64({column}) END"
-        return {
+    # Hashing first lets in doubles and the empty string, which the sketch does not take.
+    hashed = "if({0} IS NULL, NULL, xxhash64({0}))"
+    hashes = {name: hashed.format(identifier(name)) for name in columns}
+    sketches = aggregate_columns(
+        derive(known_values(rows, [key], columns), **hashes),
+        [key],
+        columns,
+        lambda column: {
             "n_values": f"count({column})",
-            "sketch": f"hll_sketch_agg({hashed}, {_LOG_REGISTERS})",
-        }
-
-    sketches = aggregate_columns(known_values(rows, [key], columns), [key], columns, describe)
+            "sketch": f"hll_sketch_agg({column}, {_LOG_REGISTERS})",
+        },
+    )
     also_overall = sketches.selectExpr(
         f"explode(array({key}, NULL)) AS {key}", "column_name", "n_values", "sketch"
     ).unionByName(name_frame(rows.sparkSession, columns), allowMissingColumns=True)
@@ -59,7 +62,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     three quarters of it is safe on both sides.
     """
     sketches = aggregate(
-        text_values(rows, [], columns),
+        melt(rows, [], columns).where("value IS NOT NULL"),
         ["column_name"],
         n_values="count(*)",
         top=f"approx_top_k(value, {int(2 / share)}, {int(20 / share)})",

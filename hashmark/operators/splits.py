@@ -67,8 +67,8 @@ def with_tuning_role(train: DataFrame) -> DataFrame:
     Only the first validation game is looked for; each row is then compared with it.
     """
     game = F.struct(*GAME_ORDER)
-    games = Distribution.of(train.select(game.alias("value")).distinct(), [])
-    (found,) = games.values_at(["n_values * 4 div 5"]).select("quantiles").first()
+    games = Distribution.of(derive(train.select(game.alias("value")).distinct(), n="1"), [])
+    (found,) = games.values_at("array(n_values * 4 div 5)").select("quantiles").first()
     if not found:
         return derive(train, role="'validation'")
     boundary = F.struct(*(F.lit(found[0][name]).alias(name) for name in GAME_ORDER))

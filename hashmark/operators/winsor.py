@@ -52,8 +52,7 @@ def exact_bounds(
     present = [name for name in train.columns if name in columns]
     if not present:
         return small_frame(train.sparkSession, [], _BOUNDS_SCHEMA)
-    values = Distribution.of(finite_values(train, [], present), ["column_name"])
-    found = values.nearest([lower, upper])
+    found = Distribution.of_columns(train, present).nearest([lower, upper])
     return (
         name_frame(train.sparkSession, present)
         .join(found, "column_name", "left")
@@ -67,7 +66,7 @@ def approximate_bounds(
     columns: Sequence[str] = CLIPPED_COLUMNS,
     lower: float = LOWER,
     upper: float = UPPER,
-    accuracy: int = 10_000,
+    accuracy: int = 2000,
 ) -> DataFrame:
     """Like `exact_bounds` in a single pass; a bound's position is off by n / accuracy at most."""
     check_quantiles(lower, upper)

@@ -39,8 +39,8 @@ class MergeTable:
         names = child_names(self.spark, self.path)
         return int(names[-1].partition("-")[0]) + 1 if names else 0
 
-    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge a batch that has one row per key. A `batch_id` seen before is skipped."""
+    def merge(self, rows: DataFrame, batch_id: int | None = None, may_repeat_keys: bool = False) -> None:
+        """Merge a batch, by default one with one row per key. A `batch_id` seen before is skipped."""
         expected = self.next_batch_id()
         number = expected if batch_id is None else batch_id
         if number < expected:
@@ -49,7 +49,7 @@ class MergeTable:
         fold = len(parts) > self.max_changes
         if fold:
             rows = self.combine(self.spark.read.parquet(*parts).unionByName(rows))
-        kind = "full" if fold or not parts else "changes"
+        kind = "full" if fold or not (parts or may_repeat_keys) else "changes"
         write_new(rows, f"{self.path}/{number:012d}-{kind}")
 
     def read(self) -> DataFrame:
@@ -58,7 +58,7 @@ class MergeTable:
         if not parts:
             raise FileNotFoundError(f"Nothing has been merged into {self.path}.")
         stored = self.spark.read.parquet(*parts)
-        return stored if len(parts) == 1 else self.combine(stored)
+        return stored if parts[-1].endswith("-full") else self.combine(stored)
 
     def _live_parts(self) -> list[str]:
         names = child_names(self.spark, self.path)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hashmark.functions.times import utc_date
 from hashmark.operators import rules
 from hashmark.operators.features import team_game_features
-from hashmark.operators.frames import aggregate, derive
+from hashmark.operators.frames import aggregate, derive, reduce_repeats
 from hashmark.operators.rules import HAS_KEYS, VALUE_RULES
 from hashmark.schemas import PLAY_VERSION_KEY, TABLES, TEAM_GAME_KEY
 from hashmark.sources.merge_table import UpsertTable
@@ -19,10 +19,11 @@ def land_plays(
 ) -> DataFrame:
     """Append each delivered version of a play once to `plays`, by `file_year`. Returns the store."""
     store = BatchFolder(spark, f"{output_folder}/plays", partition_by="file_year")
+    keys = list(PLAY_VERSION_KEY)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        delivered = batch.dropDuplicates(list(PLAY_VERSION_KEY))
-        store.append(store.unseen(delivered, PLAY_VERSION_KEY, batch_id), batch_id)
+        delivered = reduce_repeats(batch, keys, lambda copies: copies.dropDuplicates(keys))
+        store.append(store.unseen(delivered, keys, batch_id), batch_id)
 
     run_stream(read_arrivals(spark, plays_path, "plays", pace), land, output_folder, pace)
     return store.read(TABLES["plays"])
