@@ -67,7 +67,7 @@ def store_features(
         lambda: checkpoint(play_subtotals(rules.with_breaches(plays, ALL_RULES), ["breaches"])),
         lambda: publish(plays.where(f"{HAS_KEYS} AND NOT {HAS_SEASON}"), f"{checks}/malformed"),
     )
-    features = features_from_subtotals(subtotals).drop("n_rows")
+    features = features_from_subtotals(subtotals)
     breaches, gaps = rules.breach_report(subtotals, ALL_RULES), rules.feature_gaps(features)
     with atomic_folder(spark, path) as hidden:
         n_breaches, n_gaps, *_ = concurrently(
@@ -96,11 +96,10 @@ def build_clean_features(
 ) -> DataFrame:
     """Store `features` of the current, valid plays by season, and a `quarantine` of the others."""
     current = current_plays(read_seasons(spark, source, seasons))
-    features = team_game_features(rules.accepted(current, ALL_RULES))
-    counted = features.withColumnRenamed("n_rows", "n_plays")
+    features = team_game_features(rules.accepted(current, ALL_RULES), count_as="n_plays")
     stored, _ = concurrently(
         spark,
-        lambda: publish(counted, f"{output_folder}/features", ["season_year"]),
+        lambda: publish(features, f"{output_folder}/features", ["season_year"]),
         lambda: publish(rules.quarantined(current, ALL_RULES), f"{output_folder}/quarantine"),
     )
     return stored
@@ -124,7 +123,7 @@ def gate_seasons(
             publish(report, f"{output_folder}/breaches_{season.file_year}")
             return *season, False, 0
         path = feature_table_path(output_folder, [season.file_year])
-        write_if_absent(team_game_features(plays.where(of_season)).drop("n_rows"), path)
+        write_if_absent(team_game_features(plays.where(of_season)), path)
         return *season, True, read_dataset(spark, path).count()
 
     return small_frame(

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hashmark.functions.games import home_indicator
 from hashmark.operators.evaluation import POINTS_ERROR
 from hashmark.operators.forecasts import FORECAST_KEY, matched_forecasts
 from hashmark.operators.frames import derive, require_columns
 from hashmark.operators.games import GAME_VALUES, with_game_spreads, with_target
-from hashmark.schemas import TARGET, TEAM_GAME_KEY
+from hashmark.schemas import FINAL_SCORES, TARGET, TEAM_GAME_KEY
 from hashmark.sources.storage import publish, read_dataset
+from hashmark.workspace import checkpoint
 
 
 def attach_forecasts(
@@ -31,7 +33,9 @@ def save_forecast_spreads(
 ) -> DataFrame:
     """Replace the output with each matched forecast and the spreads and totals of its game."""
     features = read_dataset(spark, feature_path)
-    require_columns(features, TEAM_GAME_KEY)
-    matched = matched_forecasts(read_dataset(spark, forecasts_path), features)
+    require_columns(features, [*TEAM_GAME_KEY, *FINAL_SCORES])
+    is_home = f"{home_indicator(features.columns)} AS is_home"
+    results = features.selectExpr(*TEAM_GAME_KEY, *FINAL_SCORES, is_home)
+    matched = checkpoint(matched_forecasts(read_dataset(spark, forecasts_path), results))
     spreads = with_game_spreads(matched, ["forecaster", "game_id"])
     return publish(spreads.select(*FORECAST_KEY, "predicted_points", *GAME_VALUES), output_path)

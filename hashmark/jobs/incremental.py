@@ -53,7 +53,7 @@ def merge_plays(
 
 
 def _current_features(current: DataFrame) -> DataFrame:
-    return team_game_features(current).withColumnRenamed("n_rows", "n_plays")
+    return team_game_features(current, count_as="n_plays")
 
 
 def start_features(spark: SparkSession, plays_path: str, table_path: str, until: datetime) -> None:

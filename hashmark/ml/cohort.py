@@ -5,7 +5,10 @@ whole numbers of grains. Whole numbers add up exactly, so the trees depend neith
 are partitioned nor on the order in which tasks finish.
 """
 
+import math
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 
@@ -81,7 +84,7 @@ class Cohort:
 
     def positions(self, tree: int, bins: np.ndarray) -> np.ndarray:
         """Where each row stands below the levels that a tree has so far."""
-        position = np.zeros(bins.shape[1], np.min_scalar_type((BINS << len(self.levels)) - 1))
+        position = np.zeros(bins.shape[1], np.min_scalar_type(2 ** len(self.levels) - 1))
         for level in self.levels:
             goes_right = np.zeros(len(position), bool)
             for node, (feature, cut, missing_left, *_) in enumerate(level[tree].tolist()):
@@ -93,7 +96,7 @@ class Cohort:
         return position
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
-        """What the grown trees together add to each row's prediction."""
+        """What the trees, as far as they have grown, together add to each row's prediction."""
         values = self.leaf_values()
         return sum(values[tree].take(self.positions(tree, bins)) for tree in range(len(self)))
 
@@ -106,10 +109,18 @@ class Cohort:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The open positions that a tree's drawn rows reach, and their [position, input, bin] cells."""
         is_drawn = draws * self.salts[tree] < int(self.settings.subsample * 2**32)
-        drawn, first_cell = weights * is_drawn, self.positions(tree, bins) * BINS
-        size = BINS << len(self.levels)
-        counted = [np.bincount(first_cell + bins[column], drawn, size) for column in self.columns[tree]]
-        cells = np.reshape(counted, (len(counted), -1, BINS))
+        drawn, position = weights * is_drawn, self.positions(tree, bins)
+        n_positions = 2 ** len(self.levels)
+        # Where rows outnumber the cells, two inputs are counted jointly for the price of one.
+        together = 2 if 2 * n_positions * BINS**2 <= len(position) else 1
+        position = position.astype(np.min_scalar_type(n_positions * BINS**together - 1))
+        counted = []
+        for group in batched(self.columns[tree], together):
+            cell = reduce(lambda outer, column: outer * BINS + bins[column], group, position)
+            shape = (n_positions, *[BINS] * len(group))
+            joint = np.bincount(cell, drawn, math.prod(shape)).reshape(shape)
+            counted += [joint] if len(group) == 1 else [joint.sum(axis=2), joint.sum(axis=1)]
+        cells = np.array(counted)
         reached = np.flatnonzero(cells[0].any(axis=1))
         return reached, cells.swapaxes(0, 1)[reached]
 

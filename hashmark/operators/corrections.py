@@ -32,22 +32,23 @@ def merge_versions(plays: DataFrame) -> DataFrame:
     return _latest_version(plays, first_received_at="min(first_received_at)")
 
 
+def _all_versions(plays: DataFrame, of: DataFrame) -> DataFrame:
+    return plays.join(stage(of.select("play_id").distinct()), "play_id", "left_semi")
+
+
 def touched_team_games(plays: DataFrame, since: datetime) -> DataFrame:
     """Keys of the team-games that gained, lost or changed a current play from `since` on."""
-    place = F.struct(*TEAM_GAME_KEY)
-    received = F.col("received_at")
-    moves = plays.groupBy("play_id").agg(
+    place, received = F.struct(*TEAM_GAME_KEY), F.col("received_at")
+    delivered = _all_versions(plays, of=plays.where(received >= since))
+    moves = delivered.groupBy("play_id").agg(
         F.max_by(place, F.when(received < since, received)).alias("old_place"),
         F.max_by(place, received).alias("new_place"),
-        F.max(received).alias("received_at"),
     )
-    places = moves.where(received >= since).selectExpr("inline(array(old_place, new_place))")
-    return places.where(IS_KEYED).distinct()
+    return moves.selectExpr("inline(array(old_place, new_place))").where(IS_KEYED).distinct()
 
 
 def current_plays_of(plays: DataFrame, team_games: DataFrame) -> DataFrame:
     """The current plays of some team-games, without resolving the versions of all other plays."""
     keys = list(TEAM_GAME_KEY)
-    ever_there = stage(plays.join(team_games, keys, "left_semi").select("play_id").distinct())
-    candidates = plays.join(ever_there, "play_id", "left_semi")
+    candidates = _all_versions(plays, of=plays.join(team_games, keys, "left_semi"))
     return _latest_version(candidates).join(team_games, keys, "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.games import home_indicator
 from hashmark.functions.quoting import text_array, text_literal
-from hashmark.operators.frames import aggregate, derive, melt
+from hashmark.operators.frames import aggregate, column_counts, derive, melt
 from hashmark.operators.ordering import with_running
 from hashmark.workspace import collect_bounded
 
@@ -24,9 +24,7 @@ MAX_ROOF_TYPES = 10_000
 
 def fit_teams(train: DataFrame) -> DataFrame:
     """Number the teams from 0 in sorted order. The lookup stays a table, whatever its size."""
-    teams = train.select("posteam").dropna().distinct()
-    numbered = with_running(teams, [], ["posteam"], position=("sum", "1"))
-    return numbered.selectExpr("posteam", "int(position) AS posteam_id")
+    return category_codes(train, ["posteam"]).selectExpr("category AS posteam", "code AS posteam_id")
 
 
 def fit_roofs(train: DataFrame) -> list[str]:
@@ -37,6 +35,13 @@ def fit_roofs(train: DataFrame) -> list[str]:
     return sorted(roof for (roof,) in collect_bounded(roofs, MAX_ROOF_TYPES, "roof types"))
 
 
+def category_codes(train: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's categories with their rows and their zero-based `code` in sorted order."""
+    counts = column_counts(train, [], columns, str)
+    numbered = with_running(counts, ["column_name"], ["value"], code=("sum", "1"))
+    return numbered.selectExpr("column_name", "value AS category", "int(code) AS code", "n AS n_rows")
+
+
 def has_roof(roof: str) -> str:
     """SQL that is 1 for rows of exactly this roof type and 0 for all others."""
     return f"int(roof_type <=> {text_literal(roof)})"

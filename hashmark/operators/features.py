@@ -108,12 +108,12 @@ def play_subtotals(plays: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def features_from_subtotals(subtotals: DataFrame) -> DataFrame:
-    """One feature row per team and well-formed game id, with the `n_rows` of plays behind it."""
-    return _feature_rows(subtotals, "play_order", **_FROM_SUBTOTALS, n_rows="sum(n_rows)")
+def features_from_subtotals(subtotals: DataFrame, count_as: str | None = None) -> DataFrame:
+    """`team_game_features` from the result of `play_subtotals`."""
+    return _feature_rows(subtotals, "play_order", count_as, **_FROM_SUBTOTALS, n_rows="sum(n_rows)")
 
 
-def _feature_rows(rows: DataFrame, order: str, **measures: str) -> DataFrame:
+def _feature_rows(rows: DataFrame, order: str, count_as: str | None, **measures: str) -> DataFrame:
     opening = ", ".join(f"{source} AS {name}" for name, source in _FROM_FIRST_PLAY.items())
     grouped = aggregate(
         rows.where(IS_KEYED),
@@ -123,20 +123,21 @@ def _feature_rows(rows: DataFrame, order: str, **measures: str) -> DataFrame:
         **{name: f"max({source})" for name, source in _MAXIMA.items()},
     )
     season = f"{SEASON_OF_GAME} AS season_year"
-    return grouped.selectExpr(season, *TEAM_GAME_KEY, *MEASURES, "opening.*", *_MAXIMA, "n_rows")
+    count = [f"n_rows AS {count_as}"] if count_as else []
+    return grouped.selectExpr(season, *TEAM_GAME_KEY, *MEASURES, "opening.*", *_MAXIMA, *count)
 
 
-def team_game_features(plays: DataFrame) -> DataFrame:
-    """One feature row per team and game, with the `n_rows` of plays behind it.
+def team_game_features(plays: DataFrame, count_as: str | None = None) -> DataFrame:
+    """One feature row per team and game; `count_as` names a last column for its number of plays.
 
     Every row with a team and a well-formed game id counts. Non-finite numbers are skipped like
     nulls. Side, roof and surface are those of the team's first play, even where they are null.
     Works on streams too, which allow one aggregate only and so skip the subtotals.
     """
     if not plays.isStreaming:
-        return features_from_subtotals(play_subtotals(plays))
+        return features_from_subtotals(play_subtotals(plays), count_as)
     measures = {name: measure.sql for name, measure in DEFINITIONS.items()}
-    return _feature_rows(plays, "struct(play_id, received_at)", **measures, n_rows="count(*)")
+    return _feature_rows(plays, "struct(play_id, received_at)", count_as, **measures, n_rows="count(*)")
 
 
 def team_season_features(plays: DataFrame) -> DataFrame:

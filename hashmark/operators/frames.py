@@ -73,9 +73,9 @@ def aggregate_columns(
     describe: Callable[[str], Mapping[str, str]],
 ) -> DataFrame:
     """One row per group and `column_name`, with the aggregates `describe` gives for a column."""
-    records = (
-        {"column_name": text_literal(name), **describe(identifier(name))} for name in columns
-    )
+    records = [{"column_name": text_literal(name), **describe(identifier(name))} for name in columns]
+    if not records:
+        return aggregate_records(rows, keys, [{"column_name": "''", **describe("0D")}]).limit(0)
     return aggregate_records(rows, keys, records)
 
 
@@ -143,7 +143,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """
     others = ", ".join(identifier(name) for name in rows.columns if name not in keys)
     latest = aggregate(rows, keys, _row=f"max_by(struct({others}), struct({', '.join(order)}))")
-    return latest.select(*keys, "_row.*")
+    return latest.select(*keys, "_row.*").selectExpr(*map(identifier, rows.columns))
 
 
 def reduce_repeats(

@@ -78,8 +78,7 @@ def _summary(values: Distribution, quantiles: Mapping[str, float]) -> DataFrame:
         min_value="min(value)",
         max_value="max(value)",
     )
-    # One row per profiled column and season.
-    means = F.broadcast(totals.select(*keys, "mean"))
+    means = values.as_lookup(totals.select(*keys, "mean"))
     central = aggregate(
         derive(values.counts.join(means, keys), d="value - mean"),
         keys,

@@ -38,43 +38,46 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return requests.where(IS_VALID_REQUEST).dropDuplicates(["request_id"])
 
 
-def parse_bodies(bodies: DataFrame) -> DataFrame:
-    """Decode the JSON in `body`, adding a `verdict` and, where it is 'ok', the request fields.
+def _with_json_fields(rows: DataFrame, name: str, padding: str = "") -> DataFrame:
+    """Add a struct of the request fields as text, read with `padding` after each quote of `body`.
 
-    Spark's parser stops after the first JSON value and ignores what follows. So the body is parsed
-    as the middle of a list, between two seals that hold its digest and that it cannot forge: the
-    list has three items and both seals only if the body is exactly one value.
+    It is null unless the body is one JSON object. Spark's parser stops after the first value and
+    ignores what follows. So the body is parsed as the middle of a list, between two seals that
+    hold its digest and that it cannot forge: only a single value leaves three items and both seals.
     """
-    # Variants keep the JSON type of each field, which a string column would lose.
-    item = ", ".join(["seal: string", *(f"{name}: variant" for name in REQUEST_FIELDS)])
-    sealed = F.format_string(
-        '{"items": [{"seal": "%1$s"}, %2$s, {"seal": "%1$s"}]}', "_seal", "body"
-    )
-    parsed = bodies.withColumn("_seal", F.md5("body")).withColumn(
+    text = f"""replace(body, '"', '"{padding}')"""
+    item = ", ".join(["seal: string", *(f"`{padding}{key}`: string" for key in REQUEST_FIELDS)])
+    seal = """'{"seal": "' || _seal || '"}'"""
+    sealed = F.expr(f"""'{{"items": [' || {seal} || ',' || {text} || ',' || {seal} || ']}}'""")
+    parsed = derive(rows, _seal="md5(body)").withColumn(
         "_json", F.from_json(sealed, f"items array<struct<{item}>>, fault string", _STANDARD_JSON)
     )
     is_one_value = """_json.fault IS NULL AND size(_json.items) = 3
         AND get(_json.items, 0).seal = _seal AND get(_json.items, 2).seal = _seal"""
-    opened = derive(parsed, _fields=f"CASE WHEN {is_one_value} THEN get(_json.items, 1) END")
+    opened = derive(parsed, **{name: f"if({is_one_value}, get(_json.items, 1), NULL)"})
+    return opened.drop("_seal", "_json")
 
-    def json_type(name: str) -> str:
-        return f"coalesce(schema_of_variant(_fields.{name}), 'VOID')"
 
-    values = {name: f"try_cast(_fields.{name} AS string)" for name in REQUEST_FIELDS}
-    values["spread"] = parse_json_number(values["spread"])
+def parse_bodies(bodies: DataFrame) -> DataFrame:
+    """Decode the JSON in `body`, adding a `verdict` and, where it is 'ok', the request fields."""
+    # As text, 7 and "7" are alike. With a space after every quote the body is still valid JSON,
+    # and its keys and strings, but no other values, start with a space.
+    plain = _with_json_fields(bodies, "_plain")
+    parsed = _with_json_fields(plain, "_spaced", padding=" ")
+    is_text = {name: f"startswith(_spaced.` {name}`, ' ')" for name in TEXT_FIELDS}
+    values = {name: f"_plain.{name}" for name in TEXT_FIELDS}
+    values["spread"] = parse_json_number("_plain.spread")
     judged = derive(
-        opened,
+        parsed,
         verdict=f"""CASE
-            WHEN _fields IS NULL THEN 'bad_json'
-            WHEN {json_type("home_team")} != 'STRING'
-              OR {json_type("away_team")} != 'STRING' THEN 'bad_team'
-            WHEN {json_type("game_id")} NOT IN ('STRING', 'VOID')
-              OR {json_type("location")} NOT IN ('STRING', 'VOID') THEN 'bad_field'
-            WHEN {json_type("spread")} = 'VOID' OR abs({values["spread"]}) <= {MAX_SPREAD} THEN 'ok'
+            WHEN _plain IS NULL THEN 'bad_json'
+            WHEN ({is_text["home_team"]} AND {is_text["away_team"]}) IS NOT TRUE THEN 'bad_team'
+            WHEN NOT ({is_text["game_id"]} AND {is_text["location"]}) THEN 'bad_field'
+            WHEN _plain.spread IS NULL OR abs({values["spread"]}) <= {MAX_SPREAD} THEN 'ok'
             ELSE 'bad_spread' END""",
     )
-    typed = {name: f"CASE WHEN verdict = 'ok' THEN {value} END" for name, value in values.items()}
-    return derive(judged, **typed).drop("_seal", "_json", "_fields")
+    typed = {name: f"if(verdict = 'ok', {value}, NULL)" for name, value in values.items()}
+    return derive(judged, **typed).drop("_plain", "_spaced")
 
 
 def team_buckets(requests: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from hashmark.functions.quoting import identifier
 from hashmark.functions.stats import varies
 from hashmark.operators.frames import aggregate, aggregate_columns, derive, melt, name_frame
 from hashmark.operators.quantiles import Distribution, finite_values
-from hashmark.workspace import small_frame
 
 Bounds = Mapping[str, tuple[float, float]]
 
@@ -32,8 +31,6 @@ CLIPPED_COLUMNS = (
     "rush_yards_avg",
 )
 
-_BOUNDS_SCHEMA = "column_name string, n_values bigint, low double, high double"
-
 
 def check_quantiles(lower: float, upper: float) -> None:
     """Fail unless the two shares can serve as a lower and an upper quantile."""
@@ -50,8 +47,6 @@ def exact_bounds(
     """Per column, the finite values nearest to both quantiles. Absent columns are skipped."""
     check_quantiles(lower, upper)
     present = [name for name in train.columns if name in columns]
-    if not present:
-        return small_frame(train.sparkSession, [], _BOUNDS_SCHEMA)
     found = Distribution.of_columns(train, present).nearest([lower, upper])
     return (
         name_frame(train.sparkSession, present)
@@ -71,8 +66,6 @@ def approximate_bounds(
     """Like `exact_bounds` in a single pass; a bound's position is off by n / accuracy at most."""
     check_quantiles(lower, upper)
     present = [name for name in train.columns if name in columns]
-    if not present:
-        return small_frame(train.sparkSession, [], _BOUNDS_SCHEMA)
 
     def describe(column: str) -> dict[str, str]:
         both = f"percentile_approx({finite(column)}, array({lower}D, {upper}D), {accuracy})"

@@ -60,6 +60,11 @@ def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*TEAM_GAME_KEY, "split", *_ENCODED)
 
 
+def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The teams and roof types that training sees, with the codes they get and their rows."""
+    return encoding.category_codes(_train_rows(spark, data_dir), ["posteam", "roof_type"])
+
+
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams and roof types of the test season that training never saw."""
     rows = splits.train_and_test_rows(load_table(spark, data_dir, "team_games"), DEFAULT_CUTOFF)

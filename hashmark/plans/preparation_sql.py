@@ -49,6 +49,12 @@ ENCODE_CATEGORICALS = f"""
             (SELECT list_sort(list(DISTINCT roof_type)) FROM {_TRAIN} WHERE roof_type IS NOT NULL) AS roofs
         FROM {_SPLITS})"""
 
+DISTINCT_CATEGORIES = f"""
+    SELECT column_name, v AS category,
+        (row_number() OVER (PARTITION BY column_name ORDER BY v) - 1)::INT AS code, count(*) AS n_rows
+    FROM ({long_form(_TRAIN, "game_id", ["posteam", "roof_type"])})
+    WHERE v IS NOT NULL GROUP BY column_name, v"""
+
 UNSEEN_CATEGORIES = f"""
     SELECT column_name, v AS category, count(*) AS n_rows, count(DISTINCT game_id) AS n_games
     FROM ({long_form(_SPLITS, "split, game_id", ["posteam", "roof_type"])})

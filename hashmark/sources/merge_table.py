@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hashmark.operators.frames import latest_per_key
 from hashmark.sources.storage import child_names, write_new
@@ -52,11 +53,16 @@ class MergeTable:
         kind = "full" if fold or not (parts or may_repeat_keys) else "changes"
         write_new(rows, f"{self.path}/{number:012d}-{kind}")
 
-    def read(self) -> DataFrame:
-        """The table as it is now, one row per key. Later merges do not affect the result."""
+    def read(self, if_empty: StructType | str | None = None) -> DataFrame:
+        """The table as it is now, one row per key. Later merges do not affect the result.
+
+        Before the first merge this fails, unless `if_empty` gives the schema to return no rows in.
+        """
         parts = self._live_parts()
-        if not parts:
+        if not parts and if_empty is None:
             raise FileNotFoundError(f"Nothing has been merged into {self.path}.")
+        if not parts:
+            return self.spark.createDataFrame([], if_empty)
         stored = self.spark.read.parquet(*parts)
         return stored if parts[-1].endswith("-full") else self.combine(stored)
 
@@ -85,9 +91,10 @@ class UpsertTable:
         """Whether no batch has been applied yet."""
         return self._table.next_batch_id() == 0
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later batches do not affect the result."""
-        return self._table.read().where("NOT _deleted").drop("_batch", "_deleted")
+    def read(self, if_empty: StructType | str | None = None) -> DataFrame:
+        """The table as it is now; see `MergeTable.read`."""
+        rows = self._table.read(if_empty)
+        return rows if self.is_empty() else rows.where("NOT _deleted").drop("_batch", "_deleted")
 
     def _surviving_rows(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, ["_batch"]).where("NOT _deleted")

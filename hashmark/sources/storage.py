@@ -90,6 +90,9 @@ def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     spark = rows.sparkSession
     with atomic_folder(spark, path) as hidden:
         rows.write.partitionBy(*partition_by).parquet(hidden)
+        if partition_by and not child_names(spark, hidden):
+            # Without rows there is no partition, and so no file to keep the schema in.
+            rows.limit(0).write.mode("append").parquet(hidden)
     return spark.read.schema(rows.schema).parquet(path).select(*map(identifier, rows.columns))
 
 

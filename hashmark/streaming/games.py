@@ -17,6 +17,9 @@ from hashmark.workspace import collect_bounded, concurrently
 
 MAX_MONTHS = 120_000
 
+_MONTHLY_SCHEMA = """forecaster string, month_start date, n_rows bigint, bias double, mae double,
+    rmse double"""
+
 
 def follow_spreads(
     spark: SparkSession,
@@ -44,7 +47,7 @@ def follow_spreads(
         "greatest(home.stored_at, away.stored_at) AS ready_at",
     )
     run_stream(spreads, lambda changed, _: table.upsert(changed), output_folder, pace)
-    return table.read()
+    return table.read(spreads.schema)
 
 
 def follow_forecast_errors(
@@ -71,7 +74,7 @@ def follow_forecast_errors(
             lambda: forecasts.merge(current_forecasts(new_forecasts), batch_id),
             lambda: results.append(batch.where("is_result").select(result_stream.columns), batch_id),
         )
-        known = results.read()
+        known = results.read(result_stream.schema)
         touched = known.join(batch.select(keys).distinct(), keys, "left_semi")
         months = collect_bounded(touched.select("month_start").distinct(), MAX_MONTHS, "months")
         due = known.where(known.month_start.isin([month for (month,) in months]))
@@ -85,7 +88,7 @@ def follow_forecast_errors(
         derive(result_stream, is_result="true"), allowMissingColumns=True
     )
     run_stream(both, revise, output_folder, pace)
-    return errors.read()
+    return errors.read(_MONTHLY_SCHEMA)
 
 
 def _monthly_errors(matches: DataFrame) -> DataFrame:

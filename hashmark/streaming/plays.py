@@ -13,6 +13,8 @@ from hashmark.streaming.runner import CATCH_UP, Pace, read_arrivals, run_stream
 from hashmark.streaming.sinks import BatchFolder, totals_table
 from hashmark.workspace import concurrently
 
+_DAILY_SCHEMA = "received_on date, n_dropped bigint, n_quarantined bigint, n_accepted bigint"
+
 
 def land_plays(
     spark: SparkSession, plays_path: str, output_folder: str, pace: Pace = CATCH_UP
@@ -56,7 +58,7 @@ def screen_plays(
         )
 
     run_stream(read_arrivals(spark, plays_path, "plays", pace), route, output_folder, pace)
-    return daily.read()
+    return daily.read(_DAILY_SCHEMA)
 
 
 def follow_features(
@@ -67,6 +69,6 @@ def follow_features(
     The state is one row of sums per team and game, never the plays.
     """
     table = UpsertTable(spark, f"{output_folder}/features", TEAM_GAME_KEY)
-    features = team_game_features(read_arrivals(spark, plays_path, "plays", pace))
+    features = team_game_features(read_arrivals(spark, plays_path, "plays", pace), count_as="n_rows")
     run_stream(features, lambda changed, _: table.upsert(changed), output_folder, pace)
-    return table.read()
+    return table.read(features.schema)

@@ -12,6 +12,12 @@ from hashmark.streaming.runner import CATCH_UP, Pace, read_arrivals, run_stream
 from hashmark.streaming.sinks import BatchFolder, totals_table
 from hashmark.workspace import checkpoint, concurrently, stage
 
+_RESPONSE_SCHEMA = """body_id bigint, received_at timestamp, predicted_spread double,
+    model_version string, home_team string, away_team string, game_id string, location string,
+    spread double"""
+_HOURLY_SCHEMA = """hour_start timestamp, n_requests bigint, n_rejected bigint,
+    n_unknown_team bigint, n_spreads bigint, sum_abs_spread double"""
+
 
 def answer_bodies(
     spark: SparkSession,
@@ -48,7 +54,7 @@ def answer_bodies(
         concurrently(spark, lambda: respond(parsed, batch_id), lambda: reject(parsed, batch_id))
 
     run_stream(read_arrivals(spark, bodies_path, "request_bodies", pace), handle, output_folder, pace)
-    return responses.read()
+    return responses.read(_RESPONSE_SCHEMA)
 
 
 def count_requests(
@@ -74,5 +80,6 @@ def count_requests(
 
     arrivals = read_arrivals(spark, requests_path, "spread_requests", pace)
     run_stream(arrivals, count, output_folder, pace)
-    averaged = derive(hours.read(), mean_abs_spread="try_divide(sum_abs_spread, n_spreads)")
+    totals = hours.read(_HOURLY_SCHEMA)
+    averaged = derive(totals, mean_abs_spread="try_divide(sum_abs_spread, n_spreads)")
     return averaged.drop("sum_abs_spread", "n_spreads")

@@ -14,4 +14,4 @@ def follow_metrics(
     table = UpsertTable(spark, f"{output_folder}/current_metrics", ["run_id", "metric"])
     current = current_metrics(read_arrivals(spark, metrics_path, "run_metrics", pace))
     run_stream(current, lambda changed, _: table.upsert(changed), output_folder, pace)
-    return table.read()
+    return table.read(current.schema)

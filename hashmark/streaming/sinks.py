@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hashmark.operators.frames import aggregate
 from hashmark.sources import storage
@@ -50,10 +51,11 @@ class BatchFolder:
         in_span = f"received_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
         return rows.join(earlier.where(f"batch < {batch_id} AND {in_span}"), list(keys), "left_anti")
 
-    def read(self, schema: str | None = None) -> DataFrame:
-        """All stored rows. With a `schema`, the dataset may still be empty."""
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path).drop("batch")
+    def read(self, schema: StructType | str) -> DataFrame:
+        """All stored rows, of which there may be none yet."""
+        if not storage.exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path).drop("batch")
 
 
 def totals_table(spark: SparkSession, path: str, key: str) -> MergeTable:

@@ -26,7 +26,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _single_machine_folder(context))
+        folder = configured or _single_machine_folder(context)
+        context.setCheckpointDir(folder)
     return configured or context.getCheckpointDir()
 
 
