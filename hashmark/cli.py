@@ -128,12 +128,17 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands; their help is the jobs' docstrings."""
     parser = argparse.ArgumentParser(prog="hashmark", description="Football analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one of spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         description = inspect.getdoc(job)
         command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
+            job.__name__.replace("_", "-"),
+            help=description.splitlines()[0],
+            description=description,
         )
         command.set_defaults(job=job)
         _add_options(command, job)
@@ -146,7 +151,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hashmark").setLevel(logging.INFO)
     arguments = _arguments(options.job, options)
-    result = options.job(get_spark(options.master), **arguments)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    result = options.job(get_spark(options.master, settings), **arguments)
     if isinstance(result, training.Outcome):
         summary = {"run_id": result.run.run_id, "model_version": result.model_version}
         print(json.dumps({**summary, **result.run.metrics}, indent=2))

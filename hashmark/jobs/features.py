@@ -27,6 +27,9 @@ from hashmark.workspace import (
 
 logger = logging.getLogger(__name__)
 
+_GATE_SCHEMA = """file_year int, n_checked bigint, n_failed bigint, published boolean,
+    n_feature_rows bigint"""
+
 
 def feature_table_path(output_folder: str, seasons: Sequence[int]) -> str:
     """Where the features of these seasons are stored, such as `features_2020-2024`."""
@@ -126,11 +129,8 @@ def gate_seasons(
         write_if_absent(team_game_features(plays.where(of_season)), path)
         return *season, True, read_dataset(spark, path).count()
 
-    return small_frame(
-        spark,
-        map_concurrently(spark, settle, collect_bounded(verdicts, MAX_SEASONS, "seasons")),
-        "file_year int, n_checked bigint, n_failed bigint, published boolean, n_feature_rows bigint",
-    )
+    settled = map_concurrently(spark, settle, collect_bounded(verdicts, MAX_SEASONS, "seasons"))
+    return small_frame(spark, settled, _GATE_SCHEMA)
 
 
 def publish_latest_features(spark: SparkSession, feature_path: str, output_path: str) -> DataFrame:

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.functions.games import home_indicator
 from hashmark.ml.preparation import DEFAULT_CLIPPING, Clipping, Preparation
 from hashmark.operators import encoding, splits, winsor
-from hashmark.operators.games import with_target
+from hashmark.operators.games import require_sides, with_target
 from hashmark.operators.splits import DEFAULT_CUTOFF
 from hashmark.sources.storage import publish, read_dataset
 from hashmark.workspace import concurrently, small_frame
@@ -34,7 +33,7 @@ def encode_features(
 ) -> DataFrame:
     """Store the `teams` and `roofs` of the training seasons and return both splits encoded."""
     features = read_dataset(spark, feature_path)
-    home_indicator(features.columns)
+    require_sides(features)
     train = splits.train_rows(features, cutoff)
 
     def keep_roofs() -> list[str]:

@@ -47,8 +47,12 @@ def profile_features(
     if with_alerts:
         sections["alerts"] = lambda: profile_alerts(rows)
     path = report_path(report_folder, feature_path, "profile")
-    stored = map_concurrently(spark, lambda name: publish(sections[name](), f"{path}/{name}"), sections)
-    return stored[0]
+
+    def store(section: str) -> DataFrame:
+        return publish(sections[section](), f"{path}/{section}")
+
+    statistics, *_ = map_concurrently(spark, store, sections)
+    return statistics
 
 
 def correlate_features(spark: SparkSession, feature_path: str, output_folder: str) -> DataFrame:

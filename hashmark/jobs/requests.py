@@ -29,7 +29,9 @@ def screen_requests(spark: SparkSession, requests_path: str, output_folder: str)
 def decode_requests(spark: SparkSession, bodies_path: str, output_folder: str) -> DataFrame:
     """Turn raw JSON bodies into typed `accepted` requests and `rejected` ones with their text."""
     parsed = checkpoint(parse_bodies(read_dataset(spark, bodies_path).dropDuplicates(["body_id"])))
-    typed, raw = _publish_by_verdict(parsed.drop("body"), parsed.drop(*REQUEST_FIELDS), output_folder)
+    typed, raw = _publish_by_verdict(
+        parsed.drop("body"), parsed.drop(*REQUEST_FIELDS), output_folder
+    )
     return typed.unionByName(raw.drop("body"), allowMissingColumns=True)
 
 

@@ -33,7 +33,9 @@ def report_best_runs(
     best = best_runs(runs, log.table("run_metrics"), metric, ["experiment_id"])
     report = chosen.join(best, "experiment_id").join(log.table("run_params"), "run_id", "left")
     value = F.col("score").alias(metric)
-    return report.select("experiment_id", "experiment_name", "run_id", value, "param", "param_value")
+    return report.select(
+        "experiment_id", "experiment_name", "run_id", value, "param", "param_value"
+    )
 
 
 def export_runs(spark: SparkSession, log_folder: str, output_path: str) -> DataFrame:

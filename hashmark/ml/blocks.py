@@ -1,0 +1,152 @@
+"""Training rows as distributed blocks of bin numbers, one byte per input and row."""
+
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
+
+from hashmark.errors import EmptySplitError
+from hashmark.functions.numbers import is_finite
+from hashmark.functions.quoting import double_literal
+from hashmark.ml.cohort import BINS, MAX_BLOCK_ROWS, MAX_GRAINS
+from hashmark.operators.frames import aggregate, aggregate_cells
+from hashmark.workspace import checkpoint
+
+MIN_ROWS_PER_TASK = 4_000
+SIGNIFICANT_BITS = 16
+
+# Bin 0 is for missing values, and n edges divide the others into n + 1 bins.
+_N_EDGES = BINS - 2
+
+BLOCK_SCHEMA = "fit bigint, bins binary, draws binary, residuals binary"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+class Block(NamedTuple):
+    """Some rows of one fit: `bins[input, row]`, a hash of each row's key, and its residual."""
+
+    fit: int
+    bins: np.ndarray
+    draws: np.ndarray
+    residuals: np.ndarray
+
+
+def as_batch(records: Iterable[NamedTuple]) -> pa.RecordBatch:
+    """Records of whole numbers and arrays, each array packed as bytes."""
+    return pa.RecordBatch.from_pylist(
+        [
+            {
+                name: value.tobytes() if isinstance(value, np.ndarray) else value
+                for name, value in record._asdict().items()
+            }
+            for record in records
+        ]
+    )
+
+
+def read_records(batches: Batches) -> Iterator[tuple]:
+    """The records in batches that `as_batch` made, their arrays still packed."""
+    for batch in batches:
+        yield from zip(*batch.to_pydict().values())
+
+
+def read_blocks(batches: Batches) -> Iterator[Block]:
+    """The blocks of one partition."""
+    for fit, *packed in read_records(batches):
+        bins, draws, residuals = map(np.frombuffer, packed, ("uint8", "uint32", "float64"))
+        yield Block(fit, bins.reshape(-1, len(draws)), draws, residuals)
+
+
+@dataclass(frozen=True, eq=False)
+class TrainingSet:
+    """Checkpointed blocks whose residuals are the targets less their `mean`.
+
+    `edges[input]` are the ascending limits of that input's bins, and `grain` is the unit in which
+    residuals are summed.
+    """
+
+    blocks: DataFrame
+    inputs: tuple[str, ...]
+    edges: np.ndarray
+    n_rows: int
+    mean: float
+    grain: float
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        inputs: Mapping[str, str],
+        target: str,
+        keys: Sequence[str],
+        fits_at_once: int = 1,
+    ) -> "TrainingSet":
+        """Bin the rows that have a target. `inputs` and `target` are SQL; `keys` identify a row."""
+        slots = [f"input_{position}" for position in range(len(inputs))]
+        cells = (f"double({sql}) AS {slot}" for slot, sql in zip(slots, inputs.values()))
+        extras = (f"double({target}) AS target", f"hash({', '.join(keys)}) AS draw")
+        matrix = rows.selectExpr(*cells, *extras).where(is_finite("target"))
+        outlines = _outlines(matrix, [*slots, "target"])
+        if "target" not in outlines:
+            raise EmptySplitError("No training row has a target.")
+        _, n_rows, mean, (least, *_, greatest) = outlines["target"]
+        grain = 2.0 ** math.ceil(math.log2(greatest - least or 1)) / MAX_GRAINS
+        edges = np.array([_bin_edges(outlines.get(slot)) for slot in slots])
+        # Each task adds its own histograms to the shuffle, so use no more than keep the cores busy.
+        cores = max(1, rows.sparkSession.sparkContext.defaultParallelism // fits_at_once)
+        if n_rows < cores * MAX_BLOCK_ROWS:
+            matrix = matrix.repartition(min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)), "draw")
+        blocks = checkpoint(matrix.mapInArrow(partial(_to_blocks, edges, mean), BLOCK_SCHEMA))
+        return cls(blocks, tuple(inputs), edges, n_rows, mean, grain)
+
+
+def _outlines(matrix: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
+    """The number, mean and evenly spaced quantiles of each column's finite values.
+
+    Values are rounded to a few significant bits first. That bounds how many different ones a
+    column can have, and unlike a sketch it does not depend on the order of the rows.
+    """
+    scaled = f"(value * {2 ** (53 - SIGNIFICANT_BITS) + 1}D)"
+    rounded = {"value": f"{scaled} - ({scaled} - value)"}
+    counts = aggregate_cells(matrix, [], {name: name for name in columns}, rounded, n="count(*)")
+    shares = ", ".join(map(double_literal, np.linspace(0, 1, _N_EDGES)))
+    outlines = aggregate(
+        counts.where(is_finite("value")),
+        ["column_name"],
+        n_values="sum(n)",
+        mean="sum(value * n) / sum(n)",
+        quantiles=f"percentile(value, array({shares}), n)",
+    )
+    return {row.column_name: row for row in outlines.collect()}
+
+
+def _bin_edges(outline: Row | None) -> np.ndarray:
+    """Limits just below an input's distinct quantiles, padded with ones that no value reaches."""
+    distinct = np.unique(outline.quantiles if outline else [])
+    lowered = distinct - np.abs(distinct) * 2.0**-SIGNIFICANT_BITS
+    return np.pad(lowered, (0, _N_EDGES - len(lowered)), constant_values=np.finfo(float).max)
+
+
+def _to_blocks(edges: np.ndarray, mean: float, batches: Batches) -> Batches:
+    def pack(rows: pa.Table) -> pa.RecordBatch:
+        *inputs, target, draws = (column.to_numpy() for column in rows.columns)
+        bins = [
+            np.where(np.isnan(values), 0, 1 + limits.searchsorted(values, side="right"))
+            for values, limits in zip(inputs, edges)
+        ]
+        return as_batch([Block(0, np.array(bins, "uint8"), draws, target - mean)])
+
+    held = None
+    for batch in batches:
+        held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+        while len(held) >= MAX_BLOCK_ROWS:
+            yield pack(held[:MAX_BLOCK_ROWS])
+            held = held[MAX_BLOCK_ROWS:]
+    if held:
+        yield pack(held)

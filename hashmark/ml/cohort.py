@@ -54,7 +54,9 @@ class Cohort:
     levels: list[np.ndarray] = field(default_factory=list)
 
     @classmethod
-    def sow(cls, fit: int, settings: BoosterSettings, grain: float, n_inputs: int) -> list["Cohort"]:
+    def sow(
+        cls, fit: int, settings: BoosterSettings, grain: float, n_inputs: int
+    ) -> list["Cohort"]:
         """All cohorts of a fit, in the order in which they are to grow."""
         random = np.random.default_rng(settings.seed)
         width = max(1, round(settings.colsample_bytree * n_inputs))
@@ -107,7 +109,7 @@ class Cohort:
     def histogram(
         self, tree: int, bins: np.ndarray, draws: np.ndarray, weights: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The open positions that a tree's drawn rows reach, and their [position, input, bin] cells."""
+        """The positions that a tree's drawn rows reach, and their [position, input, bin] cells."""
         is_drawn = draws * self.salts[tree] < int(self.settings.subsample * 2**32)
         drawn, position = weights * is_drawn, self.positions(tree, bins)
         n_positions = 2 ** len(self.levels)
@@ -125,7 +127,7 @@ class Cohort:
         return reached, cells.swapaxes(0, 1)[reached]
 
     def unpack(self, cells: np.ndarray) -> np.ndarray:
-        """One block's cells as [residual sums, row counts], which add up over any number of blocks."""
+        """One block's cells as [residual sums, row counts], which add up across blocks."""
         counts = np.rint(cells / ONE_ROW)
         return np.stack([(cells - counts * ONE_ROW) * self.grain, counts])
 
@@ -139,7 +141,7 @@ class Cohort:
             return splits
         whole, cells = whole[:, nodes], totals.take(nodes, axis=1)
         missing, known = cells[..., :1], cells[..., 1:-1].cumsum(axis=3)
-        # Every input is tried with its missing values on the right; those that have any, on the left.
+        # Missing values go right, and for inputs that have any, left is tried as well.
         gappy = np.flatnonzero(missing[1].any(axis=(0, 2)))
         left = np.concatenate([known, known[:, :, gappy] + missing[:, :, gappy]], axis=2)
         right = whole[:, :, None, None] - left
@@ -160,7 +162,7 @@ class Cohort:
         return splits
 
     def _leaf(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The penalised value of leaves with these totals, and the squared error that it removes."""
+        """The penalised value of leaves with these totals, and the squared error it removes."""
         sums, counts = totals
         pull = sums - sums.clip(-self.settings.reg_alpha, self.settings.reg_alpha)
         value = pull / (np.maximum(counts, 1) + self.settings.reg_lambda)

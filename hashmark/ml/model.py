@@ -33,7 +33,7 @@ def _unpack(inputs: pa.StructArray) -> list[np.ndarray]:
     return [field.to_numpy(zero_copy_only=False) for field in inputs.flatten()]
 
 
-def predictions(jobs: Sequence[tuple[Ensemble, Mapping[str, str]]]) -> Column:
+def predictions(scorers: Sequence[tuple[Ensemble, Mapping[str, str]]]) -> Column:
     """An array with each ensemble's prediction from its inputs, which are given as SQL by name.
 
     An input that several ensembles share is computed and handed over once.
@@ -41,7 +41,7 @@ def predictions(jobs: Sequence[tuple[Ensemble, Mapping[str, str]]]) -> Column:
     places: dict[str, int] = {}
     layouts = [
         (ensemble, [places.setdefault(inputs[name], len(places)) for name in ensemble.inputs])
-        for ensemble, inputs in jobs
+        for ensemble, inputs in scorers
     ]
 
     @F.arrow_udf("array<double>")
@@ -73,14 +73,15 @@ class PointsModel:
 
 
 def score_each(rows: DataFrame, models: Iterable[PointsModel]) -> DataFrame:
-    """One row per input row and zero-based `model_no`, with `predicted_points`, in a single scan."""
-    numbered, team_ids, jobs = rows.drop("predicted_points"), {}, []
+    """One row per input row and zero-based `model_no`, with `predicted_points`."""
+    numbered, team_ids, scorers = rows.drop("predicted_points"), {}, []
     for model in models:
+        # Models that share their teams, like the trials of a search, share one lookup.
         if id(model.teams) not in team_ids:
             team_ids[id(model.teams)] = f"_team{len(team_ids)}"
             numbered = with_team_id(numbered, model.teams, team_ids[id(model.teams)])
-        jobs.append((model.ensemble, model.inputs(rows, team_ids[id(model.teams)])))
-    each = F.posexplode(predictions(jobs)).alias("model_no", "predicted_points")
+        scorers.append((model.ensemble, model.inputs(rows, team_ids[id(model.teams)])))
+    each = F.posexplode(predictions(scorers)).alias("model_no", "predicted_points")
     return numbered.select("*", each).drop(*team_ids.values())
 
 

@@ -54,7 +54,10 @@ def profile_alerts(rows: DataFrame) -> DataFrame:
     )
     single = statistics.selectExpr("column_name", f"inline(array_compact(array({raised})))")
     paired = associations.where(f"abs(strength) > {STRONG_ASSOCIATION}").selectExpr(
-        "column_a AS column_name", "method AS alert", "column_b AS other_column", "strength AS score"
+        "column_a AS column_name",
+        "method AS alert",
+        "column_b AS other_column",
+        "strength AS score",
     )
     return paired.unionByName(single, allowMissingColumns=True)
 

@@ -16,7 +16,7 @@ logger = logging.getLogger(__name__)
 
 
 def _cells(rows: DataFrame, expected: Sequence[str] | None, model: str) -> dict[str, str | None]:
-    """The column of each expected input, or None if the rows lack it. Logs what is added and dropped."""
+    """The column of each expected input, or None if the rows lack it. Logs the differences."""
     numeric = numeric_columns(rows, with_booleans=True)
     if expected is None and not numeric:
         raise SchemaError(f"Model {model} lists no inputs and the rows have no numeric column.")

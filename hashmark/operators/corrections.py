@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.quoting import identifier
 from hashmark.operators.features import IS_KEYED
-from hashmark.operators.frames import aggregate, reduce_repeats
-from hashmark.schemas import TEAM_GAME_KEY
+from hashmark.operators.frames import aggregate, reduce_repeats, require_columns
+from hashmark.schemas import PLAY_VERSION_KEY, TEAM_GAME_KEY
 from hashmark.workspace import stage
 
 
@@ -21,6 +21,7 @@ def _latest_version(plays: DataFrame, **also: str) -> DataFrame:
 
 def current_plays(plays: DataFrame) -> DataFrame:
     """The latest version of every play, whole and once."""
+    require_columns(plays, PLAY_VERSION_KEY)
     return reduce_repeats(plays, ["play_id"], _latest_version)
 
 

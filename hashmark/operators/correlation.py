@@ -64,7 +64,9 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     if not columns:
         return small_frame(rows.sparkSession, [], _MATRIX_SCHEMA)
-    cells = rows.selectExpr(*(f"{finite(identifier(name))} AS _{i}" for i, name in enumerate(columns)))
+    cells = rows.selectExpr(
+        *(f"{finite(identifier(name))} AS _{i}" for i, name in enumerate(columns))
+    )
     every_pair = [(a, b, 0) for b in range(len(columns)) for a in range(b + 1)]
     partials = cells.mapInArrow(_pair_moments, _PAIR_SCHEMA).unionByName(
         small_frame(rows.sparkSession, every_pair, "a int, b int, n bigint"),

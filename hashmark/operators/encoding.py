@@ -24,7 +24,8 @@ MAX_ROOF_TYPES = 10_000
 
 def fit_teams(train: DataFrame) -> DataFrame:
     """Number the teams from 0 in sorted order. The lookup stays a table, whatever its size."""
-    return category_codes(train, ["posteam"]).selectExpr("category AS posteam", "code AS posteam_id")
+    codes = category_codes(train, ["posteam"])
+    return codes.selectExpr("category AS posteam", "code AS posteam_id")
 
 
 def fit_roofs(train: DataFrame) -> list[str]:
@@ -39,7 +40,9 @@ def category_codes(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's categories with their rows and their zero-based `code` in sorted order."""
     counts = column_counts(train, [], columns, str)
     numbered = with_running(counts, ["column_name"], ["value"], code=("sum", "1"))
-    return numbered.selectExpr("column_name", "value AS category", "int(code) AS code", "n AS n_rows")
+    return numbered.selectExpr(
+        "column_name", "value AS category", "int(code) AS code", "n AS n_rows"
+    )
 
 
 def has_roof(roof: str) -> str:

@@ -18,7 +18,11 @@ ACTUAL_MARGIN = "(double(home_actual) - away_actual)"
 _SPREAD_ERROR = f"({PREDICTED_MARGIN} - {ACTUAL_MARGIN})"
 _TOTAL_ERROR = "(home_pred + away_pred - (double(home_actual) + away_actual))"
 
-TEAM_METRICS = {"mae": mae(POINTS_ERROR), "rmse": rmse(POINTS_ERROR), "r2": r2(POINTS_ERROR, TARGET)}
+TEAM_METRICS = {
+    "mae": mae(POINTS_ERROR),
+    "rmse": rmse(POINTS_ERROR),
+    "r2": r2(POINTS_ERROR, TARGET),
+}
 GAME_METRICS = {
     "spread_mae": mae(_SPREAD_ERROR),
     # The same number under the second name that logged runs use for it.

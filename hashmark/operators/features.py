@@ -84,6 +84,12 @@ _MAXIMA = {
 # Orders rows by play_id, then received_at. As a struct it would force Spark to sort all plays.
 _PLAY_ORDER = f"cast(play_id AS decimal(19, 0)) * {10**18} + unix_micros(received_at)"
 
+# Neither is a declared column. Plays that lack them count in the order in which they are read.
+_ORDER_IF_ABSENT = {
+    "play_id": "monotonically_increasing_id()",
+    "received_at": "timestamp_micros(0)",
+}
+
 # Aggregates over plays that can be added up, and the measures as aggregates over those subtotals.
 _SUBTOTALS = {
     "n_rows": "count(*)",
@@ -91,15 +97,18 @@ _SUBTOTALS = {
     **{f"{name}_weight": measure.weight for name, measure in DEFINITIONS.items() if measure.weight},
 }
 _FROM_SUBTOTALS = {
-    name: Measure(f"sum({name}_amount)", measure.weight and f"sum({name}_weight)", measure.fallback).sql
+    name: Measure(
+        f"sum({name}_amount)", measure.weight and f"sum({name}_weight)", measure.fallback
+    ).sql
     for name, measure in DEFINITIONS.items()
 }
 
 
 def play_subtotals(plays: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Reduce plays to about one row of sums per team and game; rows without keys are dropped."""
+    stand_ins = {name: sql for name, sql in _ORDER_IF_ABSENT.items() if name not in plays.columns}
     return aggregate(
-        plays.where(HAS_KEYS),
+        derive(plays, **stand_ins).where(HAS_KEYS),
         [*TEAM_GAME_KEY, *_FROM_FIRST_PLAY.values(), *also_by],
         **_SUBTOTALS,
         **{source: f"max({source})" for source in _MAXIMA.values()},
@@ -137,7 +146,9 @@ def team_game_features(plays: DataFrame, count_as: str | None = None) -> DataFra
     if not plays.isStreaming:
         return features_from_subtotals(play_subtotals(plays), count_as)
     measures = {name: measure.sql for name, measure in DEFINITIONS.items()}
-    return _feature_rows(plays, "struct(play_id, received_at)", count_as, **measures, n_rows="count(*)")
+    return _feature_rows(
+        plays, "struct(play_id, received_at)", count_as, **measures, n_rows="count(*)"
+    )
 
 
 def team_season_features(plays: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from hashmark.errors import SchemaError
 from hashmark.functions.quoting import identifier, text_array, text_literal
 from hashmark.workspace import checkpoint
 
-# Of eight bytes each.
+# The most key hashes, of eight bytes each, that are broadcast.
 MAX_BROADCAST_KEYS = 4_000_000
 
 
@@ -45,7 +45,8 @@ def text_columns(rows: DataFrame) -> list[str]:
 
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns, each given as SQL."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+    columns = {name: F.expr(sql) for name, sql in expressions.items()}
+    return rows.withColumns(columns) if columns else rows
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **expressions: str) -> DataFrame:
@@ -73,7 +74,9 @@ def aggregate_columns(
     describe: Callable[[str], Mapping[str, str]],
 ) -> DataFrame:
     """One row per group and `column_name`, with the aggregates `describe` gives for a column."""
-    records = [{"column_name": text_literal(name), **describe(identifier(name))} for name in columns]
+    records = [
+        {"column_name": text_literal(name), **describe(identifier(name))} for name in columns
+    ]
     if not records:
         return aggregate_records(rows, keys, [{"column_name": "''", **describe("0D")}]).limit(0)
     return aggregate_records(rows, keys, records)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hashmark.functions.games import home_indicator, own_points
 from hashmark.operators.frames import aggregate, derive, require_columns
-from hashmark.schemas import FINAL_SCORES, SCORE_COLUMNS, TARGET
+from hashmark.schemas import FINAL_SCORES, SCORE_COLUMNS, TARGET, TEAM_GAME_KEY
 
 # The rows of one game are spread over up to this many tasks when game values are joined back.
 GAME_SALTS = 1024
@@ -24,6 +24,12 @@ _GREATEST_SCORES = {score: f"max({score})" for score in FINAL_SCORES}
 HAS_BOTH_SIDES = "home IS NOT NULL AND away IS NOT NULL"
 
 
+def require_sides(rows: DataFrame) -> None:
+    """Fail unless the rows say which game, team and side they are of."""
+    require_columns(rows, TEAM_GAME_KEY)
+    home_indicator(rows.columns)
+
+
 def with_target(features: DataFrame) -> DataFrame:
     """Add `is_home` and `points_scored`, and drop every score column that would leak it."""
     require_columns(features, FINAL_SCORES)

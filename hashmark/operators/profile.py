@@ -109,7 +109,9 @@ def column_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     numeric = [name for name in numeric_columns(rows) if name in columns]
     others = [name for name in columns if name not in numeric]
     numbers = _summary(Distribution.of_columns(rows, numeric, keys), QUARTILES)
-    texts = aggregate(text_counts(rows, keys, others), group, n_values="sum(n)", n_distinct="count(*)")
+    texts = aggregate(
+        text_counts(rows, keys, others), group, n_values="sum(n)", n_distinct="count(*)"
+    )
     found = numbers.unionByName(texts, allowMissingColumns=True)
     profile = _row_counts(rows, keys, columns).join(found, group, "left")
     none_yet = F.when(F.col("column_name").isin(numeric), 0)
@@ -154,7 +156,9 @@ def top_values(
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
     """The non-empty ones of `bins` equally wide bins between each column's extremes."""
     cells = {name: finite(identifier(name)) for name in columns} or {"": finite("NULL")}
-    extremes = (f"array({', '.join(f'{end}({cell})' for cell in cells.values())})" for end in ("min", "max"))
+    extremes = (
+        f"array({', '.join(f'{end}({cell})' for cell in cells.values())})" for end in ("min", "max")
+    )
     low, high = (
         f"array({', '.join(double_literal(limit or 0) for limit in limits)})[column_no]"
         for limits in rows.selectExpr(*extremes).first()

@@ -30,7 +30,8 @@ _STANDARD_JSON = {
 def judged_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with its `verdict` ('ok' or the first fault) and `n_copies`."""
     kept = {name: f"first({name})" for name in ("received_at", *REQUEST_FIELDS)}
-    return derive(aggregate(requests, ["request_id"], **kept, n_copies="count(*)"), verdict=_VERDICT)
+    once = aggregate(requests, ["request_id"], **kept, n_copies="count(*)")
+    return derive(once, verdict=_VERDICT)
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:

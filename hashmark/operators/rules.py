@@ -106,7 +106,7 @@ def breach_tally(plays: DataFrame, rules: Sequence[Rule], keys: Sequence[str] =
         with_breaches(plays, rules),
         [*keys, "breaches"],
         n_rows="count(*)",
-        first_play_id="min(play_id)",
+        first_play_id="min(play_id)" if "play_id" in plays.columns else "bigint(NULL)",
     )
 
 

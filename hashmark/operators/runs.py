@@ -20,7 +20,9 @@ def current_metrics(metrics: DataFrame) -> DataFrame:
     """The current entry of each run and metric, its value null unless finite. Works on streams."""
     entries = aggregate(metrics, ["run_id", "metric"], entry=f"max({_ENTRY})", n_logged="count(*)")
     value = f"{finite('entry.metric_value')} AS metric_value"
-    return entries.selectExpr("run_id", "metric", value, "entry.step", "entry.logged_at", "n_logged")
+    return entries.selectExpr(
+        "run_id", "metric", value, "entry.step", "entry.logged_at", "n_logged"
+    )
 
 
 def active_runs(runs: DataFrame) -> DataFrame:
@@ -70,7 +72,9 @@ def leaderboard(
 
 def long_table(runs: DataFrame, metrics: DataFrame, params: DataFrame) -> DataFrame:
     """One row per parameter and per current metric of every active run."""
-    texts = params.selectExpr("run_id", "'param' AS kind", "param AS name", "param_value AS value_text")
+    texts = params.selectExpr(
+        "run_id", "'param' AS kind", "param AS name", "param_value AS value_text"
+    )
     numbers = current_metrics(metrics).selectExpr(
         "run_id", "'metric' AS kind", "metric AS name", "metric_value AS value_number"
     )

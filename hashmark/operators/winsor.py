@@ -86,7 +86,9 @@ def winsorize(rows: DataFrame, columns: Sequence[str], bounds: Bounds) -> DataFr
     return derive(rows, **{name: clipped(identifier(name), bounds.get(name)) for name in present})
 
 
-def drift(train: DataFrame, later: DataFrame, columns: Sequence[str] = CLIPPED_COLUMNS) -> DataFrame:
+def drift(
+    train: DataFrame, later: DataFrame, columns: Sequence[str] = CLIPPED_COLUMNS
+) -> DataFrame:
     """Per later season and column, the values outside the train bounds and the shift of the mean.
 
     The shift is measured in train standard deviations.

@@ -19,7 +19,9 @@ from hashmark.workspace import scratch_path
 
 def team_game_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked and stored feature table of all seasons, one row per team and game."""
-    return jobs.build_features(spark, table_path(data_dir, "plays"), scratch_path(spark, "features"))
+    return jobs.build_features(
+        spark, table_path(data_dir, "plays"), scratch_path(spark, "features")
+    )
 
 
 def clean_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ PREGAME_FORM = f"""
         {each(f"avg({finite('#')}) OVER history AS #", MEASURES)}
     FROM team_games
     WINDOW history AS (
-        PARTITION BY posteam ORDER BY season_year, game_id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"""
+        PARTITION BY posteam ORDER BY season_year, game_id
+        ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"""
 
 UPSERT_PLAY_CORRECTIONS = f"""
     SELECT play_id, received_at, min(received_at) OVER (PARTITION BY play_id) AS first_received_at,

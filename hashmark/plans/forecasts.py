@@ -21,7 +21,9 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compute_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matched forecast with the predicted and actual spread and total of its game."""
-    return jobs.save_forecast_spreads(spark, *_input_paths(data_dir), scratch_path(spark, "spreads"))
+    return jobs.save_forecast_spreads(
+        spark, *_input_paths(data_dir), scratch_path(spark, "spreads")
+    )
 
 
 def pair_games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ def with_spreads(rows: str, game: str) -> str:
     return f"""
         WITH team_rows AS MATERIALIZED (SELECT * FROM {rows}),
         sides AS ({chosen_sides("team_rows", game)})
-        SELECT *, pred_home - pred_away AS predicted_spread, pred_home + pred_away AS predicted_total,
+        SELECT *, pred_home - pred_away AS predicted_spread,
+            pred_home + pred_away AS predicted_total,
             best_home - best_away AS actual_spread, best_home + best_away AS actual_total,
             pred_home - pred_away - (best_home - best_away) AS prediction_error
         FROM (
@@ -49,7 +50,8 @@ EVALUATE_TEAM = f"""
         sqrt(avg(prediction_error ** 2)) AS rmse,
         CASE WHEN count(DISTINCT points_scored) > 1
             THEN 1 - avg(prediction_error ** 2) / var_pop(points_scored) END AS r2
-    FROM ({ATTACH_PREDICTIONS}) WHERE prediction_error IS NOT NULL GROUP BY forecaster, season_year"""
+    FROM ({ATTACH_PREDICTIONS}) WHERE prediction_error IS NOT NULL
+    GROUP BY forecaster, season_year"""
 
 EVALUATE_GAME = f"""
     SELECT forecaster, count(*) AS n_games, avg(abs(at_home - away)) AS spread_mae,
@@ -64,13 +66,15 @@ SPREAD_VS_MARKET = f"""
     WITH lines AS (
         SELECT game_id, -spread AS market FROM spread_requests
         WHERE {VALID_REQUEST} AND spread IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY received_at DESC, request_id DESC) = 1),
+        QUALIFY row_number() OVER (
+            PARTITION BY game_id ORDER BY received_at DESC, request_id DESC) = 1),
     margins AS (
         SELECT forecaster, market, home_pred - away_pred AS said, home_actual - away_actual AS was
         FROM ({PAIR_GAMES}) JOIN lines USING (game_id))
     SELECT forecaster, count(*) AS n_games, avg(abs(said - was)) AS forecast_mae,
         avg(abs(market - was)) AS market_mae,
         count(*) FILTER (WHERE least(said, was) > market OR greatest(said, was) < market) AS n_won,
-        count(*) FILTER (WHERE least(said, was) < market AND greatest(said, was) > market) AS n_lost,
+        count(*) FILTER (WHERE least(said, was) < market
+            AND greatest(said, was) > market) AS n_lost,
         count(*) FILTER (WHERE market IN (said, was)) AS n_even
     FROM margins GROUP BY forecaster"""

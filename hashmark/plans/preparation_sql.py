@@ -6,7 +6,8 @@ from hashmark.schemas import MEASURES
 
 _TRAIN = "(SELECT * FROM team_games WHERE season_year < 2024)"
 _SPLITS = """(
-    SELECT *, if(season_year < 2024, 'train', 'test') AS split FROM team_games WHERE season_year <= 2024)"""
+    SELECT *, if(season_year < 2024, 'train', 'test') AS split FROM team_games
+    WHERE season_year <= 2024)"""
 
 POINTS_TARGET = f"""
     SELECT game_id, posteam, season_year, (home_away_flag = 'home')::TINYINT AS is_home,
@@ -29,7 +30,8 @@ WINSOR_BOUNDS = f"""
         ordered[((n_values - 1) * 99 + 50) // 100 + 1] AS high
     FROM (
         SELECT column_name, count(v) AS n_values, list(v ORDER BY v NULLS LAST) AS ordered
-        FROM ({long_form(_TRAIN, "season_year", CLIPPED_COLUMNS, finite("#"))}) GROUP BY column_name)"""
+        FROM ({long_form(_TRAIN, "season_year", CLIPPED_COLUMNS, finite("#"))})
+        GROUP BY column_name)"""
 
 _CLIPPED = """CASE WHEN isfinite(#::DOUBLE) THEN least(
     greatest(#::DOUBLE, (SELECT low FROM bounds WHERE column_name = '#')),
@@ -46,12 +48,14 @@ ENCODE_CATEGORICALS = f"""
         [if(roof = roof_type, 1, 0) FOR roof IN coalesce(roofs, [])] AS roof_flags
     FROM (
         SELECT *, (SELECT list_sort(list(DISTINCT posteam)) FROM {_TRAIN}) AS teams,
-            (SELECT list_sort(list(DISTINCT roof_type)) FROM {_TRAIN} WHERE roof_type IS NOT NULL) AS roofs
+            (SELECT list_sort(list(DISTINCT roof_type)) FROM {_TRAIN}
+                WHERE roof_type IS NOT NULL) AS roofs
         FROM {_SPLITS})"""
 
 DISTINCT_CATEGORIES = f"""
     SELECT column_name, v AS category,
-        (row_number() OVER (PARTITION BY column_name ORDER BY v) - 1)::INT AS code, count(*) AS n_rows
+        (row_number() OVER (PARTITION BY column_name ORDER BY v) - 1)::INT AS code,
+        count(*) AS n_rows
     FROM ({long_form(_TRAIN, "game_id", ["posteam", "roof_type"])})
     WHERE v IS NOT NULL GROUP BY column_name, v"""
 

@@ -49,11 +49,12 @@ def feature_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns, types, null counts and sizes of the play and feature tables."""
-    plays, features = (
-        profile.table_info(load_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in ("plays", "team_games")
-    )
-    return plays.unionByName(features)
+
+    def describe(name: str) -> DataFrame:
+        columns = profile.table_info(load_table(spark, data_dir, name))
+        return columns.select(F.lit(name).alias("table_name"), "*")
+
+    return describe("plays").unionByName(describe("team_games"))
 
 
 def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ FEATURE_PROFILE_REPORT = f"""
 
 FEATURE_CORR_MATRIX = f"""
     WITH cells AS ({_FEATURE_CELLS})
-    SELECT column_a, column_b, count(x) AS n_pairs, CASE WHEN {_BOTH_VARY} THEN corr(x, y) END AS corr
+    SELECT column_a, column_b, count(x) AS n_pairs,
+        CASE WHEN {_BOTH_VARY} THEN corr(x, y) END AS corr
     FROM (
         SELECT a.column_name AS column_a, b.column_name AS column_b,
             a.v + 0 * b.v AS x, b.v + 0 * a.v AS y
@@ -40,7 +41,10 @@ FEATURE_CORR_MATRIX = f"""
     GROUP BY column_a, column_b"""
 
 _TRAIN_CELLS = long_form(
-    "team_games WHERE season_year < 2024", f"{POINTS} AS y", ["temp", "wind", *MEASURES], finite("#")
+    "team_games WHERE season_year < 2024",
+    f"{POINTS} AS y",
+    ["temp", "wind", *MEASURES],
+    finite("#"),
 )
 _MEAN_RANK = """rank() OVER (PARTITION BY feature ORDER BY #)
     + (count(*) OVER (PARTITION BY feature, #) - 1) / 2 AS rank_#"""
@@ -68,7 +72,8 @@ PROFILE_TOP_VALUES = f"""
     WINDOW whole AS (PARTITION BY file_year, column_name) QUALIFY rank_no <= 10"""
 
 PROFILE_HISTOGRAMS = f"""
-    SELECT column_name, if(lo = hi, 0, least(floor((50 * (v - lo)) / (hi - lo)), 49))::INT AS bin_no,
+    SELECT column_name,
+        if(lo = hi, 0, least(floor((50 * (v - lo)) / (hi - lo)), 49))::INT AS bin_no,
         count(*) AS n_values, min(v) AS min_value, max(v) AS max_value
     FROM (
         SELECT *, min(v) OVER whole AS lo, max(v) OVER whole AS hi

@@ -12,14 +12,18 @@ from hashmark.workspace import scratch_path
 
 def validate_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many plays break each null, range and membership rule, and which does so first."""
-    return jobs.validate_plays(spark, table_path(data_dir, "plays"), scratch_path(spark, "breaches"))
+    return jobs.validate_plays(
+        spark, table_path(data_dir, "plays"), scratch_path(spark, "breaches")
+    )
 
 
 def quarantine_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarantined version of a play, with every rule it breaks and its number of copies."""
     output = scratch_path(spark, "screened-plays")
     quarantine = jobs.quarantine_plays(spark, table_path(data_dir, "plays"), output)
-    return aggregate(quarantine, [*PLAY_VERSION_KEY, *TEAM_GAME_KEY, "reasons"], n_copies="count(*)")
+    return aggregate(
+        quarantine, [*PLAY_VERSION_KEY, *TEAM_GAME_KEY, "reasons"], n_copies="count(*)"
+    )
 
 
 def season_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ VALIDATE_REQUESTS = """
 # depend on either are tested against Python's parser instead.
 PARSE_REQUEST_BODIES = f"""
     WITH documents AS (
-        SELECT DISTINCT body_id, CASE WHEN json_valid(body) THEN body END AS doc FROM request_bodies),
+        SELECT DISTINCT body_id, CASE WHEN json_valid(body) THEN body END AS doc
+        FROM request_bodies),
     fields AS (
         SELECT body_id, json_type(doc) AS kind,
             {each("doc ->> '$.#' AS #, coalesce(json_type(doc, '$.#'), 'NULL') AS #_kind", _FIELDS)}
@@ -54,7 +55,8 @@ PARSE_REQUEST_BODIES = f"""
              AND try_cast(spread AS DOUBLE) BETWEEN -50 AND 50 THEN 'ok'
             ELSE 'bad_spread' END AS verdict
         FROM fields)
-    SELECT body_id, verdict, {each("CASE WHEN verdict = 'ok' THEN # END AS #", _FIELDS)} FROM judged"""
+    SELECT body_id, verdict, {each("CASE WHEN verdict = 'ok' THEN # END AS #", _FIELDS)}
+    FROM judged"""
 
 SCORE_REQUESTS = responses(_VALID_REQUESTS, "request_id")
 

@@ -13,7 +13,8 @@ _ACTIVE = f"""(
 
 _SETTINGS = f"""(
     SELECT *, CASE
-        WHEN regexp_full_match(param_value, ' *[-+]?([0-9]+[.]?|[0-9]*[.][0-9]+)([eE][-+]?[0-9]+)? *')
+        WHEN regexp_full_match(param_value,
+            ' *[-+]?([0-9]+[.]?|[0-9]*[.][0-9]+)([eE][-+]?[0-9]+)? *')
         THEN {finite("try_cast(param_value AS DOUBLE)")} END AS number
     FROM run_params WHERE param IN ({each("'#'", SEARCH_RANGES)}))"""
 
@@ -46,8 +47,9 @@ BEST_TRIAL_PARAMS = f"""
         run_params.param_value IS NULL AS is_default, run_id AS best_run_id, test_mae AS best_mae
     FROM (
         SELECT *, unnest([{each("'#'", SEARCH_RANGES)}]) AS param,
-            unnest(['736', '0.010169447982817973', '3', '3', '4.640514341164363', '4.801569857474743',
-                '4.428280402339789', '0.6046483846510212', '0.6354945532725483']) AS fallback
+            unnest(['736', '0.010169447982817973', '3', '3', '4.640514341164363',
+                '4.801569857474743', '4.428280402339789', '0.6046483846510212',
+                '0.6354945532725483']) AS fallback
         FROM (
             SELECT * FROM {_ACTIVE} WHERE parent_run_id IS NOT NULL AND test_mae IS NOT NULL
             QUALIFY row_number() OVER (
@@ -65,7 +67,8 @@ TUNING_PROGRESS = f"""
     SELECT run_id, parent_run_id, (row_number() OVER search)::INT AS trial_order, test_mae,
         min(test_mae) OVER search AS best_so_far,
         coalesce(test_mae < coalesce(min(test_mae) OVER (
-            search ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'inf'::DOUBLE), false) AS improved
+            search ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'inf'::DOUBLE), false)
+        AS improved
     FROM {_ACTIVE} WHERE parent_run_id IS NOT NULL
     WINDOW search AS (PARTITION BY parent_run_id ORDER BY started_at, run_id)"""
 

@@ -60,7 +60,8 @@ def plays_to_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """A store of the serving model's points after the last model has rescored the test season."""
     store = scratch_path(spark, "points-by-season")
-    first_load = load_table(spark, data_dir, "team_games").where(F.col("stored_at") < FIRST_LOAD_UNTIL)
+    games = load_table(spark, data_dir, "team_games")
+    first_load = games.where(F.col("stored_at") < FIRST_LOAD_UNTIL)
     SeasonStore(spark, store).replace(jobs.predictions_of(first_load, data_dir, SERVING_VERSION))
     last_version = ModelRegistry(spark, data_dir).versions()[-1]
     features = table_path(data_dir, "team_games")
@@ -84,7 +85,9 @@ def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving model's test error after each of its trees, to see how many are worth keeping."""
     rows = load_table(spark, data_dir, "team_games").where(f"season_year = {DEFAULT_CUTOFF}")
     curve = error_curve(with_target(rows), ModelRegistry(spark, data_dir).load(SERVING_VERSION))
-    trees = load_table(spark, data_dir, "model_trees").where(F.col("model_version") == SERVING_VERSION)
+    trees = load_table(spark, data_dir, "model_trees").where(
+        F.col("model_version") == SERVING_VERSION
+    )
     position = f"row_number() {over(['model_version'], ['tree_no'])} AS n_trees"
     return trees.selectExpr("tree_no", position).join(curve, "n_trees").drop("n_trees")
 

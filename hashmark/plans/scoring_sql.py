@@ -65,7 +65,8 @@ COMPARE_MODEL_VERSIONS = f"""
         PARTITION BY season_year ORDER BY spread_mae, model_version))::INT AS rank_no
     FROM (
         SELECT model_version, season_year, count(*) AS n_games,
-            avg(abs(home_miss - away_miss)) AS spread_mae, avg(abs(home_miss + away_miss)) AS total_mae
+            avg(abs(home_miss - away_miss)) AS spread_mae,
+            avg(abs(home_miss + away_miss)) AS total_mae
         FROM games WHERE home_miss + away_miss IS NOT NULL GROUP BY ALL)"""
 
 _SEGMENTS = long_form("misses", "miss", ["posteam", "home_away_flag", "roof_type", "surface"])

@@ -18,7 +18,9 @@ def finite(value: str) -> str:
 
 def long_form(table: str, keep: str, columns: Iterable[str], value: str = "#") -> str:
     """One row per cell of `columns`, as `column_name` and `v`."""
-    return each(f"SELECT {keep}, '#' AS column_name, {value} AS v FROM {table}", columns, " UNION ALL ")
+    return each(
+        f"SELECT {keep}, '#' AS column_name, {value} AS v FROM {table}", columns, " UNION ALL "
+    )
 
 
 def utc_day(instant: str) -> str:
@@ -30,7 +32,8 @@ def chosen_sides(rows: str, game: str) -> str:
     """The home and the away row of each game, told apart by the boolean `at_home`."""
     return f"""
         SELECT *, home_away_flag = 'home' AS at_home FROM {rows} WHERE home_away_flag IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY {game}, home_away_flag = 'home' ORDER BY posteam) = 1"""
+        QUALIFY row_number() OVER (
+            PARTITION BY {game}, home_away_flag = 'home' ORDER BY posteam) = 1"""
 
 
 def play_measures(plays: str, keys: str, more: str) -> str:
@@ -78,7 +81,9 @@ def game_features(plays: str, count_as: str | None = None) -> str:
     return play_measures(plays, "season_year, game_id, posteam", counted)
 
 
-def scored(rows: str, key: Iterable[str] = ("game_id", "posteam"), models: str = "model_version = '1'") -> str:
+def scored(
+    rows: str, key: Iterable[str] = ("game_id", "posteam"), models: str = "model_version = '1'"
+) -> str:
     """`rows` with the `predicted_points` of each chosen model, found by walking every tree."""
     keys = ", ".join(key)
     numbers = each("WHEN feature = '#' THEN " + finite("r.#"), NUMERIC_INPUTS, " ")
@@ -87,10 +92,12 @@ def scored(rows: str, key: Iterable[str] = ("game_id", "posteam"), models: str =
         models AS (SELECT * FROM registered_models WHERE {models}),
         tree_nodes AS MATERIALIZED (
             SELECT model_version, tree_id, place, node.* FROM (
-                SELECT model_version, tree_id, unnest(nodes) AS node, unnest(range(len(nodes))) AS place
+                SELECT model_version, tree_id, unnest(nodes) AS node,
+                    unnest(range(len(nodes))) AS place
                 FROM model_trees JOIN models USING (model_version))),
         limits AS (
-            SELECT model_version, bound.* FROM (SELECT model_version, unnest(bounds) AS bound FROM models)),
+            SELECT model_version, bound.*
+            FROM (SELECT model_version, unnest(bounds) AS bound FROM models)),
         needs AS (
             SELECT list(DISTINCT {{'model_version': model_version, 'feature': feature}}) AS pairs
             FROM models LEFT JOIN tree_nodes USING (model_version)),
@@ -158,4 +165,5 @@ CURRENT_METRICS = f"""
         count(*) OVER (PARTITION BY run_id, metric) AS n_logged
     FROM run_metrics entry
     QUALIFY row_number() OVER (
-        PARTITION BY run_id, metric ORDER BY step DESC, logged_at DESC, entry.metric_value DESC) = 1"""
+        PARTITION BY run_id, metric
+        ORDER BY step DESC, logged_at DESC, entry.metric_value DESC) = 1"""

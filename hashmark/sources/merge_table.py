@@ -1,8 +1,8 @@
 """Stored tables that take changes batch by batch.
 
 A batch is written as a Parquet folder of its own, so a merge costs what the batch costs and a stop
-leaves the previous state readable. Reading combines the rows of each key. Once `max_changes`
-batches have piled up, the next merge folds them into one full folder.
+leaves the previous state readable. Reading combines the rows of each key. When too many parts have
+piled up, the next merge folds the smaller, newer ones into its own.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hashmark.operators.frames import latest_per_key
-from hashmark.sources.storage import child_names, write_new
+from hashmark.sources.storage import child_names, size_in_bytes, write_new
 
-MAX_CHANGES = 16
+MAX_PARTS = 16
 
 
 class MergeTable:
     """A table whose rows of one key are reduced by `combine`, such as a sum or "latest wins".
 
-    `combine` must accept its own output, mixed with further rows of the same columns.
+    `combine` must accept its own output, mixed with further rows of the same columns. A part is
+    named by its batch, by how many older parts it leaves in use, and by whether its keys repeat.
     """
 
     def __init__(
@@ -28,64 +29,77 @@ class MergeTable:
         spark: SparkSession,
         path: str,
         combine: Callable[[DataFrame], DataFrame],
-        max_changes: int = MAX_CHANGES,
+        max_parts: int = MAX_PARTS,
     ):
         self.spark = spark
         self.path = path
         self.combine = combine
-        self.max_changes = max_changes
+        self.max_parts = max_parts
 
     def next_batch_id(self) -> int:
         """The number after that of the last batch merged; 0 for an empty table."""
         names = child_names(self.spark, self.path)
         return int(names[-1].partition("-")[0]) + 1 if names else 0
 
-    def merge(self, rows: DataFrame, batch_id: int | None = None, may_repeat_keys: bool = False) -> None:
-        """Merge a batch, by default one with one row per key. A `batch_id` seen before is skipped."""
+    def parts(self) -> list[str]:
+        """The folders in use, oldest first. The others have been folded into these."""
+        in_use: list[str] = []
+        for name in child_names(self.spark, self.path):
+            in_use[int(name.split("-")[1]) :] = [f"{self.path}/{name}"]
+        return in_use
+
+    def merge(
+        self, rows: DataFrame, batch_id: int | None = None, may_repeat_keys: bool = False
+    ) -> None:
+        """Merge a batch, by default of one row per key. A `batch_id` seen before is skipped."""
         expected = self.next_batch_id()
         number = expected if batch_id is None else batch_id
         if number < expected:
             return
-        parts = self._live_parts()
-        fold = len(parts) > self.max_changes
-        if fold:
-            rows = self.combine(self.spark.read.parquet(*parts).unionByName(rows))
-        kind = "full" if fold or not (parts or may_repeat_keys) else "changes"
-        write_new(rows, f"{self.path}/{number:012d}-{kind}")
+        parts = self.parts()
+        n_kept = self._count_to_keep(parts)
+        if folded := parts[n_kept:]:
+            rows = self.combine(self.spark.read.parquet(*folded).unionByName(rows))
+        kind = "raw" if may_repeat_keys and not folded else "combined"
+        write_new(rows, f"{self.path}/{number:012d}-{n_kept}-{kind}")
 
     def read(self, if_empty: StructType | str | None = None) -> DataFrame:
         """The table as it is now, one row per key. Later merges do not affect the result.
 
         Before the first merge this fails, unless `if_empty` gives the schema to return no rows in.
         """
-        parts = self._live_parts()
+        parts = self.parts()
         if not parts and if_empty is None:
             raise FileNotFoundError(f"Nothing has been merged into {self.path}.")
         if not parts:
             return self.spark.createDataFrame([], if_empty)
         stored = self.spark.read.parquet(*parts)
-        return stored if parts[-1].endswith("-full") else self.combine(stored)
+        return stored if parts[-1].endswith("-0-combined") else self.combine(stored)
 
-    def _live_parts(self) -> list[str]:
-        names = child_names(self.spark, self.path)
-        last_full = max((name for name in names if name.endswith("-full")), default="")
-        return [f"{self.path}/{name}" for name in names if name >= last_full]
+    def _count_to_keep(self, parts: Sequence[str]) -> int:
+        """A part is rewritten only once all newer ones together outweigh it, so rarely if large."""
+        if len(parts) < self.max_parts:
+            return len(parts)
+        sizes = [size_in_bytes(self.spark, part) for part in parts]
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        return next(outweighed, len(parts) - 1)
 
 
 class UpsertTable:
     """A table in which each batch inserts, replaces or deletes the rows of its keys."""
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = MAX_CHANGES
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_parts: int = MAX_PARTS
     ):
-        self.keys = keys
-        self._table = MergeTable(spark, path, self._surviving_rows, max_changes)
+        self._table = MergeTable(
+            spark, path, lambda rows: latest_per_key(rows, keys, ["_batch"]), max_parts
+        )
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None, delete: str = "false") -> None:
+    def upsert(self, rows: DataFrame, delete: str = "false") -> None:
         """Apply a batch that has one row per key; rows meeting `delete` remove their key."""
-        number = self._table.next_batch_id() if batch_id is None else batch_id
-        marks = {"_batch": F.lit(number).cast("bigint"), "_deleted": F.expr(f"({delete}) IS TRUE")}
-        self._table.merge(rows.withColumns(marks), number)
+        batch = F.lit(self._table.next_batch_id()).cast("bigint")
+        marks = {"_batch": batch, "_deleted": F.expr(f"({delete}) IS TRUE")}
+        self._table.merge(rows.withColumns(marks))
 
     def is_empty(self) -> bool:
         """Whether no batch has been applied yet."""
@@ -95,6 +109,3 @@ class UpsertTable:
         """The table as it is now; see `MergeTable.read`."""
         rows = self._table.read(if_empty)
         return rows if self.is_empty() else rows.where("NOT _deleted").drop("_batch", "_deleted")
-
-    def _surviving_rows(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, ["_batch"]).where("NOT _deleted")

@@ -65,7 +65,9 @@ class ModelRegistry:
         tables = self._as_tables(model, version)
         with atomic_folder(self.spark, f"{self.folder}/{version}") as hidden:
             map_concurrently(
-                self.spark, lambda name: tables[name].write.parquet(table_path(hidden, name)), tables
+                self.spark,
+                lambda name: tables[name].write.parquet(table_path(hidden, name)),
+                tables,
             )
         return version
 

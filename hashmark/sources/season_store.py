@@ -21,7 +21,8 @@ class SeasonStore:
         Other seasons are not touched, and no reader ever sees old and new rows of one season.
         """
         with storage.hidden_folder(self.spark, self.path) as hidden:
-            rows.withColumn("season", F.col("season_year")).write.parquet(hidden, partitionBy="season")
+            labelled = rows.withColumn("season", F.col("season_year"))
+            labelled.write.parquet(hidden, partitionBy="season")
             written = storage.child_names(self.spark, hidden)
             for name in written:
                 target = storage.next_version(self.spark, f"{self.path}/{name}")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hashmark.errors import SchemaError
 from hashmark.operators.frames import require_columns, require_types
 from hashmark.schemas import DECLARED_PLAY_COLUMNS
-from hashmark.sources.storage import read_dataset
+from hashmark.sources.storage import matching_paths, read_dataset
 from hashmark.workspace import collect_bounded, map_concurrently
 
 YEAR_PLACEHOLDER = "{year}"
@@ -29,6 +29,8 @@ def season_path(template: str, year: int) -> str:
 
 def season_label(seasons: Sequence[int]) -> str:
     """'2020-2024' for several seasons, '2025' for one."""
+    if not seasons:
+        raise ValueError("There are no seasons; the source holds no plays.")
     first, last = min(seasons), max(seasons)
     return str(first) if first == last else f"{first}-{last}"
 
@@ -39,13 +41,20 @@ def seasons_in(rows: DataFrame, column: str = "file_year") -> list[int]:
     return sorted(year for (year,) in collect_bounded(years, MAX_SEASONS, "seasons"))
 
 
+def find_seasons(spark: SparkSession, template: str) -> list[int]:
+    """The seasons for which a path template names an existing file, ascending."""
+    paths = matching_paths(spark, template.replace(YEAR_PLACEHOLDER, "[0-9]" * 4))
+    after_year = len(template.rstrip("/").rpartition(YEAR_PLACEHOLDER)[2])
+    return sorted({int(path[-after_year - 4 :][:4]) for path in paths})
+
+
 def read_season_files(
-    spark: SparkSession, template: str, seasons: Sequence[int]
+    spark: SparkSession, template: str, seasons: Sequence[int] | None = None
 ) -> dict[int, DataFrame]:
-    """Each season's file with the schema it was stored with."""
-    years = sorted(set(seasons))
+    """Each season's file with the schema it was stored with; by default all that there are."""
+    years = find_seasons(spark, template) if seasons is None else sorted(set(seasons))
     if not years:
-        raise ValueError(f"Name at least one season to read from {template}.")
+        raise FileNotFoundError(f"There is no season to read from {template}.")
     paths = [season_path(template, year) for year in years]
     return dict(zip(years, map_concurrently(spark, lambda path: read_dataset(spark, path), paths)))
 
@@ -56,11 +65,11 @@ def read_seasons(
     """Plays of many seasons as one table, each row tagged with its file's year as `file_year`.
 
     Fails if a season is missing, a declared column is missing or of another type, or the files
-    differ in their columns. With a single table as source, `seasons` defaults to all it holds.
+    differ in their columns. By default all seasons of the source are read.
     """
     if YEAR_PLACEHOLDER not in source:
         return _read_combined(spark, source, seasons)
-    files = read_season_files(spark, source, seasons or ())
+    files = read_season_files(spark, source, seasons)
     first_year, first = next(iter(files.items()))
     for year, plays in files.items():
         require_types(plays, DECLARED_PLAY_COLUMNS, season_path(source, year))

@@ -39,6 +39,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a glob pattern."""
+    files, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(location) or ()]
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones left out; none if it does not exist."""
     files, location = _locate(spark, folder)

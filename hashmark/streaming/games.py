@@ -69,10 +69,11 @@ def follow_forecast_errors(
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         new_forecasts = batch.where("NOT is_result").select(forecast_stream.columns)
+        new_results = batch.where("is_result").select(result_stream.columns)
         concurrently(
             spark,
             lambda: forecasts.merge(current_forecasts(new_forecasts), batch_id),
-            lambda: results.append(batch.where("is_result").select(result_stream.columns), batch_id),
+            lambda: results.append(new_results, batch_id),
         )
         known = results.read(result_stream.schema)
         touched = known.join(batch.select(keys).distinct(), keys, "left_semi")

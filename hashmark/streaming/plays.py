@@ -19,7 +19,7 @@ _DAILY_SCHEMA = "received_on date, n_dropped bigint, n_quarantined bigint, n_acc
 def land_plays(
     spark: SparkSession, plays_path: str, output_folder: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each delivered version of a play once to `plays`, by `file_year`. Returns the store."""
+    """Append each delivered version of a play once to `plays`, by `file_year`; return all."""
     store = BatchFolder(spark, f"{output_folder}/plays", partition_by="file_year")
     keys = list(PLAY_VERSION_KEY)
 
@@ -69,6 +69,7 @@ def follow_features(
     The state is one row of sums per team and game, never the plays.
     """
     table = UpsertTable(spark, f"{output_folder}/features", TEAM_GAME_KEY)
-    features = team_game_features(read_arrivals(spark, plays_path, "plays", pace), count_as="n_rows")
+    arrivals = read_arrivals(spark, plays_path, "plays", pace)
+    features = team_game_features(arrivals, count_as="n_rows")
     run_stream(features, lambda changed, _: table.upsert(changed), output_folder, pace)
     return table.read(features.schema)

@@ -53,7 +53,8 @@ def answer_bodies(
         parsed = checkpoint(parse_bodies(batch.dropDuplicates(["body_id"])))
         concurrently(spark, lambda: respond(parsed, batch_id), lambda: reject(parsed, batch_id))
 
-    run_stream(read_arrivals(spark, bodies_path, "request_bodies", pace), handle, output_folder, pace)
+    arrivals = read_arrivals(spark, bodies_path, "request_bodies", pace)
+    run_stream(arrivals, handle, output_folder, pace)
     return responses.read(_RESPONSE_SCHEMA)
 
 

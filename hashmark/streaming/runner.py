@@ -43,16 +43,20 @@ def read_arrivals(spark: SparkSession, path: str, table: str, pace: Pace) -> Dat
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams started in this block keep state in RocksDB, unless the session says where."""
-    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for the state of streams started in this block, where the session has none."""
+    defaults = {STATE_STORE_SETTING: ROCKSDB_STATE_STORE}
+    if spark.sparkContext.master.startswith("local"):
+        # Every batch opens one store per partition, and Spark's own default is made for a cluster.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def run_stream(
@@ -67,7 +71,7 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.every_seconds} seconds")
-    with _state_on_disk(rows.sparkSession):
+    with _state_defaults(rows.sparkSession):
         stream = writer.option("checkpointLocation", f"{output_folder}/_checkpoint").start()
     try:
         stream.awaitTermination()

@@ -47,9 +47,10 @@ class BatchFolder:
         if first is None:
             return rows
         schema = rows.select(*dict.fromkeys([*keys, "received_at"])).schema.add("batch", "long")
-        earlier = rows.sparkSession.read.schema(schema).parquet(self.path)
+        stored = rows.sparkSession.read.schema(schema).parquet(self.path)
         in_span = f"received_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-        return rows.join(earlier.where(f"batch < {batch_id} AND {in_span}"), list(keys), "left_anti")
+        earlier = stored.where(f"batch < {batch_id} AND {in_span}")
+        return rows.join(earlier, list(keys), "left_anti")
 
     def read(self, schema: StructType | str) -> DataFrame:
         """All stored rows, of which there may be none yet."""

@@ -112,7 +112,9 @@ class _Builder(random.Random):
         ]
         twins = [rows[1] | {"play_id": 1000}, rows[1] | {"play_id": 1001, "play_text": "again"}]
         clean_season = [play(2000, file_year=2021, epa=-0.0), play(2001, file_year=2021)]
-        return self.with_copies([*rows, *twins, *clean_season, play(3000, file_year=2019, posteam=None)])
+        return self.with_copies(
+            [*rows, *twins, *clean_season, play(3000, file_year=2019, posteam=None)]
+        )
 
     def team_games(self) -> Rows:
         rows = [
@@ -181,9 +183,13 @@ class _Builder(random.Random):
         return self.with_copies(rows)
 
     def registered_models(self) -> Rows:
-        bounds = [{"feature": name, "low": 0.5, "high": 2} for name in ("temp", "avg_epa", "is_home")]
+        bounds = [
+            {"feature": name, "low": 0.5, "high": 2} for name in ("temp", "avg_epa", "is_home")
+        ]
         described = {
-            "1": (["wind", "is_home", "avg_epa", "Temp", "posteam"], bounds, sorted(set(TEAMS))[::-1]),
+            "1": (
+                ["wind", "is_home", "avg_epa", "Temp", "posteam"], bounds, sorted(set(TEAMS))[::-1]
+            ),
             "10": ([], bounds[:1], ["YAK", "OWL"]),
             "2": (None, [], []),
             "03": (["final_home_score"], [], []),
@@ -194,7 +200,7 @@ class _Builder(random.Random):
         ]
 
     def tree(self) -> Rows:
-        """Nodes that may be shared, unreachable or have a branch of their own for missing values."""
+        """Nodes that may be shared, unreachable or have a third branch for missing values."""
         inputs = ["avg_epa", "comp_pct", "temp", "is_home", "is_turf", "posteam_id", "sack_rate"]
         inputs += ["final_home_score", "points_scored", "roof_type_", "roof_type_Dome"]
         size = self.choice([1, 4, 9, 150])
@@ -205,7 +211,10 @@ class _Builder(random.Random):
                 "feature": self.choice(inputs),
                 "threshold": self.choice([0, 0.5, 1, 2]),
                 "gain": self.randint(1, 3),
-                **{way: self.randrange(place + 1, size) for way in ("on_less", "on_else", "on_missing")},
+                **{
+                    way: self.randrange(place + 1, size)
+                    for way in ("on_less", "on_else", "on_missing")
+                },
             }
             for place in range(size)
         ]

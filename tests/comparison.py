@@ -48,7 +48,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     found, wanted = (sorted(map(_plain, rows), key=_order) for rows in (actual, expected))
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     differing = [pair for pair in zip(found, wanted) if not _same(*pair)]
-    assert not differing, f"{len(differing)} rows differ; the first, then its expected: {differing[0]}"
+    assert not differing, f"{len(differing)} rows differ, as (found, expected): {differing[0]}"
 
 
 def _rows(table: pa.Table) -> Iterable[tuple]:

@@ -10,7 +10,7 @@ from hashmark.sources.storage import read_dataset, table_path
 
 @pytest.fixture
 def run(spark, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "get_spark", lambda master: spark)
+    monkeypatch.setattr(cli, "get_spark", lambda master, settings: spark)
 
     def command(line):
         cli.main(line.split())

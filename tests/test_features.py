@@ -84,7 +84,9 @@ def test_a_season_weighs_plays_not_games(spark):
     assert (row.n_games, row.avg_epa) == (2, 1)
 
 
-def test_current_plays_are_the_same_when_too_many_repeat_to_broadcast(spark, awkward_dir, monkeypatch):
+def test_current_plays_are_the_same_when_too_many_repeat_to_broadcast(
+    spark, awkward_dir, monkeypatch
+):
     plays = load_table(spark, awkward_dir, "plays")
     broadcast = current_plays(plays).collect()
     monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)

@@ -33,7 +33,10 @@ def test_errors_by_team_and_by_game(scored):
 
 @pytest.mark.parametrize(
     ("pairs", "r2"),
-    [([(1, 1.0), (2, 2.0), (3, 2.0), (4, math.nan), (None, 1.0)], 0.5), ([(3, 1.0), (3, 2.0)], None)],
+    [
+        ([(1, 1.0), (2, 2.0), (3, 2.0), (4, math.nan), (None, 1.0)], 0.5),
+        ([(3, 1.0), (3, 2.0)], None),
+    ],
 )
 def test_r2_is_explained_variance_over_finite_pairs(spark, pairs, r2):
     rows = spark.createDataFrame(pairs, "points_scored int, predicted_points double")

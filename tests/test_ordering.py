@@ -27,7 +27,8 @@ def rows(spark, request):
 
 
 def window(preceding):
-    return f"OVER (PARTITION BY key ORDER BY place ROWS BETWEEN {preceding} PRECEDING AND 1 PRECEDING)"
+    frame = f"ROWS BETWEEN {preceding} PRECEDING AND 1 PRECEDING"
+    return f"OVER (PARTITION BY key ORDER BY place {frame})"
 
 
 def test_running_values_equal_a_window(rows):

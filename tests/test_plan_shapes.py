@@ -28,7 +28,9 @@ def plan_of(capsys):
     return explain
 
 
-def test_plays_are_reduced_by_a_compiled_hash_aggregate_before_one_shuffle(spark, small_dir, plan_of):
+def test_plays_are_reduced_by_a_compiled_hash_aggregate_before_one_shuffle(
+    spark, small_dir, plan_of
+):
     plays = with_breaches(load_table(spark, small_dir, "plays"), ALL_RULES)
     subtotals = play_subtotals(plays, ["breaches"])
     plan = plan_of(subtotals)
@@ -42,7 +44,8 @@ def test_plays_are_reduced_by_a_compiled_hash_aggregate_before_one_shuffle(spark
 
 
 def test_scoring_needs_no_shuffle(spark, small_dir, plan_of):
-    scored = ModelRegistry(spark, small_dir).load("1").score(load_table(spark, small_dir, "team_games"))
+    model = ModelRegistry(spark, small_dir).load("1")
+    scored = model.score(load_table(spark, small_dir, "team_games"))
     plan = plan_of(scored.where("predicted_points > 0"))
     assert "Exchange" not in plan
     assert plan.count("ArrowEvalPython") == 1

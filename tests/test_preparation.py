@@ -102,5 +102,7 @@ def test_alignment_reports_added_and_dropped_columns(games, caplog):
 
 
 def test_an_outside_model_gets_aligned_inputs(games):
-    scored = with_outside_predictions(games, lambda frame: frame.pace + frame.luck, ["luck", "pace"])
+    scored = with_outside_predictions(
+        games, lambda frame: frame.pace + frame.luck, ["luck", "pace"]
+    )
     assert [row.predicted_points for row in scored.collect()] == [1, 2, 100, 50, 0]

@@ -63,7 +63,9 @@ def test_odd_features_raise_alerts(spark, awkward_dir):
 def test_associations_are_close_to_the_exact_ones(spark, medium_dir):
     features = pd.read_parquet(table_path(medium_dir, "team_games"))
     ranks = features.select_dtypes("number").corr("spearman")
-    strengths = {row[:3]: row.strength for row in profiles.feature_associations(spark, medium_dir).collect()}
+    strengths = {
+        row[:3]: row.strength for row in profiles.feature_associations(spark, medium_dir).collect()
+    }
     for a, b in ((a, b) for a in ranks for b in ranks if a < b):
         assert strengths[a, b, "spearman"] == pytest.approx(ranks[a][b], abs=0.005)
     seen = pd.crosstab(features.roof_type, features.surface).to_numpy()
@@ -86,7 +88,9 @@ def test_correlations_keep_their_digits_far_from_zero_and_across_batches(spark):
 
 def test_an_empty_table_still_lists_its_columns(spark):
     empty = spark.createDataFrame([], "name string, size int")
-    assert profile.table_info(empty).collect() == [("name", "string", 0, 0, 2), ("size", "int", 0, 0, 2)]
+    assert profile.table_info(empty).collect() == [
+        ("name", "string", 0, 0, 2), ("size", "int", 0, 0, 2)
+    ]
     assert profile.numeric_profile(empty).collect() == [("size", *[0] * 5, *[None] * 12)]
     assert correlation_matrix(empty, ["size"]).collect() == [("size", "size", 0, None)]
 

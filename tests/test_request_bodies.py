@@ -10,7 +10,10 @@ TEAMS = '"home_team": "OWL", "away_team": ""'
 FIELDS = [
     *(f'"spread": {value}' for value in ["-50", "5e1", "50.01", "1e999", "-0", "1E-400", "9" * 50]),
     *(f'"spread": {value}' for value in ["NaN", "-Infinity", "01", "+1", ".5", "1.", "0x1"]),
-    *(f'"spread": "{value}"' for value in ["-3.5", "1e1", " 3", "3\\n", "+3", "03", "NaN", "", "51"]),
+    *(
+        f'"spread": "{value}"'
+        for value in ["-3.5", "1e1", " 3", "3\\n", "+3", "03", "NaN", "", "51"]
+    ),
     *(f'"spread": {value}' for value in ["null", "true", "[3]", '{"a": 1}', '"null"', '"\\u0033"']),
     *(f'"location": {value}' for value in ["null", "7", "false", "{}", '"7"', "'x'", '"a\\qb"']),
     '"location": "a\tb"',
@@ -32,7 +35,10 @@ FIELDS = [
 OBJECT = f"{{{TEAMS}}}"
 BODIES = [
     *(f"{{{TEAMS}, {field}}}" for field in FIELDS),
-    *(OBJECT + tail for tail in ["", " \r\n\t", "x", "}", "]", "]}", ",", OBJECT, f",{OBJECT}", "\0"]),
+    *(
+        OBJECT + tail
+        for tail in ["", " \r\n\t", "x", "}", "]", "]}", ",", OBJECT, f",{OBJECT}", "\0"]
+    ),
     *(head + OBJECT for head in ["\n ", "\ufeff", "\xa0", "1,", '{}], "items": [{}, ']),
     *[None, "", " ", "null", "3", '""', '"OWL"', "{}", "[]", f"[{OBJECT}]", json.dumps(OBJECT)],
 ]
@@ -60,7 +66,9 @@ def decoded(body):
     if not (spread is None or (isinstance(spread, float) and abs(spread) <= 50)):
         return ["bad_spread"]
     # UTF-8 cannot hold half of a surrogate pair, so that is stored as a question mark.
-    texts = [text and text.encode(errors="replace").decode() for text in (home, away, game, location)]
+    texts = [
+        text and text.encode(errors="replace").decode() for text in (home, away, game, location)
+    ]
     return ["ok", *texts, spread]
 
 
@@ -75,7 +83,9 @@ def test_verdicts_and_fields_follow_standard_json(spark):
     chance = random.Random(3)
     bodies = BODIES + [damaged(body, chance) for body in BODIES * 100 if body]
     parsed = parse_bodies(spark.createDataFrame([(body,) for body in bodies], "body string"))
-    found = {body: rest for body, *rest in parsed.select("body", "verdict", *REQUEST_FIELDS).collect()}
+    found = {
+        body: rest for body, *rest in parsed.select("body", "verdict", *REQUEST_FIELDS).collect()
+    }
     wrong = {body: row for body, row in found.items() if row != (decoded(body) + [None] * 5)[:6]}
     assert wrong == {}
     assert len({row[0] for row in found.values()}) == 5

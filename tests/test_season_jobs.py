@@ -9,10 +9,11 @@ import pytest
 from hashmark.errors import QualityError, SchemaError
 from hashmark.jobs import incremental, ingest
 from hashmark.jobs.features import build_clean_features, build_features, gate_seasons
-from hashmark.jobs.quality import quarantine_plays
+from hashmark.jobs.quality import quarantine_plays, validate_plays
 from hashmark.jobs.scoring import plays_to_spreads
 from hashmark.operators.corrections import current_plays
 from hashmark.operators.features import team_game_features
+from hashmark.schemas import DECLARED_PLAY_COLUMNS
 from hashmark.sources.seasons import read_seasons, season_path
 from hashmark.sources.storage import child_names, load_table, read_dataset, table_path
 from tests.awkward_tables import as_arrow, play
@@ -112,6 +113,16 @@ def test_season_files_may_order_their_columns_freely(spark, deliver):
     assert sorted(plays.select("file_year", "epa").collect()) == [(2020, 1), (2021, 2)]
 
 
+def test_files_of_the_declared_columns_alone_are_found_and_built_in_file_order(
+    spark, deliver, output
+):
+    plays = [play(2, roof="open"), play(1, roof="closed", wind=99)]
+    template = deliver(2024, plays, lambda table: table.select(list(DECLARED_PLAY_COLUMNS)))
+    assert build_features(spark, template, output).first().roof_type == "open"
+    report = validate_plays(spark, template, f"{output}/report").where("n_failed > 0")
+    assert report.collect() == [("wind", "in_range", 2, 1, None)]
+
+
 def test_a_missing_season_is_an_error(spark, deliver, awkward_dir):
     for source in (deliver(2020, [play(1)]), table_path(awkward_dir, "plays")):
         with pytest.raises(FileNotFoundError, match="2023"):
@@ -121,11 +132,14 @@ def test_a_missing_season_is_an_error(spark, deliver, awkward_dir):
 def test_features_are_named_by_their_seasons_and_built_once(spark, deliver, output):
     deliver(2023, [play(1, epa=99), play(2, game_id="unknown"), play(3, posteam=None)])
     template = deliver(2024, [play(4, epa=1)])
-    assert [row.total_epa for row in build_features(spark, template, output, [2023, 2024]).collect()] == [100]
+    features = build_features(spark, template, output, [2023, 2024])
+    assert [row.total_epa for row in features.collect()] == [100]
     checks = f"{output}/checks_2023-2024"
     assert [row.play_id for row in read_dataset(spark, f"{checks}/malformed").collect()] == [2]
     breaches = read_dataset(spark, f"{checks}/play_breaches").where("n_failed > 0")
-    assert sorted(breaches.collect()) == [("epa", "in_range", 3, 1, 1), ("game_id", "format", 3, 1, 2)]
+    assert sorted(breaches.collect()) == [
+        ("epa", "in_range", 3, 1, 1), ("game_id", "format", 3, 1, 2)
+    ]
     assert read_dataset(spark, f"{checks}/feature_columns").count() == 25
     assert build_features(spark, "gone_{year}", output, [2023, 2024]).first().total_epa == 100
 
@@ -140,7 +154,8 @@ def test_strict_mode_stores_no_features_after_a_breach_or_gap(spark, deliver, ou
 
 @pytest.mark.parametrize("plays", [[], [play(1, **COMPLETE)]])
 def test_strict_mode_passes_a_sound_season(spark, deliver, output, plays):
-    assert build_features(spark, deliver(2024, plays), output, [2024], strict=True).count() == len(plays)
+    features = build_features(spark, deliver(2024, plays), output, [2024], strict=True)
+    assert features.count() == len(plays)
     assert "features_2024" in child_names(spark, output)
 
 
@@ -167,7 +182,9 @@ def test_a_bad_correction_is_quarantined_and_hides_the_older_version(spark, deli
 
 
 def test_spreads_go_on_from_stored_features(spark, small_dir, output):
-    first = plays_to_spreads(spark, table_path(small_dir, "plays"), small_dir, output, 2025).collect()
+    first = plays_to_spreads(
+        spark, table_path(small_dir, "plays"), small_dir, output, 2025
+    ).collect()
     plays_to_spreads(spark, "no plays are needed", small_dir, output, 2025)
     assert first
     assert_same_rows(read_dataset(spark, f"{output}/predictions_2025").collect(), first)
@@ -178,7 +195,9 @@ def test_batches_of_plays_merge_in_any_order_and_repeatedly(spark, awkward_dir,
     for since, until in [(middle, None), (None, middle), (middle, None)]:
         incremental.merge_plays(spark, source, f"{output}/batched", since, until)
     incremental.merge_plays(spark, source, f"{output}/whole")
-    batched, whole = (incremental.play_table(spark, f"{output}/{name}") for name in ("batched", "whole"))
+    batched, whole = (
+        incremental.play_table(spark, f"{output}/{name}") for name in ("batched", "whole")
+    )
     assert_same_rows(batched.read().collect(), whole.read().collect())
 
 

@@ -26,7 +26,9 @@ def sorted_values(data_dir, table, columns, group_of=lambda row: None):
     values = defaultdict(list)
     for row in pq.read_table(table_path(data_dir, table)).to_pylist():
         for name in columns:
-            is_known = isinstance(row[name], str) or (row[name] is not None and math.isfinite(row[name]))
+            is_known = isinstance(row[name], str) or (
+                row[name] is not None and math.isfinite(row[name])
+            )
             values[group_of(row), name] += [row[name]] if is_known else []
     return {key: sorted(found) for key, found in values.items()}
 
@@ -62,7 +64,9 @@ def test_team_quantiles(spark, data_dir):
 
 
 def test_clipping_bounds(spark, data_dir):
-    exact = sorted_values(data_dir, "team_games", CLIPPED_COLUMNS, lambda row: row["season_year"] < 2024)
+    exact = sorted_values(
+        data_dir, "team_games", CLIPPED_COLUMNS, lambda row: row["season_year"] < 2024
+    )
     rows = preparation.approx_winsor_bounds(spark, data_dir).collect()
     assert len(rows) == len(CLIPPED_COLUMNS)
     for name, n_values, *bounds in rows:
@@ -76,7 +80,8 @@ def test_frequent_values(spark, data_dir):
     texts = [name for name, kind in DECLARED_PLAY_COLUMNS.items() if kind == "string"]
     rows = profiles.approx_frequent_values(spark, data_dir).collect()
     for (_, name), values in sorted_values(data_dir, "plays", [*texts, "play_text"]).items():
-        counts, reported = Counter(values), {row.value: row for row in rows if row.column_name == name}
+        counts = Counter(values)
+        reported = {row.value: row for row in rows if row.column_name == name}
         assert {value for value, n in counts.items() if n >= len(values) / 100} <= set(reported)
         for value, row in reported.items():
             assert row.n_values == len(values)
@@ -84,14 +89,16 @@ def test_frequent_values(spark, data_dir):
 
 
 def test_frequent_values_among_far_more_than_the_sketch_tracks(spark):
-    word = "CASE WHEN id % 100 = 0 THEN '' WHEN id % 201 = 0 THEN 'rare' ELSE string(id) END AS word"
+    word = "if(id % 100 = 0, '', if(id % 201 = 0, 'rare', string(id))) AS word"
     (row,) = sketches.frequent_values(spark.range(200_000).selectExpr(word), ["word"]).collect()
     assert (row.value, row.approx_count) == ("", pytest.approx(2000, abs=1000))
 
 
 def test_a_bucket_depends_on_the_name_alone(spark, awkward_dir):
     rows = requests.team_hash_buckets(spark, awkward_dir).collect()
-    asked = sorted_values(awkward_dir, "spread_requests", ["request_id"], lambda row: row["home_team"])
+    asked = sorted_values(
+        awkward_dir, "spread_requests", ["request_id"], lambda row: row["home_team"]
+    )
     sharing = Counter(row.bucket for row in rows)
     assert {row[:2] for row in rows} == {(team, len(set(ids))) for (team, _), ids in asked.items()}
     assert all(row.n_sharing == sharing[row.bucket] for row in rows)

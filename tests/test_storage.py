@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hashmark.errors import TooLargeError
 from hashmark.sources import storage
-from hashmark.sources.merge_table import UpsertTable
+from hashmark.sources.merge_table import MergeTable, UpsertTable
 from hashmark.sources.season_store import SeasonStore
 from hashmark.streaming.sinks import BatchFolder, totals_table
 from hashmark.workspace import collect_bounded, map_concurrently, shared_folder, stage
@@ -62,14 +62,24 @@ def test_concurrent_appends_lose_nothing(spark, path):
 
 
 def test_upserts_and_deletes_survive_folding(spark, path):
-    table, expected = UpsertTable(spark, path, ["id"], max_changes=2), {}
+    table, expected = UpsertTable(spark, path, ["id"], max_parts=3), {}
     for batch in range(7):
         changes = spark.range(batch % 3, batch % 3 + 3).selectExpr("id", f"{batch} AS batch")
         table.upsert(changes, delete=f"id = {batch % 4}")
         for key in range(batch % 3, batch % 3 + 3):
             expected[key] = None if key == batch % 4 else batch
         assert dict(table.read().collect()) == {k: v for k, v in expected.items() if v is not None}
-    assert storage.child_names(spark, path)[-1].endswith("-full")
+
+
+def test_small_batches_are_folded_without_rewriting_a_large_part(spark, path):
+    table = MergeTable(spark, path, lambda rows: rows.distinct(), max_parts=3)
+    table.merge(spark.range(50_000))
+    (large,) = table.parts()
+    for batch in range(5):
+        table.merge(spark.range(49_998 + batch, 50_000 + batch))
+        assert len(table.parts()) <= 3
+    assert table.parts()[0] == large
+    assert table.read().count() == 50_004
 
 
 def test_a_stopped_merge_leaves_the_previous_state(spark, path):
@@ -97,7 +107,8 @@ def test_one_season_is_replaced_and_the_others_stay(spark, path):
 
 
 def test_a_half_stored_batch_is_completed(spark, path):
-    folder, rows = BatchFolder(spark, path, "part"), spark.range(4).selectExpr("id", "id % 2 AS part")
+    folder = BatchFolder(spark, path, "part")
+    rows = spark.range(4).selectExpr("id", "id % 2 AS part")
     folder.append(rows.where("part = 0"), batch_id=0)
     folder.append(rows, batch_id=0)
     assert ids(folder.read("id bigint")) == [0, 1, 2, 3]
