@@ -19,7 +19,7 @@ from hashmark.operators.frames import (
     with_group_total,
 )
 from hashmark.operators.quantiles import Distribution, recount
-from hashmark.workspace import stage
+from hashmark.workspace import checkpoint, concurrently, stage
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 FIVE_QUANTILES = {"q05": 0.05, **QUARTILES, "q95": 0.95}
@@ -62,42 +62,51 @@ def _row_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     return aggregate_columns(rows, keys, columns, lambda _: {"n_rows": "count(*)"})
 
 
-def _summary(values: Distribution, quantiles: Mapping[str, float]) -> DataFrame:
-    """Counts, extremes, moments and quantiles of each group, from its value counts.
+def _quantile_table(values: Distribution, quantiles: Mapping[str, float]) -> DataFrame:
+    """A written table of each group's `n_values` and named quantiles, `median` among them."""
+    named = (f"quantiles[{slot}] AS {name}" for slot, name in enumerate(quantiles))
+    found = values.interpolated(list(quantiles.values()))
+    return stage(found.selectExpr(*values.keys, "n_values", *named))
 
-    Moments are summed around the mean, since sums of raw powers lose their digits on large values.
-    """
+
+def _centred(values: Distribution, quantiles: DataFrame) -> DataFrame:
+    """The value counts with `d`, each value's difference from the median of its group."""
     keys = list(values.keys)
+    return derive(values.counts.join(quantiles.select(*keys, "median"), keys), d="value - median")
+
+
+def _summary(values: Distribution, quantiles: DataFrame) -> DataFrame:
+    """Add counts, extremes and moments to the quantiles of each group.
+
+    Powers are summed around the median, since those of large raw values would lose their digits.
+    """
     totals = aggregate(
-        values.counts,
-        keys,
+        _centred(values, quantiles),
+        values.keys,
         n_distinct="count(*)",
         n_zeros="sum(if(value = 0, n, 0))",
         n_negative="sum(if(value < 0, n, 0))",
         mean="if(count(*) = 1, min(value), sum(value * n) / sum(n))",
         min_value="min(value)",
         max_value="max(value)",
-    )
-    means = values.as_lookup(totals.select(*keys, "mean"))
-    central = aggregate(
-        derive(values.counts.join(means, keys), d="value - mean"),
-        keys,
         size="double(sum(n))",
-        m2="sum(n * d * d) / sum(n)",
-        m3="sum(n * d * d * d) / sum(n)",
-        m4="sum(n * d * d * d * d) / sum(n)",
+        **{f"d{power}": f"sum(n{' * d' * power}) / sum(n)" for power in (1, 2, 3, 4)},
     )
-    shape = central.selectExpr(
-        *keys,
-        "CASE WHEN size > 1 THEN sqrt(m2 * size / (size - 1)) END AS std",
-        """CASE WHEN size > 2 THEN
-            try_divide(m3, pow(m2, 1.5)) * sqrt(size * (size - 1)) / (size - 2) END AS skewness""",
-        """CASE WHEN size > 3 THEN ((size + 1) * (try_divide(m4, m2 * m2) - 3) + 6)
-            * (size - 1) / ((size - 2) * (size - 3)) END AS kurtosis""",
+    central = derive(
+        totals,
+        m2="d2 - d1 * d1",
+        m3="d3 - 3 * d1 * d2 + 2 * pow(d1, 3)",
+        m4="d4 - 4 * d1 * d3 + 6 * d1 * d1 * d2 - 3 * pow(d1, 4)",
     )
-    named = (f"quantiles[{slot}] AS {name}" for slot, name in enumerate(quantiles))
-    located = values.interpolated(list(quantiles.values())).selectExpr(*keys, "n_values", *named)
-    return totals.join(shape, keys).join(located, keys)
+    shaped = derive(
+        central,
+        std="CASE WHEN size > 1 THEN sqrt(m2 * size / (size - 1)) END",
+        skewness="""CASE WHEN size > 2 THEN
+            try_divide(m3, pow(m2, 1.5)) * sqrt(size * (size - 1)) / (size - 2) END""",
+        kurtosis="""CASE WHEN size > 3 THEN ((size + 1) * (try_divide(m4, m2 * m2) - 3) + 6)
+            * (size - 1) / ((size - 2) * (size - 3)) END""",
+    )
+    return shaped.join(quantiles, list(values.keys))
 
 
 def column_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -108,20 +117,26 @@ def column_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     group = [*keys, "column_name"]
     numeric = [name for name in numeric_columns(rows) if name in columns]
     others = [name for name in columns if name not in numeric]
-    numbers = _summary(Distribution.of_columns(rows, numeric, keys), QUARTILES)
-    texts = aggregate(
-        text_counts(rows, keys, others), group, n_values="sum(n)", n_distinct="count(*)"
-    )
+
+    def describe_numbers() -> DataFrame:
+        values = Distribution.of_columns(rows, numeric, keys)
+        return _summary(values, _quantile_table(values, QUARTILES))
+
+    def describe_texts() -> DataFrame:
+        counts = text_counts(rows, keys, others)
+        return checkpoint(aggregate(counts, group, n_values="sum(n)", n_distinct="count(*)"))
+
+    numbers, texts = concurrently(rows.sparkSession, describe_numbers, describe_texts)
     found = numbers.unionByName(texts, allowMissingColumns=True)
     profile = _row_counts(rows, keys, columns).join(found, group, "left")
-    none_yet = F.when(F.col("column_name").isin(numeric), 0)
+    zero_if_numeric = F.when(F.col("column_name").isin(numeric), 0)
     return profile.select(
         *group,
         "n_rows",
         F.expr("n_rows - coalesce(n_values, 0) AS n_missing"),
         F.expr("coalesce(n_distinct, 0) AS n_distinct"),
         *("mean", "std", "min_value", *QUARTILES, "max_value"),
-        *(F.coalesce(name, none_yet).alias(name) for name in ("n_zeros", "n_negative")),
+        *(F.coalesce(name, zero_if_numeric).alias(name) for name in ("n_zeros", "n_negative")),
     )
 
 
@@ -129,10 +144,10 @@ def numeric_profile(rows: DataFrame) -> DataFrame:
     """The full distribution of every numeric column, with `mad`, `skewness` and `kurtosis`."""
     group, columns = ["column_name"], numeric_columns(rows)
     values = Distribution.of_columns(rows, columns)
-    summary = stage(_summary(values, FIVE_QUANTILES))
-    centred = values.counts.join(summary.select(*group, "median"), group)
-    distances = Distribution.of(recount(derive(centred, value="abs(value - median)"), group), group)
-    mad = distances.interpolated([0.5]).selectExpr(*group, "quantiles[0] AS mad")
+    quantiles = _quantile_table(values, FIVE_QUANTILES)
+    distances = recount(derive(_centred(values, quantiles), value="abs(d)"), group)
+    middle = Distribution.of(distances, group).interpolated([0.5])
+    summary, mad = _summary(values, quantiles), middle.selectExpr(*group, "quantiles[0] AS mad")
     profile = _row_counts(rows, [], columns).join(summary, group, "left").join(mad, group, "left")
     return profile.fillna(0, ["n_values", "n_distinct", "n_zeros", "n_negative"]).selectExpr(
         *("column_name", "n_values", "n_rows - n_values AS n_missing"),

@@ -67,9 +67,10 @@ def with_tuning_role(train: DataFrame) -> DataFrame:
     Only the first validation game is looked for; each row is then compared with it.
     """
     game = F.struct(*GAME_ORDER)
-    games = Distribution.of(derive(train.select(game.alias("value")).distinct(), n="1"), [])
-    (found,) = games.values_at("array(n_values * 4 div 5)").select("quantiles").first()
-    if not found:
+    games = derive(train.select(game.alias("value")).distinct(), column_name="'game'", n="1")
+    ordered = Distribution.of(games, ["column_name"])
+    found = ordered.values_at("array(n_values * 4 div 5)").first()
+    if found is None:
         return derive(train, role="'validation'")
-    boundary = F.struct(*(F.lit(found[0][name]).alias(name) for name in GAME_ORDER))
+    boundary = F.struct(*(F.lit(found.quantiles[0][name]).alias(name) for name in GAME_ORDER))
     return train.withColumn("role", F.when(game < boundary, "fit").otherwise("validation"))

@@ -2,7 +2,7 @@
 
 A batch is written as a Parquet folder of its own, so a merge costs what the batch costs and a stop
 leaves the previous state readable. Reading combines the rows of each key. When too many parts have
-piled up, the next merge folds the smaller, newer ones into its own.
+piled up, the next merge folds the smaller, newer ones into its own. A table has one writer.
 """
 
 from collections.abc import Callable, Sequence

@@ -1,5 +1,6 @@
 """Reading arriving files and running a stream over them."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,6 +13,9 @@ from hashmark.sources.storage import is_file
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Starting a stream changes session settings for a moment, so streams start one at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -71,7 +75,7 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.every_seconds} seconds")
-    with _state_defaults(rows.sparkSession):
+    with _STARTING, _state_defaults(rows.sparkSession):
         stream = writer.option("checkpointLocation", f"{output_folder}/_checkpoint").start()
     try:
         stream.awaitTermination()

@@ -15,15 +15,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in which even a few rows are spread over tasks, far from UTC."""
     settings = {
         "spark.driver.memory": "6g",
-        # Thousands of tiny queries gain nothing from the JVM's slow, optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = get_spark("local[4]", settings)
+    session = get_spark("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
