@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hashmark.operators.corrections import (
     current_plays,
-    current_plays_of,
+    current_plays_around,
     merge_versions,
     touched_team_games,
 )
@@ -73,7 +73,7 @@ def refresh_features(
     """
     plays = _deliveries(spark, plays_path)
     touched = stage(touched_team_games(plays, since))
-    rebuilt = _current_features(current_plays_of(plays, touched))
+    rebuilt = _current_features(current_plays_around(plays, touched))
     changes = touched.join(rebuilt, list(TEAM_GAME_KEY), "left").select(rebuilt.columns)
     feature_table(spark, table_path).upsert(changes, delete="n_plays IS NULL")
     return touched

@@ -9,7 +9,7 @@ from hashmark.functions.games import SEASON_OF_GAME
 from hashmark.functions.quoting import identifier, text_literal
 from hashmark.functions.times import utc_date
 from hashmark.operators.frames import aggregate, aggregate_records, derive
-from hashmark.operators.profile import duplicate_candidates
+from hashmark.operators.prefilter import narrow_to_repeats
 from hashmark.schemas import DECLARED_PLAY_COLUMNS, TEAM_GAME_KEY
 
 LATE_AFTER_HOURS = 24
@@ -80,7 +80,7 @@ def duplicate_plays(plays: DataFrame) -> DataFrame:
     """Groups of rows that agree in all declared columns, each named by its first row."""
     declared = list(DECLARED_PLAY_COLUMNS)
     per_play = aggregate(
-        duplicate_candidates(plays, declared),
+        narrow_to_repeats(plays, declared),
         [*declared, "play_id"],
         n="count(*)",
         earliest="min(received_at)",

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.quoting import identifier
 from hashmark.operators.features import IS_KEYED
-from hashmark.operators.frames import aggregate, reduce_repeats, require_columns
+from hashmark.operators.frames import aggregate, require_columns
+from hashmark.operators.prefilter import narrow_to, reduce_repeats
 from hashmark.schemas import PLAY_VERSION_KEY, TEAM_GAME_KEY
-from hashmark.workspace import stage
 
 
 def _latest_version(plays: DataFrame, **also: str) -> DataFrame:
@@ -33,23 +33,20 @@ def merge_versions(plays: DataFrame) -> DataFrame:
     return _latest_version(plays, first_received_at="min(first_received_at)")
 
 
-def _all_versions(plays: DataFrame, of: DataFrame) -> DataFrame:
-    return plays.join(stage(of.select("play_id").distinct()), "play_id", "left_semi")
-
-
 def touched_team_games(plays: DataFrame, since: datetime) -> DataFrame:
     """Keys of the team-games that gained, lost or changed a current play from `since` on."""
     place, received = F.struct(*TEAM_GAME_KEY), F.col("received_at")
-    delivered = _all_versions(plays, of=plays.where(received >= since))
-    moves = delivered.groupBy("play_id").agg(
+    versions = narrow_to(plays, ["play_id"], plays.where(received >= since))
+    moves = versions.groupBy("play_id").agg(
         F.max_by(place, F.when(received < since, received)).alias("old_place"),
         F.max_by(place, received).alias("new_place"),
+        F.bool_or(received >= since).alias("is_changed"),
     )
-    return moves.selectExpr("inline(array(old_place, new_place))").where(IS_KEYED).distinct()
+    places = moves.where("is_changed").selectExpr("inline(array(old_place, new_place))")
+    return places.where(IS_KEYED).distinct()
 
 
-def current_plays_of(plays: DataFrame, team_games: DataFrame) -> DataFrame:
-    """The current plays of some team-games, without resolving the versions of all other plays."""
-    keys = list(TEAM_GAME_KEY)
-    candidates = _all_versions(plays, of=plays.join(team_games, keys, "left_semi"))
-    return _latest_version(candidates).join(team_games, keys, "left_semi")
+def current_plays_around(plays: DataFrame, team_games: DataFrame) -> DataFrame:
+    """Current plays that include all those of `team_games`, and perhaps some of other games."""
+    ever_there = narrow_to(plays, TEAM_GAME_KEY, team_games)
+    return _latest_version(narrow_to(plays, ["play_id"], ever_there))

@@ -8,10 +8,6 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from hashmark.errors import SchemaError
 from hashmark.functions.quoting import identifier, text_array, text_literal
-from hashmark.workspace import checkpoint
-
-# The most key hashes, of eight bytes each, that are broadcast.
-MAX_BROADCAST_KEYS = 4_000_000
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -149,24 +145,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "_row.*").selectExpr(*map(identifier, rows.columns))
 
 
-def reduce_repeats(
-    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The same as `reduce(rows)`, for a reduction by `keys` that leaves a lone row as it is.
-
-    Few keys of a delivery are repeated, and counting them shuffles only the keys. If they are few
-    enough to broadcast, all other rows pass without a shuffle; if not, all rows are reduced.
-    """
-    hashed = rows.withColumn("_key", F.xxhash64(*keys))
-    repeated = checkpoint(aggregate(hashed, ["_key"], n="count(*)").where("n > 1").drop("n"))
-    if repeated.count() > MAX_BROADCAST_KEYS:
-        return reduce(rows).select(*map(identifier, rows.columns))
-    lone, others = (
-        hashed.join(F.broadcast(repeated), "_key", how).drop("_key") for how in ("anti", "semi")
-    )
-    return lone.unionByName(reduce(others))
-
-
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from hashmark.operators.frames import (
     top_per_key,
     with_group_total,
 )
+from hashmark.operators.prefilter import narrow_to_repeats
 from hashmark.operators.quantiles import Distribution, recount
 from hashmark.workspace import checkpoint, concurrently, stage
 
@@ -230,18 +231,8 @@ def null_patterns(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     )
 
 
-def duplicate_candidates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows whose hash over `columns` is repeated, which include all rows that are.
-
-    Counting hashes first means that only these few rows have to be compared column by column.
-    """
-    hashed = rows.withColumn("_hash", F.xxhash64(*map(identifier, columns)))
-    repeated = stage(aggregate(hashed, ["_hash"], n="count(*)").where("n > 1").drop("n"))
-    return hashed.join(repeated, "_hash", "left_semi").drop("_hash")
-
-
 def duplicate_count(rows: DataFrame) -> DataFrame:
     """One row: how many groups of identical rows there are and how many rows are surplus."""
     columns = [identifier(name) for name in rows.columns]
-    groups = aggregate(duplicate_candidates(rows, rows.columns), columns, _n="count(*)")
+    groups = aggregate(narrow_to_repeats(rows, rows.columns), columns, _n="count(*)")
     return aggregate(groups, [], n_groups="count_if(_n > 1)", n_surplus="coalesce(sum(_n - 1), 0)")

@@ -59,13 +59,6 @@ class Distribution:
         """Count and sort the finite values of `columns`, per group and `column_name`."""
         return cls.of(column_counts(rows, keys, columns, finite), [*keys, "column_name"])
 
-    def as_lookup(self, per_group: DataFrame) -> DataFrame:
-        """Prepare a table with a few rows per group for a join to the counts.
-
-        It is broadcast outright only where the schema bounds the number of groups.
-        """
-        return F.broadcast(per_group) if set(self.keys) <= {"column_name"} else stage(per_group)
-
     def nearest(self, shares: Sequence[Share]) -> DataFrame:
         """Per group, `n_values` and as `quantiles` the values at (n - 1) * share, half up."""
         steps, unit = _steps(shares)
@@ -90,11 +83,13 @@ class Distribution:
             f"sum(size) {over(self.keys)} AS n_values",
         )
         # One row per group and position, which lies at `offset` in its block.
-        targets = self.as_lookup(
+        targets = (
             extents.selectExpr("*", f"posexplode({positions}) AS (slot, position)")
             .where("position >= start AND position < start + size")
             .selectExpr(*block, "n_values", "slot", "position - start AS offset")
         )
+        # They are broadcast outright only where the schema bounds the number of groups.
+        targets = F.broadcast(targets) if list(self.keys) == ["column_name"] else stage(targets)
         wanted = self.counts.join(targets, block, "left_semi")
         located = derive(wanted, n_up_to=f"sum(n) {over(block, ['value'])}")
         return aggregate(

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hashmark.functions.times import utc_date
 from hashmark.operators import rules
 from hashmark.operators.features import team_game_features
-from hashmark.operators.frames import aggregate, derive, reduce_repeats
+from hashmark.operators.frames import aggregate, derive
+from hashmark.operators.prefilter import reduce_repeats
 from hashmark.operators.rules import HAS_KEYS, VALUE_RULES
 from hashmark.schemas import PLAY_VERSION_KEY, TABLES, TEAM_GAME_KEY
 from hashmark.sources.merge_table import UpsertTable

@@ -5,13 +5,15 @@ from datetime import UTC, datetime
 
 import pytest
 
-from hashmark.operators import frames
-from hashmark.operators.corrections import current_plays
+from hashmark.operators import prefilter
 from hashmark.operators.features import team_game_features, team_season_features
+from hashmark.plans.features import clean_feature_build, refresh_features
+from hashmark.plans.features_sql import CLEAN_FEATURE_BUILD, REFRESH_FEATURES
+from hashmark.plans.profiles import duplicate_rows
+from hashmark.plans.profiles_sql import DUPLICATE_ROWS
 from hashmark.schemas import DECLARED_PLAY_COLUMNS
-from hashmark.sources.storage import load_table
 from tests.awkward_tables import as_arrow, play
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql
 
 
 @pytest.fixture
@@ -84,11 +86,14 @@ def test_a_season_weighs_plays_not_games(spark):
     assert (row.n_games, row.avg_epa) == (2, 1)
 
 
-def test_current_plays_are_the_same_when_too_many_repeat_to_broadcast(
-    spark, awkward_dir, monkeypatch
-):
-    plays = load_table(spark, awkward_dir, "plays")
-    broadcast = current_plays(plays).collect()
-    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
-    assert_same_rows(current_plays(plays).collect(), broadcast)
-    assert len(broadcast) == plays.select("play_id").distinct().count()
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        pytest.param(clean_feature_build, CLEAN_FEATURE_BUILD, id="clean build"),
+        pytest.param(refresh_features, REFRESH_FEATURES, id="refresh"),
+        pytest.param(duplicate_rows, DUPLICATE_ROWS, id="duplicates"),
+    ],
+)
+def test_results_hold_with_too_many_keys_to_broadcast(spark, awkward_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(prefilter, "MAX_BROADCAST_KEYS", 0)
+    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
