@@ -130,7 +130,10 @@ def _cramers_v(graded: DataFrame, categories: Sequence[str], numbers: Sequence[s
     if not categories:
         return small_frame(graded.sparkSession, [], _ASSOCIATION_SCHEMA)
     codes = [f"if({name} IS NULL, NULL, xxhash64({name}))" for name in map(identifier, categories)]
-    codes += [f"floor({identifier(name)} * {NUMBER_CLASSES - 1e-9}D)" for name in numbers]
+    codes += [
+        f"if({rank} = 1, {NUMBER_CLASSES - 1}, floor({rank} * {NUMBER_CLASSES}))"
+        for rank in map(identifier, numbers)
+    ]
     observed = (
         graded.selectExpr(f"array({', '.join(codes)}) AS codes")
         .selectExpr("codes", f"posexplode(slice(codes, 1, {len(categories)})) AS (column_a, a)")

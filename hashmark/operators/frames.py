@@ -130,9 +130,9 @@ def with_group_total(rows: DataFrame, counts: DataFrame, keys: Sequence[str]) ->
     return derive(rows, _group=group).join(totals, "_group").drop("_group")
 
 
-def name_frame(spark: SparkSession, names: Iterable[str], column: str = "column_name") -> DataFrame:
-    """The names as a table, to give a row to those that an aggregate has found nothing for."""
-    return spark.sql(f"SELECT explode({text_array(names)}) AS {column}")
+def name_frame(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """A table of `column_name`, to give a row to columns that an aggregate found nothing in."""
+    return spark.sql(f"SELECT explode({text_array(names)}) AS column_name")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

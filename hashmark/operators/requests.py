@@ -8,6 +8,7 @@ from hashmark.functions.numbers import parse_json_number
 from hashmark.functions.times import utc_hour_start
 from hashmark.operators.frames import aggregate, derive
 
+# A market line beyond this many points, either way, is taken for a mistake.
 MAX_SPREAD = 50
 TEXT_FIELDS = ("home_team", "away_team", "game_id", "location")
 REQUEST_FIELDS = (*TEXT_FIELDS, "spread")

@@ -62,6 +62,7 @@ _FLAG_COLUMNS = (
     "fourth_down_failed",
 )
 
+# The declared null, range and membership rules of a play.
 VALUE_RULES = (
     not_null("epa"),
     not_null("success"),

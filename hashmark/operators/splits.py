@@ -8,6 +8,7 @@ from hashmark.operators.frames import aggregate, derive, require_columns
 from hashmark.operators.history import GAME_ORDER
 from hashmark.operators.quantiles import Distribution
 
+# The season that is held out for testing unless another is named.
 DEFAULT_CUTOFF = 2024
 
 

@@ -13,6 +13,7 @@ from hashmark.operators.quantiles import Distribution, finite_values
 
 Bounds = Mapping[str, tuple[float, float]]
 
+# The default quantiles at which values are clipped.
 LOWER, UPPER = 0.01, 0.99
 
 # The features that are clipped unless others are named.
