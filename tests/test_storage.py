@@ -1,5 +1,6 @@
 """Datasets appear whole or not at all, and nothing stored is lost."""
 
+from contextlib import suppress
 from types import SimpleNamespace
 
 import pytest
@@ -61,6 +62,17 @@ def test_concurrent_appends_lose_nothing(spark, path):
     assert ids(spark.read.parquet(path)) == list(range(6))
 
 
+def test_of_racing_writers_exactly_one_gets_the_name(spark, path):
+    def write(number):
+        with suppress(FileExistsError):
+            storage.write_new(spark.range(number, number + 1), path)
+            return number
+
+    winners = [number for number in map_concurrently(spark, write, range(6)) if number is not None]
+    assert ids(spark.read.parquet(path)) == winners
+    assert len(winners) == 1
+
+
 def test_upserts_and_deletes_survive_folding(spark, path):
     table, expected = UpsertTable(spark, path, ["id"], max_parts=3), {}
     for batch in range(7):
