@@ -30,7 +30,8 @@ VALIDATE_REQUESTS = """
     SELECT request_id,
         CASE WHEN home_team IS NULL THEN 'missing_home_team'
              WHEN away_team IS NULL THEN 'missing_away_team'
-             WHEN spread NOT BETWEEN -50 AND 50 THEN 'spread_out_of_range' ELSE 'ok' END AS verdict,
+             WHEN isnan(spread) OR spread NOT BETWEEN -50 AND 50 THEN 'spread_out_of_range'
+             ELSE 'ok' END AS verdict,
         count(*) AS n_copies
     FROM spread_requests GROUP BY ALL"""
 

@@ -137,20 +137,24 @@ KEYED_PLAY = "posteam IS NOT NULL AND regexp_matches(game_id, '^[0-9]{4}_')"
 CHECKED_PLAY = "game_id IS NOT NULL AND posteam IS NOT NULL"
 POINTS = "CASE WHEN home_away_flag = 'home' THEN final_home_score ELSE final_away_score END"
 VALID_REQUEST = """home_team IS NOT NULL AND away_team IS NOT NULL
-    AND (spread IS NULL OR spread BETWEEN -50 AND 50)"""
+    AND (spread IS NULL OR (NOT isnan(spread) AND spread BETWEEN -50 AND 50))"""
 MEASURES_OR_DEFAULTS = each(f"coalesce({finite('#')}, if('#' = 'comp_pct', 0.5, 0)) AS #", MEASURES)
 
 _ZERO_TO_ONE = """success drive_ended_with_score interception fumble_lost complete_pass
     third_down_converted third_down_failed fourth_down_converted fourth_down_failed"""
 
-# When a play breaks each rule, by column and rule.
+# When a play breaks each rule, by column and rule. Parquet statistics leave NaN out and DuckDB
+# trusts them, so comparisons alone can miss it.
 BREACHES = {
     "epa:not_null": "epa IS NULL",
     "success:not_null": "success IS NULL",
-    "epa:in_range": "epa NOT BETWEEN -10 AND 10",
+    "epa:in_range": "isnan(epa) OR epa NOT BETWEEN -10 AND 10",
     "temp:in_range": "temp NOT BETWEEN -20 AND 130",
     "wind:in_range": "wind NOT BETWEEN 0 AND 60",
-    **{f"{name}:in_range": f"{name} NOT BETWEEN 0 AND 1" for name in _ZERO_TO_ONE.split()},
+    **{
+        f"{name}:in_range": f"isnan({name}) OR {name} NOT BETWEEN 0 AND 1"
+        for name in _ZERO_TO_ONE.split()
+    },
     "posteam_type:one_of": "posteam_type NOT IN ('home', 'away')",
 }
 ANY_BREACH = f"coalesce({' OR '.join(BREACHES.values())}, false)"

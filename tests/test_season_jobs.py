@@ -1,5 +1,6 @@
 """The jobs that read season files: ingest, feature builds and the quality gate."""
 
+import math
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -174,6 +175,12 @@ def test_accepted_quarantined_and_dropped_rows_make_up_the_input(spark, awkward_
     assert_same_rows(parts.collect(), plays.collect())
 
 
+def test_a_nan_is_a_breach_even_where_file_statistics_hide_it(spark, deliver, output):
+    template = deliver(2024, [play(1, epa=-1), play(2, epa=math.nan), play(3, epa=1)])
+    assert [row.play_id for row in quarantine_plays(spark, template, output).collect()] == [2]
+    assert read_dataset(spark, f"{output}/accepted").count() == 2
+
+
 def test_a_bad_correction_is_quarantined_and_hides_the_older_version(spark, deliver, output):
     later = datetime(2025, 1, 1, tzinfo=UTC)
     template = deliver(2024, [play(1, epa=1), play(1, epa=50, received_at=later), play(2, epa=3)])
