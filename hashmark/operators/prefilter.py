@@ -1,60 +1,90 @@
-"""Sparing most rows a shuffle when only a few keys matter.
+"""Sparing most rows a shuffle when only some keys matter.
 
-The keys are counted first and broadcast if they are few. If they are not, all rows go to the
-aggregate that follows. A shuffled join is never the fallback: it would send all copies of a row to
-one task, and they compress so well that Spark would not notice the skew.
+The keys that matter set bits in a bitmap of fixed size, which is broadcast. A row whose bit is
+clear certainly has another key. One whose bit is set goes on to an exact step, so a full bitmap
+costs time but never changes a result, and the plan is the same for any number of keys.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.quoting import identifier
-from hashmark.operators.frames import aggregate
-from hashmark.workspace import checkpoint
+from hashmark.operators.frames import aggregate, derive
+from hashmark.workspace import Stage, stage
 
-# Keys are broadcast as hashes of eight bytes each.
-MAX_BROADCAST_KEYS = 4_000_000
+# At most four million words of 64 bits; only words with a set bit are stored and sent.
+SIEVE_BITS = 1 << 28
 
-_HASH = "_key_hash"
 
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(identifier, keys))})"
 
-def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.withColumn(_HASH, F.xxhash64(*map(identifier, keys)))
 
+def _place(key_hash: str, n_bits: int) -> dict[str, str]:
+    slot = f"pmod({key_hash}, {n_bits})"
+    return {"_word": f"{slot} div 64", "_bit": f"shiftleft(1L, int({slot} % 64))"}
 
-def _broadcast_if_few(hashes: DataFrame) -> DataFrame | None:
-    kept = checkpoint(hashes.select(_HASH))
-    return F.broadcast(kept) if kept.count() <= MAX_BROADCAST_KEYS else None
 
+@dataclass(frozen=True)
+class Sieve:
+    """A set of keys that may also claim a few keys it was not given."""
 
-def _repeated_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    return _broadcast_if_few(aggregate(_hashed(rows, keys), [_HASH], n="count(*)").where("n > 1"))
+    keys: Sequence[str]
+    words: DataFrame
+    n_bits: int
 
+    @classmethod
+    def of(
+        cls, wanted: DataFrame, keys: Sequence[str], n_bits: int = SIEVE_BITS, keep: Stage = stage
+    ) -> "Sieve":
+        """The keys that occur in `wanted`."""
+        hashes = wanted.selectExpr(f"{_key_hash(keys)} AS key")
+        return cls(keys, keep(cls._words(hashes, n_bits)), n_bits)
 
-def _match(rows: DataFrame, keys: Sequence[str], hashes: DataFrame, how: str) -> DataFrame:
-    return _hashed(rows, keys).join(hashes, _HASH, how).drop(_HASH)
+    @classmethod
+    def of_repeats(
+        cls, rows: DataFrame, keys: Sequence[str], n_bits: int = SIEVE_BITS, keep: Stage = stage
+    ) -> "Sieve":
+        """The keys that more than one of the rows has."""
+        counts = aggregate(rows.selectExpr(f"{_key_hash(keys)} AS key"), ["key"], n="count(*)")
+        return cls(keys, keep(cls._words(counts.where("n > 1"), n_bits)), n_bits)
+
+    @staticmethod
+    def _words(hashes: DataFrame, n_bits: int) -> DataFrame:
+        return aggregate(derive(hashes, **_place("key", n_bits)), ["_word"], _bits="bit_or(_bit)")
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that is true wherever the row's key is in the set."""
+        place = _place(_key_hash(self.keys), self.n_bits)
+        joined = rows.join(F.broadcast(self.words), F.expr(f"_word = {place['_word']}"), "left")
+        is_set = f"(coalesce(_bits, 0L) & {place['_bit']}) != 0"
+        return derive(joined, **{name: is_set}).drop("_word", "_bits")
+
+    def caught(self, rows: DataFrame) -> DataFrame:
+        """All rows whose key is in the set, and perhaps all rows of some other keys."""
+        return self.mark(rows, "_caught").where("_caught").drop("_caught")
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not caught."""
+        return self.mark(rows, "_caught").where("NOT _caught").drop("_caught")
 
 
 def narrow_to(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
     """All rows whose `keys` occur in `wanted`, and perhaps all rows of other keys as well."""
-    hashes = _broadcast_if_few(_hashed(wanted, keys).select(_HASH).distinct())
-    return rows if hashes is None else _match(rows, keys, hashes, "left_semi")
+    return Sieve.of(wanted, keys).caught(rows)
 
 
 def narrow_to_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows that share their `keys` with another row, and perhaps lone rows as well."""
-    hashes = _repeated_hashes(rows, keys)
-    return rows if hashes is None else _match(rows, keys, hashes, "left_semi")
+    return Sieve.of_repeats(rows, keys).caught(rows)
 
 
 def reduce_repeats(
     rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The same as `reduce(rows)`, for a reduction by `keys` that leaves a lone row as it is."""
-    hashes = _repeated_hashes(rows, keys)
-    if hashes is None:
-        return reduce(rows).select(*map(identifier, rows.columns))
-    lone, repeated = (_match(rows, keys, hashes, how) for how in ("left_anti", "left_semi"))
-    return lone.unionByName(reduce(repeated))
+    repeats = Sieve.of_repeats(rows, keys)
+    return repeats.passed(rows).unionByName(reduce(repeats.caught(rows)))

@@ -9,7 +9,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -61,9 +61,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 @contextmanager
-def hidden_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder in `parent` that readers skip. What is still in it at the end is removed."""
-    path = f"{parent}/_writing-{uuid.uuid4().hex}"
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """A new folder in `parent`. What is still in it at the end is removed."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
     files, location = _locate(spark, path)
     try:
         yield path
@@ -71,6 +71,11 @@ def hidden_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         files.delete(location, True)
 
 
+def hidden_folder(spark: SparkSession, parent: str) -> AbstractContextManager[str]:
+    """A temporary folder in `parent` that readers skip."""
+    return temporary_folder(spark, parent, "_writing")
+
+
 def move_into_place(spark: SparkSession, written: str, path: str) -> None:
     """Give a finished file or folder its final name, unless another writer has taken that name."""
     files, source = _locate(spark, written)

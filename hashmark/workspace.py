@@ -1,25 +1,31 @@
 """Intermediate results, kept where the loss of an executor cannot take them."""
 
 import atexit
+import json
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
 import pyarrow as pa
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from hashmark.errors import TooLargeError
+from hashmark.sources.storage import temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the cluster names it in its settings."""
@@ -50,17 +56,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder.
 
-    This is how the lookup side of a join is prepared. Spark knows the true size of a written
-    table and broadcasts it only while that is under its threshold. Beyond it, both sides of the
-    join are plain shuffles, which is the one shape whose hot keys adaptive execution can split.
+    Unlike a checkpoint, the table is compressed, is read column by column, and has a true size
+    by which joins decide whether to broadcast it.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "staged")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Stage]:
+    """A function like `stage` whose tables are removed at the end of the block."""
+    with temporary_folder(spark, shared_folder(spark).rstrip("/"), "temporary") as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
@@ -79,6 +93,14 @@ def small_frame(spark: SparkSession, records: Iterable[tuple], schema: str) -> D
     return spark.createDataFrame(table, fields).coalesce(1)
 
 
+def literal_frame(spark: SparkSession, records: Iterable[tuple], schema: str) -> DataFrame:
+    """A few records of texts and finite numbers, as a constant in the query plan."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, record, strict=True)) for record in records]
+    constant = F.from_json(F.lit(json.dumps(named)), ArrayType(fields))
+    return spark.range(1, numPartitions=1).select(F.inline(constant))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
