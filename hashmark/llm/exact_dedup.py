@@ -18,7 +18,7 @@ from hashmark.workspace import stage, temporary_tables
 
 PREFIX_CHARS = 256
 
-_FULL_HASH = "unhex(sha2(text, 256))"
+FULL_HASH = "unhex(sha2(text, 256))"
 
 
 class ExactDuplicates:
@@ -32,6 +32,9 @@ class ExactDuplicates:
         prefix_chars: how much of a text the second step hashes.
         keep_largest: if false, the smallest id stays instead.
         sieve_bits: the size of the bitmaps. Too few make more texts be hashed, and no more.
+
+    Attributes:
+        n_bytes: the size of all texts together.
     """
 
     def __init__(
@@ -49,6 +52,7 @@ class ExactDuplicates:
         }
         with temporary_tables(docs.sparkSession) as keep:
             heads = keep(derive(ids_and_texts(docs), **self._head).select(*self._head))
+            self.n_bytes = heads.selectExpr("coalesce(sum(length), 0)").first()[0]
             same_length = Sieve.of_repeats(heads, ["length"], sieve_bits, keep).caught(heads)
             self._same_head = Sieve.of_repeats(same_length, list(self._head), sieve_bits)
 
@@ -60,7 +64,7 @@ class ExactDuplicates:
             self._same_head.mark(derive(rows, **self._head), "survives").selectExpr(
                 "doc_id",
                 "monotonically_increasing_id() AS row_no",
-                f"if(survives, {_FULL_HASH}, NULL) AS digest",
+                f"if(survives, {FULL_HASH}, NULL) AS digest",
                 *carried,
             )
         )
@@ -79,7 +83,7 @@ class ExactDuplicates:
         """The rows that stay, unchanged. Ties in text and id are decided by the other columns."""
         rows = derive(with_original(self._docs), **self._head)
         suspects = self._same_head.caught(rows).selectExpr(
-            f"{_FULL_HASH} AS digest",
+            f"{FULL_HASH} AS digest",
             f"struct({self._merit}, xxhash64(to_json(original))) AS merit",
             "original",
         )

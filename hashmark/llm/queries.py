@@ -3,19 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.llm.exact_dedup import ExactDuplicates
+from hashmark.llm.jaccard_join import JaccardJoin
 from hashmark.llm.mixing import Mix
 from hashmark.llm.packing import pack
+from hashmark.llm.personal_data import find_personal_data
+from hashmark.llm.quality_classifier import QualityModel, text_statistics
+from hashmark.llm.quality_rules import fit_references, judge_quality
 from hashmark.llm.token_counts import count_tokens
 from hashmark.llm.tokenizing import tokenizer_file
 from hashmark.operators.frames import derive
 from hashmark.sources.storage import table_path
-from hashmark.workspace import scratch_path
+from hashmark.workspace import scratch_path, stage
 
 # The standard mixture: these weights repeat over the sources in code-point order.
 SOURCE_WEIGHTS = (5, 2, 1)
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_LIMIT = 2048
+GOOD_FROM = 0.3
+IS_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +61,40 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(docs, tokenizer_file(COUNTING_TOKENIZER), cache).selectExpr(
         "doc_id", "n_bytes", "n_tokens", f"n_tokens > {CONTEXT_LIMIT} AS over_limit"
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and verdict, against references fitted on the corpus itself."""
+    docs = read_table(spark, data_dir, "documents")
+    return judge_quality(docs, fit_references(docs))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component of texts that share four fifths of their five-word shingles."""
+    return JaccardJoin(read_table(spark, data_dir, "documents")).components()
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts of personal data, a digest of its fixed spans, and all its spans."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    fixed = listed("filter(spans, s -> s.kind != 'identifier')")
+    counts = (
+        f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}"
+        for kind in ("email", "ip", "card", "phone")
+    )
+    return find_personal_data(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", *counts, f"sha2({fixed}, 256) AS base_sha256", f"{listed('spans')} AS spans"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, learned without the labels of a held-out fifth."""
+    statistics = stage(text_statistics(read_table(spark, data_dir, "documents")))
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {IS_HELD_OUT}")
+    model = QualityModel.fit(statistics, labels.selectExpr("doc_id", "quality AS label"))
+    return model.score(statistics).selectExpr(
+        "doc_id", f"{IS_HELD_OUT} AS held_out", "score", f"int(score >= {GOOD_FROM}D) AS predicted"
+    )
