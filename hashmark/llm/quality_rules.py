@@ -22,11 +22,11 @@ REPEAT_WINDOW = 5
 MAX_LANGUAGES = 2_000
 
 # After a to z and white space, the classes are these and then one for all remaining symbols.
+# Digits count with punctuation, so that a date or a phone number is nothing new to a language.
 CHARACTER_CLASSES = {
     "capital": r"\p{Lu}",
     "other letter": r"\p{Ll}\p{Lt}\p{Lm}\p{Lo}\p{M}",
-    "digit": r"\p{N}",
-    "punctuation": r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}""",
+    "digit or punctuation": r"""\p{N}.,;:?'"()\p{Pd}\p{Pi}\p{Pf}""",
 }
 N_CLASSES = len(CHARACTER_CLASSES) + 3
 
@@ -56,7 +56,7 @@ class Limits:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_class_distance: float = 0.2
+    max_class_distance: float = 0.17
     max_word_distance: float = 0.3
     class_guard: int = 64
     word_guard: int = 50
