@@ -172,8 +172,9 @@ def _judged(rows: DataFrame, references: Sequence[Reference], limits: Limits) ->
 def fit_references(docs: DataFrame, n_common: int = 20, min_documents: int = 10) -> list[Reference]:
     """A reference for each `lang` with at least `min_documents` different texts that have words.
 
-    The texts need not be clean: copies count once, and the class shares are medians. Words count
-    as written. A null or absent `lang` is one more language. No texts give no references.
+    The texts need not be clean: copies count once, and the class shares are medians. Common words
+    are letters alone, as written. A null or absent `lang` is one more language. No texts give no
+    references.
     """
     texts = drop_exact_duplicates(ids_and_texts(docs, _lang(docs)))
     # Rounded shares have few values, which bounds the memory of an exact median.
@@ -186,8 +187,9 @@ def fit_references(docs: DataFrame, n_common: int = 20, min_documents: int = 10)
         shares=f"array({', '.join(medians)})",
     ).where(f"n_documents >= {min_documents:d}")
     words = texts.selectExpr("lang", f"explode({WORDS}) AS word")
-    counts = aggregate(words, ["lang", "word"], n="count(*)").where("n > 1")
-    common = top_per_key(counts, ["lang"], [F.desc("n"), "word"], n_common)
+    counts = aggregate(words, ["lang", "word"], n="count(*)")
+    of_letters = counts.where(r"n > 1 AND word RLIKE '^[\\p{L}\\p{M}]+$'")
+    common = top_per_key(of_letters, ["lang"], [F.desc("n"), "word"], n_common)
     profiles, top_words = concurrently(
         docs.sparkSession,
         lambda: collect_bounded(languages, MAX_LANGUAGES, "languages"),
