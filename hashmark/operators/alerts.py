@@ -1,26 +1,21 @@
 """Warnings about columns that would make poor model inputs."""
 
 from collections.abc import Sequence
-from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.quoting import identifier, text_array
-from hashmark.operators.correlation import correlation_matrix
+from hashmark.functions.numbers import finite
+from hashmark.operators.associations import column_associations
 from hashmark.operators.frames import (
     aggregate,
     aggregate_columns,
-    derive,
+    column_counts,
     numeric_columns,
     text_columns,
 )
-from hashmark.operators.ordering import over
 from hashmark.operators.profile import text_counts
-from hashmark.operators.quantiles import Distribution, finite_values
-from hashmark.workspace import checkpoint, concurrently, small_frame
+from hashmark.operators.quantiles import finite_values
 
 # Each alert with the score that it reports and the condition that raises it.
 COLUMN_ALERTS = {
@@ -34,20 +29,14 @@ COLUMN_ALERTS = {
 }
 STRONG_ASSOCIATION = 0.5
 
-# A text column with more values than this is an identifier, for which association means nothing.
-MAX_CATEGORIES = 100
-RANK_STEPS = 64
-NUMBER_CLASSES = 8
 
-_ASSOCIATION_SCHEMA = "column_a string, column_b string, method string, strength double"
-
-
-def profile_alerts(rows: DataFrame) -> DataFrame:
+def profile_alerts(rows: DataFrame, identifiers: Sequence[str] = ()) -> DataFrame:
     """One row per `alert` on a numeric or text column, with the `score` that raised it.
 
-    Associations name an `other_column`; they are 'spearman' or 'cramers_v' by their measure.
+    Associations name an `other_column`; they are 'spearman' or 'cramers_v' by their measure. A column
+    that names rows determines all others, so the `identifiers` get no such alerts.
     """
-    statistics, associations = _examine(rows)
+    statistics, associations = _column_statistics(rows), column_associations(rows, identifiers)
     raised = ", ".join(
         f"CASE WHEN {condition} THEN struct('{alert}' AS alert, double({score}) AS score) END"
         for alert, (score, condition) in COLUMN_ALERTS.items()
@@ -62,36 +51,10 @@ def profile_alerts(rows: DataFrame) -> DataFrame:
     return paired.unionByName(single, allowMissingColumns=True)
 
 
-def column_associations(rows: DataFrame) -> DataFrame:
-    """The `strength` of association of each pair of numeric or categorical columns.
-
-    Two numbers get Spearman's correlation, with ranks graded in `RANK_STEPS` equal steps. A
-    category gets Cramer's V against another, or against a number cut into equally full classes.
-    """
-    return _examine(rows)[1]
-
-
-def _examine(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Statistics per column and associations per pair, which share one count of all values."""
-    numeric, text = numeric_columns(rows), text_columns(rows)
-    numbers = Distribution.of_columns(rows, numeric)
-    shares = [Fraction(2 * step + 1, 2 * RANK_STEPS) for step in range(RANK_STEPS)]
-    statistics, ladders = concurrently(
-        rows.sparkSession,
-        lambda: checkpoint(_column_statistics(rows, numbers)),
-        numbers.nearest(shares).collect,
-    )
-    ranks = {row.column_name: _rank(row.column_name, row.quantiles) for row in sorted(ladders)}
-    few_valued = statistics.where(f"n_distinct BETWEEN 2 AND {MAX_CATEGORIES}").collect()
-    categories = sorted(row.column_name for row in few_valued if row.column_name in text)
-    graded = checkpoint(rows.select(*map(identifier, categories), *ranks.values()))
-    by_rank, by_class = _spearman(graded, list(ranks)), _cramers_v(graded, categories, list(ranks))
-    return statistics, by_rank.unionByName(by_class)
-
-
-def _column_statistics(rows: DataFrame, numbers: Distribution) -> DataFrame:
+def _column_statistics(rows: DataFrame) -> DataFrame:
     group, numeric, text = ["column_name"], numeric_columns(rows), text_columns(rows)
-    counts = numbers.counts.selectExpr(*group, "n", "value = 0 AS is_zero").unionByName(
+    numbers = column_counts(rows, [], numeric, finite)
+    counts = numbers.selectExpr(*group, "n", "value = 0 AS is_zero").unionByName(
         text_counts(rows, [], text).drop("value"), allowMissingColumns=True
     )
     variety = aggregate(
@@ -107,50 +70,3 @@ def _column_statistics(rows: DataFrame, numbers: Distribution) -> DataFrame:
     sizes = aggregate_columns(rows, [], numeric + text, lambda _: {"n_rows": "count(*)"})
     joined = sizes.join(variety, group, "left").join(skew, group, "left").fillna({"n_values": 0})
     return joined.withColumn("is_text", F.col("column_name").isin(text))
-
-
-def _rank(name: str, ladder: Sequence[float]) -> Column:
-    """A column's ranks between 0 and 1, from its place among evenly spaced quantiles."""
-
-    @F.arrow_udf("double")
-    def grade(cells: pa.Array) -> pa.Array:
-        values = cells.to_numpy(zero_copy_only=False)
-        places = np.searchsorted(ladder, values, "left") + np.searchsorted(ladder, values, "right")
-        return pa.array(places / (2 * len(ladder)), mask=~np.isfinite(values))
-
-    return grade(F.expr(f"double({identifier(name)})")).alias(name)
-
-
-def _spearman(graded: DataFrame, numbers: Sequence[str]) -> DataFrame:
-    matrix = correlation_matrix(graded, numbers).where("column_a < column_b")
-    return matrix.selectExpr("column_a", "column_b", "'spearman' AS method", "corr AS strength")
-
-
-def _cramers_v(graded: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
-    if not categories:
-        return small_frame(graded.sparkSession, [], _ASSOCIATION_SCHEMA)
-    codes = [f"if({name} IS NULL, NULL, xxhash64({name}))" for name in map(identifier, categories)]
-    codes += [
-        f"if({rank} = 1, {NUMBER_CLASSES - 1}, floor({rank} * {NUMBER_CLASSES}))"
-        for rank in map(identifier, numbers)
-    ]
-    observed = (
-        graded.selectExpr(f"array({', '.join(codes)}) AS codes")
-        .selectExpr("codes", f"posexplode(slice(codes, 1, {len(categories)})) AS (column_a, a)")
-        .selectExpr("column_a", "a", "posexplode(codes) AS (column_b, b)")
-        .where("column_a < column_b")
-    )
-    pair = ["column_a", "column_b"]
-    # A pair has MAX_CATEGORIES squared cells at most, so its margins fit in a window.
-    cells = derive(
-        aggregate(observed.dropna(), [*pair, "a", "b"], n="double(count(*))"),
-        n_a=f"sum(n) {over([*pair, 'a'])}",
-        n_b=f"sum(n) {over([*pair, 'b'])}",
-    )
-    # Each category's cells add up to 1 in n / n_a, so that sum counts the categories.
-    freedom = "round(least(sum(n / n_a), sum(n / n_b))) - 1"
-    phi_squared = "greatest(sum(n * n / (n_a * n_b)) - 1, 0)"
-    strengths = aggregate(cells, pair, strength=f"sqrt(try_divide({phi_squared}, {freedom}))")
-    names = text_array([*categories, *numbers])
-    named = (f"{names}[{column}] AS {column}" for column in pair)
-    return strengths.selectExpr(*named, "'cramers_v' AS method", "strength")

@@ -9,9 +9,11 @@ import pytest
 
 from hashmark.jobs.profiling import profile_features, profile_plays
 from hashmark.operators import alerts, profile
+from hashmark.operators.associations import column_associations
 from hashmark.operators.correlation import correlation_matrix
 from hashmark.plans import profiles
-from hashmark.sources.storage import read_dataset, table_path
+from hashmark.sources.datasets import read_dataset
+from hashmark.sources.storage import table_path
 
 
 @pytest.fixture(scope="module")
@@ -38,8 +40,15 @@ def planted():
     )
 
 
+def cramers_v(first, second):
+    seen = pd.crosstab(first, second).to_numpy()
+    expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
+    chi_squared = ((seen - expected) ** 2 / expected).sum()
+    return np.sqrt(chi_squared / seen.sum() / (min(seen.shape) - 1))
+
+
 def test_each_planted_fault_raises_its_alert_and_no_other(spark, planted):
-    found = alerts.profile_alerts(spark.createDataFrame(pa.table(planted))).collect()
+    found = alerts.profile_alerts(spark.createDataFrame(pa.table(planted)), ["serial"]).collect()
     assert {(row.column_name, row.alert, row.other_column) for row in found} == {
         ("falling", "spearman", "plain"),
         ("colour", "cramers_v", "shade"),
@@ -60,19 +69,37 @@ def test_odd_features_raise_alerts(spark, awkward_dir):
     assert {("pass_yards_avg", "constant"), ("comp_pct", "missing"), ("wind", "zeros")} <= raised
 
 
-def test_associations_are_close_to_the_exact_ones(spark, medium_dir):
+def test_all_pairs_of_features_have_their_exact_association(spark, medium_dir):
     features = pd.read_parquet(table_path(medium_dir, "team_games"))
     ranks = features.select_dtypes("number").corr("spearman")
     strengths = {
         row[:3]: row.strength for row in profiles.feature_associations(spark, medium_dir).collect()
     }
     for a, b in ((a, b) for a in ranks for b in ranks if a < b):
-        assert strengths[a, b, "spearman"] == pytest.approx(ranks[a][b], abs=0.005)
-    seen = pd.crosstab(features.roof_type, features.surface).to_numpy()
-    expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
-    chi_squared = ((seen - expected) ** 2 / expected).sum()
-    cramers_v = np.sqrt(chi_squared / seen.sum() / (min(seen.shape) - 1))
-    assert strengths["roof_type", "surface", "cramers_v"] == pytest.approx(cramers_v)
+        assert strengths[a, b, "spearman"] == pytest.approx(ranks[a][b], abs=1e-9)
+    assert len(strengths) == 24 * 23 / 2
+    for a, b in [("roof_type", "surface"), ("posteam", "surface")]:
+        assert strengths[a, b, "cramers_v"] == pytest.approx(cramers_v(features[a], features[b]))
+
+
+def test_associations_of_many_categories_and_of_a_sparse_column(never_broadcasting):
+    number = np.arange(3000)
+    table = pd.DataFrame(
+        {
+            "all": number,
+            "top": np.where(number >= 2985, number, np.nan),
+            "fixed": 1,
+            "team": (number % 300).astype(str),
+            "league": (number % 300 // 7).astype(str),
+            "mood": np.random.default_rng(0).choice(list("abc"), 3000),
+        }
+    )
+    found = column_associations(never_broadcasting.createDataFrame(pa.table(table))).collect()
+    strengths = {row[:2]: row.strength for row in found}
+    assert len(strengths) == 15
+    assert [strengths["all", "top"], strengths["league", "team"]] == pytest.approx([1, 1])
+    assert strengths["mood", "team"] == pytest.approx(cramers_v(table.mood, table.team))
+    assert strengths["all", "fixed"] is strengths["team", "fixed"] is None
 
 
 def test_correlations_keep_their_digits_far_from_zero_and_across_batches(spark):
@@ -114,6 +141,7 @@ def test_the_full_profile_has_all_its_sections(spark, tmp_path, column):
 
 
 def test_the_raw_profile_has_one_table_per_season(spark, small_dir, tmp_path):
-    profile_plays(spark, table_path(small_dir, "plays"), str(tmp_path), [2021, 2022])
-    seasons = sorted(path.name for path in tmp_path.glob("plays_raw_profile_*/*/file_year=*"))
-    assert seasons == ["file_year=2021", "file_year=2022"]
+    for season in (2021, 2022):
+        profile_plays(spark, table_path(small_dir, "plays"), str(tmp_path), [season])
+    reports = map(pd.read_parquet, sorted(tmp_path.glob("plays_*_raw_profile_*")))
+    assert [report.file_year.tolist() for report in reports] == [[2021] * 29, [2022] * 29]
