@@ -34,6 +34,7 @@ from hashmark.streaming.runs import follow_metrics
 
 JOBS = (
     ingest.ingest_seasons,
+    ingest.repair_store,
     ingest.summarise_store,
     ingest.account_seasons,
     ingest.check_schemas,
@@ -45,13 +46,15 @@ JOBS = (
     features.gate_seasons,
     features.publish_latest_features,
     incremental.merge_plays,
-    incremental.start_features,
     incremental.refresh_features,
+    incremental.refresh_spreads,
     preparation.winsorize_features,
     preparation.encode_features,
     preparation.prepare_matrix,
+    preparation.align_inputs,
     training.train_model,
     training.train_and_predict,
+    training.train_and_score,
     training.tune_model,
     training.retrain_best_run,
     training.plays_to_model,
@@ -63,11 +66,13 @@ JOBS = (
     requests.screen_requests,
     requests.decode_requests,
     requests.score_requests,
+    requests.backtest_requests,
     forecasts.attach_forecasts,
     forecasts.save_forecast_spreads,
     profiling.profile_plays,
     profiling.profile_features,
     profiling.correlate_features,
+    profiling.profile_interactions,
     runs.report_best_runs,
     runs.export_runs,
     land_plays,

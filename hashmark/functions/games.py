@@ -9,6 +9,7 @@ TEAM_BUCKETS = 1000
 # A game id reads SEASON_WEEK_AWAY_HOME_SERIAL.
 HAS_SEASON = "game_id RLIKE '^[0-9]{4}_'"
 SEASON_OF_GAME = f"CASE WHEN {HAS_SEASON} THEN int(left(game_id, 4)) END"
+WEEK_OF_GAME = "xxhash64(left(game_id, 7))"
 
 
 def home_indicator(columns: Collection[str]) -> str:

@@ -15,8 +15,9 @@ from hashmark.operators.frames import aggregate
 from hashmark.operators.history import latest_features
 from hashmark.operators.profile import table_info
 from hashmark.operators.rules import ALL_RULES, HAS_KEYS
+from hashmark.sources.datasets import read_dataset
 from hashmark.sources.seasons import MAX_SEASONS, read_seasons, season_label, seasons_in
-from hashmark.sources.storage import atomic_folder, exists, publish, read_dataset, write_if_absent
+from hashmark.sources.storage import atomic_folder, is_finished, publish, write_if_absent
 from hashmark.workspace import (
     checkpoint,
     collect_bounded,
@@ -50,7 +51,7 @@ def build_features(
     and the gaps and column types of the result. In `strict` mode a breach or a gap fails the job,
     and no feature table appears.
     """
-    if seasons and exists(spark, feature_table_path(output_folder, seasons)):
+    if seasons and is_finished(spark, feature_table_path(output_folder, seasons)):
         return read_dataset(spark, feature_table_path(output_folder, seasons))
     plays = read_seasons(spark, source, seasons)
     return store_features(plays, output_folder, seasons or seasons_in(plays), strict)
@@ -61,7 +62,7 @@ def store_features(
 ) -> DataFrame:
     """`build_features` for plays that have been read already."""
     spark, path = plays.sparkSession, feature_table_path(output_folder, seasons)
-    if exists(spark, path):
+    if is_finished(spark, path):
         return read_dataset(spark, path)
     checks = f"{output_folder}/checks_{season_label(seasons)}"
     # Subtotals are kept apart by breach, so one pass feeds both the features and the rule report.

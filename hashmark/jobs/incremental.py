@@ -1,37 +1,41 @@
-"""Keeping stored plays and features current as new, late and corrected plays are delivered."""
+"""Keeping stored plays, features and spreads current as new, late and corrected plays arrive.
+
+Plays are stored by ranges of their ids, and features and spreads by the week of their game. A
+delivery reads and rewrites only the ranges and weeks that it touches, never the whole history.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.operators.corrections import (
-    current_plays,
-    current_plays_around,
-    merge_versions,
-    touched_team_games,
-)
-from hashmark.operators.features import team_game_features
-from hashmark.schemas import TEAM_GAME_KEY
-from hashmark.sources.merge_table import MergeTable, UpsertTable
-from hashmark.sources.storage import read_dataset
+from hashmark.functions.games import WEEK_OF_GAME
+from hashmark.operators.corrections import changed_plays, current_plays, merge_versions
+from hashmark.operators.features import IS_KEYED, features_from_subtotals, play_subtotals
+from hashmark.operators.frames import derive, require_columns
+from hashmark.operators.games import game_spreads
+from hashmark.operators.joins import join_lookup
+from hashmark.operators.prefilter import narrow_to
+from hashmark.schemas import DECLARED_PLAY_COLUMNS, PLAY_VERSION_KEY, TEAM_GAME_KEY
+from hashmark.sources.bucket_table import BucketTable
+from hashmark.sources.datasets import read_dataset
+from hashmark.sources.merge_table import visible
+from hashmark.sources.registry import ModelRegistry
 from hashmark.workspace import stage
 
-
-def play_table(spark: SparkSession, path: str) -> MergeTable:
-    """The stored table that holds the current version of every play."""
-    return MergeTable(spark, path, merge_versions)
+IDS_PER_BUCKET = 1 << 22
 
 
-def feature_table(spark: SparkSession, path: str) -> UpsertTable:
-    """A stored table of team-game features that is changed row by row."""
-    return UpsertTable(spark, path, TEAM_GAME_KEY)
+def play_table(spark: SparkSession, path: str, ids_per_bucket: int = IDS_PER_BUCKET) -> BucketTable:
+    """The stored table that holds the current version of every play."""
+    return BucketTable.open(spark, path, f"play_id div {ids_per_bucket:d}")
 
 
 def _deliveries(
-    spark: SparkSession, path: str, since: datetime | None = None, until: datetime | None = None
+    spark: SparkSession, path: str, since: datetime | None, until: datetime | None
 ) -> DataFrame:
     plays, received = read_dataset(spark, path), F.col("received_at")
+    require_columns(plays, PLAY_VERSION_KEY)
     plays = plays.where(received >= since) if since else plays
     return plays.where(received < until) if until else plays
 
@@ -42,38 +46,98 @@ def merge_plays(
     table_path: str,
     since: datetime | None = None,
     until: datetime | None = None,
+    ids_per_bucket: int = IDS_PER_BUCKET,
 ) -> None:
     """Merge the plays received from `since` and before `until` into the table of current plays.
 
-    Batches may come in any order and more than once.
+    Batches may come in any order and more than once. `ids_per_bucket` applies to a new table.
     """
-    batch = _deliveries(spark, plays_path, since, until)
-    versions = batch.withColumn("first_received_at", F.col("received_at"))
-    play_table(spark, table_path).merge(versions, may_repeat_keys=True)
-
+    table = play_table(spark, table_path, ids_per_bucket)
+    batch = derive(_deliveries(spark, plays_path, since, until), first_received_at="received_at")
+    buckets = table.buckets_of(batch)
+    merged = merge_versions(table.read(buckets, batch.schema).unionByName(batch))
+    table.replaced(buckets, merged).commit()
+
+
+def _rebuild(features: BucketTable, plays: BucketTable, fresh: list[str], touched: DataFrame) -> None:
+    """Rebuild the `touched` team-games. Each row notes the `_play_buckets` that hold its plays."""
+    keys, weeks = list(TEAM_GAME_KEY), features.buckets_of(touched)
+    if features.version:
+        outdated = features.read(weeks).join(touched, keys, "left_semi")
+        fresh = fresh + plays.buckets_of(outdated, listed="_play_buckets")
+    own_plays = derive(narrow_to(plays.read(fresh), keys, touched), bucket=plays.bucket)
+    rebuilt = features_from_subtotals(
+        play_subtotals(own_plays, ["bucket"]), "n_plays", _play_buckets="collect_set(bucket)"
+    )
+    changes = derive(
+        touched.join(rebuilt, keys, "left").select(rebuilt.columns),
+        _deleted="n_plays IS NULL",
+        _version=f"{features.version + 1}L",
+    )
+    unchanged = features.read(weeks, changes.schema).join(touched, keys, "left_anti")
+    features.replaced(weeks, changes.unionByName(unchanged)).commit()
 
-def _current_features(current: DataFrame) -> DataFrame:
-    return team_game_features(current, count_as="n_plays")
 
+def refresh_features(
+    spark: SparkSession,
+    plays_path: str,
+    table_path: str,
+    since: datetime | None = None,
+    until: datetime | None = None,
+    ids_per_bucket: int = IDS_PER_BUCKET,
+) -> DataFrame:
+    """Apply a delivery of plays to a feature table, and return the keys of the changed team-games.
 
-def start_features(spark: SparkSession, plays_path: str, table_path: str, until: datetime) -> None:
-    """Create a feature table from the plays as they stood before `until`, unless it exists."""
-    table = feature_table(spark, table_path)
-    if table.is_empty():
-        table.upsert(_current_features(current_plays(_deliveries(spark, plays_path, until=until))))
+    The delivery is the rows of `plays_path` received from `since` and before `until`; the first
+    one creates the table, which keeps its own copy of the current plays. A corrected play touches
+    the team-game that it leaves as well as the one that it joins, and one that is left without
+    plays is deleted. After a stop, apply the same delivery again; once applied, it changes nothing.
+    """
+    plays = play_table(spark, f"{table_path}/_plays", ids_per_bucket)
+    features = BucketTable.open(spark, table_path, WEEK_OF_GAME)
+    delivery = _deliveries(spark, plays_path, since, until)
+    delivery = delivery.select(*PLAY_VERSION_KEY, *DECLARED_PLAY_COLUMNS)
+    buckets = plays.buckets_of(delivery)
+    stored = plays.read(buckets, delivery.schema)
+    places = changed_plays(stored, delivery).selectExpr("inline(array(old_place, new_place))")
+    places = stage(places.distinct())
+    touched = places.where(IS_KEYED)
+    if not features.version or not places.isEmpty():
+        merged = plays.replaced(buckets, current_plays(stored.unionByName(delivery)))
+        _rebuild(features, merged, buckets, touched)
+        # The plays come last, so a restart still finds what the delivery changes.
+        merged.commit()
+    return touched
 
 
-def refresh_features(
-    spark: SparkSession, plays_path: str, table_path: str, since: datetime
+def refresh_spreads(
+    spark: SparkSession,
+    plays_path: str,
+    table_path: str,
+    spreads_path: str,
+    registry: str,
+    model_version: str = "1",
+    since: datetime | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
-    """Rebuild only the team-games touched by deliveries from `since` on, and return their keys.
+    """Refresh a feature table, rescore the games that changed, and return those games' ids.
 
-    A corrected play touches the team-game that it leaves as well as the one that it joins. One
-    that is left without plays is deleted.
+    The spreads note the version of the features that they reflect. So they also catch up with
+    refreshes that stopped before them or ran without them. Another model rescores every game.
     """
-    plays = _deliveries(spark, plays_path)
-    touched = stage(touched_team_games(plays, since))
-    rebuilt = _current_features(current_plays_around(plays, touched))
-    changes = touched.join(rebuilt, list(TEAM_GAME_KEY), "left").select(rebuilt.columns)
-    feature_table(spark, table_path).upsert(changes, delete="n_plays IS NULL")
-    return touched
+    model = ModelRegistry(spark, registry).load(model_version)
+    refresh_features(spark, plays_path, table_path, since, until)
+    features = BucketTable.open(spark, table_path)
+    spreads = BucketTable.open(spark, spreads_path, WEEK_OF_GAME)
+    same_model = spreads.notes.get("model_version") == model_version
+    reflected = spreads.notes["features_version"] if same_model else 0
+    weeks = features.changed_since(reflected)
+    rows = features.read(weeks)
+    games = stage(rows.where(f"_version > {reflected}").select("game_id").distinct())
+    if reflected < features.version:
+        sides = join_lookup(visible(rows), games, ["game_id"], ["posteam"], "left_semi")
+        rescored = game_spreads(model.score(sides)).drop("pred_home", "pred_away")
+        unchanged = spreads.read(weeks, rescored.schema).join(games, "game_id", "left_anti")
+        refreshed = spreads.replaced(weeks, rescored.unionByName(unchanged))
+        refreshed.commit(features_version=features.version, model_version=model_version)
+    return games

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.ml.preparation import DEFAULT_CLIPPING, Clipping, Preparation
-from hashmark.operators import encoding, splits, winsor
+from hashmark.operators import alignment, encoding, splits, winsor
 from hashmark.operators.games import require_sides, with_target
 from hashmark.operators.splits import DEFAULT_CUTOFF
-from hashmark.sources.storage import publish, read_dataset
+from hashmark.schemas import TEAM_GAME_KEY
+from hashmark.sources.datasets import read_dataset
+from hashmark.sources.registry import ModelRegistry
+from hashmark.sources.storage import publish
 from hashmark.workspace import concurrently, small_frame
 
-_PREPARATION_SCHEMA = """features array<string>, roofs array<string>,
+_PREPARATION_SCHEMA = """features array<string>, roofs array<string>, dropped array<string>,
     bounds array<struct<feature: string, low: double, high: double>>"""
 
 
@@ -59,10 +62,21 @@ def prepare_matrix(
     rows = with_target(read_dataset(spark, feature_path))
     fitted = Preparation.fit(splits.train_rows(rows, cutoff), clipping)
     bounds = [(name, *limits) for name, limits in fitted.bounds.items()]
-    record = small_frame(spark, [(fitted.inputs, fitted.roofs, bounds)], _PREPARATION_SCHEMA)
+    learned = (fitted.inputs, fitted.roofs, fitted.dropped, bounds)
+    record = small_frame(spark, [learned], _PREPARATION_SCHEMA)
     concurrently(
         spark,
         lambda: publish(record, f"{fitted_folder}/preparation"),
         lambda: publish(fitted.teams, f"{fitted_folder}/teams"),
     )
     return fitted.apply(splits.train_and_test_rows(rows, cutoff))
+
+
+def align_inputs(
+    spark: SparkSession, feature_path: str, registry: str, report_path: str
+) -> DataFrame:
+    """Return all rows as each stored model expects them; store the columns added and dropped."""
+    rows = read_dataset(spark, feature_path)
+    expected = ModelRegistry(spark, registry).expected_features()
+    publish(alignment.alignment_report(rows, expected), report_path)
+    return alignment.align_features(rows, TEAM_GAME_KEY, expected)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from hashmark.operators.alerts import profile_alerts
 from hashmark.operators.correlation import correlation_matrix
 from hashmark.operators.frames import numeric_columns, text_columns
 from hashmark.schemas import DECLARED_PLAY_COLUMNS
-from hashmark.sources.seasons import YEAR_PLACEHOLDER, read_seasons
-from hashmark.sources.storage import publish, read_dataset
-from hashmark.workspace import map_concurrently
+from hashmark.sources.datasets import read_dataset
+from hashmark.sources.seasons import YEAR_PLACEHOLDER, read_seasons, seasons_in
+from hashmark.sources.storage import publish
+from hashmark.workspace import map_concurrently, stage
 
 
 def report_path(report_folder: str, source: str, kind: str) -> str:
@@ -26,10 +28,16 @@ def report_path(report_folder: str, source: str, kind: str) -> str:
 def profile_plays(
     spark: SparkSession, source: str, report_folder: str, seasons: Sequence[int] | None = None
 ) -> DataFrame:
-    """Profile every declared column of the season files; the report has one table per season."""
+    """Profile every declared column of the season files, and store one report per season."""
     plays = read_seasons(spark, source, seasons)
-    report = profile.column_profile(plays, ["file_year"], list(DECLARED_PLAY_COLUMNS))
-    return publish(report, report_path(report_folder, source, "raw_profile"), ["file_year"])
+    report = stage(profile.column_profile(plays, ["file_year"], list(DECLARED_PLAY_COLUMNS)))
+
+    def store(season: int) -> DataFrame:
+        path = report_path(report_folder, source, f"{season}_raw_profile")
+        return publish(report.where(f"file_year = {season}"), path)
+
+    stored = map_concurrently(spark, store, seasons_in(report))
+    return reduce(DataFrame.unionByName, stored, report.limit(0))
 
 
 def profile_features(
@@ -45,7 +53,7 @@ def profile_features(
         "duplicates": lambda: profile.duplicate_count(rows),
     }
     if with_alerts:
-        sections["alerts"] = lambda: profile_alerts(rows)
+        sections["alerts"] = lambda: profile_alerts(rows, ["game_id"])
     path = report_path(report_folder, feature_path, "profile")
 
     def store(section: str) -> DataFrame:
@@ -60,3 +68,10 @@ def correlate_features(spark: SparkSession, feature_path: str, output_folder: st
     rows = read_dataset(spark, feature_path)
     matrix = correlation_matrix(rows, numeric_columns(rows))
     return publish(matrix, report_path(output_folder, feature_path, "correlations"))
+
+
+def profile_interactions(spark: SparkSession, feature_path: str, report_folder: str) -> DataFrame:
+    """Write and return the joint histogram of every pair of numeric columns of a table."""
+    rows = read_dataset(spark, feature_path)
+    cells = profile.joint_histograms(rows, numeric_columns(rows))
+    return publish(cells, report_path(report_folder, feature_path, "interactions"))

@@ -1,18 +1,16 @@
 """Checking plays and features against their declared rules."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.operators import rules
 from hashmark.operators.rules import ALL_RULES, HAS_KEYS, VALUE_RULES
+from hashmark.sources.datasets import read_dataset
 from hashmark.sources.seasons import read_seasons
-from hashmark.sources.storage import publish, read_dataset
+from hashmark.sources.storage import publish
 from hashmark.workspace import concurrently
 
-logger = logging.getLogger(__name__)
-
 
 def validate_plays(
     spark: SparkSession, source: str, report_path: str, seasons: Sequence[int] | None = None
@@ -25,15 +23,18 @@ def validate_plays(
 def quarantine_plays(
     spark: SparkSession, source: str, output_folder: str, seasons: Sequence[int] | None = None
 ) -> DataFrame:
-    """Split plays into `accepted` and a `quarantine` with reasons, and return the quarantine."""
+    """Split plays into `accepted` and a `quarantine` with reasons, and return the quarantine.
+
+    Rows without a game or a team go to neither; the table `dropped` holds their number.
+    """
     plays = read_seasons(spark, source, seasons)
-    _, quarantine, n_dropped = concurrently(
+    dropped = plays.selectExpr(f"count_if(NOT ({HAS_KEYS})) AS n_dropped")
+    _, quarantine, _ = concurrently(
         spark,
         lambda: publish(rules.accepted(plays, ALL_RULES), f"{output_folder}/accepted"),
         lambda: publish(rules.quarantined(plays, ALL_RULES), f"{output_folder}/quarantine"),
-        plays.where(f"NOT ({HAS_KEYS})").count,
+        lambda: publish(dropped, f"{output_folder}/dropped"),
     )
-    logger.info("Dropped %d rows without a game or a team", n_dropped)
     return quarantine
 
 

@@ -2,12 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.ml.serving import answer_requests
+from hashmark.ml.serving import answer_requests, replay_requests
 from hashmark.operators.history import latest_features
-from hashmark.operators.requests import REQUEST_FIELDS, judged_requests, parse_bodies
+from hashmark.operators.requests import (
+    REQUEST_FIELDS,
+    judged_requests,
+    parse_bodies,
+    settled_errors,
+    valid_requests,
+    with_results,
+)
+from hashmark.sources.datasets import read_dataset
 from hashmark.sources.registry import ModelRegistry
-from hashmark.sources.storage import publish, read_dataset
-from hashmark.workspace import checkpoint, concurrently
+from hashmark.sources.storage import publish
+from hashmark.workspace import checkpoint, concurrently, stage
 
 
 def _publish_by_verdict(
@@ -60,3 +68,25 @@ def score_requests(
         publish(judged.where("verdict != 'ok'"), f"{output_folder}/rejected")
 
     return concurrently(spark, respond, set_aside)[0]
+
+
+def backtest_requests(
+    spark: SparkSession,
+    requests_path: str,
+    feature_path: str,
+    registry: str,
+    output_path: str,
+    model_version: str = "1",
+) -> DataFrame:
+    """Answer past requests from what was known on arrival, and return the errors by season.
+
+    One answer per valid request is written, with the actual spread if its game settled it.
+    """
+    features = read_dataset(spark, feature_path)
+    model, requests = concurrently(
+        spark,
+        lambda: ModelRegistry(spark, registry).load(model_version),
+        lambda: stage(valid_requests(read_dataset(spark, requests_path))),
+    )
+    answers = replay_requests(stage(with_results(requests, features)), features, model)
+    return settled_errors(publish(answers, output_path))

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.quoting import text_array
-from hashmark.ml.preparation import input_expressions
+from hashmark.ml.preparation import Preparation, input_expressions
 from hashmark.ml.trees import Ensemble
-from hashmark.operators.encoding import Teams, with_team_id
+from hashmark.operators.encoding import ROOF_PREFIX, UNSEEN_TEAM, Teams, with_team_id
 from hashmark.operators.frames import aggregate, derive
 from hashmark.operators.ordering import over
 from hashmark.operators.winsor import Bounds
@@ -57,11 +57,30 @@ def predictions(scorers: Sequence[tuple[Ensemble, Mapping[str, str]]]) -> Column
 
 @dataclass(frozen=True, eq=False)
 class PointsModel:
-    """Predicts a team's points in a game from its feature row, as stored and unprepared."""
+    """Predicts a team's points in a game from its feature row, as stored and unprepared.
+
+    `features` are all inputs that it was trained with, if known; its trees may use fewer.
+    """
 
     ensemble: Ensemble
     bounds: Bounds
     teams: Teams
+    features: Sequence[str] | None = None
+
+    @classmethod
+    def of(cls, ensemble: Ensemble, preparation: Preparation) -> "PointsModel":
+        """The model of trees that were fitted on rows prepared in this way."""
+        return cls(ensemble, preparation.bounds, preparation.teams, preparation.inputs)
+
+    def mark_unseen(self, rows: DataFrame) -> DataFrame:
+        """Add `unseen_team` and `unseen_roof`: whether training never met the row's value."""
+        flags = [name for name in self.features or () if name.startswith(ROOF_PREFIX)]
+        roof = "roof_type" if "roof_type" in rows.columns else "NULL"
+        return derive(
+            with_team_id(rows, self.teams, "_team"),
+            unseen_team=f"_team = {UNSEEN_TEAM}",
+            unseen_roof=f"array_contains({text_array(flags)}, '{ROOF_PREFIX}' || {roof}) IS FALSE",
+        ).drop("_team")
 
     def inputs(self, rows: DataFrame, team_id: str) -> dict[str, str]:
         """SQL for the inputs, over rows that hold this model's team numbers as `team_id`."""
@@ -72,11 +91,21 @@ class PointsModel:
         return score_each(rows, [self]).drop("model_no")
 
 
+def unseen_report(marked: DataFrame) -> DataFrame:
+    """Each unseen team and roof type with its `n_rows`, for rows from `mark_unseen`."""
+    roof = "roof_type" if "roof_type" in marked.columns else "string(NULL)"
+    values = marked.selectExpr(
+        f"""stack(2, 'posteam', posteam, unseen_team, 'roof_type', {roof}, unseen_roof)
+            AS (column_name, category, is_unseen)"""
+    )
+    return aggregate(values.where("is_unseen"), ["column_name", "category"], n_rows="count(*)")
+
+
 def score_each(rows: DataFrame, models: Iterable[PointsModel]) -> DataFrame:
     """One row per input row and zero-based `model_no`, with `predicted_points`."""
     numbered, team_ids, scorers = rows.drop("predicted_points"), {}, []
     for model in models:
-        # Models that share their teams, like the trials of a search, share one lookup.
+        # Models that share their teams share one lookup.
         if id(model.teams) not in team_ids:
             team_ids[id(model.teams)] = f"_team{len(team_ids)}"
             numbered = with_team_id(numbered, model.teams, team_ids[id(model.teams)])

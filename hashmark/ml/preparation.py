@@ -68,12 +68,16 @@ DEFAULT_CLIPPING = Clipping()
 
 @dataclass(frozen=True)
 class Preparation:
-    """All that is learned from the training rows before any tree is: bounds and categories."""
+    """All that is learned from the training rows before any tree is: bounds and categories.
+
+    `dropped` names the columns that are no input as they are.
+    """
 
     inputs: tuple[str, ...]
     bounds: Bounds
     teams: DataFrame
     roofs: Sequence[str]
+    dropped: Sequence[str]
 
     @classmethod
     def fit(cls, train: DataFrame, clipping: Clipping = DEFAULT_CLIPPING) -> "Preparation":
@@ -92,8 +96,8 @@ class Preparation:
         )
         flags = ["is_home", "is_turf"] if "surface" in train.columns else ["is_home"]
         names = [*numeric, *flags, "posteam_id", *(ROOF_PREFIX + roof for roof in roofs)]
-        logger.info("Not used as they are: %s", [c for c in train.columns if c not in names])
-        return cls(tuple(dict.fromkeys(names)), bounds, teams, roofs)
+        dropped = [name for name in train.columns if name not in names]
+        return cls(tuple(dict.fromkeys(names)), bounds, teams, roofs, dropped)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Rows with their inputs as columns, the roof types as one array of `roof_flags`."""

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from hashmark.functions.quoting import text_literal
 from hashmark.functions.times import utc_year
 from hashmark.ml.model import PointsModel
-from hashmark.operators.frames import derive
-from hashmark.operators.history import measures_or_defaults
+from hashmark.operators.frames import aggregate, derive
+from hashmark.operators.history import features_as_of, measures_or_defaults
+from hashmark.operators.joins import join_lookup
 from hashmark.operators.requests import REQUEST_FIELDS
 from hashmark.schemas import MEASURES
 from hashmark.workspace import stage
@@ -38,10 +39,21 @@ def answer_requests(
         of_side = points.where(f"home_away_flag = '{side}'").selectExpr(
             f"posteam AS {side}_team", "season_year", f"predicted_points AS {side}_points"
         )
-        dated = dated.join(of_side, [f"{side}_team", "season_year"], "left")
+        dated = join_lookup(dated, of_side, [f"{side}_team", "season_year"], keep, "left")
     return dated.selectExpr(
         *keep,
         "home_points - away_points AS predicted_spread",
         f"{text_literal(version)} AS model_version",
         *REQUEST_FIELDS,
     )
+
+
+def replay_requests(requests: DataFrame, features: DataFrame, model: PointsModel) -> DataFrame:
+    """Add to each valid request the `predicted_spread` from what was known when it arrived."""
+    sides = features_as_of(requests, features).selectExpr(
+        *("request_id", "team AS posteam", "side AS home_away_flag", *MEASURES),
+        f"{utc_year('received_at')} AS season_year",
+    )
+    scored = model.score(derive(sides, **ASSUMED_CONDITIONS))
+    spread = "sum(if(home_away_flag = 'home', predicted_points, -predicted_points))"
+    return requests.join(aggregate(scored, ["request_id"], predicted_spread=spread), "request_id")

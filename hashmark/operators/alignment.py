@@ -1,6 +1,5 @@
 """Feature rows in exactly the columns and order that a model expects, nothing encoded."""
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 
 import pandas as pd
@@ -11,21 +10,29 @@ from hashmark.errors import SchemaError
 from hashmark.functions.numbers import finite
 from hashmark.functions.quoting import identifier, text_literal
 from hashmark.operators.frames import numeric_columns
+from hashmark.workspace import small_frame
 
-logger = logging.getLogger(__name__)
+_REPORT_SCHEMA = "model_version string, added array<string>, dropped array<string>"
 
 
 def _cells(rows: DataFrame, expected: Sequence[str] | None, model: str) -> dict[str, str | None]:
-    """The column of each expected input, or None if the rows lack it. Logs the differences."""
+    """The column of each expected input, or None if the rows lack it."""
     numeric = numeric_columns(rows, with_booleans=True)
     if expected is None and not numeric:
         raise SchemaError(f"Model {model} lists no inputs and the rows have no numeric column.")
     names = numeric if expected is None else expected
-    cells = {name: identifier(name) if name in numeric else None for name in names}
-    added = [name for name, cell in cells.items() if cell is None]
-    dropped = [name for name in rows.columns if cells.get(name) is None]
-    logger.info("Model %s: added %s as zeros and dropped %s", model, added, dropped)
-    return cells
+    return {name: identifier(name) if name in numeric else None for name in names}
+
+
+def alignment_report(rows: DataFrame, expected: Mapping[str, Sequence[str] | None]) -> DataFrame:
+    """Per model version, the inputs `added` as zeros and the columns `dropped` by aligning."""
+
+    def differences(version: str) -> tuple[str, list[str], list[str]]:
+        cells = _cells(rows, expected[version], version)
+        added = [name for name, cell in cells.items() if cell is None]
+        return version, added, [name for name in rows.columns if cells.get(name) is None]
+
+    return small_frame(rows.sparkSession, map(differences, expected), _REPORT_SCHEMA)
 
 
 def align_features(

@@ -96,3 +96,24 @@ def duplicate_plays(plays: DataFrame) -> DataFrame:
     return groups.where("n_rows > 1").selectExpr(
         "first_play_id AS play_id", "received_at", *TEAM_GAME_KEY, "n_rows", "n_plays"
     )
+
+
+def row_differences(wanted: DataFrame, found: DataFrame) -> DataFrame:
+    """One row: `n_wanted`, `n_found`, and how many rows are lacking and in surplus in `found`.
+
+    Rows match one to one on all columns, nulls and NaNs included. Only a 128-bit hash of each is
+    shuffled, and copies are counted within their task first.
+    """
+    cells = ", ".join(f"{name} IS NULL, {name}" for name in map(identifier, wanted.columns))
+    content = [f"xxhash64({half}, {cells}) AS half{half}" for half in (0, 1)]
+    both = wanted.selectExpr(*content, "true AS is_wanted").union(found.selectExpr(*content, "false"))
+    counts = aggregate(
+        both, ["half0", "half1"], wanted="count_if(is_wanted)", found="count_if(NOT is_wanted)"
+    )
+    totals = {
+        "n_wanted": "wanted",
+        "n_found": "found",
+        "n_lacking": "greatest(wanted - found, 0)",
+        "n_surplus": "greatest(found - wanted, 0)",
+    }
+    return aggregate(counts, [], **{name: f"coalesce(sum({n}), 0)" for name, n in totals.items()})

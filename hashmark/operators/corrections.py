@@ -1,26 +1,23 @@
 """Versions of plays: a correction repeats a `play_id` with a later `received_at`."""
 
-from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hashmark.functions.quoting import identifier
-from hashmark.operators.features import IS_KEYED
-from hashmark.operators.frames import aggregate, require_columns
+from hashmark.operators.frames import aggregate, derive, require_columns
 from hashmark.operators.prefilter import narrow_to, reduce_repeats
 from hashmark.schemas import PLAY_VERSION_KEY, TEAM_GAME_KEY
 
 
 def _latest_version(plays: DataFrame, **also: str) -> DataFrame:
-    # One aggregate per column lets Spark leave out the columns that nobody reads.
     latest = {name: f"max_by({identifier(name)}, received_at)" for name in plays.columns}
     del latest["play_id"]
     return aggregate(plays, ["play_id"], **(latest | also))
 
 
 def current_plays(plays: DataFrame) -> DataFrame:
-    """The latest version of every play, whole and once."""
+    """The latest version of every play, whole and once. Only repeated plays are shuffled, once."""
     require_columns(plays, PLAY_VERSION_KEY)
     return reduce_repeats(plays, ["play_id"], _latest_version)
 
@@ -30,23 +27,19 @@ def merge_versions(plays: DataFrame) -> DataFrame:
 
     Accepts its own output, so batches can be merged in any order and any number of times.
     """
-    return _latest_version(plays, first_received_at="min(first_received_at)")
-
-
-def touched_team_games(plays: DataFrame, since: datetime) -> DataFrame:
-    """Keys of the team-games that gained, lost or changed a current play from `since` on."""
-    place, received = F.struct(*TEAM_GAME_KEY), F.col("received_at")
-    versions = narrow_to(plays, ["play_id"], plays.where(received >= since))
-    moves = versions.groupBy("play_id").agg(
-        F.max_by(place, F.when(received < since, received)).alias("old_place"),
-        F.max_by(place, received).alias("new_place"),
-        F.bool_or(received >= since).alias("is_changed"),
+    reduce = partial(_latest_version, first_received_at="min(first_received_at)")
+    return reduce_repeats(plays, ["play_id"], reduce)
+
+
+def changed_plays(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The plays that a delivery adds or corrects, with their `old_place` and `new_place`."""
+    known = derive(narrow_to(stored, ["play_id"], delivery), stored_at="received_at")
+    place = f"struct({', '.join(TEAM_GAME_KEY)})"
+    moves = aggregate(
+        known.unionByName(delivery, allowMissingColumns=True),
+        ["play_id"],
+        old_place=f"max_by({place}, stored_at)",
+        new_place=f"max_by({place}, received_at)",
+        is_same="max(stored_at) <=> max(received_at)",
     )
-    places = moves.where("is_changed").selectExpr("inline(array(old_place, new_place))")
-    return places.where(IS_KEYED).distinct()
-
-
-def current_plays_around(plays: DataFrame, team_games: DataFrame) -> DataFrame:
-    """Current plays that include all those of `team_games`, and perhaps some of other games."""
-    ever_there = narrow_to(plays, TEAM_GAME_KEY, team_games)
-    return _latest_version(narrow_to(plays, ["play_id"], ever_there))
+    return moves.where("NOT is_same").drop("is_same")

@@ -10,6 +10,7 @@ from hashmark.functions.numbers import clipped, finite
 from hashmark.functions.quoting import identifier, text_array
 from hashmark.functions.stats import pearson
 from hashmark.operators.frames import aggregate, column_counts, derive, name_frame
+from hashmark.operators.joins import join_lookup
 from hashmark.operators.ordering import over
 from hashmark.operators.quantiles import finite_values, mean_ranks, recount
 from hashmark.workspace import small_frame, stage
@@ -112,9 +113,8 @@ def target_correlations(rows: DataFrame, features: Sequence[str], target: str) -
     of_target = ranks.where("axis = 'target'").selectExpr(
         "column_name", "value AS _target", "rank AS y"
     )
-    ranked = cells.join(of_feature, ["column_name", "value"]).join(
-        of_target, ["column_name", "_target"]
-    )
+    ranked = join_lookup(cells, of_feature, ["column_name", "value"], ["_target"])
+    ranked = join_lookup(ranked, stage(of_target), ["column_name", "_target"], ["value"])
 
     def covariance(first: str, second: str) -> str:
         return f"(sum(n * {first} * {second}) / sum(n) - pow((sum(n) + 1) / 2, 2))"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hashmark.functions.games import home_indicator
 from hashmark.functions.quoting import text_array, text_literal
 from hashmark.operators.frames import aggregate, column_counts, derive, melt
+from hashmark.operators.joins import join_lookup
 from hashmark.operators.ordering import with_running
 from hashmark.workspace import collect_bounded
 
@@ -54,7 +55,9 @@ def with_team_id(rows: DataFrame, teams: Teams, name: str = "posteam_id") -> Dat
     """Add each row's team number as the column `name`."""
     if isinstance(teams, DataFrame):
         lookup = teams.select("posteam", F.col("posteam_id").alias(name))
-        rows, number = rows.drop(name).join(lookup, "posteam", "left"), name
+        rows = rows.drop(name)
+        spread_by = ["game_id"] if "game_id" in rows.columns else rows.columns
+        rows, number = join_lookup(rows, lookup, ["posteam"], spread_by, "left"), name
     else:
         number = f"int(array_position({text_array(teams)}, posteam)) - 1"
     return derive(rows, **{name: f"coalesce({number}, {UNSEEN_TEAM})"})

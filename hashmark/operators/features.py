@@ -4,7 +4,7 @@ Every measure is a sum or a ratio of two sums. Plays are first reduced to those
 aggregate of fixed-width values; features of a game or a season then add up the few rows left.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -117,23 +117,30 @@ def play_subtotals(plays: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def features_from_subtotals(subtotals: DataFrame, count_as: str | None = None) -> DataFrame:
-    """`team_game_features` from the result of `play_subtotals`."""
-    return _feature_rows(subtotals, "play_order", count_as, **_FROM_SUBTOTALS, n_rows="sum(n_rows)")
+def features_from_subtotals(
+    subtotals: DataFrame, count_as: str | None = None, **also: str
+) -> DataFrame:
+    """`team_game_features` from the result of `play_subtotals`, with further aggregates `also`."""
+    measures = {**_FROM_SUBTOTALS, "n_rows": "sum(n_rows)"}
+    return _feature_rows(subtotals, "play_order", count_as, measures, **also)
 
 
-def _feature_rows(rows: DataFrame, order: str, count_as: str | None, **measures: str) -> DataFrame:
+def _feature_rows(
+    rows: DataFrame, order: str, count_as: str | None, measures: Mapping[str, str], **also: str
+) -> DataFrame:
     opening = ", ".join(f"{source} AS {name}" for name, source in _FROM_FIRST_PLAY.items())
     grouped = aggregate(
         rows.where(IS_KEYED),
         TEAM_GAME_KEY,
         **measures,
+        **also,
         opening=f"min_by(struct({opening}), {order})",
         **{name: f"max({source})" for name, source in _MAXIMA.items()},
     )
     season = f"{SEASON_OF_GAME} AS season_year"
     count = [f"n_rows AS {count_as}"] if count_as else []
-    return grouped.selectExpr(season, *TEAM_GAME_KEY, *MEASURES, "opening.*", *_MAXIMA, *count)
+    columns = (season, *TEAM_GAME_KEY, *MEASURES, "opening.*", *_MAXIMA)
+    return grouped.selectExpr(*columns, *count, *also)
 
 
 def team_game_features(plays: DataFrame, count_as: str | None = None) -> DataFrame:
@@ -147,7 +154,7 @@ def team_game_features(plays: DataFrame, count_as: str | None = None) -> DataFra
         return features_from_subtotals(play_subtotals(plays), count_as)
     measures = {name: measure.sql for name, measure in DEFINITIONS.items()}
     return _feature_rows(
-        plays, "struct(play_id, received_at)", count_as, **measures, n_rows="count(*)"
+        plays, "struct(play_id, received_at)", count_as, {**measures, "n_rows": "count(*)"}
     )
 
 

@@ -39,6 +39,13 @@ def text_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A text that changes with the rows' columns and content, but not with their order."""
+    cells = (f"{text_literal(name)}, {identifier(name)}" for name in sorted(rows.columns))
+    total = f"sum(cast(xxhash64({', '.join(cells)}) AS decimal(38, 0)))"
+    return "{}:{}".format(*rows.selectExpr("count(*)", total).first())
+
+
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns, each given as SQL."""
     columns = {name: F.expr(sql) for name, sql in expressions.items()}

@@ -51,7 +51,7 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    hot_keys = _hot_keys(rows, keys)
+    hot_keys = [] if rows.isStreaming else _hot_keys(rows, keys)
     if not hot_keys:
         return rows.join(lookup, list(keys), how)
     hot = F.broadcast(literal_frame(rows.sparkSession, hot_keys, "_hot bigint, _pieces bigint"))

@@ -74,17 +74,17 @@ class Sieve:
 
 def narrow_to(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
     """All rows whose `keys` occur in `wanted`, and perhaps all rows of other keys as well."""
-    return Sieve.of(wanted, keys).caught(rows)
+    return Sieve.of(wanted, keys, SIEVE_BITS).caught(rows)
 
 
 def narrow_to_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows that share their `keys` with another row, and perhaps lone rows as well."""
-    return Sieve.of_repeats(rows, keys).caught(rows)
+    return Sieve.of_repeats(rows, keys, SIEVE_BITS).caught(rows)
 
 
 def reduce_repeats(
     rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The same as `reduce(rows)`, for a reduction by `keys` that leaves a lone row as it is."""
-    repeats = Sieve.of_repeats(rows, keys)
-    return repeats.passed(rows).unionByName(reduce(repeats.caught(rows)))
+    repeats = Sieve.of_repeats(rows, keys, SIEVE_BITS)
+    return repeats.passed(rows).unionByName(stage(reduce(repeats.caught(rows))))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.numbers import finite
-from hashmark.functions.quoting import double_literal, identifier, text_literal
+from hashmark.functions.quoting import double_literal, identifier, text_array, text_literal
 from hashmark.operators.frames import (
     aggregate,
     aggregate_cells,
@@ -73,7 +73,9 @@ def _quantile_table(values: Distribution, quantiles: Mapping[str, float]) -> Dat
 def _centred(values: Distribution, quantiles: DataFrame) -> DataFrame:
     """The value counts with `d`, each value's difference from the median of its group."""
     keys = list(values.keys)
-    return derive(values.counts.join(quantiles.select(*keys, "median"), keys), d="value - median")
+    # There is one median per column and season file.
+    medians = F.broadcast(quantiles.select(*keys, "median"))
+    return derive(values.counts.join(medians, keys), d="value - median")
 
 
 def _summary(values: Distribution, quantiles: DataFrame) -> DataFrame:
@@ -169,6 +171,11 @@ def top_values(
     )
 
 
+def _bin(value: str, low: str, high: str, bins: int) -> str:
+    position = f"least({bins} * ({value} - {low}) / ({high} - {low}), {bins - 1})"
+    return f"if({low} = {high}, 0, int({position}))"
+
+
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
     """The non-empty ones of `bins` equally wide bins between each column's extremes."""
     cells = {name: finite(identifier(name)) for name in columns} or {"": finite("NULL")}
@@ -179,18 +186,42 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BI
         f"array({', '.join(double_literal(limit or 0) for limit in limits)})[column_no]"
         for limits in rows.selectExpr(*extremes).first()
     )
-    position = f"least({bins} * (value - {low}) / ({high} - {low}), {bins - 1})"
     return aggregate_cells(
         rows,
         [],
         cells,
-        {"bin_no": f"if({low} = {high}, 0, int({position}))"},
+        {"bin_no": _bin("value", low, high, bins)},
         n_values="count(*)",
         min_value="min(value)",
         max_value="max(value)",
     )
 
 
+def joint_histograms(
+    rows: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS
+) -> DataFrame:
+    """For each pair of columns, the non-empty cells of a grid over the rows that have both values.
+
+    Rows are paired and counted within their task, so only cells are shuffled.
+    """
+    names, pair = sorted(columns), ["place_a", "place_b"]
+    values = f"cast(array({', '.join(finite(identifier(name)) for name in names)}) AS array<double>)"
+    points = (
+        rows.selectExpr(f"{values} AS numbers")
+        .selectExpr("numbers", "posexplode(numbers) AS (place_a, a)")
+        .selectExpr("place_a", "a", "posexplode(numbers) AS (place_b, b)")
+        .where("place_a < place_b AND a IS NOT NULL AND b IS NOT NULL")
+    )
+    extremes = {f"{end}_{side}": f"{end}({side}) + 0D" for side in "ab" for end in ("min", "max")}
+    # There is one grid per pair of columns.
+    grids = F.broadcast(stage(aggregate(points, pair, **extremes)))
+    places = {f"bin_{side}": _bin(side, f"min_{side}", f"max_{side}", bins) for side in "ab"}
+    placed = derive(points.join(grids, pair), **places)
+    cells = aggregate(placed, [*pair, *places], n_rows="count(*)", **extremes)
+    named = (f"get({text_array(names)}, place_{side}) AS column_{side}" for side in "ab")
+    return cells.selectExpr(*named, *places, "n_rows", *extremes)
+
+
 def text_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and text column, lengths in code points and counts of oddly spelt values."""
     measured = derive(melt(rows, keys, columns), n_chars="length(value)")

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.games import team_bucket
 from hashmark.functions.numbers import parse_json_number
+from hashmark.functions.stats import mae, rmse
 from hashmark.functions.times import utc_hour_start
 from hashmark.operators.frames import aggregate, derive
+from hashmark.operators.joins import join_lookup
 
 # A market line beyond this many points, either way, is taken for a mistake.
 MAX_SPREAD = 50
@@ -101,7 +103,7 @@ def hourly_totals(requests: DataFrame, known_teams: DataFrame) -> DataFrame:
     rows = derive(requests, hour_start=utc_hour_start("received_at"), is_valid=IS_VALID_REQUEST)
     for side in ("home", "away"):
         known = known_teams.selectExpr(f"posteam AS {side}_team", f"true AS {side}_known")
-        rows = rows.join(known, f"{side}_team", "left")
+        rows = join_lookup(rows, known, [f"{side}_team"], ["request_id"], "left")
     return aggregate(
         rows,
         ["hour_start"],
@@ -111,3 +113,41 @@ def hourly_totals(requests: DataFrame, known_teams: DataFrame) -> DataFrame:
         n_spreads="count(spread) FILTER (WHERE is_valid)",
         sum_abs_spread="sum(abs(spread)) FILTER (WHERE is_valid)",
     )
+
+
+def with_results(answers: DataFrame, features: DataFrame) -> DataFrame:
+    """Add `actual_spread` and `season_year` to each request that its game later settled.
+
+    Both named teams must have their side's row with a score, stored after the request arrived.
+    """
+    sides = {"home": "home_away_flag = 'home'", "away": "home_away_flag != 'home'"}
+    joined = answers
+    for side, is_side in sides.items():
+        results = features.where(is_side).selectExpr(
+            "game_id",
+            f"posteam AS {side}_team",
+            f"struct(final_{side}_score AS score, stored_at, season_year) AS {side}",
+        )
+        joined = join_lookup(joined, results, ["game_id", f"{side}_team"], ["request_id"], "left")
+    is_later = "least(home.stored_at, away.stored_at) > received_at"
+    return joined.selectExpr(
+        *answers.columns,
+        f"if({is_later}, bigint(home.score) - away.score, NULL) AS actual_spread",
+        "if(actual_spread IS NULL, NULL, home.season_year) AS season_year",
+    )
+
+
+def settled_errors(answers: DataFrame) -> DataFrame:
+    """Per season, the errors of the settled answers, and of the market where a line was quoted."""
+    error = "(predicted_spread - actual_spread)"
+    return aggregate(
+        answers.where("actual_spread IS NOT NULL"),
+        ["season_year"],
+        n_requests="count(*)",
+        n_games="count(DISTINCT game_id)",
+        spread_mae=mae(error),
+        spread_rmse=rmse(error),
+        n_quoted="count(spread)",
+        quoted_mae=mae(f"if(spread IS NULL, NULL, {error})"),
+        market_mae=mae("-spread - actual_spread"),
+    )

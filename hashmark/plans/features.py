@@ -10,8 +10,9 @@ from hashmark.jobs import features as jobs
 from hashmark.jobs import incremental
 from hashmark.operators import features, history
 from hashmark.operators.frames import derive
-from hashmark.plans import FIRST_LOAD_UNTIL
+from hashmark.plans import FIRST_LOAD_UNTIL, SERVING_VERSION
 from hashmark.schemas import MEASURES, TEAM_GAME_KEY
+from hashmark.sources.datasets import read_dataset
 from hashmark.sources.seasons import seasons_in
 from hashmark.sources.storage import load_table, table_path
 from hashmark.workspace import scratch_path
@@ -58,27 +59,41 @@ def upsert_play_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = list(zip([None, *new_years], [*new_years, None]))
     for since, until in [*batches, batches[-1]]:
         incremental.merge_plays(spark, plays, table, since, until)
-    return (
-        incremental.play_table(spark, table)
-        .read()
-        .selectExpr(
-            *("play_id", "received_at", "first_received_at", "file_year", *TEAM_GAME_KEY),
-            *(f"{finite(name)} AS {name}" for name in ("success", "epa")),
-        )
+    return read_dataset(spark, table).selectExpr(
+        *("play_id", "received_at", "first_received_at", "file_year", *TEAM_GAME_KEY),
+        *(f"{finite(name)} AS {name}" for name in ("success", "epa")),
+    )
+
+
+def _changes(before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows of either state by the keys that `touched` has, each with its kind of `change`."""
+    keys = touched.columns
+    states = derive(before, was_stored="true").join(derive(after, is_stored="true"), keys, "full")
+    return derive(
+        states.join(derive(touched, is_touched="true"), keys, "left"),
+        change="""CASE WHEN was_stored IS NULL THEN 'inserted' WHEN is_stored IS NULL THEN 'deleted'
+            WHEN is_touched THEN 'updated' ELSE 'kept' END""",
     )
 
 
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team-game of a stored feature table, and its `change` when later deliveries arrive."""
-    plays, path = table_path(data_dir, "plays"), scratch_path(spark, "refreshed-features")
-    table, keys = incremental.feature_table(spark, path), list(TEAM_GAME_KEY)
-    incremental.start_features(spark, plays, path, until=FIRST_LOAD_UNTIL)
-    before = table.read().selectExpr(*keys, "true AS was_stored")
-    touched = incremental.refresh_features(spark, plays, path, since=FIRST_LOAD_UNTIL)
-    states = before.join(table.read(), keys, "full")
-    return states.join(derive(touched, is_touched="true"), keys, "left").selectExpr(
-        *keys,
-        """CASE WHEN was_stored IS NULL THEN 'inserted' WHEN n_plays IS NULL THEN 'deleted'
-                WHEN is_touched THEN 'updated' ELSE 'kept' END AS change""",
-        *("n_plays", "avg_epa", "total_epa", "success_rate", "turnover_count"),
+    plays, table = table_path(data_dir, "plays"), scratch_path(spark, "refreshed-features")
+    incremental.refresh_features(spark, plays, table, until=FIRST_LOAD_UNTIL)
+    before = read_dataset(spark, table).select(*TEAM_GAME_KEY)
+    touched = incremental.refresh_features(spark, plays, table, since=FIRST_LOAD_UNTIL)
+    return _changes(before, read_dataset(spark, table), touched).select(
+        *TEAM_GAME_KEY, "change", "n_plays", "avg_epa", "total_epa", "success_rate", "turnover_count"
     )
+
+
+def refresh_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game of the published spreads, and its `change` when later deliveries arrive."""
+    features, spreads = scratch_path(spark, "features"), scratch_path(spark, "spreads")
+    job = (spark, table_path(data_dir, "plays"), features, spreads, data_dir, SERVING_VERSION)
+    incremental.refresh_spreads(*job, until=FIRST_LOAD_UNTIL)
+    before = read_dataset(spark, spreads).selectExpr("game_id", "predicted_spread AS old_spread")
+    touched = incremental.refresh_spreads(*job, since=FIRST_LOAD_UNTIL)
+    after = read_dataset(spark, spreads)
+    changes = _changes(before, after, touched)
+    return changes.select("game_id", "change", "old_spread", *after.drop("game_id").columns)

@@ -1,5 +1,6 @@
 """DuckDB statements of the feature queries."""
 
+from hashmark.plans.forecasts_sql import with_spreads
 from hashmark.plans.shared_sql import (
     ANY_BREACH,
     FIRST_LOAD_UNTIL,
@@ -9,6 +10,7 @@ from hashmark.plans.shared_sql import (
     finite,
     game_features,
     play_measures,
+    scored,
 )
 from hashmark.schemas import MEASURES
 
@@ -59,3 +61,27 @@ REFRESH_FEATURES = f"""
         n_plays, avg_epa, total_epa, success_rate, turnover_count
     FROM (SELECT * FROM earlier_sets FULL JOIN later_sets USING (game_id, posteam))
     LEFT JOIN ({game_features("later", "n_plays")}) USING (game_id, posteam)"""
+
+
+def _spreads(plays: str) -> str:
+    current = f"(SELECT * FROM {plays} {_LATEST_VERSION})"
+    sides = with_spreads(f"({scored(f'({game_features(current)})')})", "game_id")
+    return f"""
+        SELECT game_id, min(posteam) FILTER (WHERE home_away_flag = 'home') AS home_team,
+            min(posteam) FILTER (WHERE home_away_flag != 'home') AS away_team,
+            predicted_spread, predicted_total, actual_spread, actual_total, prediction_error
+        FROM ({sides}) WHERE predicted_spread IS NOT NULL GROUP BY ALL"""
+
+
+REFRESH_SPREADS = f"""
+    WITH old_spreads AS (
+        SELECT game_id, predicted_spread AS old_spread
+        FROM ({_spreads(f"plays WHERE received_at < {FIRST_LOAD_UNTIL}")})),
+    untouched AS (
+        SELECT game_id, bool_and(change = 'kept') AS is_kept FROM ({REFRESH_FEATURES}) GROUP BY ALL)
+    SELECT game_id,
+        CASE WHEN old_spread IS NULL THEN 'inserted' WHEN predicted_spread IS NULL THEN 'deleted'
+             WHEN is_kept THEN 'kept' ELSE 'updated' END AS change,
+        * EXCLUDE (game_id, is_kept)
+    FROM (SELECT * FROM old_spreads FULL JOIN ({_spreads("plays")}) USING (game_id))
+    JOIN untouched USING (game_id)"""

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.jobs import preparation as jobs
-from hashmark.operators import alignment, encoding, splits, winsor
+from hashmark.operators import encoding, splits, winsor
 from hashmark.operators.games import with_target
 from hashmark.operators.splits import DEFAULT_CUTOFF
 from hashmark.operators.winsor import CLIPPED_COLUMNS
 from hashmark.schemas import MEASURES, TARGET, TEAM_GAME_KEY
-from hashmark.sources.registry import ModelRegistry
 from hashmark.sources.storage import load_table, table_path
 from hashmark.workspace import scratch_path
 
@@ -81,9 +80,8 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row in the columns and order that each stored model expects."""
-    expected = ModelRegistry(spark, data_dir).expected_features()
-    rows = load_table(spark, data_dir, "team_games")
-    return alignment.align_features(rows, TEAM_GAME_KEY, expected)
+    features, report = table_path(data_dir, "team_games"), scratch_path(spark, "alignment")
+    return jobs.align_inputs(spark, features, data_dir, report)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hashmark.jobs import profiling as jobs
 from hashmark.operators import alerts, audit, profile, sketches, splits
+from hashmark.operators.associations import column_associations
 from hashmark.operators.correlation import target_correlations
 from hashmark.operators.frames import text_columns
 from hashmark.operators.games import with_target
@@ -39,12 +40,18 @@ def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature columns that are constant, unique, lopsided, full of gaps or tied to another."""
-    return alerts.profile_alerts(load_table(spark, data_dir, "team_games"))
+    return alerts.profile_alerts(load_table(spark, data_dir, "team_games"), ["game_id"])
 
 
 def feature_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each pair of feature columns is associated, numbers and categories alike."""
-    return alerts.column_associations(load_table(spark, data_dir, "team_games"))
+    return column_associations(load_table(spark, data_dir, "team_games"), ["game_id"])
+
+
+def profile_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored joint distribution of every pair of numeric feature columns."""
+    features, reports = table_path(data_dir, "team_games"), scratch_path(spark, "reports")
+    return jobs.profile_interactions(spark, features, reports)
 
 
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:

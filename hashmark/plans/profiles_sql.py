@@ -104,3 +104,17 @@ DUPLICATE_ROWS = f"""
         first(received_at ORDER BY plays.play_id, plays.received_at) AS received_at,
         game_id, posteam, count(*) AS n_rows, count(DISTINCT plays.play_id) AS n_plays
     FROM plays GROUP BY {", ".join(DECLARED_PLAY_COLUMNS)} HAVING count(*) > 1"""
+
+_GRID_PLACE = """if(min(#) OVER pair = max(#) OVER pair, 0, least(49,
+    floor(50 * (# - min(#) OVER pair) / (max(#) OVER pair - min(#) OVER pair))))::INT AS bin_#"""
+PROFILE_INTERACTIONS = f"""
+    WITH cells AS (SELECT * FROM ({_FEATURE_CELLS}) WHERE v IS NOT NULL),
+    points AS (
+        SELECT x.column_name AS column_a, y.column_name AS column_b, x.v AS a, y.v AS b
+        FROM cells x JOIN cells y USING (game_id, posteam) WHERE x.column_name < y.column_name)
+    SELECT column_a, column_b, bin_a, bin_b, count(*) AS n_rows,
+        {each("min(#) AS min_#, max(#) AS max_#", "ab")}
+    FROM (
+        SELECT *, {each(_GRID_PLACE, "ab")} FROM points
+        WINDOW pair AS (PARTITION BY column_a, column_b))
+    GROUP BY ALL"""

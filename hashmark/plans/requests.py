@@ -39,7 +39,19 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_features_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams of each valid request, with their features as known when it arrived."""
     requests = valid_requests(load_table(spark, data_dir, "spread_requests"))
-    return features_as_of(requests, load_table(spark, data_dir, "team_games"))
+    return features_as_of(requests, load_table(spark, data_dir, "team_games")).drop("received_at")
+
+
+def backtest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, how past requests would have been answered, against results and the market."""
+    return jobs.backtest_requests(
+        spark,
+        requests_path=table_path(data_dir, "spread_requests"),
+        feature_path=table_path(data_dir, "team_games"),
+        registry=data_dir,
+        output_path=scratch_path(spark, "replayed-requests"),
+        model_version=SERVING_VERSION,
+    )
 
 
 def team_hash_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

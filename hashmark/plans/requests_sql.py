@@ -68,3 +68,26 @@ REQUEST_FEATURES_ASOF = f"""
     LEFT JOIN team_games ON posteam = team AND stored_at <= received_at
     QUALIFY row_number() OVER (
         PARTITION BY request_id, side ORDER BY season_year DESC, game_id DESC) = 1"""
+
+_REPLAYED_SIDES = f"""(
+    SELECT *, team AS posteam, side AS home_away_flag, year({utc_day("received_at")}) AS season_year,
+        70 AS temp, 5 AS wind, 'outdoors' AS roof_type, 'grass' AS surface
+    FROM ({REQUEST_FEATURES_ASOF}) JOIN {_VALID_REQUESTS} USING (request_id))"""
+BACKTEST_REQUESTS = f"""
+    WITH answers AS (
+        SELECT request_id, sum(if(side = 'home', 1, -1) * predicted_points) AS answer
+        FROM ({scored(_REPLAYED_SIDES, ["request_id", "side"])}) GROUP BY ALL),
+    settled AS (
+        SELECT h.season_year, r.game_id, answer, spread,
+            h.final_home_score::BIGINT - a.final_away_score AS actual
+        FROM {_VALID_REQUESTS} r JOIN answers USING (request_id)
+        JOIN team_games h ON h.game_id = r.game_id AND h.posteam = home_team
+        JOIN team_games a ON a.game_id = r.game_id AND a.posteam = away_team
+        WHERE h.home_away_flag = 'home' AND a.home_away_flag != 'home' AND actual IS NOT NULL
+            AND h.stored_at > received_at AND a.stored_at > received_at)
+    SELECT season_year, count(*) AS n_requests, count(DISTINCT game_id) AS n_games,
+        avg(abs(answer - actual)) AS spread_mae, sqrt(avg((answer - actual) ** 2)) AS spread_rmse,
+        count(spread) AS n_quoted,
+        avg(abs(answer - actual)) FILTER (WHERE spread IS NOT NULL) AS quoted_mae,
+        avg(abs(spread + actual)) AS market_mae
+    FROM settled GROUP BY season_year"""

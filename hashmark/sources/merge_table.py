@@ -5,23 +5,31 @@ leaves the previous state readable. Reading combines the rows of each key. When
 piled up, the next merge folds the smaller, newer ones into its own. A table has one writer.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hashmark.operators.frames import latest_per_key
-from hashmark.sources.storage import child_names, size_in_bytes, write_new
+from hashmark.operators.frames import aggregate, latest_per_key
+from hashmark.sources import storage
 
 MAX_PARTS = 16
+LAYOUT = "_layout.json"
+
+
+def visible(rows: DataFrame) -> DataFrame:
+    """Stored rows without those marked `_deleted` and without the columns that start with `_`."""
+    kept = rows.where("NOT _deleted") if "_deleted" in rows.columns else rows
+    return kept.drop(*(name for name in rows.columns if name.startswith("_")))
 
 
 class MergeTable:
     """A table whose rows of one key are reduced by `combine`, such as a sum or "latest wins".
 
     `combine` must accept its own output, mixed with further rows of the same columns. A part is
-    named by its batch, by how many older parts it leaves in use, and by whether its keys repeat.
+    named by its batch and by how many older parts it leaves in use. `layout` is stored with the
+    table and tells readers which kind of table it is.
     """
 
     def __init__(
@@ -29,29 +37,35 @@ class MergeTable:
         spark: SparkSession,
         path: str,
         combine: Callable[[DataFrame], DataFrame],
+        layout: Mapping[str, object],
         max_parts: int = MAX_PARTS,
     ):
         self.spark = spark
         self.path = path
         self.combine = combine
+        self.layout = layout
         self.max_parts = max_parts
 
+    def _names(self) -> list[str]:
+        """The finished parts; only the last one can have been stopped."""
+        names = storage.child_names(self.spark, self.path)
+        is_whole = not names or storage.is_finished(self.spark, f"{self.path}/{names[-1]}")
+        return names if is_whole else names[:-1]
+
     def next_batch_id(self) -> int:
         """The number after that of the last batch merged; 0 for an empty table."""
-        names = child_names(self.spark, self.path)
+        names = self._names()
         return int(names[-1].partition("-")[0]) + 1 if names else 0
 
     def parts(self) -> list[str]:
         """The folders in use, oldest first. The others have been folded into these."""
         in_use: list[str] = []
-        for name in child_names(self.spark, self.path):
+        for name in self._names():
             in_use[int(name.split("-")[1]) :] = [f"{self.path}/{name}"]
         return in_use
 
-    def merge(
-        self, rows: DataFrame, batch_id: int | None = None, may_repeat_keys: bool = False
-    ) -> None:
-        """Merge a batch, by default of one row per key. A `batch_id` seen before is skipped."""
+    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Merge a batch of one row per key. A `batch_id` seen before is skipped."""
         expected = self.next_batch_id()
         number = expected if batch_id is None else batch_id
         if number < expected:
@@ -60,8 +74,9 @@ class MergeTable:
         n_kept = self._count_to_keep(parts)
         if folded := parts[n_kept:]:
             rows = self.combine(self.spark.read.parquet(*folded).unionByName(rows))
-        kind = "raw" if may_repeat_keys and not folded else "combined"
-        write_new(rows, f"{self.path}/{number:012d}-{n_kept}-{kind}")
+        if not storage.exists(self.spark, f"{self.path}/{LAYOUT}"):
+            storage.write_json(self.spark, self.layout, f"{self.path}/{LAYOUT}")
+        storage.write_new(rows, f"{self.path}/{number:012d}-{n_kept}")
 
     def read(self, if_empty: StructType | str | None = None) -> DataFrame:
         """The table as it is now, one row per key. Later merges do not affect the result.
@@ -74,13 +89,13 @@ class MergeTable:
         if not parts:
             return self.spark.createDataFrame([], if_empty)
         stored = self.spark.read.parquet(*parts)
-        return stored if parts[-1].endswith("-0-combined") else self.combine(stored)
+        return stored if len(parts) == 1 else self.combine(stored)
 
     def _count_to_keep(self, parts: Sequence[str]) -> int:
         """A part is rewritten only once all newer ones together outweigh it, so rarely if large."""
         if len(parts) < self.max_parts:
             return len(parts)
-        sizes = [size_in_bytes(self.spark, part) for part in parts]
+        sizes = [storage.size_in_bytes(self.spark, part) for part in parts]
         outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
         return next(outweighed, len(parts) - 1)
 
@@ -91,8 +106,9 @@ class UpsertTable:
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], max_parts: int = MAX_PARTS
     ):
+        layout = {"kind": "upserts", "keys": list(keys)}
         self._table = MergeTable(
-            spark, path, lambda rows: latest_per_key(rows, keys, ["_batch"]), max_parts
+            spark, path, lambda rows: latest_per_key(rows, keys, ["_batch"]), layout, max_parts
         )
 
     def upsert(self, rows: DataFrame, delete: str = "false") -> None:
@@ -101,11 +117,15 @@ class UpsertTable:
         marks = {"_batch": batch, "_deleted": F.expr(f"({delete}) IS TRUE")}
         self._table.merge(rows.withColumns(marks))
 
-    def is_empty(self) -> bool:
-        """Whether no batch has been applied yet."""
-        return self._table.next_batch_id() == 0
-
     def read(self, if_empty: StructType | str | None = None) -> DataFrame:
         """The table as it is now; see `MergeTable.read`."""
-        rows = self._table.read(if_empty)
-        return rows if self.is_empty() else rows.where("NOT _deleted").drop("_batch", "_deleted")
+        return visible(self._table.read(if_empty))
+
+
+def totals_table(spark: SparkSession, path: str, keys: Sequence[str]) -> MergeTable:
+    """A table of counts and sums per key, to which each batch adds its own."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return aggregate(rows, keys, **{name: f"sum({name})" for name in rows.drop(*keys).columns})
+
+    return MergeTable(spark, path, add_up, {"kind": "totals", "keys": list(keys)})

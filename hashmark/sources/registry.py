@@ -2,7 +2,7 @@
 
 A registry folder holds the tables registered_models and model_trees, or one subfolder with both
 tables per version, or both. New versions get a subfolder, which appears whole or not at all. There
-the known teams are a third table, model_teams, since their number grows with the data.
+the known teams are listed with the model, and also kept as the table model_teams to join with.
 """
 
 from collections.abc import Iterable, Sequence
@@ -19,12 +19,14 @@ from hashmark.ml.model import PointsModel
 from hashmark.ml.trees import LEAF, NODE, Ensemble
 from hashmark.operators.encoding import Teams
 from hashmark.schemas import TABLES
-from hashmark.sources.storage import atomic_folder, child_names, exists, load_table, table_path
-from hashmark.workspace import collect_bounded, concurrently, map_concurrently, small_frame
+from hashmark.sources import storage
+from hashmark.sources.storage import load_table, table_path
+from hashmark.workspace import collect_bounded, map_concurrently, small_frame
 
 # Trees are sent to every task that scores with them, so their size is checked first.
 MAX_VERSIONS = 1_000
 MAX_NODES = 5_000_000
+MAX_TEAMS = 5_000_000
 
 
 class ModelRegistry:
@@ -36,8 +38,9 @@ class ModelRegistry:
 
     def expected_features(self) -> dict[str, list[str] | None]:
         """Every version with its input names in order, or None where they were not recorded."""
-        headers = (row for folder in self._folders() for row in self._headers(folder, None))
-        return {row.model_version: row.features for row in headers}
+        headers = self._table(self._folders(), "registered_models", None)
+        listed = headers.select("model_version", "features")
+        return dict(collect_bounded(listed, MAX_VERSIONS, "model versions"))
 
     def versions(self) -> list[str]:
         """All versions in code point order."""
@@ -52,18 +55,19 @@ class ModelRegistry:
 
     def load_all(self, only: Sequence[str] | None = None) -> dict[str, PointsModel]:
         """All models, or those of them that `only` names, by version."""
-        models = {}
-        for folder in self._folders(only):
+        folders, models = self._folders(only), {}
+        self._check_size(folders, only)
+        for folder in folders:
             models.update(self._load_from(folder, only))
         return dict(sorted(models.items()))
 
     def register(self, model: PointsModel, also_taken: Iterable[str] = ()) -> str:
         """Store a model under the number after all those here or `also_taken`, and return it."""
-        taken = [*self.versions(), *also_taken]
+        taken = [*self.versions(), *storage.child_names(self.spark, self.folder), *also_taken]
         numbers = [int(name) for name in taken if name.isascii() and name.isdigit()]
         version = str(max(numbers, default=0) + 1)
         tables = self._as_tables(model, version)
-        with atomic_folder(self.spark, f"{self.folder}/{version}") as hidden:
+        with storage.atomic_folder(self.spark, f"{self.folder}/{version}") as hidden:
             map_concurrently(
                 self.spark,
                 lambda name: tables[name].write.parquet(table_path(hidden, name)),
@@ -72,29 +76,30 @@ class ModelRegistry:
         return version
 
     def _folders(self, only: Sequence[str] | None = None) -> list[str]:
-        names = child_names(self.spark, self.folder)
+        names = storage.child_names(self.spark, self.folder)
         numbered = [name for name in names if name.isdigit() and (only is None or name in only)]
+        own = (f"{self.folder}/{name}" for name in numbered)
         shared = [self.folder] if "registered_models.parquet" in names else []
-        return shared + [f"{self.folder}/{name}" for name in numbered]
+        return shared + [folder for folder in own if storage.is_finished(self.spark, folder)]
 
-    def _table(self, folder: str, name: str, only: Sequence[str] | None) -> DataFrame:
-        rows = load_table(self.spark, folder, name)
+    def _table(self, folders: Sequence[str], name: str, only: Sequence[str] | None) -> DataFrame:
+        paths = (table_path(folder, name) for folder in folders)
+        rows = self.spark.read.schema(TABLES[name]).parquet(*paths)
         return rows if only is None else rows.where(F.col("model_version").isin(list(only)))
 
-    def _headers(self, folder: str, only: Sequence[str] | None) -> list[Row]:
-        rows = self._table(folder, "registered_models", only)
-        return collect_bounded(rows, MAX_VERSIONS, "model versions")
+    def _check_size(self, folders: Sequence[str], only: Sequence[str] | None) -> None:
+        """Fail unless the chosen models of all folders together are within the bounds."""
+        bounds = {"versions": MAX_VERSIONS, "teams": MAX_TEAMS, "nodes": MAX_NODES}
+        headers = self._table(folders, "registered_models", only).selectExpr("1", "size(teams)", "0")
+        trees = self._table(folders, "model_trees", only).selectExpr("0", "0", "size(nodes)")
+        totals = headers.union(trees).toDF(*bounds).groupBy().sum().first()
+        for (what, bound), total in zip(bounds.items(), totals):
+            if (total or 0) > bound:
+                raise TooLargeError(f"The models have {total} {what}; load {bound} at most.")
 
     def _load_from(self, folder: str, only: Sequence[str] | None) -> dict[str, PointsModel]:
-        stored = self._table(folder, "model_trees", only)
-        headers, (n_nodes,) = concurrently(
-            self.spark,
-            lambda: self._headers(folder, only),
-            stored.selectExpr("coalesce(sum(size(nodes)), 0)").first,
-        )
-        if n_nodes > MAX_NODES:
-            raise TooLargeError(f"The models have {n_nodes} nodes; load fewer than {MAX_NODES}.")
-        trees = stored.toArrow().sort_by("tree_no")
+        headers = self._table([folder], "registered_models", only).collect()
+        trees = self._table([folder], "model_trees", only).toArrow().sort_by("tree_no")
         models = {}
         for header in headers:
             own = trees.filter(pc.equal(trees["model_version"], header.model_version))
@@ -102,19 +107,20 @@ class ModelRegistry:
                 _ensemble_from_arrow(header.base_score, own["nodes"].combine_chunks()),
                 {bound.feature: (bound.low, bound.high) for bound in header.bounds},
                 self._teams(folder, header),
+                header.features,
             )
         return models
 
     def _teams(self, folder: str, header: Row) -> Teams:
-        if exists(self.spark, table_path(folder, "model_teams")):
+        if storage.exists(self.spark, table_path(folder, "model_teams")):
             return load_table(self.spark, folder, "model_teams")
         return header.teams
 
     def _as_tables(self, model: PointsModel, version: str) -> dict[str, DataFrame]:
         ensemble, has_lookup = model.ensemble, isinstance(model.teams, DataFrame)
         bounds = [(name, *limits) for name, limits in model.bounds.items()]
-        listed = [] if has_lookup else list(model.teams)
-        header = (version, ensemble.base_score, list(ensemble.inputs), bounds, listed)
+        features = list(model.features or ensemble.inputs)
+        header = (version, ensemble.base_score, features, bounds, _team_list(model.teams))
         numbers = range(1, len(ensemble.trees) + 1)
         schema = StructType.fromDDL(TABLES["model_trees"])
         trees = pa.table(
@@ -128,6 +134,13 @@ class ModelRegistry:
         }
 
 
+def _team_list(teams: Teams) -> list[str]:
+    if not isinstance(teams, DataFrame):
+        return list(teams)
+    numbered = collect_bounded(teams.select("posteam_id", "posteam"), MAX_TEAMS, "teams")
+    return [team for _, team in sorted(numbered)]
+
+
 def _ensemble_from_arrow(base_score: float, trees: pa.ListArray) -> Ensemble:
     """An ensemble whose inputs are the features that its trees split on."""
     stored = trees.flatten()

@@ -9,7 +9,7 @@ from hashmark.sources import storage
 
 
 class SeasonStore:
-    """Rows with a `season_year`, each season being a dataset with versions of its own."""
+    """Rows with a `season_year`, as plain Parquet in one folder `season=<year>` each."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -25,15 +25,15 @@ class SeasonStore:
             labelled.write.parquet(hidden, partitionBy="season")
             written = storage.child_names(self.spark, hidden)
             for name in written:
-                target = storage.next_version(self.spark, f"{self.path}/{name}")
-                storage.move_into_place(self.spark, f"{hidden}/{name}", target)
+                storage.install(self.spark, f"{hidden}/{name}", f"{self.path}/{name}", replace=True)
         for name in {f"season={season}" for season in seasons}.difference(written):
             storage.publish(rows.limit(0), f"{self.path}/{name}")
 
     def read(self) -> DataFrame:
-        """The latest version of every season."""
-        seasons = (f"{self.path}/{name}" for name in storage.child_names(self.spark, self.path))
-        latest = [path for season in seasons for path in storage.versions(self.spark, season)[-1:]]
-        if not latest:
+        """Every season; one whose replacement was stopped half way still has its earlier rows."""
+        folders = (self.path, f"{self.path}/{storage.REPLACED}")
+        names = {name for folder in folders for name in storage.child_names(self.spark, folder)}
+        found = [storage.last_finished(self.spark, f"{self.path}/{name}") for name in sorted(names)]
+        if not any(found):
             raise FileNotFoundError(f"No season has been stored in {self.path}.")
-        return self.spark.read.parquet(*latest)
+        return self.spark.read.parquet(*filter(None, found))

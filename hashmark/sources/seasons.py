@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from hashmark.errors import SchemaError
 from hashmark.operators.frames import require_columns, require_types
 from hashmark.schemas import DECLARED_PLAY_COLUMNS
-from hashmark.sources.storage import matching_paths, read_dataset
+from hashmark.sources.datasets import read_dataset
+from hashmark.sources.storage import matching_paths, require_finished
 from hashmark.workspace import collect_bounded, map_concurrently
 
 YEAR_PLACEHOLDER = "{year}"
 MAX_SEASONS = 10_000
+# The name of a season in a raw store.
+STORED_SEASON = f"play_by_play_{YEAR_PLACEHOLDER}"
 
 
 def season_path(template: str, year: int) -> str:
@@ -51,11 +54,17 @@ def find_seasons(spark: SparkSession, template: str) -> list[int]:
 def read_season_files(
     spark: SparkSession, template: str, seasons: Sequence[int] | None = None
 ) -> dict[int, DataFrame]:
-    """Each season's file with the schema it was stored with; by default all that there are."""
+    """Each season's file with the schema it was stored with; by default all that there are.
+
+    A season of a raw store is refused unless it is finished.
+    """
     years = find_seasons(spark, template) if seasons is None else sorted(set(seasons))
     if not years:
         raise FileNotFoundError(f"There is no season to read from {template}.")
     paths = [season_path(template, year) for year in years]
+    if template.rstrip("/").endswith(STORED_SEASON):
+        for path in paths:
+            require_finished(spark, path)
     return dict(zip(years, map_concurrently(spark, lambda path: read_dataset(spark, path), paths)))
 
 

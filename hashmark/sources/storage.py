@@ -1,24 +1,24 @@
-"""Parquet datasets that readers see whole or not at all.
+"""Parquet datasets that are either finished or known not to be, on any Hadoop file system.
 
-Every write goes to a hidden folder and is then renamed into place, so paths may be on any Hadoop
-file system. Nothing that was stored is changed or removed: to replace a dataset is to add a newer
-version of it.
+Every write goes to a hidden folder, is renamed into place and is then marked by a `_SUCCESS` file.
+That file comes last because an object store renames file by file and can stop half way. Nothing
+stored is ever deleted: what is replaced moves to the folder `_replaced` beside it.
 """
 
 import json
-import re
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, closing, contextmanager
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.functions.quoting import identifier
 from hashmark.schemas import TABLES
 
-_VERSION_FOLDER = re.compile(r"v[0-9]{8}")
+STARTED, FINISHED, REPLACED = "_STARTED", "_SUCCESS", "_replaced"
+
+_PARQUET_END = b"PAR1"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -39,6 +39,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder with its last marker, or a Parquet file with its last bytes."""
+    files, location = _locate(spark, path)
+    if not files.isFile(location):
+        return files.exists(location.suffix(f"/{FINISHED}"))
+    with closing(files.open(location)) as stream:
+        stream.seek(max(size_in_bytes(spark, path) - len(_PARQUET_END), 0))
+        return stream.readAllBytes() == _PARQUET_END
+
+
+def require_finished(spark: SparkSession, path: str) -> None:
+    """Fail if what lies at `path` was left by a write that stopped."""
+    if exists(spark, path) and not is_finished(spark, path):
+        raise OSError(f"{path} is unfinished; run the job that writes it again.")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files in a folder."""
     files, location = _locate(spark, path)
@@ -60,6 +76,23 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def _parent(spark: SparkSession, path: str) -> str:
+    return _locate(spark, path)[1].getParent().toString() or "."
+
+
+def _history(spark: SparkSession, path: str) -> str:
+    return f"{_parent(spark, path)}/{REPLACED}/{_locate(spark, path)[1].getName()}"
+
+
+def last_finished(spark: SparkSession, path: str) -> str | None:
+    """`path` if it is finished, else the finished dataset that was there last, if any."""
+    if is_finished(spark, path):
+        return path
+    history = _history(spark, path)
+    earlier = (f"{history}/{name}" for name in reversed(child_names(spark, history)))
+    return next((folder for folder in earlier if is_finished(spark, folder)), None)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """A new folder in `parent`. What is still in it at the end is removed."""
@@ -76,8 +109,8 @@ def hidden_folder(spark: SparkSession, parent: str) -> AbstractContextManager[st
     return temporary_folder(spark, parent, "_writing")
 
 
-def move_into_place(spark: SparkSession, written: str, path: str) -> None:
-    """Give a finished file or folder its final name, unless another writer has taken that name."""
+def _move(spark: SparkSession, written: str, path: str) -> None:
+    """Give a file or folder a new name, unless another writer has taken that name."""
     files, source = _locate(spark, written)
     _, target = _locate(spark, path)
     if not files.exists(target.getParent()):
@@ -93,19 +126,36 @@ def move_into_place(spark: SparkSession, written: str, path: str) -> None:
         raise FileExistsError(f"{path} exists already.")
 
 
-@contextmanager
-def atomic_folder(spark: SparkSession, path: str) -> Iterator[str]:
-    """A folder to write into, which appears at `path` only if the block succeeds."""
+def install(spark: SparkSession, written: str, path: str, replace: bool = False) -> None:
+    """Make a folder that this job has just written the finished dataset at `path`."""
+    files, source = _locate(spark, written)
+    early, started = source.suffix(f"/{FINISHED}"), source.suffix(f"/{STARTED}")
+    if not (files.exists(early) and files.rename(early, started)):
+        files.create(started).close()
     _, target = _locate(spark, path)
-    with hidden_folder(spark, target.getParent().toString() or ".") as hidden:
+    if replace and files.exists(target):
+        _, kept = _locate(spark, f"{_history(spark, path)}/{time.time_ns()}")
+        if not (files.mkdirs(kept.getParent()) and files.rename(target, kept)):
+            raise OSError(f"Could not set {path} aside.")
+    _move(spark, written, path)
+    files.create(target.suffix(f"/{FINISHED}")).close()
+
+
+@contextmanager
+def atomic_folder(spark: SparkSession, path: str, replace: bool = False) -> Iterator[str]:
+    """A folder to write into, which appears at `path` only if the block succeeds.
+
+    It takes the place of an unfinished dataset, and with `replace` of a finished one too.
+    """
+    was_there = exists(spark, path)
+    with hidden_folder(spark, _parent(spark, path)) as hidden:
         yield hidden
-        move_into_place(spark, hidden, path)
+        install(spark, hidden, path, replace or (was_there and not is_finished(spark, path)))
 
 
-def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a dataset that must not exist yet, and return it as read back."""
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str], replace: bool) -> DataFrame:
     spark = rows.sparkSession
-    with atomic_folder(spark, path) as hidden:
+    with atomic_folder(spark, path, replace) as hidden:
         rows.write.partitionBy(*partition_by).parquet(hidden)
         if partition_by and not child_names(spark, hidden):
             # Without rows there is no partition, and so no file to keep the schema in.
@@ -113,59 +163,50 @@ def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return spark.read.schema(rows.schema).parquet(path).select(*map(identifier, rows.columns))
 
 
+def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a dataset where no finished one may be, and return it as read back."""
+    return _write(rows, path, partition_by, replace=False)
+
+
 def write_if_absent(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
-    """Write a dataset unless it exists, and tell whether it was written."""
-    if exists(rows.sparkSession, path):
+    """Write a dataset unless a finished one is there, and tell whether it was written."""
+    if is_finished(rows.sparkSession, path):
         return False
     write_new(rows, path, partition_by)
     return True
 
 
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Wholly replace the dataset at `path` by plain Parquet, and return it as read back.
+
+    The earlier rows stay until the new ones are complete, and the two are never mixed.
+    """
+    return _write(rows, path, partition_by, replace=True)
+
+
 def append_files(rows: DataFrame, folder: str) -> None:
     """Add rows to a dataset. Unlike Spark's append mode, this is safe beside other writers."""
     spark = rows.sparkSession
     with hidden_folder(spark, folder) as hidden:
         rows.write.parquet(hidden)
         for name in child_names(spark, hidden):
-            move_into_place(spark, f"{hidden}/{name}", f"{folder}/{name}")
+            _move(spark, f"{hidden}/{name}", f"{folder}/{name}")
 
 
 def write_json(spark: SparkSession, document: object, path: str) -> None:
-    """Write a small JSON file that must not exist yet."""
-    files, location = _locate(spark, path)
-    with closing(files.create(location, False)) as stream:
-        stream.write(json.dumps(document, indent=2, sort_keys=True).encode())
-
+    """Write a small JSON file that must not exist yet. It appears whole or not at all."""
+    with hidden_folder(spark, _parent(spark, path)) as draft:
+        files, location = _locate(spark, draft)
+        with closing(files.create(location, False)) as stream:
+            stream.write(json.dumps(document, indent=2, sort_keys=True).encode())
+        _move(spark, draft, path)
 
-def versions(spark: SparkSession, path: str) -> list[str]:
-    """Folders of the published versions of a dataset, oldest first. Only the last is read."""
-    names = child_names(spark, path)
-    return [f"{path}/{name}" for name in names if _VERSION_FOLDER.fullmatch(name)]
 
-
-def next_version(spark: SparkSession, path: str) -> str:
-    """The folder that the next version of a dataset goes to."""
-    earlier = versions(spark, path)
-    number = int(earlier[-1].rpartition("/v")[2]) + 1 if earlier else 1
-    return f"{path}/v{number:08d}"
-
-
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Wholly replace the dataset at `path`, and return it as read back.
-
-    Readers get the earlier rows until the new ones are complete, and then only the new ones.
-    """
-    return write_new(rows, next_version(rows.sparkSession, path), partition_by)
-
-
-def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file or folder, or the latest version of a published dataset."""
-    if not exists(spark, path):
-        raise FileNotFoundError(f"There is no dataset at {path}.")
-    try:
-        return spark.read.parquet(max(versions(spark, path), default=path))
-    except (PySparkException, Py4JJavaError) as error:
-        raise OSError(f"{path} is not readable as Parquet.") from error
+def read_json(spark: SparkSession, path: str) -> dict:
+    """Read a small JSON file."""
+    files, location = _locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
 
 
 def table_path(folder: str, name: str) -> str:

@@ -2,20 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.functions.stats import mae, rmse
+from hashmark.functions.games import WEEK_OF_GAME
 from hashmark.functions.times import utc_month_start
 from hashmark.operators.evaluation import POINTS_ERROR
 from hashmark.operators.forecasts import current_forecasts
 from hashmark.operators.frames import aggregate, derive
 from hashmark.operators.games import HAS_BOTH_SIDES, game_sides, with_target
 from hashmark.schemas import TARGET, TEAM_GAME_KEY
-from hashmark.sources.merge_table import MergeTable, UpsertTable
+from hashmark.sources.bucket_table import BucketTable
+from hashmark.sources.merge_table import UpsertTable
 from hashmark.sources.registry import ModelRegistry
 from hashmark.streaming.runner import CATCH_UP, Pace, read_arrivals, run_stream
-from hashmark.streaming.sinks import BatchFolder
-from hashmark.workspace import collect_bounded, concurrently
-
-MAX_MONTHS = 120_000
 
 _MONTHLY_SCHEMA = """forecaster string, month_start date, n_rows bigint, bias double, mae double,
     rmse double"""
@@ -60,26 +57,27 @@ def follow_forecast_errors(
     """Keep and return each forecaster's `monthly_errors` while forecasts and results arrive.
 
     A stream-to-stream join cannot take back a forecast that is issued again. So both sides are
-    stored, and each batch computes anew the months that it touches.
+    stored by the week of their game. A batch reads and rewrites only its own weeks and their sums
+    of errors, and the months are added up from those few sums.
     """
-    forecasts = MergeTable(spark, f"{output_folder}/current_forecasts", current_forecasts)
-    results = BatchFolder(spark, f"{output_folder}/results")
-    errors = UpsertTable(spark, f"{output_folder}/monthly_errors", ["forecaster", "month_start"])
-    keys = list(TEAM_GAME_KEY)
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        new_forecasts = batch.where("NOT is_result").select(forecast_stream.columns)
-        new_results = batch.where("is_result").select(result_stream.columns)
-        concurrently(
-            spark,
-            lambda: forecasts.merge(current_forecasts(new_forecasts), batch_id),
-            lambda: results.append(new_results, batch_id),
-        )
-        known = results.read(result_stream.schema)
-        touched = known.join(batch.select(keys).distinct(), keys, "left_semi")
-        months = collect_bounded(touched.select("month_start").distinct(), MAX_MONTHS, "months")
-        due = known.where(known.month_start.isin([month for (month,) in months]))
-        errors.upsert(_monthly_errors(forecasts.read().join(due, keys)), delete="n_rows = 0")
+    keys, month = list(TEAM_GAME_KEY), ["forecaster", "month_start"]
+    sums = UpsertTable(spark, f"{output_folder}/_weekly_sums", ["week", *month])
+    errors = UpsertTable(spark, f"{output_folder}/monthly_errors", month)
+
+    def revise(batch: DataFrame, _: int) -> None:
+        table = BucketTable.open(spark, f"{output_folder}/_arrivals", WEEK_OF_GAME)
+        weeks = table.buckets_of(batch)
+        known = batch.unionByName(table.read(weeks, batch.schema))
+        forecasts = current_forecasts(known.where("NOT is_result"))
+        results = known.where("is_result").dropDuplicates(keys)
+        table = table.replaced(weeks, forecasts.unionByName(results))
+        table.commit()
+
+        current = table.read(weeks)
+        results = current.where("is_result").select(result_stream.columns)
+        matches = current.where("NOT is_result").select(forecast_stream.columns).join(results, keys)
+        sums.upsert(_error_sums(derive(matches, week=table.bucket), ["week", *month]))
+        errors.upsert(_mean_errors(sums.read(), month), delete="n_rows = 0")
 
     forecast_stream = read_arrivals(spark, forecasts_path, "point_forecasts", pace)
     result_stream = with_target(read_arrivals(spark, feature_path, "team_games", pace)).selectExpr(
@@ -92,13 +90,24 @@ def follow_forecast_errors(
     return errors.read(_MONTHLY_SCHEMA)
 
 
-def _monthly_errors(matches: DataFrame) -> DataFrame:
-    """Errors per forecaster and month. One whose matches all lack a number has `n_rows` 0."""
+def _error_sums(matches: DataFrame, keys: list[str]) -> DataFrame:
     return aggregate(
         derive(matches, error=POINTS_ERROR),
-        ["forecaster", "month_start"],
-        n_rows="count(error)",
-        bias="avg(error)",
-        mae=mae("error"),
-        rmse=rmse("error"),
+        keys,
+        n="count(error)",
+        signed="sum(error)",
+        absolute="sum(abs(error))",
+        squared="sum(error * error)",
+    )
+
+
+def _mean_errors(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """Errors from their sums. A group whose matches all lack a number has `n_rows` 0."""
+    return aggregate(
+        sums,
+        keys,
+        n_rows="sum(n)",
+        bias="try_divide(sum(signed), sum(n))",
+        mae="try_divide(sum(absolute), sum(n))",
+        rmse="sqrt(try_divide(sum(squared), sum(n)))",
     )

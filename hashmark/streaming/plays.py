@@ -9,9 +9,9 @@ from hashmark.operators.frames import aggregate, derive
 from hashmark.operators.prefilter import reduce_repeats
 from hashmark.operators.rules import HAS_KEYS, VALUE_RULES
 from hashmark.schemas import PLAY_VERSION_KEY, TABLES, TEAM_GAME_KEY
-from hashmark.sources.merge_table import UpsertTable
+from hashmark.sources.merge_table import UpsertTable, totals_table
 from hashmark.streaming.runner import CATCH_UP, Pace, read_arrivals, run_stream
-from hashmark.streaming.sinks import BatchFolder, totals_table
+from hashmark.streaming.sinks import BatchFolder, first_sightings
 from hashmark.workspace import concurrently
 
 _DAILY_SCHEMA = "received_on date, n_dropped bigint, n_quarantined bigint, n_accepted bigint"
@@ -26,7 +26,7 @@ def land_plays(
 
     def land(batch: DataFrame, batch_id: int) -> None:
         delivered = reduce_repeats(batch, keys, lambda copies: copies.dropDuplicates(keys))
-        store.append(store.unseen(delivered, keys, batch_id), batch_id)
+        store.append(first_sightings(delivered, keys, f"{output_folder}/_seen", batch_id), batch_id)
 
     run_stream(read_arrivals(spark, plays_path, "plays", pace), land, output_folder, pace)
     return store.read(TABLES["plays"])
@@ -38,7 +38,7 @@ def screen_plays(
     """Route plays to `accepted` or, with reasons, to `quarantine`. Returns the `daily_counts`."""
     accepted = BatchFolder(spark, f"{output_folder}/accepted")
     quarantine = BatchFolder(spark, f"{output_folder}/quarantine")
-    daily = totals_table(spark, f"{output_folder}/daily_counts", "received_on")
+    daily = totals_table(spark, f"{output_folder}/daily_counts", ["received_on"])
 
     def count(batch: DataFrame) -> DataFrame:
         marks = {"has_keys": HAS_KEYS, "is_bad": rules.any_broken(VALUE_RULES)}

@@ -6,11 +6,12 @@ from hashmark.ml.serving import answer_requests
 from hashmark.operators.frames import derive
 from hashmark.operators.history import latest_features
 from hashmark.operators.requests import REQUEST_FIELDS, hourly_totals, parse_bodies
+from hashmark.sources.datasets import read_dataset
+from hashmark.sources.merge_table import totals_table
 from hashmark.sources.registry import ModelRegistry
-from hashmark.sources.storage import read_dataset
 from hashmark.streaming.runner import CATCH_UP, Pace, read_arrivals, run_stream
-from hashmark.streaming.sinks import BatchFolder, totals_table
-from hashmark.workspace import checkpoint, concurrently, stage
+from hashmark.streaming.sinks import BatchFolder, first_sightings
+from hashmark.workspace import concurrently, stage
 
 _RESPONSE_SCHEMA = """body_id bigint, received_at timestamp, predicted_spread double,
     model_version string, home_team string, away_team string, game_id string, location string,
@@ -41,16 +42,17 @@ def answer_bodies(
     )
 
     def respond(parsed: DataFrame, batch_id: int) -> None:
-        new = responses.unseen(parsed.where("verdict = 'ok'"), ["body_id"], batch_id)
-        answers = answer_requests(new, ["body_id", "received_at"], latest, model, model_version)
+        valid = parsed.where("verdict = 'ok'")
+        answers = answer_requests(valid, ["body_id", "received_at"], latest, model, model_version)
         responses.append(answers, batch_id)
 
     def reject(parsed: DataFrame, batch_id: int) -> None:
-        bad = parsed.where("verdict != 'ok'").drop(*REQUEST_FIELDS)
-        rejected.append(rejected.unseen(bad, ["body_id"], batch_id), batch_id)
+        rejected.append(parsed.where("verdict != 'ok'").drop(*REQUEST_FIELDS), batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = checkpoint(parse_bodies(batch.dropDuplicates(["body_id"])))
+        once = stage(batch.dropDuplicates(["body_id"]))
+        new = first_sightings(once, ["body_id"], f"{output_folder}/_seen", batch_id)
+        parsed = stage(parse_bodies(new))
         concurrently(spark, lambda: respond(parsed, batch_id), lambda: reject(parsed, batch_id))
 
     arrivals = read_arrivals(spark, bodies_path, "request_bodies", pace)
@@ -66,18 +68,13 @@ def count_requests(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep and return hourly counts of requests, rejects and unknown teams; copies count once."""
-    counted = BatchFolder(spark, f"{output_folder}/counted_requests")
-    hours = totals_table(spark, f"{output_folder}/hourly_totals", "hour_start")
+    hours = totals_table(spark, f"{output_folder}/hourly_totals", ["hour_start"])
     teams = stage(read_dataset(spark, feature_path).select("posteam").distinct())
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        once = batch.drop("game_id", "location").dropDuplicates(["request_id"])
-        new = checkpoint(counted.unseen(once, ["request_id"], batch_id))
-        concurrently(
-            spark,
-            lambda: counted.append(new.select("request_id", "received_at"), batch_id),
-            lambda: hours.merge(hourly_totals(new, teams), batch_id),
-        )
+        once = stage(batch.drop("game_id", "location").dropDuplicates(["request_id"]))
+        new = first_sightings(once, ["request_id"], f"{output_folder}/_seen", batch_id)
+        hours.merge(hourly_totals(new, teams), batch_id)
 
     arrivals = read_arrivals(spark, requests_path, "spread_requests", pace)
     run_stream(arrivals, count, output_folder, pace)

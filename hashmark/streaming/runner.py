@@ -7,12 +7,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.schemas import TABLES
-from hashmark.sources.storage import is_file
+from hashmark.operators.frames import require_columns
+from hashmark.schemas import DECLARED_FEATURE_COLUMNS, DECLARED_PLAY_COLUMNS, TABLES
+from hashmark.sources.datasets import is_changing, read_dataset
+from hashmark.sources.storage import child_names, is_file
+from hashmark.workspace import temporary_workspace
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_DECLARED = {"plays": DECLARED_PLAY_COLUMNS, "team_games": DECLARED_FEATURE_COLUMNS}
+
 # Starting a stream changes session settings for a moment, so streams start one at a time.
 _STARTING = threading.Lock()
 
@@ -35,7 +40,18 @@ CATCH_UP = Pace()
 
 
 def read_arrivals(spark: SparkSession, path: str, table: str, pace: Pace) -> DataFrame:
-    """The rows arriving at `path`, with the declared schema of one of the standard tables."""
+    """The rows arriving at `path`, with the declared schema of one of the standard tables.
+
+    Fails on what a stream would silently take for no rows or for nulls: a table whose rows change
+    in place, a folder that is no Parquet dataset, or files without the declared columns.
+    """
+    if is_changing(spark, path):
+        raise ValueError(
+            f"A stream needs arriving files, but the rows of {path} change in place. "
+            "Give it to a batch job, such as score-season or refresh-spreads."
+        )
+    if is_file(spark, path) or child_names(spark, path):
+        require_columns(read_dataset(spark, path), _DECLARED.get(table, ()))
     reader = spark.readStream.schema(TABLES[table])
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
@@ -68,9 +84,15 @@ def run_stream(
 ) -> None:
     """Hand each batch of new or changed rows to `store_batch` until the stream ends.
 
-    After a stop the last batch is handed over again, so `store_batch` must be repeatable.
+    After a stop the last batch is handed over again, so `store_batch` must be repeatable. What it
+    stages is removed after each batch.
     """
-    writer = rows.writeStream.outputMode("update").foreachBatch(store_batch)
+
+    def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_workspace(rows.sparkSession):
+            store_batch(batch, batch_id)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(store_and_tidy)
     if pace.every_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

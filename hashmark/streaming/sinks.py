@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hashmark.operators.frames import aggregate
 from hashmark.sources import storage
-from hashmark.sources.merge_table import MergeTable
+from hashmark.sources.bucket_table import BucketTable
+
+_WEEK_RECEIVED = f"unix_seconds(received_at) div {7 * 86_400}"
 
 
 class BatchFolder:
@@ -22,7 +23,7 @@ class BatchFolder:
         self.partition_by = partition_by
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, or those parts of it that an earlier attempt did not get to."""
+        """Store a batch, or those parts of it that an earlier attempt did not finish."""
         if self.partition_by is None:
             storage.write_if_absent(rows, f"{self.path}/batch={batch_id}")
             return
@@ -30,27 +31,8 @@ class BatchFolder:
             rows.write.parquet(hidden, partitionBy=self.partition_by)
             for name in storage.child_names(self.spark, hidden):
                 target = f"{self.path}/{name}/batch={batch_id}"
-                if not storage.exists(self.spark, target):
-                    storage.move_into_place(self.spark, f"{hidden}/{name}", target)
-
-    def unseen(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-        """Those of `rows` whose keys no earlier batch has stored.
-
-        The dataset itself is the memory, so nothing piles up in a state store. A copy has the
-        `received_at` of its original, so only row groups in the batch's time span are searched.
-        """
-        if not storage.child_names(self.spark, self.path):
-            return rows
-        first, last = rows.selectExpr(
-            "min(unix_micros(received_at))", "max(unix_micros(received_at))"
-        ).first()
-        if first is None:
-            return rows
-        schema = rows.select(*dict.fromkeys([*keys, "received_at"])).schema.add("batch", "long")
-        stored = rows.sparkSession.read.schema(schema).parquet(self.path)
-        in_span = f"received_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-        earlier = stored.where(f"batch < {batch_id} AND {in_span}")
-        return rows.join(earlier, list(keys), "left_anti")
+                if not storage.is_finished(self.spark, target):
+                    storage.install(self.spark, f"{hidden}/{name}", target, replace=True)
 
     def read(self, schema: StructType | str) -> DataFrame:
         """All stored rows, of which there may be none yet."""
@@ -59,10 +41,17 @@ class BatchFolder:
         return self.spark.read.schema(schema).parquet(self.path).drop("batch")
 
 
-def totals_table(spark: SparkSession, path: str, key: str) -> MergeTable:
-    """A table of counts and sums per key, to which each batch adds its own."""
+def first_sightings(rows: DataFrame, keys: Sequence[str], path: str, batch_id: int) -> DataFrame:
+    """Those of a batch's distinct `rows` whose keys no earlier batch had; `path` is the memory.
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return aggregate(rows, [key], **{name: f"sum({name})" for name in rows.drop(key).columns})
-
-    return MergeTable(spark, path, add_up)
+    A copy has the `received_at` of its original. So keys are kept by that week, and a batch reads
+    only the weeks of its own rows, each a few files, however long the stream has run.
+    """
+    seen = BucketTable.open(rows.sparkSession, path, _WEEK_RECEIVED)
+    entry = [*dict.fromkeys([*keys, "received_at"]), f"{batch_id}L AS batch"]
+    if seen.version:
+        earlier = seen.read(seen.buckets_of(rows)).where(f"batch < {batch_id}")
+        rows = rows.join(earlier, list(keys), "left_anti")
+    if seen.notes.get("batch_id", -1) < batch_id:
+        seen.appended(rows.selectExpr(*entry)).commit(batch_id=batch_id)
+    return rows

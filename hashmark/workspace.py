@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
 
@@ -26,6 +27,8 @@ MAX_CONCURRENT_JOBS = 8
 
 Stage = Callable[[DataFrame], DataFrame]
 
+_WORKSPACE: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the cluster names it in its settings."""
@@ -45,9 +48,24 @@ def _single_machine_folder(context: SparkContext) -> str:
     return folder
 
 
+def _workspace(spark: SparkSession) -> str:
+    return _WORKSPACE.get() or shared_folder(spark).rstrip("/")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{_workspace(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block all that was staged or put at a scratch path within it."""
+    with temporary_folder(spark, _workspace(spark), "workspace") as folder:
+        token = _WORKSPACE.set(folder)
+        try:
+            yield
+        finally:
+            _WORKSPACE.reset(token)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -73,7 +91,7 @@ def stage(rows: DataFrame) -> DataFrame:
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Stage]:
     """A function like `stage` whose tables are removed at the end of the block."""
-    with temporary_folder(spark, shared_folder(spark).rstrip("/"), "temporary") as folder:
+    with temporary_folder(spark, _workspace(spark), "temporary") as folder:
         yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
@@ -101,10 +119,15 @@ def literal_frame(spark: SparkSession, records: Iterable[tuple], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(constant))
 
 
+def for_thread(spark: SparkSession, step: Callable[[], Any]) -> Callable[[], Any]:
+    """`step`, made to run in another thread with this thread's job properties and workspace."""
+    return partial(copy_context().run, inheritable_thread_target(spark)(step))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(for_thread(spark, step)) for step in steps]
         return [step.result() for step in running]
 
 

@@ -4,9 +4,10 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.session import get_spark
+from hashmark.sources.bucket_table import BucketTable
 from tests.awkward_tables import awkward_tables, write_tables
 
 
@@ -27,19 +28,49 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def never_broadcasting(spark: SparkSession) -> SparkSession:
+    """A session in which joins take the path of tables too large to broadcast, without help."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    return session
+
+
+def supplied(scale: str) -> str:
+    """The supplied tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest of the supplied sets of tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Supplied tables with enough games to train on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small tables that are dense with odd values, ties, copies and hot keys."""
     return write_tables(awkward_tables(), tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def files_read(monkeypatch: pytest.MonkeyPatch) -> set[str]:
+    """The files of bucketed tables that have been opened during the test."""
+    files, read = set(), BucketTable.read
+
+    def watched(table: BucketTable, *arguments: object) -> DataFrame:
+        rows = read(table, *arguments)
+        files.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(BucketTable, "read", watched)
+    return files

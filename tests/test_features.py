@@ -94,6 +94,6 @@ def test_a_season_weighs_plays_not_games(spark):
         pytest.param(duplicate_rows, DUPLICATE_ROWS, id="duplicates"),
     ],
 )
-def test_results_hold_with_too_many_keys_to_broadcast(spark, awkward_dir, monkeypatch, query, sql):
-    monkeypatch.setattr(prefilter, "MAX_BROADCAST_KEYS", 0)
+def test_results_hold_with_more_keys_than_sieve_bits(spark, awkward_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(prefilter, "SIEVE_BITS", 100)
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)

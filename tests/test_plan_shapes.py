@@ -69,11 +69,12 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, plan_of):
         assert re.search(r"WindowGroupLimit.*Partial", plan)
 
 
-def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, plan_of):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1b")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10kb")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10kb")
-    rows = session.range(50_000).selectExpr("string(if(id % 20 = 0, id, 0)) AS posteam", "id")
-    teams = stage(rows.groupBy("posteam").count().withColumnRenamed("count", "posteam_id"))
-    assert "skew=true" in plan_of(with_team_id(rows, teams))
+def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(never_broadcasting):
+    games = never_broadcasting.range(30_000)
+    rows = games.selectExpr("string(if(id % 20 = 0, id, 0)) AS posteam", "id AS game_id")
+    teams = stage(games.where("id < 99").selectExpr("string(id) AS posteam", "id AS posteam_id"))
+    joined = with_team_id(rows, teams).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    team = joined.posteam.astype(int)
+    assert sorted(joined.game_id) == list(range(30_000))
+    assert (joined.posteam_id == team.where(team < 99, -1)).all()
+    assert joined.task[team == 0].nunique() > 1

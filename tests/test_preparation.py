@@ -5,12 +5,13 @@ import math
 import pytest
 
 from hashmark.errors import EmptySplitError, SchemaError
-from hashmark.jobs.preparation import encode_features, prepare_matrix
+from hashmark.jobs.preparation import align_inputs, encode_features, prepare_matrix
 from hashmark.ml.preparation import Clipping, Preparation
 from hashmark.operators import splits, winsor
-from hashmark.operators.alignment import align_features, with_outside_predictions
+from hashmark.operators.alignment import align_features, alignment_report, with_outside_predictions
 from hashmark.operators.games import with_target
-from hashmark.sources.storage import load_table, read_dataset, table_path
+from hashmark.sources.datasets import read_dataset
+from hashmark.sources.storage import load_table, table_path
 
 
 @pytest.fixture
@@ -93,12 +94,12 @@ def test_what_was_fitted_is_stored(spark, small_dir, tmp_path):
     assert sorted(read_dataset(spark, f"{tmp_path}/teams").collect()) == list(zip(teams, range(99)))
 
 
-def test_alignment_reports_added_and_dropped_columns(games, caplog):
-    with caplog.at_level("INFO", "hashmark"):
-        aligned = align_features(games, ["game_id"], {"7": ["luck", "pace"]})
-    assert aligned.collect()[-1] == ("7", "g3", [0, 0], 1, 1)
-    assert "added ['luck']" in caplog.text
-    assert "'note'" in caplog.text
+def test_alignment_reports_added_and_dropped_columns(games):
+    expected = {"7": ["luck", "pace"]}
+    assert align_features(games, ["game_id"], expected).collect()[-1] == ("7", "g3", [0, 0], 1, 1)
+    (report,) = alignment_report(games, expected).collect()
+    assert report.added == ["luck"]
+    assert "note" in report.dropped
 
 
 def test_an_outside_model_gets_aligned_inputs(games):
@@ -106,3 +107,19 @@ def test_an_outside_model_gets_aligned_inputs(games):
         games, lambda frame: frame.pace + frame.luck, ["luck", "pace"]
     )
     assert [row.predicted_points for row in scored.collect()] == [1, 2, 100, 50, 0]
+
+
+def test_the_columns_left_out_of_the_matrix_are_stored(spark, small_dir, tmp_path):
+    prepare_matrix(spark, table_path(small_dir, "team_games"), str(tmp_path))
+    assert sorted(read_dataset(spark, f"{tmp_path}/preparation").first().dropped) == [
+        "game_id", "home_away_flag", "points_scored", "posteam", "roof_type", "stored_at", "surface"
+    ]
+
+
+def test_the_columns_that_aligning_adds_and_drops_are_stored(spark, awkward_dir, tmp_path):
+    source, report = f"{tmp_path}/features", f"{tmp_path}/report"
+    spark.sql("SELECT 'g' AS game_id, 'OWL' AS posteam, 3 AS wind, 9 AS temp").write.parquet(source)
+    align_inputs(spark, source, awkward_dir, report)
+    differences = {version: rest for version, *rest in read_dataset(spark, report).collect()}
+    assert differences["1"] == [["is_home", "avg_epa", "Temp", "posteam"], ["game_id", "posteam", "temp"]]
+    assert differences["2"] == [[], ["game_id", "posteam"]]

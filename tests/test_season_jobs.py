@@ -8,15 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from hashmark.errors import QualityError, SchemaError
-from hashmark.jobs import incremental, ingest
+from hashmark.jobs import ingest
 from hashmark.jobs.features import build_clean_features, build_features, gate_seasons
 from hashmark.jobs.quality import quarantine_plays, validate_plays
 from hashmark.jobs.scoring import plays_to_spreads
-from hashmark.operators.corrections import current_plays
-from hashmark.operators.features import team_game_features
 from hashmark.schemas import DECLARED_PLAY_COLUMNS
+from hashmark.sources.datasets import read_dataset
 from hashmark.sources.seasons import read_seasons, season_path
-from hashmark.sources.storage import child_names, load_table, read_dataset, table_path
+from hashmark.sources.storage import child_names, load_table, table_path
 from tests.awkward_tables import as_arrow, play
 from tests.comparison import assert_same_rows
 
@@ -173,6 +172,7 @@ def test_accepted_quarantined_and_dropped_rows_make_up_the_input(spark, awkward_
     dropped = plays.where("game_id IS NULL OR posteam IS NULL")
     parts = read_dataset(spark, f"{output}/accepted").union(quarantine).union(dropped)
     assert_same_rows(parts.collect(), plays.collect())
+    assert read_dataset(spark, f"{output}/dropped").collect() == [(dropped.count(),)]
 
 
 def test_a_nan_is_a_breach_even_where_file_statistics_hide_it(spark, deliver, output):
@@ -197,23 +197,52 @@ def test_spreads_go_on_from_stored_features(spark, small_dir, output):
     assert_same_rows(read_dataset(spark, f"{output}/predictions_2025").collect(), first)
 
 
-def test_batches_of_plays_merge_in_any_order_and_repeatedly(spark, awkward_dir, output):
-    source, middle = table_path(awkward_dir, "plays"), datetime(2023, 1, 1, tzinfo=UTC)
-    for since, until in [(middle, None), (None, middle), (middle, None)]:
-        incremental.merge_plays(spark, source, f"{output}/batched", since, until)
-    incremental.merge_plays(spark, source, f"{output}/whole")
-    batched, whole = (
-        incremental.play_table(spark, f"{output}/{name}") for name in ("batched", "whole")
+def test_a_store_of_the_declared_columns_alone_is_summarised(spark, deliver, output):
+    plays = [play(1), play(2, game_id="2024_02")]
+    template = deliver(2024, plays, lambda table: table.select(list(DECLARED_PLAY_COLUMNS)))
+    ingest.ingest_seasons(spark, [season_path(template, 2024)], output, [2024])
+    assert ingest.summarise_store(spark, output).first()[2:] == (2, 0, 2, None)
+
+
+def test_misfiled_and_keyless_rows_are_accounted_for(spark, deliver):
+    odd = [{"game_id": "2023_09"}, {"game_id": None}, {"game_id": "?"}, {"posteam": None}]
+    template = deliver(2024, [play(1), play(2), *(play(3, **changes) for changes in odd)])
+    assert_same_rows(
+        ingest.account_seasons(spark, template).collect(),
+        [(2024, 2024, 3, 0, 1, 2, 1), (2024, 2023, 1, 0, 0, 1, 1), (2024, None, 2, 1, 0, 0, 0)],
     )
-    assert_same_rows(batched.read().collect(), whole.read().collect())
-
-
-def test_a_repeated_refresh_equals_a_full_build(spark, awkward_dir, output):
-    source, since = table_path(awkward_dir, "plays"), datetime(2025, 11, 2, tzinfo=UTC)
-    incremental.start_features(spark, source, output, until=since)
-    touched = incremental.refresh_features(spark, source, output, since)
-    incremental.refresh_features(spark, source, output, since)
-    full = team_game_features(current_plays(read_dataset(spark, source)), "n_plays").collect()
-    assert_same_rows(incremental.feature_table(spark, output).read().collect(), full)
-    last_written = spark.read.parquet(f"{output}/{child_names(spark, output)[-1]}")
-    assert 0 < last_written.count() == touched.count() < len(full)
+
+
+def test_each_departure_from_the_declared_schema_is_named(spark, deliver):
+    declared = [name for name in DECLARED_PLAY_COLUMNS if name not in ("temp", "wind")]
+    deliver(2023, [play(1)], lambda table: table.select([*DECLARED_PLAY_COLUMNS, "play_id"]))
+    template = deliver(2024, [play(1)], lambda t: t.select(declared).append_column("temp", [[1.5]]))
+    assert sorted(ingest.check_schemas(spark, template).where("verdict != 'ok'").collect()) == [
+        (2023, "play_id", None, "bigint", "extra", 1, True),
+        (2024, "temp", "int", "double", "wrong_type", 1, False),
+        (2024, "wind", "int", None, "missing", None, False),
+    ]
+
+
+def test_a_repair_rewrites_unfinished_seasons_and_reports_outdated_ones(spark, deliver, output):
+    store, audit, years = f"{output}/store", f"{output}/audit", [2020, 2021, 2022]
+    ingest.ingest_seasons(spark, [season_path(deliver(2020, [play(1)]), 2020)], store, [2020])
+    wanted = [play(1), play(1), play(2, epa=math.nan), play(3, roof="dome")]
+    sources = [season_path(deliver(year, wanted), year) for year in years]
+    stopped = Path(store, "play_by_play_2021")
+    stopped.mkdir()
+    uploaded = [play(1), play(2, epa=math.nan), play(3, surface="dome")]
+    pq.write_table(as_arrow("plays", uploaded), stopped / "first.parquet")
+    (stopped / "second.parquet").write_bytes(b"made up to be unreadable")
+    with pytest.raises(OSError, match="2021 is unfinished"):
+        ingest.summarise_store(spark, store)
+
+    assert sorted(ingest.repair_store(spark, sources, store, audit, years).collect()) == [
+        (2020, "finished", 4, 1, 3, 0, 1),
+        (2021, "unfinished", 4, 3, 2, 1, 4),
+        (2022, "absent", 4, 0, 4, 0, 4),
+    ]
+    files = set(Path(store).rglob("*"))
+    again = sorted(ingest.repair_store(spark, sources, store, audit, years).collect())
+    assert [row[1:] for row in again[1:]] == [("finished", 4, 4, 0, 0, 4)] * 2
+    assert set(Path(store).rglob("*")) == files

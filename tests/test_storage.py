@@ -1,17 +1,27 @@
 """Datasets appear whole or not at all, and nothing stored is lost."""
 
 from contextlib import suppress
+from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from hashmark.errors import TooLargeError
 from hashmark.sources import storage
-from hashmark.sources.merge_table import MergeTable, UpsertTable
+from hashmark.sources.bucket_table import MAX_PARTS, BucketTable
+from hashmark.sources.datasets import read_dataset
+from hashmark.sources.merge_table import MergeTable, UpsertTable, totals_table
 from hashmark.sources.season_store import SeasonStore
-from hashmark.streaming.sinks import BatchFolder, totals_table
-from hashmark.workspace import collect_bounded, map_concurrently, shared_folder, stage
+from hashmark.streaming.sinks import BatchFolder
+from hashmark.workspace import (
+    collect_bounded,
+    map_concurrently,
+    shared_folder,
+    stage,
+    temporary_workspace,
+)
 
 STOP = "stopped on purpose"
 
@@ -38,23 +48,47 @@ def test_an_existing_dataset_is_kept(spark, path):
     assert ids(spark.read.parquet(path)) == [0, 1]
 
 
-def test_publishing_replaces_all_rows_and_keeps_the_earlier_version(spark, path):
-    earlier = storage.publish(spark.range(3), path)
-    storage.publish(spark.range(7, 8), path)
-    assert ids(storage.read_dataset(spark, path)) == [7]
-    assert ids(earlier) == [0, 1, 2]
+def test_every_reader_sees_only_the_rows_published_last(spark, path):
+    spark.range(3).write.parquet(path)
+    for start in (5, 7):
+        storage.publish(spark.range(start, start + 1), path)
+        assert ids(spark.read.parquet(path)) == pd.read_parquet(path).id.tolist() == [start]
+    kept = sorted(Path(path).parent.glob(f"{storage.REPLACED}/*/*"))
+    assert [ids(spark.read.parquet(str(folder))) for folder in kept] == [[0, 1, 2], [5]]
+
+
+def test_a_rename_that_stops_half_way_is_refused_and_redone(spark, path, monkeypatch):
+    def all_but_one_file(_, written, target):
+        Path(written).rename(target)
+        next(Path(target).glob("*.parquet")).unlink()
+        raise OSError(STOP)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match=STOP):
+        patched.setattr(storage, "_move", all_but_one_file)
+        storage.write_if_absent(spark.range(9), path)
+    with pytest.raises(OSError, match="unfinished"):
+        read_dataset(spark, path)
+    assert storage.write_if_absent(spark.range(9), path)
+    assert ids(read_dataset(spark, path)) == list(range(9))
+
+
+@pytest.mark.parametrize(("kept_bytes", "is_redone"), [(None, False), (50, True), (0, True)])
+def test_a_lone_file_is_redone_only_if_it_is_cut_off(spark, path, kept_bytes, is_redone):
+    Path(path).write_bytes(pd.DataFrame({"id": [4]}).to_parquet()[:kept_bytes])
+    assert storage.write_if_absent(spark.range(1), path) == is_redone
+    assert ids(read_dataset(spark, path)) == [0 if is_redone else 4]
 
 
 def test_a_stopped_write_leaves_the_earlier_version(spark, path):
     storage.publish(spark.range(2), path)
     with pytest.raises(Exception, match=STOP):
         storage.publish(stopping(spark.range(10)), path)
-    assert ids(storage.read_dataset(spark, path)) == [0, 1]
+    assert ids(read_dataset(spark, path)) == [0, 1]
 
 
 def test_an_empty_partitioned_dataset_can_be_read(spark, path):
     storage.publish(spark.range(0).withColumn("part", F.lit(1)), path, ["part"])
-    assert storage.read_dataset(spark, path).collect() == []
+    assert read_dataset(spark, path).collect() == []
 
 
 def test_concurrent_appends_lose_nothing(spark, path):
@@ -84,7 +118,7 @@ def test_upserts_and_deletes_survive_folding(spark, path):
 
 
 def test_small_batches_are_folded_without_rewriting_a_large_part(spark, path):
-    table = MergeTable(spark, path, lambda rows: rows.distinct(), max_parts=3)
+    table = MergeTable(spark, path, lambda rows: rows.distinct(), {}, max_parts=3)
     table.merge(spark.range(50_000))
     (large,) = table.parts()
     for batch in range(5):
@@ -95,7 +129,7 @@ def test_small_batches_are_folded_without_rewriting_a_large_part(spark, path):
 
 
 def test_a_stopped_merge_leaves_the_previous_state(spark, path):
-    table = totals_table(spark, path, "id")
+    table = totals_table(spark, path, ["id"])
     table.merge(spark.range(2).selectExpr("id", "1L AS n"), batch_id=0)
     batch = spark.range(10).selectExpr("id", "1L AS n")
     with pytest.raises(Exception, match=STOP):
@@ -103,7 +137,7 @@ def test_a_stopped_merge_leaves_the_previous_state(spark, path):
     assert dict(table.read().collect()) == {0: 1, 1: 1}
     table.merge(batch, batch_id=1)
     table.merge(batch, batch_id=1)
-    assert sum(row.n for row in table.read().collect()) == 12
+    assert sum(row.n for row in read_dataset(spark, path).collect()) == 12
 
 
 def test_one_season_is_replaced_and_the_others_stay(spark, path):
@@ -115,7 +149,37 @@ def test_one_season_is_replaced_and_the_others_stay(spark, path):
     assert ids(store.read()) == [0, 1, 2, 3, 4, 5]
     store.replace(newer, seasons=[2021, 2022])
     assert ids(store.read()) == [0, 3, 8, 9]
-    assert len(storage.versions(spark, f"{path}/season=2020")) == 1
+    assert ids(spark.read.parquet(path)) == [0, 3, 8, 9]
+    assert storage.child_names(spark, f"{path}/{storage.REPLACED}") == ["season=2021", "season=2022"]
+    Path(path, "season=2021", storage.FINISHED).unlink()
+    assert ids(store.read()) == [0, 1, 3, 4]
+
+
+def test_buckets_change_only_once_they_are_committed(spark, path):
+    BucketTable.open(spark, path, "id div 3").appended(spark.range(9)).commit(step="first")
+    table = BucketTable.open(spark, path)
+    changed = table.replaced(["0", "1"], spark.range(4, 5))
+    assert (ids(read_dataset(spark, path)), table.notes) == (list(range(9)), {"step": "first"})
+    changed.commit()
+    assert ids(read_dataset(spark, path)) == [4, 6, 7, 8]
+    assert changed.changed_since(table.version) == ["1"]
+    with pytest.raises(FileExistsError):
+        table.appended(spark.range(1)).commit()
+
+
+def test_a_bucket_that_is_appended_to_is_compacted(spark, path):
+    for number in range(MAX_PARTS + 2):
+        BucketTable.open(spark, path).appended(spark.range(number, number + 1)).commit()
+    assert ids(read_dataset(spark, path)) == list(range(MAX_PARTS + 2))
+    assert len(read_dataset(spark, path).inputFiles()) == 2
+
+
+def test_a_temporary_workspace_takes_only_its_own_tables_with_it(spark):
+    outer = stage(spark.range(1))
+    with temporary_workspace(spark):
+        inner = map_concurrently(spark, lambda n: stage(spark.range(n)).inputFiles()[0], [1, 2])
+    assert not any(storage.exists(spark, file) for file in inner)
+    assert ids(outer) == [0]
 
 
 def test_a_half_stored_batch_is_completed(spark, path):
