@@ -129,16 +129,16 @@ def _arguments(function: Callable, options: argparse.Namespace) -> dict[str, obj
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands; their help is the jobs' docstrings."""
-    parser = argparse.ArgumentParser(prog="hashmark", description="Football analytics on Spark.")
+def build_parser(jobs: Sequence[Callable], program: str) -> argparse.ArgumentParser:
+    """The parser with one command per job; their help is the jobs' docstrings."""
+    parser = argparse.ArgumentParser(prog=program)
     parser.add_argument("--master", help="Spark master; by default the one of spark-submit")
     parser.add_argument(
         "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
     )
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__.replace("_", "-"),
@@ -150,9 +150,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS, program: str = "hashmark"
+) -> None:
     """Run the job that the command line names and print the start of its result."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs, program).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hashmark").setLevel(logging.INFO)
     arguments = _arguments(options.job, options)

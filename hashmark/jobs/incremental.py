@@ -59,7 +59,9 @@ def merge_plays(
     table.replaced(buckets, merged).commit()
 
 
-def _rebuild(features: BucketTable, plays: BucketTable, fresh: list[str], touched: DataFrame) -> None:
+def _rebuild(
+    features: BucketTable, plays: BucketTable, fresh: list[str], touched: DataFrame
+) -> None:
     """Rebuild the `touched` team-games. Each row notes the `_play_buckets` that hold its plays."""
     keys, weeks = list(TEAM_GAME_KEY), features.buckets_of(touched)
     if features.version:

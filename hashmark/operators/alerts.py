@@ -33,8 +33,8 @@ STRONG_ASSOCIATION = 0.5
 def profile_alerts(rows: DataFrame, identifiers: Sequence[str] = ()) -> DataFrame:
     """One row per `alert` on a numeric or text column, with the `score` that raised it.
 
-    Associations name an `other_column`; they are 'spearman' or 'cramers_v' by their measure. A column
-    that names rows determines all others, so the `identifiers` get no such alerts.
+    Associations name an `other_column`; they are 'spearman' or 'cramers_v' by their measure. A
+    column that names rows determines all others, so the `identifiers` get no such alerts.
     """
     statistics, associations = _column_statistics(rows), column_associations(rows, identifiers)
     raised = ", ".join(

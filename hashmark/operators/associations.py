@@ -36,9 +36,12 @@ def column_associations(rows: DataFrame, identifiers: Sequence[str] = ()) -> Dat
     pairs = [(*pair, "spearman") for pair in combinations(numbers, 2)]
     pairs += [(*pair, "cramers_v") for pair in (*combinations(texts, 2), *product(texts, numbers))]
     by_rank, by_class = concurrently(
-        rows.sparkSession, lambda: _spearman(rows, numbers), lambda: _cramers_v(rows, texts, numbers)
+        rows.sparkSession,
+        lambda: _spearman(rows, numbers),
+        lambda: _cramers_v(rows, texts, numbers),
     )
-    listed = small_frame(rows.sparkSession, pairs, "column_a string, column_b string, method string")
+    schema = "column_a string, column_b string, method string"
+    listed = small_frame(rows.sparkSession, pairs, schema)
     return listed.join(by_rank.unionByName(by_class), _PAIR, "left")
 
 

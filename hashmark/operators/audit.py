@@ -106,7 +106,8 @@ def row_differences(wanted: DataFrame, found: DataFrame) -> DataFrame:
     """
     cells = ", ".join(f"{name} IS NULL, {name}" for name in map(identifier, wanted.columns))
     content = [f"xxhash64({half}, {cells}) AS half{half}" for half in (0, 1)]
-    both = wanted.selectExpr(*content, "true AS is_wanted").union(found.selectExpr(*content, "false"))
+    of_source = wanted.selectExpr(*content, "true AS is_wanted")
+    both = of_source.union(found.selectExpr(*content, "false"))
     counts = aggregate(
         both, ["half0", "half1"], wanted="count_if(is_wanted)", found="count_if(NOT is_wanted)"
     )

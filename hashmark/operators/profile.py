@@ -205,7 +205,8 @@ def joint_histograms(
     Rows are paired and counted within their task, so only cells are shuffled.
     """
     names, pair = sorted(columns), ["place_a", "place_b"]
-    values = f"cast(array({', '.join(finite(identifier(name)) for name in names)}) AS array<double>)"
+    listed = ", ".join(finite(identifier(name)) for name in names)
+    values = f"cast(array({listed}) AS array<double>)"
     points = (
         rows.selectExpr(f"{values} AS numbers")
         .selectExpr("numbers", "posexplode(numbers) AS (place_a, a)")

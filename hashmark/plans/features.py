@@ -83,7 +83,8 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     before = read_dataset(spark, table).select(*TEAM_GAME_KEY)
     touched = incremental.refresh_features(spark, plays, table, since=FIRST_LOAD_UNTIL)
     return _changes(before, read_dataset(spark, table), touched).select(
-        *TEAM_GAME_KEY, "change", "n_plays", "avg_epa", "total_epa", "success_rate", "turnover_count"
+        *(*TEAM_GAME_KEY, "change", "n_plays"),
+        *("avg_epa", "total_epa", "success_rate", "turnover_count"),
     )
 
 

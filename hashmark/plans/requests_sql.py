@@ -70,7 +70,8 @@ REQUEST_FEATURES_ASOF = f"""
         PARTITION BY request_id, side ORDER BY season_year DESC, game_id DESC) = 1"""
 
 _REPLAYED_SIDES = f"""(
-    SELECT *, team AS posteam, side AS home_away_flag, year({utc_day("received_at")}) AS season_year,
+    SELECT *, team AS posteam, side AS home_away_flag,
+        year({utc_day("received_at")}) AS season_year,
         70 AS temp, 5 AS wind, 'outdoors' AS roof_type, 'grass' AS surface
     FROM ({REQUEST_FEATURES_ASOF}) JOIN {_VALID_REQUESTS} USING (request_id))"""
 BACKTEST_REQUESTS = f"""

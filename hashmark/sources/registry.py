@@ -90,7 +90,8 @@ class ModelRegistry:
     def _check_size(self, folders: Sequence[str], only: Sequence[str] | None) -> None:
         """Fail unless the chosen models of all folders together are within the bounds."""
         bounds = {"versions": MAX_VERSIONS, "teams": MAX_TEAMS, "nodes": MAX_NODES}
-        headers = self._table(folders, "registered_models", only).selectExpr("1", "size(teams)", "0")
+        models = self._table(folders, "registered_models", only)
+        headers = models.selectExpr("1", "size(teams)", "0")
         trees = self._table(folders, "model_trees", only).selectExpr("0", "0", "size(nodes)")
         totals = headers.union(trees).toDF(*bounds).groupBy().sum().first()
         for (what, bound), total in zip(bounds.items(), totals):

@@ -54,7 +54,7 @@ def test_batches_of_plays_merge_in_any_order_and_repeatedly(spark, awkward_dir,
     assert_same_rows(batched.collect(), whole.collect())
 
 
-def test_a_merge_reads_and_rewrites_only_the_bucket_it_touches(spark, deliver, tmp_path, files_read):
+def test_a_merge_reads_and_rewrites_only_its_own_bucket(spark, deliver, tmp_path, files_read):
     table = f"{tmp_path}/plays"
     incremental.merge_plays(spark, deliver("all", ten_weeks()), table, ids_per_bucket=10)
     before = stored_files(table)

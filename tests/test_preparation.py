@@ -121,5 +121,7 @@ def test_the_columns_that_aligning_adds_and_drops_are_stored(spark, awkward_dir,
     spark.sql("SELECT 'g' AS game_id, 'OWL' AS posteam, 3 AS wind, 9 AS temp").write.parquet(source)
     align_inputs(spark, source, awkward_dir, report)
     differences = {version: rest for version, *rest in read_dataset(spark, report).collect()}
-    assert differences["1"] == [["is_home", "avg_epa", "Temp", "posteam"], ["game_id", "posteam", "temp"]]
+    assert differences["1"] == [
+        ["is_home", "avg_epa", "Temp", "posteam"], ["game_id", "posteam", "temp"]
+    ]
     assert differences["2"] == [[], ["game_id", "posteam"]]

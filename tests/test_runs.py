@@ -84,4 +84,5 @@ def test_the_earliest_best_trial_is_laid_over_the_defaults(spark, log_dir, logge
 def test_exporting_twice_does_not_double_the_rows(spark, log_dir, tmp_path):
     for _ in range(2):
         export_runs(spark, log_dir, f"{tmp_path}/runs")
-    assert pd.read_parquet(tmp_path / "runs").kind.value_counts().to_dict() == {"metric": 6, "param": 1}
+    kinds = pd.read_parquet(tmp_path / "runs").kind
+    assert kinds.value_counts().to_dict() == {"metric": 6, "param": 1}

@@ -150,7 +150,8 @@ def test_one_season_is_replaced_and_the_others_stay(spark, path):
     store.replace(newer, seasons=[2021, 2022])
     assert ids(store.read()) == [0, 3, 8, 9]
     assert ids(spark.read.parquet(path)) == [0, 3, 8, 9]
-    assert storage.child_names(spark, f"{path}/{storage.REPLACED}") == ["season=2021", "season=2022"]
+    replaced = storage.child_names(spark, f"{path}/{storage.REPLACED}")
+    assert replaced == ["season=2021", "season=2022"]
     Path(path, "season=2021", storage.FINISHED).unlink()
     assert ids(store.read()) == [0, 1, 3, 4]
 
