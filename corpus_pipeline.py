@@ -14,7 +14,8 @@ from hashmark.llm.packing import pack
 from hashmark.llm.quality_rules import drop_low_quality, fit_references
 from hashmark.llm.queries import PACKING_TOKENIZER, SOURCE_WEIGHTS, read_table, with_checksums
 from hashmark.llm.tokenizing import tokenizer_file
-from hashmark.workspace import stage, temporary_tables
+from hashmark.sources.storage import write_new
+from hashmark.workspace import scratch_path, temporary_tables, temporary_workspace
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +57,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, with each result written for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, result = read_table(spark, sf_dir, "documents"), scratch_path(spark, "packed")
     *earlier, last = (function for _, function in STAGES)
     with temporary_tables(spark) as keep:
         for function in earlier:
-            docs = keep(function(spark, docs, sf_dir))
-        return stage(last(spark, docs, sf_dir))
+            with temporary_workspace(spark):
+                docs = keep(function(spark, docs, sf_dir))
+        with temporary_workspace(spark):
+            return write_new(last(spark, docs, sf_dir), result)

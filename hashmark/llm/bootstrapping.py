@@ -70,7 +70,8 @@ def _graph(texts: DataFrame, mentions: DataFrame, trust: Trust, keep: Stage) ->
         counted = eligible.join(_phrase_counts(texts, eligible, keep), _PHRASE)
         eligible = keep(counted.where(f"n_mentions >= {trust.min_density} * n_occurrences"))
     kept = join_lookup(edges, eligible.select(*_PATTERN), _PATTERN, ["value"])
-    return keep(kept.selectExpr(f"concat_ws(' ', {', '.join(_PATTERN)}) AS pattern", "value", "is_seed"))
+    pattern = f"concat_ws(' ', {', '.join(_PATTERN)}) AS pattern"
+    return keep(kept.selectExpr(pattern, "value", "is_seed"))
 
 
 def discover(
@@ -91,7 +92,10 @@ def discover(
             score="coalesce(double(is_seed), score, 0D)",
         )
         trusted = aggregate(
-            scored, ["pattern"], support="count_if(score > 0)", confidence="sum(score) / (count(*) + 1)"
+            scored,
+            ["pattern"],
+            support="count_if(score > 0)",
+            confidence="sum(score) / (count(*) + 1)",
         ).where(f"support >= {trust.min_support} AND confidence >= {trust.min_confidence}")
         reached = join_lookup(edges.where("is_seed IS NULL"), keep(trusted), ["pattern"], ["value"])
         any_is_right = f"{trust.damping} * (1 - exp(sum(log1p(-confidence))))"

@@ -74,7 +74,8 @@ class ChatTemplate:
 
     def parse(self, rendered: str) -> list[tuple[str, str]]:
         """The pairs of role and text that were rendered."""
-        return [(self.unescape(role), self.unescape(text)) for role, text in self._turn.findall(rendered)]
+        turns = self._turn.findall(rendered)
+        return [(self.unescape(role), self.unescape(text)) for role, text in turns]
 
 
 DEFAULT_TEMPLATE = ChatTemplate()
@@ -126,11 +127,13 @@ def _batches(records: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordB
 
 
 def format_chats(
-    events: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, turns_per_part: int = TURNS_PER_PART
+    events: DataFrame,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Fold a log with the `EVENT_COLUMNS` into final messages and render them, in one shuffle.
 
-    A message is named by `conv_id`, `turn` and `message_id`, and its events apply in order of `seq`.
+    A message is named by `conv_id`, `turn` and `message_id`; its events apply in order of `seq`.
     By `kind`, a 'message', 'edit' or 'regenerate' sets its text anew, a 'delta' appends to it and
     a 'delete' removes it. Events of other or null kinds are ignored.
 

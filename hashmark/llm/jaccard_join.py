@@ -65,7 +65,11 @@ class JaccardJoin:
         texts = derive(ids_and_texts(self._copies.distinct()), digest=FULL_HASH)
         sets = rare_first_sets(texts, self._copies.n_bytes, width, self._threshold, block_bytes)
         self._sets = stage(
-            derive(sets, set_no="monotonically_increasing_id()", n_unique="n_shingles - size(shared)")
+            sets.selectExpr(
+                "*",
+                "monotonically_increasing_id() AS set_no",
+                "n_shingles - size(shared) AS n_unique",
+            )
         )
 
     def _postings(self) -> DataFrame:
@@ -94,7 +98,8 @@ class JaccardJoin:
             reaches="sum(reach)",
         )
         # The length and positional filters, against the most favourable partner in the bucket.
-        hopeful = join_lookup(postings, keep(buckets.where("n > 1")), ["shingle"], ["set_no"]).where(
+        joined = join_lookup(postings, keep(buckets.where("n > 1")), ["shingle"], ["set_no"])
+        hopeful = joined.where(
             "if(n = 2, sizes - n_shingles, least_size) <= reach"
             " AND n_shingles <= if(n = 2, reaches - reach, most_reach)"
         )
@@ -194,7 +199,7 @@ class JaccardJoin:
         return self._per_document(self._classes(), "component_id")
 
     def membership(self) -> DataFrame:
-        """Every row's `doc_id`, `n_shingles`, and the `representative_id` of its identical texts."""
+        """Every row's `doc_id`, `n_shingles`, and the `representative_id` of its exact copies."""
         texts = self._sets.selectExpr("digest", "n_shingles", "doc_id AS representative_id")
         return self._per_document(texts, "representative_id")
 
@@ -207,8 +212,8 @@ class JaccardJoin:
         with temporary_tables(self._docs.sparkSession) as keep:
             members = self._cell_members(keep)
             strays = self._stray_tiles(derive(self._unsettled(members), group="set_no"), keep)
-            first, rest = (self._link_tiles(t, False) for t in (self._anchor_tiles(members), strays))
-            links = stage(first.union(rest))
+            anchored = self._link_tiles(self._anchor_tiles(members), spanning=False)
+            links = stage(anchored.union(self._link_tiles(strays, spanning=False)))
         ids = self._sets.select("set_no", "doc_id")
         links = join_lookup(links, ids.toDF("set_a", "a"), ["set_a"], ["set_b"])
         links = join_lookup(links, ids.toDF("set_b", "b"), ["set_b"], ["set_a"])

@@ -169,7 +169,9 @@ class Mix:
             opens=f"first_block * {self._block_words}",
             closes=f"(first_block + quota) * {self._block_words}",
         )
-        spans = binned(quotas, "opens", "closes").select("source_no", "bin", "shard", "opens", "closes")
+        spans = binned(quotas, "opens", "closes").select(
+            "source_no", "bin", "shard", "opens", "closes"
+        )
         met = binned(passes, "begins", "ends").join(spans, ["source_no", "bin"])
         return (
             derive(met, low="greatest(begins, opens)", high="least(ends, closes)")
@@ -192,14 +194,16 @@ class Mix:
             is_whole="sum(extra) = sum(size)",
             words="sum(extra) div count(*)",
         )
-        ends = aggregate(ties.where("NOT is_whole"), ["source", "laps"], last="min(struct(draw, words))")
+        unfinished = ties.where("NOT is_whole")
+        ends = aggregate(unfinished, ["source", "laps"], last="min(struct(draw, words))")
         rows = with_original(self._docs, SOURCE).where(r"text RLIKE '\\S'")
         counted = derive(
             self._by_source(derive(rows, draw=self._draw), stage(ends)),
             n_whole="int(laps) + int(draw < last.draw)",
             n_cut="int(draw = last.draw AND last.words > 0)",
         )
-        copies = "explode(concat(array_repeat(false, n_whole), array_repeat(true, n_cut))) AS is_cut"
+        flags = "concat(array_repeat(false, n_whole), array_repeat(true, n_cut))"
+        copies = f"explode({flags}) AS is_cut"
         front = F.expr(r"regexp_extract(text, concat('^(?:\\s*+\\S++){', last.words, '}+'), 0)")
         cut = F.col("original").withField("text", front)
         if "n_chars" in self._docs.columns:

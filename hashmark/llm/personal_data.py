@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hashmark.functions.quoting import identifier, text_array, text_literal
 from hashmark.llm.bootstrapping import DEFAULT_TRUST, Trust, context_words, discover
-from hashmark.llm.texts import bind, ids_and_texts
+from hashmark.llm.texts import bind, ids_and_texts, with_original
 from hashmark.operators.frames import aggregate, derive
 from hashmark.operators.joins import join_lookup
 from hashmark.workspace import stage, temporary_tables
@@ -28,7 +29,8 @@ class Kind(NamedTuple):
 
 
 _DIGITS = "regexp_extract_all(reverse(value), '[0-9]', 0)"
-_LUHN_TERMS = f"transform({_DIGITS}, (d, k) -> if(k % 2 = 0, int(d), 2 * int(d) % 10 + int(d) div 5))"
+_DOUBLED = "2 * int(digit) % 10 + int(digit) div 5"
+_LUHN_TERMS = f"transform({_DIGITS}, (digit, k) -> if(k % 2 = 0, int(digit), {_DOUBLED}))"
 
 # Each pattern starts only where a match can first begin and gives nothing back, so that long runs
 # of letters or digits take linear time and no stack.
@@ -60,7 +62,7 @@ _SPANS = "array<struct<kind string, start bigint, end bigint>>"
 
 
 def _with_matches(rows: DataFrame) -> DataFrame:
-    """Add all `matches`, each with the `step` from the end of the last one of its kind to its own."""
+    """Add all `matches`, each with the `step` from the end of the last of its kind to its own."""
     patterns = [text_literal(kind.pattern) for kind in KINDS]
     rows = bind(rows, searched="if(text RLIKE '[0-9@]', text, '')")
     values = {f"values{n}": f"regexp_extract_all(searched, {p}, 0)" for n, p in enumerate(patterns)}
@@ -131,15 +133,19 @@ def find_personal_data(
     )
 
 
-def redact(found: DataFrame) -> DataFrame:
-    """Replace each span in `text` by its kind in brackets, for findings that carry their text.
+def redact(
+    docs: DataFrame, known: DataFrame | None = None, trust: Trust = DEFAULT_TRUST
+) -> DataFrame:
+    """The rows with each span that `find_personal_data` finds replaced by its kind in brackets.
 
-    Where spans overlap, the one that starts first covers them all.
+    Where spans overlap, the one that starts first covers them all. A null text stays null.
     """
+    found = find_personal_data(with_original(docs), known, trust, carry=["original"])
     by_start = "sort_array(transform(spans, s -> struct(s.start, s.end, s.kind)))"
     covered = """struct(if(s.start < done.upto, done.text, concat(
         done.text, substr(text, done.upto + 1, s.start - done.upto), '[', s.kind, ']')) AS text,
         greatest(done.upto, s.end) AS upto)"""
     redacted = f"""aggregate({by_start}, struct('' AS text, 0L AS upto), (done, s) -> {covered},
         done -> concat(done.text, substr(text, done.upto + 1)))"""
-    return derive(found, text=redacted)
+    row = F.col("original").withField("text", F.expr(redacted))
+    return derive(found, text="original.text").select(row.alias("row")).select("row.*")

@@ -37,7 +37,7 @@ class PrefixIndex:
         self.posted_owners = self.owners[self.postings]
 
     def _candidates(self, probe: int, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The wanted sets that share a prefix shingle with `probe`, and its first places in both."""
+        """The wanted sets that share a prefix shingle with `probe`, and its places in both."""
         own = self.prefixes[self.prefix_bounds[probe] : self.prefix_bounds[probe + 1]]
         low = np.searchsorted(self.posted_ranks, self.ranks[own], "left")
         high = np.searchsorted(self.posted_ranks, self.ranks[own], "right")

@@ -94,7 +94,7 @@ def _class_moments(examples: DataFrame) -> np.ndarray:
             sums = np.ravel([members.T @ members for members in classes])
             yield pa.record_batch({"place": np.arange(len(sums)), "total": sums})
 
-    partial = examples.select("statistics", "label").mapInArrow(multiply, "place long, total double")
+    partial = examples.drop("doc_id").mapInArrow(multiply, "place bigint, total double")
     moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
     for place, total in aggregate(partial, ["place"], total="sum(total)").collect():
         moments.flat[place] = total
@@ -167,7 +167,8 @@ class QualityModel:
         @F.arrow_udf("double")
         def chance_of_good(batch: pa.Array) -> pa.Array:
             rows = _as_matrix(batch)
-            log_odds = self.good.log_density(rows) - self.bad.log_density(rows) + self.prior_log_odds
+            evidence = self.good.log_density(rows) - self.bad.log_density(rows)
+            log_odds = self.prior_log_odds + evidence
             return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
         return statistics.select("doc_id", chance_of_good("statistics").alias("score"))

@@ -92,7 +92,8 @@ class RoundRobin:
     def _steady_windows(self, queues: Queues) -> int:
         def some_run_dry(n_windows: int) -> bool:
             sent = queues.after(n_windows * self.window).sent
-            return any(share and n >= end for share, n, end in zip(queues.shares, sent, self.lengths))
+            states = zip(queues.shares, sent, self.lengths)
+            return any(share and n_sent >= length for share, n_sent, length in states)
 
         most = (sum(self.lengths) - sum(queues.sent)) // self.window
         return bisect_left(range(1, most + 1), True, key=some_run_dry)
@@ -109,7 +110,9 @@ class RoundRobin:
                     room -= length
         return turns, replace(queues, sent=sent, deficits=deficits, shares=self._shares(sent))
 
-    def _steady_turns(self, phase: Phase, queue: int, start: int, stop: int) -> Iterator[np.ndarray]:
+    def _steady_turns(
+        self, phase: Phase, queue: int, start: int, stop: int
+    ) -> Iterator[np.ndarray]:
         def sent_before(window: int) -> int:
             return phase.queues.after(window * self.window).sent[queue]
 

@@ -100,7 +100,8 @@ def _answer_blocks(shard: pa.Table) -> pa.Table:
     fingerprints, offsets = _unpack(shard["fingerprints"], "uint32")
     places, listed = _unpack(shard["places"], "uint32")
     counts = np.ones(len(fingerprints), "int64")
-    counts[places + np.repeat(offsets[:-1], np.diff(listed))] = _unpack(shard["counts"], "uint32")[0]
+    repeated, _ = _unpack(shard["counts"], "uint32")
+    counts[places + np.repeat(offsets[:-1], np.diff(listed))] = repeated
 
     ordered = np.sort(fingerprints.astype("uint64") << 32 | np.arange(len(counts), dtype="uint64"))
     order, runs = ordered.astype("uint32"), run_bounds(ordered >> 32)

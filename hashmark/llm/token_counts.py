@@ -63,7 +63,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     keyed = derive(texts, n_bytes="bigint(octet_length(text))", digest=_content_digest(tokenizer))
     rows = stage(keyed.select("holder", "n_bytes", "digest"))
     with temporary_tables(spark) as keep:
-        contents = keep(_with_cached_counts(aggregate(rows, ["digest"], holder="min(holder)"), folder))
+        digests = aggregate(rows, ["digest"], holder="min(holder)")
+        contents = keep(_with_cached_counts(digests, folder))
         misses = keep(contents.where("n_tokens IS NULL").select("holder", "digest"))
         counts = contents.where("n_tokens IS NOT NULL").selectExpr(
             "digest", "n_tokens", "true AS was_cached"

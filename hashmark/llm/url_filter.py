@@ -84,7 +84,8 @@ class UrlModel:
         require_columns(labelled, ["url", "blocked"])
         if penalty <= 0 or n_buckets < 2:
             raise ValueError("The penalty must be positive, and there must be two buckets or more.")
-        rows = labelled.selectExpr(_HOST, _PATH, "int(boolean(blocked)) AS label").dropna().distinct()
+        label = "int(boolean(blocked)) AS label"
+        rows = labelled.selectExpr(_HOST, _PATH, label).dropna().distinct()
         sample = rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(max_examples)
         with temporary_tables(labelled.sparkSession) as keep:
             examples = keep(_with_features(sample, n_buckets).select("label", "features"))
@@ -129,9 +130,10 @@ def filter_urls(
     require_columns(pages, [key, "url"])
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"A rule's verdict must be '{ALLOW}' or '{BLOCK}'.")
-    ranked = sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict), reverse=True)
+    ranked = sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict))
     listed = constant(
-        [rule._asdict() for rule in ranked], "array<struct<verdict string, host string, path string>>"
+        [rule._asdict() for rule in reversed(ranked)],
+        "array<struct<verdict string, host string, path string>>",
     )
     fits = "endswith(concat('.', host), concat('.', r.host)) AND startswith(path, r.path)"
     parts = pages.selectExpr(f"{identifier(key)} AS key", _HOST, _PATH)

@@ -42,7 +42,7 @@ def odd_documents() -> list[tuple]:
     texts += ["a  <|endoftext|>b 's <|ENDOFTEXT|>\n\n c ", prose(99, 30_000), "z" * 70_000]
     unusual = [(100 + n, text, None, [None, "", "s0"][n % 3]) for n, text in enumerate(texts)]
     copies = [(key, usual[0][1], "en", "s1") for key in (-(2**63), 2**63 - 1, None)]
-    same_ids = [usual[1], usual[1], (2, prose(77, 40), "en", "s2"), (None, prose(78, 40), "en", "s2")]
+    same_ids = [usual[1]] * 2 + [(2, prose(77, 40), "en", "s2"), (None, prose(78, 40), "en", "s2")]
     return usual + unusual + copies + same_ids
 
 

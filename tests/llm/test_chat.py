@@ -10,10 +10,12 @@ from hypothesis import strategies as st
 from hashmark.llm.chat import ChatTemplate, audit_chats, format_chats
 from hashmark.workspace import small_frame
 
-EVENT = "conv_id bigint, turn bigint, message_id string, seq bigint, kind string, role string, text string"
+EVENT = """conv_id bigint, turn bigint, message_id string, seq bigint, kind string, role string,
+    text string"""
+MARKERS = ["<turn>", "</turn>", "<say>", "[start]", "[end]"]
 TEMPLATES = [ChatTemplate(), ChatTemplate("[start]", "[body]", "[end]")]
 TRICKY = st.lists(
-    st.sampled_from([*"\\<[/\n🏈", "<turn>", "</turn>", "<say>", "turn>", "[start]", "[end]", "assistant"])
+    st.sampled_from([*"\\<[/\n🏈", *MARKERS, "turn>", "assistant"])
 ).map("".join)
 
 

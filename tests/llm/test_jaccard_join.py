@@ -24,7 +24,8 @@ def links_of(rows, threshold, width):
     """The similarity of each linked pair of rows, by their positions."""
     sets = [(place, own) for place, row in enumerate(rows) if (own := shingles(row[1], width))]
     shared = ((a, b, len(x & y), len(x) + len(y)) for (a, x), (b, y) in combinations(sets, 2))
-    return {(a, b): n / (both - n) for a, b, n, both in shared if Fraction(n, both - n) >= threshold}
+    similarities = {(a, b): Fraction(n, both - n) for a, b, n, both in shared}
+    return {pair: float(value) for pair, value in similarities.items() if value >= threshold}
 
 
 def components_of(rows, links):
@@ -34,7 +35,7 @@ def components_of(rows, links):
         if reachable[a] is not reachable[b]:
             for place in (merged := reachable[a] | reachable[b]):
                 reachable[place] = merged
-    return [min(own, key=lambda place: (rows[place][0] is None, rows[place][0])) for own in reachable]
+    return [min(own, key=lambda at: (rows[at][0] is None, rows[at][0])) for own in reachable]
 
 
 def families():
@@ -65,7 +66,8 @@ def test_odd_rows_get_their_components_and_one_of_each_stays(spark):
     assert_same_rows(join.components().collect(), expected)
     kept = join.distinct()
     assert kept.columns == docs.columns
-    assert Counter(row[:2] for row in kept.collect()) == Counter(rows[at][:2] for at in set(leaders))
+    staying = Counter(rows[at][:2] for at in set(leaders))
+    assert Counter(row[:2] for row in kept.collect()) == staying
     assert dict(join.membership().drop("n_shingles").collect())[2**63 - 1] == -(2**63)
 
 

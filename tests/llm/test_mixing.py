@@ -42,7 +42,8 @@ def test_odd_rows_are_taken_up_to_their_targets_in_report_shards_and_texts(spark
             counts[tuple(key)] += amount
         return +counts
 
-    targets, taken = {row.source: row.target for row in report}, total((r.source, r.taken) for r in report)
+    targets = {row.source: row.target for row in report}
+    taken = total((row.source, row.taken) for row in report)
     assert sum(targets.values()) == pytest.approx(sum(row.size for row in report))
     assert all(abs(taken[source,] - target) <= 16 for source, target in targets.items())
 

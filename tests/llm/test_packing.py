@@ -26,7 +26,8 @@ def played_out(lengths, weights, window, granule):
         room = window - n_sent % window
         for turn, queue in enumerate(waiting):
             share = Fraction(weights[queue], sum(weights[other] for other in waiting[turn:]))
-            paid, deficits[queue] = divmod(deficits[queue] + room * round(share * UNIT), granule * UNIT)
+            credit = deficits[queue] + room * round(share * UNIT)
+            paid, deficits[queue] = divmod(credit, granule * UNIT)
             count = min(paid * granule, room, lengths[queue] - len(places[queue]))
             places[queue] += range(n_sent, n_sent + count)
             n_sent, room = n_sent + count, room - count
@@ -39,7 +40,7 @@ def played_out(lengths, weights, window, granule):
     granule=st.sampled_from([1, 4]),
     share=st.floats(0, 0.99),
 )
-def test_any_stretch_starts_from_the_deficits_that_all_earlier_windows_leave(queues, granule, share):
+def test_any_stretch_starts_from_the_deficits_that_earlier_windows_leave(queues, granule, share):
     lengths, weights = zip(*queues)
     schedule = RoundRobin(lengths, list(map(Fraction, weights)), 16, granule)
     for queue, expected in enumerate(played_out(lengths, weights, 16, granule)):

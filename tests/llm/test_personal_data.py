@@ -84,7 +84,9 @@ def test_known_values_are_seeds_too(spark):
 
 def test_redaction_covers_overlapping_spans_once(spark):
     docs = documents(spark, [(1, "🏈 a@1.2.3.4 or +1 555 010 0199."), (2, "plain"), (3, None)])
-    texts = redact(find_personal_data(docs, carry=["text"])).orderBy("doc_id").select("text")
+    redacted = redact(docs)
+    assert redacted.columns == docs.columns
+    texts = redacted.orderBy("doc_id").select("text")
     assert texts.collect() == [("🏈 [email] or [phone].",), ("plain",), (None,)]
 
 

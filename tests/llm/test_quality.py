@@ -39,7 +39,8 @@ def counted(text):
     repeated = {at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(5)}
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     fails = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
-    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated), fails
+    n_dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), n_symbols, n_dup_lines, len(repeated), fails
 
 
 def jensen_shannon(first, second):
@@ -52,7 +53,8 @@ def jensen_shannon(first, second):
 @pytest.fixture(scope="module")
 def references(spark):
     hot_junk = [(3000 + n, ruined(0)[1], "de") for n in range(100)]
-    return fit_references(documents(spark, [*map(clean, range(60)), *map(ruined, range(5)), *hot_junk]))
+    rows = [*map(clean, range(60)), *map(ruined, range(5)), *hot_junk]
+    return fit_references(documents(spark, rows))
 
 
 def test_odd_rows_are_counted_exactly_and_without_references_the_counts_decide(spark):
@@ -66,7 +68,8 @@ def test_odd_rows_are_counted_exactly_and_without_references_the_counts_decide(s
 
 
 def test_junk_is_rejected_and_prose_kept_whatever_its_language_label(spark, references):
-    assert [set(each.words[:10]) for each in references] == [set(COMMON[x].split()) for x in ("de", "en")]
+    commonest = {reference.lang: set(reference.words[:10]) for reference in references}
+    assert commonest == {lang: set(words.split()) for lang, words in COMMON.items()}
     guarded = [(1, "a$ b$ c$ d$ e$ f$ g$ h$ i$ j$", "en"), (2, ruined(3)[1], "fi")]
     mislabelled = [(3, prose(3, 300, "de"), "en"), (4, prose(4, 300), None)]
     good = [*map(clean, range(60, 80)), *guarded, *mislabelled]
@@ -91,7 +94,8 @@ def test_distances_are_jensen_shannon_distances(spark, references):
     common = [words_of(text).count(word) / row.n_words for word in english.words]
     assert row.nearest_lang == "en"
     assert row.class_distance == pytest.approx(jensen_shannon(classes, english.class_shares))
-    assert row.word_distance == pytest.approx(jensen_shannon([*common, 1 - sum(common)], english.word_shares))
+    histogram = [*common, 1 - sum(common)]
+    assert row.word_distance == pytest.approx(jensen_shannon(histogram, english.word_shares))
 
 
 def labels(spark, rows):
@@ -125,7 +129,9 @@ def test_scores_follow_the_shrunk_gaussians_and_hold_on_unseen_texts(spark):
         assert scores[key] == pytest.approx(np.exp(good - np.logaddexp(good, bad)), rel=1e-5, abs=0)
 
 
-@pytest.mark.parametrize(("known", "score"), [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 1), (2, 0)], 0.5)])
+@pytest.mark.parametrize(
+    ("known", "score"), [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 1), (2, 0)], 0.5)]
+)
 def test_labels_that_tell_nothing_give_the_prior(spark, known, score):
     statistics = text_statistics(documents(spark, [(1, None), (2, "")]))
     scored = QualityModel.fit(statistics, labels(spark, known)).score(statistics).collect()

@@ -28,16 +28,17 @@ def test_query_has_one_row_per_document(spark, small_dir, name):
 
 def test_the_rules_agree_with_the_labels_on_texts_long_enough(spark, medium_dir):
     labels = pd.read_parquet(table_path(medium_dir, "labels"))
-    judged = queries.quality_verdicts(spark, medium_dir).toPandas().merge(labels).query("n_words > 9")
-    kept = judged.groupby("quality").kept.mean()
+    judged = queries.quality_verdicts(spark, medium_dir).where("n_words > 9").toPandas()
+    kept = judged.merge(labels).groupby("quality").kept.mean()
     assert kept[0] < 0.05
     assert kept[1] > 0.99
 
 
-def test_the_classifier_is_right_on_held_out_labels_that_it_never_reads(spark, medium_dir, tmp_path):
+def test_the_classifier_is_right_on_held_out_labels_it_never_reads(spark, medium_dir, tmp_path):
     labels = pd.read_parquet(table_path(medium_dir, "labels"))
     held_out = labels.doc_id.map(lambda key: zlib.crc32(str(key).encode()) % 5 == 0)
-    labels.assign(quality=labels.quality ^ held_out.astype(int)).to_parquet(tmp_path / "labels.parquet")
+    flipped = labels.assign(quality=labels.quality ^ held_out.astype(int))
+    flipped.to_parquet(tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(table_path(medium_dir, "documents"))
     scores, misled = (
         queries.quality_scores(spark, folder).orderBy("doc_id").toPandas()
@@ -51,7 +52,8 @@ def test_the_classifier_is_right_on_held_out_labels_that_it_never_reads(spark, m
 
 def test_each_stage_takes_effect_on_odd_rows_and_keeps_their_columns(spark):
     # Made up: a near copy of document 29, and a text ruined by symbols.
-    planted = [(400, prose(29, 223) + " more", "en", "s0"), (401, prose(4, 99).replace(" ", "### "), "en")]
+    ruined = prose(4, 99).replace(" ", "### ")
+    planted = [(400, prose(29, 223) + " more", "en", "s0"), (401, ruined, "en")]
     docs, kept = stage(documents(spark, odd_documents() + planted)), []
     for _, function in corpus_pipeline.STAGES[:-1]:
         columns, docs = docs.dtypes, stage(function(spark, docs, ""))

@@ -17,7 +17,7 @@ from tests.llm.corpus import documents, odd_documents
 
 BY_BYTES, BY_WORDS, BY_PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 FRAGMENTS = [*"   \n\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000aé\u0301Σ競ह🏈7.'", "'s", "word"]
-FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", "<|"]
+FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", "<|", *",!?$*(×÷ÿZ@[`{"]
 
 
 def library_encoder(name):
@@ -33,11 +33,12 @@ def test_ids_are_those_of_the_library_on_whole_texts(name):
     encoder = Encoder(path.suffix, path.read_bytes())
     assert encoder.by_words == (name != BY_PIECES)
 
-    @settings(max_examples=300, deadline=None, database=None, derandomize=True)
+    @settings(max_examples=500, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
     def check(texts):
         ids, offsets = encoder.encode(pa.array(["skipped", *texts]).slice(1))
-        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(map(expected, texts))
+        found = [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])]
+        assert found == list(map(expected, texts))
 
     check()
 
@@ -53,7 +54,8 @@ def test_every_odd_row_gets_the_count_of_its_whole_text(never_broadcasting, tmp_
 
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     def count(name, *texts):
-        counted = count_tokens(documents(spark, list(enumerate(texts))), tokenizer_file(name), str(tmp_path))
+        docs = documents(spark, list(enumerate(texts)))
+        counted = count_tokens(docs, tokenizer_file(name), str(tmp_path))
         return [row[2:] for row in sorted(counted.collect())]
 
     assert count(BY_WORDS, "a cat", "a cat", "a\n\ncat") == [(2, False)] * 3

@@ -49,7 +49,8 @@ def test_the_model_tells_unseen_urls_apart_by_host_and_by_path(spark):
 
     def example(number):
         name, page = ("".join(choose.choices("abcdefghijklmnop", k=6)) for _ in range(2))
-        host, path = [("casino", "news"), ("garden", "cheap-pills"), ("garden", "news")][min(number % 8, 2)]
+        host = "casino" if number % 8 == 0 else "garden"
+        path = "cheap-pills" if number % 8 == 1 else "news"
         return f"https://{name}-{host}.invalid/{path}/{page}", number % 8 < 2
 
     training, unseen = [example(n) for n in range(200)], [example(n) for n in range(80)]
