@@ -131,6 +131,8 @@ class RoundRobin:
         """Rows of (position in the queue, window, offset) for the turns that send those tokens."""
         found = []
         for phase in self.phases:
+            if stop <= phase.queues.sent[queue] or phase.steady_ends[queue] + self.window <= start:
+                continue
             steady = max(start, phase.queues.sent[queue]), min(stop, phase.steady_ends[queue])
             found.extend(self._steady_turns(phase, queue, *steady))
             found.extend(
