@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark import Broadcast
@@ -18,10 +19,13 @@ from hashmark.errors import TooLargeError
 from hashmark.llm.batches import binaries, bytes_of
 
 MAX_FILE_BYTES = 128 << 20
-MAX_MEMO_BYTES = 160 << 20
-_MEMO_ENTRY_BYTES = 130
+MAX_MEMO_BYTES = 48 << 20
 
-_PROBE = "It's 12 3.5\nnaïve  words,\t \n(and) ΟΔΟΣ é 's .\r\n\n end "
+_MEMO = pa.schema({"word": pa.binary(), "ids": pa.large_binary()})
+_MARKS = b'!"#$%&()*,.:;?'
+_PROBE = "It's 12 3.5\nnaïve  words,\t \n(and) ΟΔΟΣ é 's café.com, a.'s.\r\n\n end " + "".join(
+    f"a{mark}b{mark * 2} " for mark in _MARKS.decode()
+)
 _COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _CHARACTER_STEPS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase"}
 
@@ -32,40 +36,46 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut wherever a space or line break follows a character that is surely no white space.
+    """Texts cut where a word surely ends, and the offsets of each text's parts.
 
-    Also gives the offsets of each text's parts. Beyond ASCII, white space starts with the UTF-8
-    bytes C2, E1, E2 or E3, so no cut follows such a character.
+    That is where a space or line break follows what cannot be white space, and where a common mark
+    follows a Latin letter. Beyond ASCII, white space starts with the UTF-8 bytes C2, E1, E2 or E3.
     """
     data, offsets = bytes_of(texts)
-    gaps = np.flatnonzero((data[3:] == 32) | (data[3:] == 10)) + 3
-    last, second, third = data[gaps - 1], data[gaps - 2], data[gaps - 3]
-    after_word = (
+    may_end = np.zeros(256, bool)
+    may_end[list(b" \n" + _MARKS)] = True
+    ends = np.flatnonzero(may_end.take(data[3:])) + 3
+    last, second, third = data[ends - 1], data[ends - 2], data[ends - 3]
+    small = last | 0x20
+    is_accented = (second == 0xC3) & (small != 0xB7)
+    after_letter = ((small >= ord("a")) & (small <= ord("z"))) | is_accented
+    after_ink = (
         ((last > 32) & (last < 127))
         | ((second >= 0xC3) & (second <= 0xDF))
         | (third == 0xE0)
         | ((third >= 0xE4) & (third <= 0xEE))
     )
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps[after_word]] = is_cut[offsets] = True
+    is_cut[ends[np.where(data[ends] <= 32, after_ink, after_letter)]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binaries(data, cuts), np.searchsorted(cuts, offsets)
 
 
 def _encodes_words_apart(tokenizer: tokenizers.Tokenizer) -> bool:
-    """Whether the tokenizer itself starts afresh wherever white space follows a word."""
+    """Whether the tokenizer itself starts afresh at such cuts, and none lies in an added token."""
+
+    def parts(text: str) -> list[str]:
+        return _cut_after_words(pa.array([f"   {text}"]))[0].cast(pa.string()).to_pylist()
 
     def units(text: str) -> list[str]:
         normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
         return [unit for unit, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
     added = tokenizer.get_added_tokens_decoder().values()
-    if any(token.rstrip or token.content.split() != [token.content] for token in added):
+    if tokenizer.pre_tokenizer is None or any(t.rstrip or parts(t.content)[1:] for t in added):
         return False
-    parts = _cut_after_words(pa.array([_PROBE]))[0].cast(pa.string()).to_pylist()
-    return tokenizer.pre_tokenizer is not None and units(_PROBE) == [
-        unit for part in parts for unit in units(part)
-    ]
+    probe = parts(_PROBE)
+    return units("".join(probe)) == [unit for part in probe for unit in units(part)]
 
 
 def _collapses_spaces(definition: dict) -> bool:
@@ -85,8 +95,7 @@ class Encoder:
     """
 
     def __init__(self, suffix: str, content: bytes) -> None:
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = _MEMO.empty_table()
         if suffix == ".json":
             # Spark gives a task one core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -104,24 +113,24 @@ class Encoder:
             self.by_words, largest_id = False, model.vocab_size() - 1
         self.id_type = np.dtype("uint16" if largest_id < 1 << 16 else "uint32")
 
-    def _packed(self, texts: list[bytes]) -> list[bytes]:
+    def _packed(self, texts: pa.Array) -> pa.Array:
         # The library's results are many times the size of their texts, so few are held at once.
-        step = 1024 if self.by_words else 1
-        return [
+        strings, step = texts.cast(pa.large_string()), 1024 if self.by_words else 1
+        packed = [
             array(self.id_type.char, ids).tobytes()
             for start in range(0, len(texts), step)
-            for ids in self._library([text.decode() for text in texts[start : start + step]])
+            for ids in self._library(list(strings.slice(start, step).to_numpy(False)))
         ]
+        return pa.array(packed, pa.large_binary())
 
-    def _remembered(self, words: list[bytes]) -> list[bytes]:
-        if self._memo_bytes > MAX_MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        found = list(map(self._memo.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._packed([words[place] for place in new])):
-            found[place] = self._memo[words[place]] = ids
-            self._memo_bytes += len(words[place]) + len(ids) + _MEMO_ENTRY_BYTES
-        return found
+    def _remembered(self, words: pa.Array) -> pa.Array:
+        known = self._memo.filter(pc.is_in(self._memo["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        learned = pa.table([new, self._packed(new)], schema=_MEMO)
+        # A full memo starts again from the words in use, which are most of the frequent ones.
+        kept = known if self._memo.nbytes > MAX_MEMO_BYTES else self._memo
+        self._memo, in_use = (pa.concat_tables([old, learned]) for old in (kept, known))
+        return in_use["ids"].take(pc.index_in(words, in_use["word"])).combine_chunks()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of each text's ids among them."""
@@ -131,8 +140,7 @@ class Encoder:
             parts, part_offsets = texts.cast(pa.large_binary()), np.arange(len(texts) + 1)
             encode = self._packed
         distinct = parts.dictionary_encode()
-        packed = encode(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        data, offsets = bytes_of(pa.array(packed, pa.large_binary()).take(distinct.indices))
+        data, offsets = bytes_of(encode(distinct.dictionary).take(distinct.indices))
         return data.view(self.id_type), offsets[part_offsets] // self.id_type.itemsize
 
 

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from hashmark.llm import tokenizing
 from hashmark.llm.token_counts import count_tokens
 from hashmark.llm.tokenizing import Encoder, tokenizer_file
 from hashmark.sources.storage import append_files
@@ -28,7 +29,8 @@ def library_encoder(name):
 
 
 @pytest.mark.parametrize("name", [BY_BYTES, BY_WORDS, BY_PIECES])
-def test_ids_are_those_of_the_library_on_whole_texts(name):
+def test_ids_are_those_of_the_library_on_whole_texts(name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "MAX_MEMO_BYTES", 5_000)
     path, expected = Path(tokenizer_file(name)), library_encoder(name)
     encoder = Encoder(path.suffix, path.read_bytes())
     assert encoder.by_words == (name != BY_PIECES)
