@@ -29,6 +29,7 @@ from hashmark.operators.prefilter import Sieve
 from hashmark.workspace import Stage, stage, temporary_tables
 
 CHUNK_SHINGLES = 1 << 18
+LEAST_CHUNK_SHINGLES = 1 << 13
 ANCHORS = 8
 # Even a tiny set counts as this many shingles, which bounds the number of sets in a chunk.
 _LEAST_WEIGHT = 128
@@ -44,7 +45,8 @@ class JaccardJoin:
     compared by 56 bits of their hashes.
 
     Args:
-        chunk_shingles: about how many shingles one chunk of a cell holds.
+        chunk_shingles: about the most shingles in one chunk of a cell. Chunks are smaller where
+            that would be more than one task's share of all.
         block_bytes: about how much text a task turns into sets at once. Larger blocks pack the
             frequency count more tightly, and take some twenty times their size in memory.
     """
@@ -111,7 +113,10 @@ class JaccardJoin:
                 positions="sort_array(collect_list(position))",
             )
         )
-        n_chunks = f"least(count(*), ceil(sum(weight) / {self._chunk_shingles}))"
+        tasks = seats.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        share = f"greatest(sum(weight) div {tasks}, {LEAST_CHUNK_SHINGLES})"
+        chunk = min(seats.selectExpr(share).first()[0], self._chunk_shingles)
+        n_chunks = f"least(count(*), ceil(sum(weight) / {chunk}))"
         cells = keep(aggregate(seats, ["cell"], n="count(*)", n_chunks=n_chunks).where("n > 1"))
         return derive(
             join_lookup(seats, cells, ["cell"], ["set_no"]),

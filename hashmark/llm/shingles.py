@@ -30,7 +30,7 @@ from hashmark.llm.batches import (
 )
 from hashmark.operators.frames import derive
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A shingle's number is the grade of its frequency followed by this many bits of its hash.
