@@ -6,7 +6,7 @@ pass over the texts and no shuffle.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -16,9 +16,8 @@ from hashmark.functions.quoting import text_literal
 from hashmark.llm.exact_dedup import drop_exact_duplicates
 from hashmark.llm.texts import WORDS, bind, constant, ids_and_texts, with_original
 from hashmark.operators.frames import aggregate, derive, top_per_key
-from hashmark.workspace import collect_bounded, concurrently
+from hashmark.workspace import collect_bounded, temporary_tables
 
-REPEAT_WINDOW = 5
 MAX_LANGUAGES = 2_000
 
 # After a to z and white space, the classes are these and then one for all remaining symbols.
@@ -78,34 +77,54 @@ def _count_marks(characters: str) -> str:
 
 
 def _with_class_shares(rows: DataFrame) -> DataFrame:
-    """Add `words`, their counts, and `class_shares`; `marks` are the rarer characters alone."""
-    rows = bind(rows, words=WORDS, marks=r"regexp_replace(text, '[a-z\\s]+', '')")
+    """Add `class_shares` and counts of characters; `marks` are all but spaces and a to z."""
     rows = bind(
         rows,
         n_characters="length(text)",
-        n_words="bigint(size(words))",
-        word_chars="bigint(length(array_join(words, '')))",
+        n_spaces="octet_length(text) - octet_length(replace(text, ' '))",
+        marks="regexp_replace(text, '[a-z ]+', '')",
+    )
+    rows = bind(
+        rows,
+        n_small="n_characters - n_spaces - length(marks)",
+        word_chars=f"bigint(n_characters - n_spaces - {_count_marks(r'\s')})",
         listed=f"array({', '.join(map(_count_marks, CHARACTER_CLASSES.values()))})",
     )
-    counts = f"""concat(array(word_chars - length(marks), n_characters - word_chars), listed,
-        array(length(marks) - {_total("listed", "0")}))"""
+    counts = f"""concat(array(n_small, n_characters - word_chars), listed,
+        array(word_chars - n_small - {_total("listed", "0")}))"""
     return bind(rows, class_shares=f"transform({counts}, n -> n / greatest(n_characters, 1))")
 
 
+def _hashed_with(first: str, second: str, ahead: int) -> str:
+    """SQL for the hash of each item of one array with the item so far `ahead` in another."""
+    later = f"slice({second}, {ahead + 1}, size({second}))"
+    return f"zip_with({first}, {later}, (a, b) -> xxhash64(a, b))"
+
+
 def _with_repeats(rows: DataFrame) -> DataFrame:
-    """Add `n_dup_lines` and `n_repeat_words`. Windows are spelled out only where hashes repeat."""
-    window = ", ".join(f"words[at + {step}]" for step in range(REPEAT_WINDOW - 1)) + ", last"
-    lasts = f"slice(words, {REPEAT_WINDOW}, size(words))"
-    n_hashes = f"size(array_distinct(transform({lasts}, (last, at) -> xxhash64({window}))))"
-    spelled = f"transform({lasts}, (last, at) -> struct(concat_ws(' ', {window}) AS text, at AS at))"
+    """Add `n_dup_lines` and `n_repeat_words`.
+
+    Windows are compared by 64-bit hashes, and sorted only in texts where four words repeat.
+    """
+    rows = bind(
+        rows,
+        lines="filter(split(text, '\\n'), line -> line RLIKE r'\\S')",
+        pairs=_hashed_with("words", "words", 1),
+    )
+    rows = bind(rows, fours=_hashed_with("pairs", "pairs", 2))
+    fives = f"slice({_hashed_with('fours', 'pairs', 3)}, 1, greatest(size(fours) - 4, 0))"
     rows = bind(
         rows,
-        lines=r"filter(split(text, '\\n'), line -> line RLIKE '\\S')",
-        windows=f"if({n_hashes} <= n_words - {REPEAT_WINDOW}, sort_array({spelled}), array())",
+        hashes=f"if(size(array_distinct(fours)) < size(fours), {fives}, array())",
+        low="shiftleft(1L, length(bin(size(fours)))) - 1",
     )
-    repeats = "one.text IN (get(windows, k - 1).text, get(windows, k + 1).text)"
-    rows = bind(rows, starts=f"sort_array(filter(windows, (one, k) -> {repeats}).at)")
-    covered = f"transform(starts, (at, k) -> least(get(starts, k + 1) - at, {REPEAT_WINDOW}))"
+    # Numbers sort far faster than structs, so each window's place is kept in its hash's low bits.
+    keys = "sort_array(transform(hashes, (hash, at) -> hash & ~low | at))"
+    rows = bind(rows, places=f"transform({keys}, key -> int(key & low))")
+    twins = """zip_with(places, slice(places, 2, size(places)),
+        (at, next) -> if(hashes[at] = hashes[next], array(at, next), array()))"""
+    rows = bind(rows, starts=f"sort_array(flatten({twins}))")
+    covered = "zip_with(starts, slice(starts, 2, size(starts)), (at, next) -> least(next - at, 5))"
     return bind(
         rows,
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
@@ -116,23 +135,38 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
 def jensen_shannon(first: str, second: str) -> str:
     """SQL for the Jensen-Shannon distance, in bits, of two arrays of shares that each add to 1."""
     overlap = "if(p > 0 AND q > 0, p * log2(p / (p + q)) + q * log2(q / (p + q)), 0D)"
-    return f"sqrt(greatest(1 + {_total(f'zip_with({first}, {second}, (p, q) -> {overlap})')} / 2, 0))"
+    terms = f"zip_with({first}, {second}, (p, q) -> {overlap})"
+    return f"sqrt(greatest(1 + {_total(terms)} / 2, 0))"
+
+
+def _with_word_shares(rows: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
+    """Add `found`, a map from each word of the vocabulary that a text has to its share there."""
+    is_common = f"word IN ({', '.join(map(text_literal, sorted(vocabulary) or ['']))})"
+    rows = bind(rows, common=f"filter(words, word -> {is_common})")
+    # Once sorted and joined, a common word is one run, whose length tells how often it occurs.
+    joined = "concat(' ', array_join(sort_array(common), '  '), ' ')"
+    rows = bind(rows, runs=f"regexp_extract_all({joined}, r'( [^ ]+ )\\1*+', 0)")
+    rows = bind(rows, present="transform(runs, run -> ltrim(substring_index(run, ' ', 2)))")
+    share = "octet_length(run) / (octet_length(word) + 2) / n_words"
+    shares = f"zip_with(present, runs, (word, run) -> {share})"
+    return bind(rows, found=f"map_from_arrays(present, {shares})")
 
 
 def _with_nearest(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
     """Add the `nearest` reference by the sum of both distances; null if there is none."""
+    rows = _with_word_shares(rows, {word for reference in references for word in reference.words})
     known = constant(
-        list(map(asdict, references)),
-        "array<struct<lang string, class_shares array<double>, words array<string>,"
+        [
+            {**asdict(each), "places": {word: place for place, word in enumerate(each.words)}}
+            for each in references
+        ],
+        "array<struct<lang string, class_shares array<double>, places map<string, int>,"
         " word_shares array<double>>>",
     )
-    vocabulary = sorted({word for reference in references for word in reference.words}) or [""]
-    is_common = f"word IN ({', '.join(map(text_literal, vocabulary))})"
-    rows = bind(rows, common=f"filter(words, word -> {is_common})")
-    share = "(size(common) - size(array_remove(common, word))) / n_words"
-    found = f"map_from_entries(transform(array_distinct(common), word -> (word, {share})))"
-    histogram = "transform(known.words, word -> coalesce(found[word], 0D))"
-    rows = bind(bind(rows, found=found), histograms=f"transform({known}, known -> {histogram})")
+    # Zipped maps list the keys of the first in its order, and then the others.
+    aligned = "map_values(map_zip_with(known.places, found, (w, place, p) -> coalesce(p, 0D)))"
+    histogram = f"slice({aligned}, 1, size(known.places))"
+    rows = bind(rows, histograms=f"transform({known}, known -> {histogram})")
     whole = f"concat(histogram, array(1 - {_total('histogram')}))"
     distances = f"""zip_with({known}, histograms, (known, histogram) -> struct(
         {jensen_shannon("class_shares", "known.class_shares")} AS class_distance,
@@ -148,13 +182,18 @@ def _exceeds(distance: str, limit: float, n_bins: int, draws: str, guard: int) -
 
 
 def _judged(rows: DataFrame, references: Sequence[Reference], limits: Limits) -> DataFrame:
-    rows = _with_nearest(_with_repeats(_with_class_shares(rows)), references)
+    rows = derive(bind(_with_class_shares(rows), words=WORDS), n_words="bigint(size(words))")
+    rows = _with_nearest(_with_repeats(rows), references)
     n_bins = max((len(reference.word_shares) for reference in references), default=1)
     languages = constant([reference.lang for reference in references], "array<string>")
     too_short = f"n_words < {limits.min_words}"
     repetitive = f"100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
     odd_classes = _exceeds(
-        "nearest.class_distance", limits.max_class_distance, N_CLASSES, "n_characters", limits.class_guard
+        "nearest.class_distance",
+        limits.max_class_distance,
+        N_CLASSES,
+        "n_characters",
+        limits.class_guard,
     )
     odd_words = _exceeds(
         "nearest.word_distance", limits.max_word_distance, n_bins, "n_words", limits.word_guard
@@ -180,25 +219,26 @@ def fit_references(docs: DataFrame, n_common: int = 20, min_documents: int = 10)
     # Rounded shares have few values, which bounds the memory of an exact median.
     medians = (f"median(round(class_shares[{number}], 3))" for number in range(N_CLASSES))
     languages = aggregate(
-        _with_class_shares(texts).where("n_words > 0"),
+        _with_class_shares(texts).where("word_chars > 0"),
         ["lang"],
         n_documents="count(*)",
-        n_words="sum(n_words)",
         shares=f"array({', '.join(medians)})",
     ).where(f"n_documents >= {min_documents:d}")
-    words = texts.selectExpr("lang", f"explode({WORDS}) AS word")
+    profiles = collect_bounded(languages, MAX_LANGUAGES, "languages")
+    fitted = constant([row.lang for row in profiles], "array<string>")
+    own_texts = texts.where(f"exists({fitted}, one -> one <=> lang)")
+    words = own_texts.selectExpr("lang", f"explode({WORDS}) AS word")
     counts = aggregate(words, ["lang", "word"], n="count(*)")
-    of_letters = counts.where(r"n > 1 AND word RLIKE '^[\\p{L}\\p{M}]+$'")
-    common = top_per_key(of_letters, ["lang"], [F.desc("n"), "word"], n_common)
-    profiles, top_words = concurrently(
-        docs.sparkSession,
-        lambda: collect_bounded(languages, MAX_LANGUAGES, "languages"),
-        lambda: collect_bounded(common, MAX_LANGUAGES * n_common, "common words"),
-    )
-
-    def reference(lang: str | None, n_words: int, shares: list[float]) -> Reference:
+    could_be_common = r"if(n > 1 AND word RLIKE '^[\\p{L}\\p{M}]+$', word, NULL)"
+    with temporary_tables(docs.sparkSession) as keep:
+        counts = keep(aggregate(derive(counts, word=could_be_common), ["lang", "word"], n="sum(n)"))
+        n_words = dict(aggregate(counts, ["lang"], n="sum(n)").collect())
+        named = counts.dropna(subset="word")
+        top_words = top_per_key(named, ["lang"], [F.desc("n"), "word"], n_common).collect()
+
+    def reference(lang: str | None, shares: list[float]) -> Reference:
         ranked = sorted((row.rank_no, row.word, row.n) for row in top_words if row.lang == lang)
-        word_shares = [n / n_words for _, _, n in ranked]
+        word_shares = [n / n_words[lang] for _, _, n in ranked]
         return Reference(
             lang,
             [share / (sum(shares) or 1) for share in shares],
@@ -207,7 +247,7 @@ def fit_references(docs: DataFrame, n_common: int = 20, min_documents: int = 10)
         )
 
     ordered = sorted(profiles, key=lambda row: (row.lang is None, row.lang))
-    return [reference(row.lang, row.n_words, row.shares) for row in ordered]
+    return [reference(row.lang, row.shares) for row in ordered]
 
 
 def judge_quality(

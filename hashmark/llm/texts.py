@@ -11,8 +11,8 @@ from hashmark.operators.frames import require_columns
 DOC_ID = "bigint(doc_id) AS doc_id"
 TEXT = "coalesce(string(text), '') AS text"
 
-# In Spark's regular expressions, white space is the space and the characters 9 to 13.
-WORDS = r"regexp_extract_all(text, '\\S+', 0)"
+# White space is the space and the characters 9 to 13. Splitting is far faster than matching words.
+WORDS = r"array_remove(split(regexp_replace(text, '[\\t-\\r]', ' '), ' '), '')"
 
 
 def ids_and_texts(docs: DataFrame, *more: str) -> DataFrame:
