@@ -14,11 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hashmark.operators.frames import require_columns
+from hashmark.operators.prefilter import Sieve
 
 EVENT_COLUMNS = ("conv_id", "turn", "message_id", "seq", "kind", "role", "text")
 TURNS_PER_PART = 256
 
 _LAST = (1 << 63) - 1
+_TURN = f"coalesce(bigint(turn), {_LAST})"
 _CHARS_PER_BATCH = 4 << 20
 _ROWS_PER_BATCH = 10_000
 _RENDERED = """conv_id bigint, part bigint, n_turns bigint, text string,
@@ -149,10 +151,9 @@ def format_chats(
     require_columns(events, EVENT_COLUMNS)
     if turns_per_part < 1:
         raise ValueError("A part must cover at least one turn.")
-    turn = f"coalesce(bigint(turn), {_LAST})"
     log = events.selectExpr(
-        *("bigint(conv_id) AS conv_id", f"{turn} div {turns_per_part:d} AS part"),
-        *(f"coalesce(bigint(seq), {_LAST}) AS seq", f"{turn} AS turn", "message_id"),
+        *("bigint(conv_id) AS conv_id", f"{_TURN} div {turns_per_part:d} AS part"),
+        *(f"coalesce(bigint(seq), {_LAST}) AS seq", f"{_TURN} AS turn", "message_id"),
         *("string(kind) AS kind", "string(role) AS role", "coalesce(string(text), '') AS text"),
     ).where(F.col("kind").isin("message", "delta", "edit", "regenerate", "delete"))
     schema = StructType.fromDDL(_RENDERED)
@@ -168,19 +169,25 @@ def format_chats(
     )
 
 
-def audit_chats(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """Read formatted conversations back, part by part, and digest what each holds.
+def audit_chats(
+    events: DataFrame,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
+    """Format a log with `format_chats`, read each conversation back, and digest what it holds.
 
     `turns_sha256` covers role, line break, text and line break of every turn. `loss_chars` and
-    `loss_sha256` cover the unescaped text under the loss mask.
+    `loss_sha256` cover the unescaped text under the loss mask. Only conversations that may have
+    several parts are shuffled a second time, to stream their parts through the digests in order.
     """
+    require_columns(events, EVENT_COLUMNS)
     schema = StructType.fromDDL(_AUDITED)
 
     def audited(records: Iterable[tuple]) -> Iterator[tuple]:
         for conv_id, parts in groupby(records, itemgetter(0)):
             turns, loss = hashlib.sha256(), hashlib.sha256()
             n_turns = loss_chars = n_chars = 0
-            for _, _, text, spans in parts:
+            for *_, text, spans in parts:
                 parsed = template.parse(text)
                 learned = "".join(template.unescape(text[s["start"] : s["end"]]) for s in spans)
                 turns.update("".join(f"{role}\n{said}\n" for role, said in parsed).encode())
@@ -190,7 +197,10 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE)
                 n_chars += len(text)
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), n_chars
 
-    parts = formatted.select("conv_id", "part", "text", "loss_spans").repartition("conv_id")
-    return parts.sortWithinPartitions("conv_id", "part").mapInArrow(
+    log = events.select(*EVENT_COLUMNS)
+    long = Sieve.of(log.where(f"{_TURN} div {turns_per_part:d} != 0"), ["conv_id"])
+    whole = format_chats(long.passed(log), template, turns_per_part)
+    parts = format_chats(long.caught(log), template, turns_per_part).repartition("conv_id")
+    return whole.union(parts.sortWithinPartitions("conv_id", "part")).mapInArrow(
         lambda batches: _batches(audited(_records(batches)), to_arrow_schema(schema)), schema
     )

@@ -73,10 +73,10 @@ def test_a_long_conversation_is_split_and_still_reads_back_whole(spark):
     learned = "".join(text for _, text in turns[1::2])
     whole = digest("".join(f"{role}\n{text}\n" for role, text in turns))
     expected = (7, 100, whole, len(learned), digest(learned), len(TEMPLATES[0].render(turns)[0]))
-    assert audit_chats(formatted).collect() == [expected]
+    assert audit_chats(log(spark, events), turns_per_part=8).collect() == [expected]
 
 
 def test_no_events_give_no_rows_and_unsafe_markers_are_refused(spark):
-    assert audit_chats(format_chats(log(spark, []))).collect() == []
+    assert audit_chats(log(spark, [])).collect() == []
     with pytest.raises(ValueError, match="Markers"):
         ChatTemplate("### ", "#:", "#end")
