@@ -40,7 +40,7 @@ def never_broadcasting(spark: SparkSession) -> SparkSession:
 def supplied(scale: str) -> str:
     """The supplied tables of one scale."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -56,6 +56,12 @@ def medium_dir() -> str:
     return supplied("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Supplied tables whose plays make up enough games to train on."""
+    return supplied("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small tables that are dense with odd values, ties, copies and hot keys."""
