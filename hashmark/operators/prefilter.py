@@ -77,6 +77,21 @@ def narrow_to(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFr
     return Sieve.of(wanted, keys, SIEVE_BITS).caught(rows)
 
 
+def pick_in_place(
+    rows: DataFrame, keys: Sequence[str], wanted: DataFrame, present: DataFrame, keep: Stage = stage
+) -> DataFrame:
+    """Exactly the rows whose `keys` occur in `wanted`, where `present` has the keys of all rows.
+
+    This is a semi join for wide rows. It shuffles only those whose bit a wanted key shares with an
+    unwanted one.
+    """
+    sieve = Sieve.of(wanted, keys, SIEVE_BITS, keep)
+    mistaken = sieve.caught(present).join(wanted, list(keys), "left_anti")
+    doubtful = Sieve.of(mistaken, keys, SIEVE_BITS, keep)
+    settled = doubtful.caught(rows).join(wanted, list(keys), "left_semi")
+    return doubtful.passed(sieve.caught(rows)).unionByName(settled)
+
+
 def narrow_to_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows that share their `keys` with another row, and perhaps lone rows as well."""
     return Sieve.of_repeats(rows, keys, SIEVE_BITS).caught(rows)
