@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
 from operator import itemgetter
@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hashmark.operators.frames import require_columns
+from hashmark.operators.frames import aggregate, derive, require_columns
+from hashmark.operators.ordering import with_running
 from hashmark.operators.prefilter import Sieve
+from hashmark.workspace import stage
 
 EVENT_COLUMNS = ("conv_id", "turn", "message_id", "seq", "kind", "role", "text")
 TURNS_PER_PART = 256
+MESSAGES_PER_PIECE = 4096
 
 _LAST = (1 << 63) - 1
 _TURN = f"coalesce(bigint(turn), {_LAST})"
 _CHARS_PER_BATCH = 4 << 20
 _ROWS_PER_BATCH = 10_000
-_RENDERED = """conv_id bigint, part bigint, n_turns bigint, text string,
+# A record of the log holds conv_id, part, piece, seq, turn, message_id, kind, role and text.
+_PIECE, _MESSAGE, _DELIVERY = itemgetter(0, 1, 2), itemgetter(0, 1, 4, 5), itemgetter(3, 4, 5)
+_RENDERED = """conv_id bigint, part bigint, piece bigint, n_turns bigint, text string,
     loss_spans array<struct<start bigint, end bigint>>"""
 _AUDITED = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint,
     loss_sha256 string, formatted_chars bigint"""
@@ -100,7 +105,7 @@ class _Message:
 def _final_turns(events: Iterable[tuple]) -> list[tuple[str, str]]:
     """Fold events, which come in sequence, into the role and text of each remaining message."""
     messages: dict[tuple, _Message] = {}
-    for (_, turn, message_id), deliveries in groupby(events, itemgetter(2, 3, 4)):
+    for (_, turn, message_id), deliveries in groupby(events, _DELIVERY):
         *_, kind, role, text = next(deliveries)
         messages.setdefault((turn, message_id), _Message()).apply(kind, role, text)
     final = (
@@ -128,60 +133,101 @@ def _batches(records: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordB
         yield pa.record_batch(list(zip(*pending)), schema=schema)
 
 
+def _streamed(
+    rows: DataFrame, step: Callable[[Iterable[tuple]], Iterable[tuple]], schema: StructType
+) -> DataFrame:
+    """Pass each partition's records through `step`, holding one bounded batch at a time."""
+    return rows.mapInArrow(
+        lambda batches: _batches(step(_records(batches)), to_arrow_schema(schema)), schema
+    )
+
+
+def _log(events: DataFrame, turns_per_part: int, messages_per_piece: int) -> DataFrame:
+    """The events of known kinds, with their columns in the order in which they are sorted."""
+    require_columns(events, EVENT_COLUMNS)
+    if min(turns_per_part, messages_per_piece) < 1:
+        raise ValueError("A part must cover at least one turn, and a piece one message.")
+    return events.selectExpr(
+        *("bigint(conv_id) AS conv_id", f"{_TURN} div {turns_per_part:d} AS part", "0L AS piece"),
+        *(f"coalesce(bigint(seq), {_LAST}) AS seq", f"{_TURN} AS turn", "message_id"),
+        *("string(kind) AS kind", "string(role) AS role", "coalesce(string(text), '') AS text"),
+    ).where(F.col("kind").isin("message", "delta", "edit", "regenerate", "delete"))
+
+
+def _compacted(log: DataFrame) -> DataFrame:
+    """The log with one event for each message that remains. No task needs more than one message."""
+    message = ["conv_id", "turn", "message_id"]
+
+    def folded(records: Iterable[tuple]) -> Iterator[tuple]:
+        for (conv_id, part, turn, message_id), own in groupby(records, _MESSAGE):
+            for role, text in _final_turns(own):
+                yield conv_id, part, 0, 0, turn, message_id, "message", role, text
+
+    ordered = log.repartition(*message).sortWithinPartitions(*message, *log.columns)
+    return _streamed(ordered, folded, log.schema)
+
+
+def _in_pieces(log: DataFrame, messages_per_piece: int) -> DataFrame:
+    """Number the pieces of each part that has enough events to need more than one."""
+    part = ["conv_id", "part"]
+    crowded = Sieve.of(aggregate(log, part, n="count(*)").where(f"n > {messages_per_piece}"), part)
+    if crowded.words.isEmpty():
+        return log
+    messages = stage(_compacted(crowded.caught(log)))
+    order = ["turn", "role", "text", "message_id"]
+    placed = with_running(messages, part, order, place=("sum", "1"))
+    pieces = derive(placed, piece=f"place div {messages_per_piece:d}").drop("place")
+    return crowded.passed(log).unionByName(pieces)
+
+
+def _rendered(log: DataFrame, template: ChatTemplate) -> DataFrame:
+    def rendered(records: Iterable[tuple]) -> Iterator[tuple]:
+        for key, own in groupby(records, _PIECE):
+            turns = _final_turns(own)
+            yield *key, len(turns), *template.render(turns)
+
+    ordered = log.repartition("conv_id", "part", "piece").sortWithinPartitions(*log.columns)
+    return _streamed(ordered, rendered, StructType.fromDDL(_RENDERED))
+
+
 def format_chats(
     events: DataFrame,
     template: ChatTemplate = DEFAULT_TEMPLATE,
     turns_per_part: int = TURNS_PER_PART,
+    messages_per_piece: int = MESSAGES_PER_PIECE,
 ) -> DataFrame:
-    """Fold a log with the `EVENT_COLUMNS` into final messages and render them, in one shuffle.
+    """Fold a log with the `EVENT_COLUMNS` into final messages and render them.
 
     A message is named by `conv_id`, `turn` and `message_id`; its events apply in order of `seq`.
     By `kind`, a 'message', 'edit' or 'regenerate' sets its text anew, a 'delta' appends to it and
     a 'delete' removes it. Events of other or null kinds are ignored.
 
-    Returns `conv_id`, `part`, `n_turns`, the rendered `text` and its `loss_spans` in code points.
-    A part covers `turns_per_part` turn numbers, so that no task holds an endless conversation; the
-    parts in order make up the whole.
+    Returns `conv_id`, `part`, `piece`, `n_turns`, the rendered `text` and its `loss_spans` in code
+    points. In order of part and piece, the rows make up the conversation, which no task holds
+    whole: a part covers `turns_per_part` turn numbers, and where those repeat or are null it is cut
+    into pieces of `messages_per_piece`. Only such crowded parts are shuffled more than once.
 
     Null texts and roles are empty, and long texts stay whole. Null turns and sequence numbers come
     last, and the null conversation is one like any other. Of a message's events with the same
     `seq`, the least by kind, role and text applies, so redeliveries count once. Messages of one
     turn are ordered by role and text. Other columns are ignored, and no events give no rows.
     """
-    require_columns(events, EVENT_COLUMNS)
-    if turns_per_part < 1:
-        raise ValueError("A part must cover at least one turn.")
-    log = events.selectExpr(
-        *("bigint(conv_id) AS conv_id", f"{_TURN} div {turns_per_part:d} AS part"),
-        *(f"coalesce(bigint(seq), {_LAST}) AS seq", f"{_TURN} AS turn", "message_id"),
-        *("string(kind) AS kind", "string(role) AS role", "coalesce(string(text), '') AS text"),
-    ).where(F.col("kind").isin("message", "delta", "edit", "regenerate", "delete"))
-    schema = StructType.fromDDL(_RENDERED)
-
-    def rendered(records: Iterable[tuple]) -> Iterator[tuple]:
-        for key, own in groupby(records, itemgetter(0, 1)):
-            turns = _final_turns(own)
-            yield *key, len(turns), *template.render(turns)
-
-    ordered = log.repartition("conv_id", "part").sortWithinPartitions(*log.columns)
-    return ordered.mapInArrow(
-        lambda batches: _batches(rendered(_records(batches)), to_arrow_schema(schema)), schema
-    )
+    log = _log(events, turns_per_part, messages_per_piece)
+    return _rendered(_in_pieces(log, messages_per_piece), template)
 
 
 def audit_chats(
     events: DataFrame,
     template: ChatTemplate = DEFAULT_TEMPLATE,
     turns_per_part: int = TURNS_PER_PART,
+    messages_per_piece: int = MESSAGES_PER_PIECE,
 ) -> DataFrame:
-    """Format a log with `format_chats`, read each conversation back, and digest what it holds.
+    """Format a log as `format_chats` does, read each conversation back, and digest what it holds.
 
     `turns_sha256` covers role, line break, text and line break of every turn. `loss_chars` and
     `loss_sha256` cover the unescaped text under the loss mask. Only conversations that may have
-    several parts are shuffled a second time, to stream their parts through the digests in order.
+    several pieces are shuffled again, to stream those through the digests in order.
     """
-    require_columns(events, EVENT_COLUMNS)
-    schema = StructType.fromDDL(_AUDITED)
 
     def audited(records: Iterable[tuple]) -> Iterator[tuple]:
         for conv_id, parts in groupby(records, itemgetter(0)):
@@ -197,10 +243,10 @@ def audit_chats(
                 n_chars += len(text)
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), n_chars
 
-    log = events.select(*EVENT_COLUMNS)
-    long = Sieve.of(log.where(f"{_TURN} div {turns_per_part:d} != 0"), ["conv_id"])
-    whole = format_chats(long.passed(log), template, turns_per_part)
-    parts = format_chats(long.caught(log), template, turns_per_part).repartition("conv_id")
-    return whole.union(parts.sortWithinPartitions("conv_id", "part")).mapInArrow(
-        lambda batches: _batches(audited(_records(batches)), to_arrow_schema(schema)), schema
-    )
+    log = _log(events, turns_per_part, messages_per_piece)
+    sizes = aggregate(log, ["conv_id"], has_parts="any(part != 0)", n="count(*)")
+    long = Sieve.of(sizes.where(f"has_parts OR n > {messages_per_piece}"), ["conv_id"])
+    whole = _rendered(long.passed(log), template)
+    pieces = _rendered(_in_pieces(long.caught(log), messages_per_piece), template)
+    in_order = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
+    return _streamed(whole.union(in_order), audited, StructType.fromDDL(_AUDITED))

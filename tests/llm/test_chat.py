@@ -76,6 +76,21 @@ def test_a_long_conversation_is_split_and_still_reads_back_whole(spark):
     assert audit_chats(log(spark, events), turns_per_part=8).collect() == [expected]
 
 
+def test_a_crowd_of_messages_in_few_turns_is_cut_into_bounded_pieces(spark):
+    said = [(n % 3, ["user", "assistant"][n % 2], f"text {n % 11}") for n in range(90)]
+    events = [(8, 0, "a", 0, "message", "user", "hi"), (None, 0, "gone", 0, "delete", None, None)]
+    for n, (turn, role, text) in enumerate(said):
+        steps = [("message", role, "draft"), ("edit", None, text[:3]), ("delta", None, text[3:])]
+        events += [(None, turn, str(n), seq, *step) for seq, step in enumerate(steps)]
+    formatted = format_chats(log(spark, events), messages_per_piece=20)
+    pieces = formatted.orderBy("conv_id", "part", "piece").collect()
+    assert [piece.n_turns for piece in pieces] == [20, 20, 20, 20, 10, 1]
+    whole, _ = TEMPLATES[0].render((role, text) for _, role, text in sorted(said))
+    assert "".join(piece.text for piece in pieces[:-1]) == whole
+    cut, uncut = (audit_chats(log(spark, events), messages_per_piece=n) for n in (20, 999))
+    assert set(cut.collect()) == set(uncut.collect())
+
+
 def test_no_events_give_no_rows_and_unsafe_markers_are_refused(spark):
     assert audit_chats(log(spark, [])).collect() == []
     with pytest.raises(ValueError, match="Markers"):
