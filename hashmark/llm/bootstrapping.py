@@ -1,9 +1,9 @@
-"""Discovering identifiers from the words that stand around known ones.
+"""Discovering identifiers from the shapes of known ones and the words that stand around them.
 
-A pattern is the word or the two words before a mention, or the two after it. Patterns and the
-distinct values seen in them form a graph. In each round a pattern's confidence is the smoothed mean
-score of its values, and the values of trusted patterns gain a score, which can make further
-patterns trusted in the next round.
+A pattern is the word or the two words before a mention, the two after it, or its shape, such as
+aa-99999. Patterns and the distinct values seen in them form a graph. In each round a pattern's
+confidence is the smoothed mean score of its values, and the values of trusted patterns gain a
+score, which can make further patterns trusted in the next round.
 """
 
 from dataclasses import dataclass
@@ -18,6 +18,9 @@ from hashmark.workspace import Stage
 
 _PHRASE = ["first", "second"]
 _PATTERN = ["side", *_PHRASE]
+# Where letters and digits alternate, as in a random key, their places say nothing.
+_SHAPE = """if(value RLIKE '[0-9][A-Za-z]++[0-9]', regexp_replace(value, '[A-Za-z0-9]', 'x'),
+    regexp_replace(regexp_replace(value, '[A-Za-z]', 'a'), '[0-9]', '9'))"""
 
 
 @dataclass(frozen=True)
@@ -28,7 +31,8 @@ class Trust:
         min_support: the fewest different personal values in it.
         min_confidence: its least confidence.
         min_density: the least share of its words' occurrences in the corpus that stand beside a
-            mention. This keeps out phrases like "of the", which stand beside everything.
+            mention. This keeps out phrases like "of the", which stand beside everything. Shapes
+            have no such test, so that of digits alone is never believed.
         damping: the most that a discovered value can score, where a seed scores 1.
         max_rounds: how far discoveries may build on discoveries.
     """
@@ -71,11 +75,14 @@ def _graph(texts: DataFrame, mentions: DataFrame, trust: Trust, keep: Stage) ->
         eligible = keep(counted.where(f"n_mentions >= {trust.min_density} * n_occurrences"))
     kept = join_lookup(edges, eligible.select(*_PATTERN), _PATTERN, ["value"])
     pattern = f"concat_ws(' ', {', '.join(_PATTERN)}) AS pattern"
-    return keep(kept.selectExpr(pattern, "value", "is_seed"))
+    shaped = mentions.where("is_seed IS NULL AND value RLIKE '[^0-9]'").selectExpr(
+        f"concat('shape ', {_SHAPE})", "value", "is_seed"
+    )
+    return keep(kept.selectExpr(pattern, "value", "is_seed").union(shaped.distinct()))
 
 
 def discover(
-    texts: DataFrame, mentions: DataFrame, known: DataFrame | None, trust: Trust, keep: Stage
+    texts: DataFrame, mentions: DataFrame, known: DataFrame, trust: Trust, keep: Stage
 ) -> DataFrame:
     """Each `value` that is `known` or stands in a trusted pattern, with its `score`.
 
@@ -83,8 +90,7 @@ def discover(
     seed, false for a value that is surely not personal, and null for a candidate.
     """
     edges = _graph(texts, mentions, trust, keep)
-    given = mentions.limit(0) if known is None else known
-    learned = keep(given.selectExpr("string(value) AS value", "1D AS score").dropna().distinct())
+    learned = keep(known.selectExpr("value", "1D AS score").dropna().distinct())
     n_learned = learned.count()
     for _ in range(0 if edges.isEmpty() else trust.max_rounds):
         scored = derive(

@@ -1,7 +1,8 @@
 """Finding personal data: by fixed patterns first, and then by the contexts that those teach.
 
 Valid e-mail addresses, IP addresses, card and phone numbers are the seeds. Other tokens that hold
-a digit or an @ are candidates; `bootstrapping` decides which of them are personal too.
+a digit or an @ are candidates. Those that some text assigns to a telling field, as in
+`passport no: X1234567`, are seeds as well; `bootstrapping` decides which others are personal too.
 """
 
 from collections.abc import Sequence
@@ -19,6 +20,15 @@ from hashmark.workspace import stage, temporary_tables
 
 CONTEXT_CHARS = 64
 
+# Names of fields in forms and settings whose values identify a person or open an account.
+PERSONAL_FIELDS = (
+    "password|passwd|passcode|secret|token",
+    "(?:api|access|secret|private)[ _-]?key",
+    "(?:account|customer|member|patient|passport|user)[ _-]?(?:id|no[.]?|number)",
+    "iban|ssn|social security number",
+)
+_ASSIGNS_PERSONAL = rf"""(?i)(?<![a-z])(?:{"|".join(PERSONAL_FIELDS)})["']? *[:=] *["']?\z"""
+
 
 class Kind(NamedTuple):
     """A kind of mention: its pattern, and SQL that tells whether a matched `value` is a seed."""
@@ -73,6 +83,7 @@ def _with_matches(rows: DataFrame) -> DataFrame:
     described = (
         f"""transform(values{n}, (value, k) -> struct({n} AS kind_no, k AS match_no, value AS value,
             length(gaps{n}[k]) + length(value) AS step, boolean({kind.is_seed}) AS is_seed,
+            right(gaps{n}[k], {CONTEXT_CHARS}) RLIKE {text_literal(_ASSIGNS_PERSONAL)} AS in_field,
             slice(reverse({context_words(f"right(gaps{n}[k], {CONTEXT_CHARS})")}), 1, 2) AS before,
             slice({context_words(f"left(gaps{n}[k + 1], {CONTEXT_CHARS})")}, 1, 2) AS after))"""
         for n, kind in enumerate(KINDS)
@@ -92,10 +103,16 @@ def _mentions(rows: DataFrame) -> DataFrame:
     )
     is_clear = "(fixed_until > start OR fixed_from < end) IS NOT TRUE"
     return placed.where(f"is_seed IS NOT NULL OR {is_clear}").select(
-        "row_no", "kind_no", "start", "end", "value", "is_seed", "before", "after"
+        "row_no", "kind_no", "start", "end", "value", "is_seed", "in_field", "before", "after"
     )
 
 
+def _declared_values(mentions: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The values that stand in a personal field somewhere, and the `known` ones."""
+    in_fields = mentions.where("in_field AND is_seed IS NULL").select("value")
+    return in_fields if known is None else in_fields.union(known.selectExpr("string(value)"))
+
+
 def find_personal_data(
     docs: DataFrame,
     known: DataFrame | None = None,
@@ -119,7 +136,8 @@ def find_personal_data(
     rows = stage(_with_matches(texts).selectExpr(numbered, "doc_id", "matches", *carried))
     with temporary_tables(docs.sparkSession) as keep:
         mentions = keep(_mentions(rows))
-        learned = discover(texts, mentions, known, trust, keep).select("value")
+        declared = _declared_values(mentions, known)
+        learned = discover(texts, mentions, declared, trust, keep).select("value")
         unseen = join_lookup(mentions.where("is_seed IS NULL"), learned, ["value"], ["row_no"])
         in_order = "sort_array(collect_list(struct(kind_no, start, end)))"
         names = text_array(kind.name for kind in KINDS)

@@ -82,6 +82,18 @@ def test_known_values_are_seeds_too(spark):
     assert discovered(spark, [f"{n} is overdue" for n in numbers], known=known) == set(numbers)
 
 
+def test_values_of_personal_fields_teach_their_shapes_but_not_that_of_plain_numbers(spark):
+    keys = [f"{random.Random(n).getrandbits(96):024x}" for n in range(6)]
+    passports = [f"C{n}0471100" for n in range(5)]
+    accounts = [f"7700{n}12" for n in range(4)]
+    fields = ['API_KEY="{}"', "'password': '{}'", "secret = {}", "Token:{}", "access-key: {}"]
+    texts = [field.format(key) for field, key in zip(fields, keys)] + [f"I pasted {keys[5]} here"]
+    texts += [f"Passport no.: {n}" for n in passports[:4]] + [f"Found {passports[4]} on the bus"]
+    texts += [f"Account number: {n}" for n in accounts] + ["A town of 1234567 people"]
+    texts += ["The secret 1990s-era plan", "subtoken = ab-12-cd", "Release v2.10.3 is out"]
+    assert discovered(spark, texts) == {*keys, *passports, *accounts}
+
+
 def test_redaction_covers_overlapping_spans_once(spark):
     docs = documents(spark, [(1, "🏈 a@1.2.3.4 or +1 555 010 0199."), (2, "plain"), (3, None)])
     redacted = redact(docs)
