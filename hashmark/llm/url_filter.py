@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.quoting import identifier
 from hashmark.llm.texts import bind, constant
-from hashmark.operators.frames import aggregate, require_columns
-from hashmark.workspace import temporary_tables
+from hashmark.operators.frames import aggregate, derive, require_columns
+from hashmark.operators.joins import join_lookup
+from hashmark.workspace import collect_bounded, literal_frame, stage, temporary_tables
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_LENGTHS = (3, 4, 5)
 N_BUCKETS = 1 << 14
 MAX_EXAMPLES = 20_000
+# The most labels that a domain name can have.
+MAX_LABELS = 127
 
 _URL = "coalesce(string(url), '')"
 _HOST = f"""translate(regexp_extract({_URL}, '://([^/?#]*)', 1),
@@ -113,10 +116,36 @@ class UrlModel:
         return cls(weights)
 
 
+def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the `rule` that decides and the verdict that it `ruled`; null where none fits.
+
+    This takes one lookup for each number of labels that occurs among the rules' hosts.
+    """
+    require_columns(rules, Rule._fields)
+    # Of two such structs the greater decides, and 'block' is greater than 'allow'.
+    rule = """struct(length(host) + length(path) AS length, length(host) AS host_length,
+        verdict AS ruled, path AS prefix, concat(host, path) AS rule)"""
+    complete = derive(rules.dropna(subset="host"), path="coalesce(string(path), '')")
+    is_known = f"every((verdict IN ('{ALLOW}', '{BLOCK}')) IS TRUE)"
+    by_host = stage(aggregate(complete, ["host"], rules=f"collect_set({rule})", is_known=is_known))
+    labelled = derive(by_host, n_labels="size(split(host, '[.]'))")
+    depths = aggregate(labelled, ["n_labels"], is_known="every(is_known)")
+    lookup = by_host.selectExpr("host AS domain", "rules")
+    longest = "greatest(best, array_max(filter(rules, r -> startswith(path, r.prefix))))"
+    urls = urls.withColumn("best", F.lit(None).cast(lookup.schema["rules"].dataType.elementType))
+    for depth in collect_bounded(depths, MAX_LABELS, "numbers of labels in the rules' hosts"):
+        if not depth.is_known:
+            raise ValueError(f"A rule's verdict must be '{ALLOW}' or '{BLOCK}'.")
+        asked = derive(urls, domain=f"substring_index(host, '.', -{depth.n_labels})")
+        answered = join_lookup(asked, lookup, ["domain"], ["key", "host", "path"], "left")
+        urls = derive(answered, best=longest).drop("domain", "rules")
+    return urls.selectExpr("key", "host", "path", "inline(array(best))")
+
+
 def filter_urls(
     pages: DataFrame,
     model: UrlModel,
-    rules: Sequence[Rule] = (),
+    rules: Sequence[Rule] | DataFrame = (),
     threshold: float = 0.5,
     key: str = "page_id",
 ) -> DataFrame:
@@ -125,25 +154,22 @@ def filter_urls(
     The longest rule that fits decides; on a tie the longer host, and then a block. Without a rule,
     a score above `threshold` blocks. The host has A to Z lower-cased. A null URL or one without
     `://` has an empty host and path, and a long one is used whole. Rows with null or repeated keys
-    are each judged, other columns are ignored, and no rows give none. Nothing is shuffled.
+    are each judged, other columns are ignored, and no rows give none.
+
+    `rules` may be a table with the fields of `Rule`, such as a list of millions of hosts. A rule
+    with a null host fits nothing, and one with a null path every path. The URLs are shuffled only
+    if the rules are too large to broadcast.
     """
     require_columns(pages, [key, "url"])
-    if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
-        raise ValueError(f"A rule's verdict must be '{ALLOW}' or '{BLOCK}'.")
-    ranked = sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict))
-    listed = constant(
-        [rule._asdict() for rule in reversed(ranked)],
-        "array<struct<verdict string, host string, path string>>",
-    )
-    fits = "endswith(concat('.', host), concat('.', r.host)) AND startswith(path, r.path)"
+    if not isinstance(rules, DataFrame):
+        rules = literal_frame(pages.sparkSession, rules, "verdict string, host string, path string")
     parts = pages.selectExpr(f"{identifier(key)} AS key", _HOST, _PATH)
     judged = bind(
-        _with_features(parts, len(model.weights)),
-        rule=f"get(filter({listed}, r -> {fits}), 0)",
+        _with_features(_with_rule(parts, rules), len(model.weights)),
         block_score=_chance_of_block(model.weights),
     )
     by_model = f"if(block_score > {threshold!r}D, '{BLOCK}', '{ALLOW}')"
     return judged.selectExpr(
-        *(f"key AS {identifier(key)}", "host", "path", "concat(rule.host, rule.path) AS rule"),
-        *(f"coalesce(rule.verdict, {by_model}) AS verdict", "block_score"),
+        *(f"key AS {identifier(key)}", "host", "path", "rule"),
+        *(f"coalesce(ruled, {by_model}) AS verdict", "block_score"),
     )

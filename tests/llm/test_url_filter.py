@@ -14,6 +14,7 @@ RULES = [
     Rule(ALLOW, "tie.invalid", "/"),
     Rule(BLOCK, "tie.invalid", "/"),
 ]
+RULE = "verdict string, host string, path string"
 BLOCKS_ALL = UrlModel([9.0, 0.0])
 
 
@@ -44,6 +45,25 @@ def test_the_longest_fitting_rule_decides_and_else_the_model(spark):
     assert [row[:5] for row in judged] == [(key, *cases[url]) for key, url in rows]
 
 
+def test_a_rule_table_too_large_to_broadcast_is_looked_up_by_domain(never_broadcasting):
+    listed = never_broadcasting.range(0, 50_000, 2).selectExpr(
+        f"'{BLOCK}' AS verdict", "concat('site', id, '.test') AS host", "string(NULL) AS path"
+    )
+    more = [(ALLOW, "test", "/"), (ALLOW, "site0.test", "/3"), (BLOCK, None, "/")]
+    rules = listed.union(small_frame(never_broadcasting, more, RULE))
+    sites = {n: n % 3 and n for n in range(1500)}
+    urls = [(n, f"http://www.site{site}.test/{n}") for n, site in sites.items()]
+
+    def expected(number, site):
+        if site == 0 and str(number).startswith("3"):
+            return number, "site0.test/3", ALLOW
+        return (number, "test/", ALLOW) if site % 2 else (number, f"site{site}.test", BLOCK)
+
+    judged = filter_urls(pages(never_broadcasting, urls), BLOCKS_ALL, rules)
+    found = sorted(judged.select("page_id", "rule", "verdict").collect())
+    assert found == [expected(number, site) for number, site in sites.items()]
+
+
 def test_the_model_tells_unseen_urls_apart_by_host_and_by_path(spark):
     choose = random.Random(0)
 
