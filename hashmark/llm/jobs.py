@@ -56,20 +56,39 @@ def drop_near_copies(
 
 
 def redact_personal_data(
-    spark: SparkSession, docs_path: str, output_path: str, trust: Trust = DEFAULT_TRUST
+    spark: SparkSession,
+    docs_path: str,
+    output_path: str,
+    trust: Trust = DEFAULT_TRUST,
+    known_path: str | None = None,
 ) -> DataFrame:
-    """Write the documents with each piece of personal data replaced by its kind."""
+    """Write the documents with each piece of personal data replaced by its kind.
+
+    The table at `known_path` may list further seeds as `value`, such as customer numbers.
+    """
+    known = read_dataset(spark, known_path) if known_path else None
     with temporary_workspace(spark):
-        redacted = personal_data.redact(read_dataset(spark, docs_path), trust=trust)
+        redacted = personal_data.redact(read_dataset(spark, docs_path), known, trust)
         return publish(redacted, output_path)
 
 
 def filter_urls(
-    spark: SparkSession, pages_path: str, labelled_path: str, output_path: str
+    spark: SparkSession,
+    pages_path: str,
+    labelled_path: str,
+    output_path: str,
+    rules_path: str | None = None,
+    threshold: float = 0.5,
 ) -> DataFrame:
-    """Judge the URL of every page by a model learned from rows of `url` and `blocked`."""
-    model = url_filter.UrlModel.fit(read_dataset(spark, labelled_path))
-    return publish(url_filter.filter_urls(read_dataset(spark, pages_path), model), output_path)
+    """Judge the URL of every page by a model learned from rows of `url` and `blocked`.
+
+    Rules with a `verdict`, `host` and `path` overrule the model wherever one of them fits.
+    """
+    pages = read_dataset(spark, pages_path)
+    rules = read_dataset(spark, rules_path) if rules_path else ()
+    with temporary_workspace(spark):
+        model = url_filter.UrlModel.fit(read_dataset(spark, labelled_path))
+        return publish(url_filter.filter_urls(pages, model, rules, threshold), output_path)
 
 
 def count_tokens(
@@ -92,7 +111,8 @@ def mix_sources(
 
 def format_chats(spark: SparkSession, events_path: str, output_path: str) -> DataFrame:
     """Turn a log of chat events into training texts with their loss spans."""
-    return publish(chat.format_chats(read_dataset(spark, events_path)), output_path)
+    with temporary_workspace(spark):
+        return publish(chat.format_chats(read_dataset(spark, events_path)), output_path)
 
 
 def pack_sequences(

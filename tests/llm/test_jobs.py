@@ -18,8 +18,8 @@ COMMANDS = {
     "score-quality": ("--docs-path {input} --labels-path {input}", "doc_id", ALL_IDS),
     "drop-copies": ("--docs-path {input}", "doc_id", [1, 2, 3]),
     "drop-near-copies": ("--docs-path {input}", "doc_id", [0, 3]),
-    "redact-personal-data": ("--docs-path {input}", "doc_id", ALL_IDS),
-    "filter-urls": ("--pages-path {input} --labelled-path {input}", "page_id", ALL_IDS),
+    "redact-personal-data": ("--docs-path {input} --known-path {input}", "doc_id", ALL_IDS),
+    "filter-urls": ("--pages-path {input} --labelled-path {input} {rules}", "page_id", ALL_IDS),
     "count-tokens": ("--docs-path {input} {tokenizer} --cache-path {cache}", "doc_id", ALL_IDS),
     "mix-sources": ("--docs-path {input} --weights 0 1", "doc_id", [3, 3, 3]),
     "format-chats": ("--events-path {input}", "n_turns", [4]),
@@ -31,12 +31,14 @@ COMMANDS = {
 def test_job_writes_its_result_and_leaves_no_staged_table(spark, tmp_path, monkeypatch, command):
     numbers = dict.fromkeys(["doc_id", "page_id", "turn", "message_id", "seq"], range(4))
     alike = {"conv_id": 1, "kind": "message", "role": "user", "url": "http://a/", "blocked": False}
+    alike |= {"verdict": "block", "host": "a", "path": "/", "value": "KD-44710"}
     rows = {"text": TEXTS, "source": list("aaab"), "quality": [1, 1, 1, 0], **numbers, **alike}
     pd.DataFrame(rows).to_parquet(tmp_path / "input")
     options, column, expected = COMMANDS[command]
     line = f"--show 0 {command} --output-path {tmp_path}/output {options}".format(
         input=tmp_path / "input",
         cache=tmp_path / "cache",
+        rules=f"--rules-path {tmp_path / 'input'}",
         tokenizer=f"--tokenizer-path {tokenizer_file('byte_bpe_50k.json')}",
     )
     shared = Path(spark.conf.get("spark.checkpoint.dir"))

@@ -1,5 +1,6 @@
 """The named corpus queries and the pipeline on the supplied tables."""
 
+import re
 import zlib
 from collections import Counter
 
@@ -26,6 +27,18 @@ def test_query_has_one_row_per_document(spark, small_dir, name):
     assert sorted(getattr(queries, name)(spark, small_dir).toPandas().doc_id) == sorted(expected)
 
 
+def test_access_tokens_are_the_only_identifiers_in_the_supplied_texts(spark, medium_dir):
+    docs = pd.read_parquet(table_path(medium_dir, "documents"))
+    found = queries.personal_data_spans(spark, medium_dir).toPandas().merge(docs)
+    identifiers = [
+        row.text[int(start) : int(end)]
+        for row in found.itertuples()
+        for start, end in re.findall(r"identifier:(\d+):(\d+)", row.spans)
+    ]
+    assert identifiers
+    assert identifiers == re.findall(r"(?i)\b[0-9a-f]{40}\b", " ".join(found.text.dropna()))
+
+
 def test_the_rules_agree_with_the_labels_on_texts_long_enough(spark, medium_dir):
     labels = pd.read_parquet(table_path(medium_dir, "labels"))
     judged = queries.quality_verdicts(spark, medium_dir).where("n_words > 9").toPandas()
