@@ -11,6 +11,7 @@ from hashmark.llm.texts import ids_and_texts
 from hashmark.llm.tokenizing import SharedTokenizer
 from hashmark.operators.frames import aggregate, derive
 from hashmark.operators.joins import join_lookup
+from hashmark.operators.prefilter import pick_in_place
 from hashmark.sources.storage import append_files, child_names
 from hashmark.workspace import stage, temporary_tables
 
@@ -18,6 +19,7 @@ _ENTRY = "digest binary, n_tokens bigint"
 
 # Names one row that holds a text. Unlike the digest, it differs between the copies of a text.
 _HOLDER = "struct(doc_id, xxhash64(text) AS text_hash)"
+_COUNTED = "holder struct<doc_id bigint, text_hash bigint>, n_tokens bigint"
 
 
 def _content_digest(tokenizer: SharedTokenizer) -> str:
@@ -27,13 +29,15 @@ def _content_digest(tokenizer: SharedTokenizer) -> str:
 
 
 def _encoded(texts: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
+    """The `n_tokens` of each `holder`."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             _, offsets = tokenizer.encoder().encode(batch["text"])
-            yield pa.record_batch({"digest": batch["digest"], "n_tokens": np.diff(offsets)})
+            yield pa.record_batch({"holder": batch["holder"], "n_tokens": np.diff(offsets)})
 
-    counted = texts.select("digest", "text").mapInArrow(count, _ENTRY)
-    return aggregate(counted, ["digest"], n_tokens="min(n_tokens)")
+    counted = texts.select("holder", "text").mapInArrow(count, _COUNTED)
+    return aggregate(counted, ["holder"], n_tokens="min(n_tokens)")
 
 
 def _with_cached_counts(contents: DataFrame, folder: str) -> DataFrame:
@@ -52,6 +56,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     normalised text. Texts are normalised only in ways that the tokenizer applies itself. One
     document of each digest that the cache lacks is encoded, whole and without added tokens, and
     its count is appended. Entries are never changed, so jobs can share a cache or be run again.
+    Texts are encoded where they are read, unless a bitmap cannot tell whether they are misses.
 
     A null text is empty and has no tokens. Rows with null or repeated ids each get their count.
     Other columns are ignored, and a table without rows gives none and adds nothing to the cache.
@@ -70,7 +75,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
             "digest", "n_tokens", "true AS was_cached"
         )
         if not misses.isEmpty():
-            fresh = keep(_encoded(texts.join(misses, "holder"), tokenizer))
+            missed = pick_in_place(texts, ["holder"], misses, rows, keep)
+            fresh = keep(misses.join(_encoded(missed, tokenizer), "holder").drop("holder"))
             append_files(fresh, folder)
             counts = counts.unionByName(derive(fresh, was_cached="false"))
         counts = stage(counts)
