@@ -22,7 +22,7 @@ class SeasonStore:
         """
         with storage.hidden_folder(self.spark, self.path) as hidden:
             labelled = rows.withColumn("season", F.col("season_year"))
-            labelled.write.parquet(hidden, partitionBy="season")
+            storage.write_partitioned(labelled, hidden, "season")
             written = storage.child_names(self.spark, hidden)
             for name in written:
                 storage.install(self.spark, f"{hidden}/{name}", f"{self.path}/{name}", replace=True)

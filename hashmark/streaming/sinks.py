@@ -28,7 +28,7 @@ class BatchFolder:
             storage.write_if_absent(rows, f"{self.path}/batch={batch_id}")
             return
         with storage.hidden_folder(self.spark, self.path) as hidden:
-            rows.write.parquet(hidden, partitionBy=self.partition_by)
+            storage.write_partitioned(rows, hidden, self.partition_by)
             for name in storage.child_names(self.spark, hidden):
                 target = f"{self.path}/{name}/batch={batch_id}"
                 if not storage.is_finished(self.spark, target):
