@@ -24,6 +24,8 @@ from hashmark.sources.registry import ModelRegistry
 from hashmark.workspace import stage
 
 IDS_PER_BUCKET = 1 << 22
+# A merge folds smaller files of stored plays into its own, so that they do not pile up.
+SMALL_FILE_BYTES = 1 << 20
 
 
 def play_table(spark: SparkSession, path: str, ids_per_bucket: int = IDS_PER_BUCKET) -> BucketTable:
@@ -51,12 +53,16 @@ def merge_plays(
     """Merge the plays received from `since` and before `until` into the table of current plays.
 
     Batches may come in any order and more than once. `ids_per_bucket` applies to a new table.
+    Stored plays that the batch leaves alone are copied by the task that reads them, not shuffled.
     """
     table = play_table(spark, table_path, ids_per_bucket)
     batch = derive(_deliveries(spark, plays_path, since, until), first_received_at="received_at")
     buckets = table.buckets_of(batch)
-    merged = merge_versions(table.read(buckets, batch.schema).unionByName(batch))
-    table.replaced(buckets, merged).commit()
+    in_large_file = f"_metadata.file_size >= {SMALL_FILE_BYTES}"
+    stored = derive(table.read(buckets, batch.schema), _stays=in_large_file)
+    merged = merge_versions(stored.unionByName(derive(batch, _stays="false")), _stays="false")
+    moved, kept = (merged.where(which).drop("_stays") for which in ("NOT _stays", "_stays"))
+    table.replaced(buckets, moved, kept).commit()
 
 
 def _rebuild(

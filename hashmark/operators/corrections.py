@@ -22,12 +22,13 @@ def current_plays(plays: DataFrame) -> DataFrame:
     return reduce_repeats(plays, ["play_id"], _latest_version)
 
 
-def merge_versions(plays: DataFrame) -> DataFrame:
+def merge_versions(plays: DataFrame, **also: str) -> DataFrame:
     """Like `current_plays`, keeping each play's earliest `first_received_at`.
 
     Accepts its own output, so batches can be merged in any order and any number of times.
+    `also` names other columns with their own aggregate, as SQL, for the plays that get shuffled.
     """
-    reduce = partial(_latest_version, first_received_at="min(first_received_at)")
+    reduce = partial(_latest_version, first_received_at="min(first_received_at)", **also)
     return reduce_repeats(plays, ["play_id"], reduce)
 
 

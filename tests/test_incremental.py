@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,6 +20,7 @@ from hashmark.sources.registry import ModelRegistry
 from hashmark.sources.storage import table_path
 from tests.awkward_tables import as_arrow, play
 from tests.comparison import assert_same_rows
+from tests.event_log import logged_events, shuffled_bytes
 
 LATER = datetime(2025, 11, 2, tzinfo=UTC)
 
@@ -63,6 +65,22 @@ def test_a_merge_reads_and_rewrites_only_its_own_bucket(spark, deliver, tmp_path
     assert read_dataset(spark, table).selectExpr("count(*)", "sum(epa)").first() == (100, 106)
 
 
+def test_a_merge_does_not_shuffle_the_stored_plays_that_it_leaves_alone(spark, deliver, tmp_path):
+    table, random = f"{tmp_path}/plays", Random(0)
+    # The texts are made up for the test, so that they do not compress.
+    plays = [play(number, epa=1, play_text=random.randbytes(1000).hex()) for number in range(2000)]
+    changes = [play(35, epa=7, received_at=LATER), plays[36], play(2000, epa=3, received_at=LATER)]
+    incremental.merge_plays(spark, deliver("first", plays), table)
+    with logged_events(spark, tmp_path) as events:
+        incremental.merge_plays(spark, deliver("changes", changes), table)
+    assert 0 < shuffled_bytes(events) < sum(len(row["play_text"]) for row in plays) / 20
+    incremental.merge_plays(spark, deliver("all", plays + changes), f"{tmp_path}/whole")
+    merged, whole = read_dataset(spark, table), read_dataset(spark, f"{tmp_path}/whole")
+    assert merged.columns == [*as_arrow("plays", []).column_names, "first_received_at"]
+    assert merged.selectExpr("count(*)", "sum(epa)").first() == (2001, 2009)
+    assert_same_rows(merged.collect(), whole.collect())
+
+
 def test_a_moved_play_refreshes_only_the_two_games_concerned(spark, deliver, tmp_path, files_read):
     table = f"{tmp_path}/features"
     incremental.refresh_features(spark, deliver("all", ten_weeks()), table, ids_per_bucket=10)
