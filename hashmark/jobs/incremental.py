Read whole plays once per merge instead of twice

Symptom: upsert_play_corrections read 52.2 million rows to merge 2.4 million plays.
Evidence: Each merge scanned stored and delivered plays for their ids, then whole for the few repeated plays, then whole again for the rest: 88 file scans in 99 stages.
Fix: One pass writes lone plays to their buckets and sets repeated ones aside; only those are read again and merged. One commit still publishes both writes. First loads and buckets of small files keep their single write.
Effect: at 1 GB of input CPU 1992 -> 1520 s, shuffle 3.44 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 4.29 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 214 -> 218 MB; at 6 GB of input CPU 8817 -> 7893 s, shuffle 21.38 -> 22.21 GB, spill 0.00 -> 0.00 GB, read 45.11 -> 26.27 GB, longest task 31 -> 35 s, peak JVM execution memory of a task 600 -> 573 MB; with hot keys, at 1 GB of input CPU 1888 -> 1806 s, shuffle 3.47 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 4.29 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 214 -> 218 MB.

@@ -21,6 +21,7 @@ from hashmark.sources.bucket_table import BucketTable
 from hashmark.sources.datasets import read_dataset
 from hashmark.sources.merge_table import visible
 from hashmark.sources.registry import ModelRegistry
+from hashmark.sources.storage import size_in_bytes
 from hashmark.workspace import stage
 
 IDS_PER_BUCKET = 1 << 22
@@ -54,15 +55,25 @@ def merge_plays(
 
     Batches may come in any order and more than once. `ids_per_bucket` applies to a new table.
     Stored plays that the batch leaves alone are copied by the task that reads them, not shuffled.
+    The same pass sets aside the plays with several versions, and only those are read again.
     """
     table = play_table(spark, table_path, ids_per_bucket)
     batch = derive(_deliveries(spark, plays_path, since, until), first_received_at="received_at")
     buckets = table.buckets_of(batch)
     in_large_file = f"_metadata.file_size >= {SMALL_FILE_BYTES}"
     stored = derive(table.read(buckets, batch.schema), _stays=in_large_file)
-    merged = merge_versions(stored.unionByName(derive(batch, _stays="false")), _stays="false")
-    moved, kept = (merged.where(which).drop("_stays") for which in ("NOT _stays", "_stays"))
-    table.replaced(buckets, moved, kept).commit()
+    plays = stored.unionByName(derive(batch, _stays="false"))
+    if all(size_in_bytes(spark, folder) < SMALL_FILE_BYTES for folder in table.folders(buckets)):
+        # There is nothing to copy, and a second part would only double the small files.
+        table.replaced(buckets, merge_versions(plays.drop("_stays"))).commit()
+        return
+    part = table.new_part()
+
+    def store_lone(marked: DataFrame, is_repeated: str) -> DataFrame:
+        moved, kept = (marked.where(which).drop("_stays") for which in ("NOT _stays", "_stays"))
+        return table.write_settled(part, moved, kept, pending=is_repeated)
+
+    table.replaced(buckets, merge_versions(plays, store_lone), settled=[part]).commit()
 
 
 def _rebuild(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hashmark.functions.quoting import identifier
 from hashmark.operators.frames import aggregate, derive, require_columns
-from hashmark.operators.prefilter import narrow_to, reduce_repeats
+from hashmark.operators.prefilter import StoreLone, narrow_to, reduce_repeats
 from hashmark.schemas import PLAY_VERSION_KEY, TEAM_GAME_KEY
 
 
@@ -22,14 +22,14 @@ def current_plays(plays: DataFrame) -> DataFrame:
     return reduce_repeats(plays, ["play_id"], _latest_version)
 
 
-def merge_versions(plays: DataFrame, **also: str) -> DataFrame:
+def merge_versions(plays: DataFrame, store_lone: StoreLone | None = None) -> DataFrame:
     """Like `current_plays`, keeping each play's earliest `first_received_at`.
 
     Accepts its own output, so batches can be merged in any order and any number of times.
-    `also` names other columns with their own aggregate, as SQL, for the plays that get shuffled.
+    `store_lone` takes over the plays that need no merging, as in `reduce_repeats`.
     """
-    reduce = partial(_latest_version, first_received_at="min(first_received_at)", **also)
-    return reduce_repeats(plays, ["play_id"], reduce)
+    reduce = partial(_latest_version, first_received_at="min(first_received_at)")
+    return reduce_repeats(plays, ["play_id"], reduce, store_lone)
 
 
 def changed_plays(stored: DataFrame, delivery: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ from hashmark.workspace import Stage, stage
 # At most four million words of 64 bits; only words with a set bit are stored and sent.
 SIEVE_BITS = 1 << 28
 
+# Given rows and the name of a flag, stores the rows that lack the flag and returns the others.
+StoreLone = Callable[[DataFrame, str], DataFrame]
+
 
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(identifier, keys))})"
@@ -98,8 +101,19 @@ def narrow_to_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def reduce_repeats(
-    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    store_lone: StoreLone | None = None,
 ) -> DataFrame:
-    """The same as `reduce(rows)`, for a reduction by `keys` that leaves a lone row as it is."""
+    """The same as `reduce(rows)`, for a reduction by `keys` that leaves a lone row as it is.
+
+    Whole rows are read twice, for the lone ones and for the others. With `store_lone` they are
+    read once, and the result leaves out the rows that it has stored.
+    """
+    if store_lone:
+        repeats = Sieve.of_repeats(rows, keys, SIEVE_BITS, keep=lambda words: words)
+        others = store_lone(repeats.mark(rows, "_caught"), "_caught")
+        return reduce(others).to(others.schema)
     repeats = Sieve.of_repeats(rows, keys, SIEVE_BITS)
     return repeats.passed(rows).unionByName(stage(reduce(repeats.caught(rows))))

@@ -1,6 +1,6 @@
 """Stored tables of which a change reads and rewrites only the buckets that it touches.
 
-Each change writes its buckets to a new folder, and then a small commit file that lists the folders
+Each change writes its buckets to new folders, and then a small commit file that lists the folders
 of all buckets. Until that file is there, readers get the previous state. A table has one writer.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hashmark.operators.frames import derive
-from hashmark.sources.storage import child_names, read_json, write_json, write_partitioned
+from hashmark.sources.storage import child_names, exists, read_json, write_json, write_partitioned
 from hashmark.workspace import collect_bounded
 
 COMMITS = "_commits"
@@ -20,6 +20,8 @@ MAX_BUCKETS = 1 << 16
 MAX_PARTS = 8
 
 _LABEL = "table_bucket"
+# The label of rows that a change has yet to work on. No commit lists their folder.
+_PENDING = "pending"
 
 
 @dataclass(frozen=True)
@@ -59,36 +61,53 @@ class BucketTable:
         newest = {bucket: int(parts[-1].partition("-")[0]) for bucket, parts in self.parts.items()}
         return [bucket for bucket, written in newest.items() if written > version]
 
+    def folders(self, buckets: Iterable[str] | None = None) -> list[str]:
+        """The paths that hold the rows of some buckets or of all."""
+        return [
+            f"{self.path}/{part}/{_LABEL}={bucket}"
+            for bucket in (self.parts if buckets is None else sorted(set(buckets)))
+            for part in self.parts.get(bucket, ())
+        ]
+
     def read(
         self, buckets: Iterable[str] | None = None, if_new: StructType | None = None
     ) -> DataFrame:
         """The rows of some buckets or of all. A new table needs the schema `if_new`."""
         if self.schema is None and if_new is None:
             raise FileNotFoundError(f"Nothing has been stored in {self.path}.")
-        folders = [
-            f"{self.path}/{part}/{_LABEL}={bucket}"
-            for bucket in (self.parts if buckets is None else sorted(set(buckets)))
-            for part in self.parts.get(bucket, ())
-        ]
         schema = StructType.fromJson(self.schema) if self.schema else if_new
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*self.folders(buckets))
 
-    def replaced(
-        self, buckets: Iterable[str], rows: DataFrame, kept: DataFrame | None = None
-    ) -> "BucketTable":
-        """The uncommitted state with these buckets emptied and `rows` and `kept` added.
+    def new_part(self) -> str:
+        """An unused name for a part of the next state."""
+        return f"{self.version + 1:012d}-{uuid.uuid4().hex[:8]}"
 
-        `kept` are rows as read from this table. They lie by bucket already and are not shuffled.
+    def write_settled(self, part: str, rows: DataFrame, kept: DataFrame, pending: str) -> DataFrame:
+        """Write `rows` and `kept` to a new part, but return those that have the flag `pending`.
+
+        The same pass sets them aside, so using them does not read the input again. `kept` are rows
+        as read from this table. They lie by bucket already and are not shuffled.
         """
-        part = f"{self.version + 1:012d}-{uuid.uuid4().hex[:8]}"
-        labelled = derive(rows, **{_LABEL: self.bucket}).hint("rebalance", _LABEL)
-        if kept is not None:
-            labelled = labelled.unionByName(derive(kept, **{_LABEL: self.bucket}))
+        label = {_LABEL: f"if({pending}, '{_PENDING}', {self.bucket})"}
+        moved = derive(rows, **label).drop(pending).hint("rebalance", _LABEL)
+        labelled = moved.unionByName(derive(kept, **label).drop(pending))
         write_partitioned(labelled, f"{self.path}/{part}", _LABEL)
+        aside = f"{self.path}/{part}/{_LABEL}={_PENDING}"
+        folders = [aside] if exists(self.spark, aside) else []
+        return self.spark.read.schema(rows.drop(pending).schema).parquet(*folders)
+
+    def replaced(
+        self, buckets: Iterable[str], rows: DataFrame, settled: Sequence[str] = ()
+    ) -> "BucketTable":
+        """The uncommitted state with these buckets emptied and `rows` and `settled` parts added."""
+        own_part = self.new_part()
+        labelled = derive(rows, **{_LABEL: self.bucket}).hint("rebalance", _LABEL)
+        write_partitioned(labelled, f"{self.path}/{own_part}", _LABEL)
         parts = {bucket: self.parts[bucket] for bucket in self.parts.keys() - set(buckets)}
-        for name in child_names(self.spark, f"{self.path}/{part}"):
-            bucket = name.removeprefix(f"{_LABEL}=")
-            parts[bucket] = [*parts.get(bucket, ()), part]
+        for part in (*settled, own_part):
+            names = child_names(self.spark, f"{self.path}/{part}")
+            for bucket in {name.removeprefix(f"{_LABEL}=") for name in names} - {_PENDING}:
+                parts[bucket] = [*parts.get(bucket, ()), part]
         return replace(self, version=self.version + 1, schema=rows.schema.jsonValue(), parts=parts)
 
     def appended(self, rows: DataFrame) -> "BucketTable":

@@ -46,3 +46,9 @@ def shuffled_bytes(events: list[dict]) -> int:
     """The bytes that all tasks wrote to shuffles."""
     tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
     return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
+def rows_read(events: list[dict]) -> int:
+    """The rows that all tasks read from files."""
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)

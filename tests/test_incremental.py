@@ -20,7 +20,7 @@ from hashmark.sources.registry import ModelRegistry
 from hashmark.sources.storage import table_path
 from tests.awkward_tables import as_arrow, play
 from tests.comparison import assert_same_rows
-from tests.event_log import logged_events, shuffled_bytes
+from tests.event_log import logged_events, rows_read, shuffled_bytes
 
 LATER = datetime(2025, 11, 2, tzinfo=UTC)
 
@@ -81,6 +81,57 @@ def test_a_merge_does_not_shuffle_the_stored_plays_that_it_leaves_alone(spark, d
     assert_same_rows(merged.collect(), whole.collect())
 
 
+def test_a_merge_reads_stored_plays_once_for_their_ids_and_once_whole(spark, deliver, tmp_path):
+    table, random = f"{tmp_path}/plays", Random(0)
+    # The texts are made up for the test, so that they do not compress.
+    plays = [play(number, epa=1, play_text=random.randbytes(1000).hex()) for number in range(2000)]
+    incremental.merge_plays(spark, deliver("first", plays), table)
+    with logged_events(spark, tmp_path) as events:
+        incremental.merge_plays(spark, deliver("one", [play(35, epa=7, received_at=LATER)]), table)
+    assert len(plays) < rows_read(events) < 2.1 * len(plays)
+    assert read_dataset(spark, table).selectExpr("count(*)", "sum(epa)").first() == (2000, 2006)
+
+
+@pytest.mark.parametrize("small_file_bytes", [0, incremental.SMALL_FILE_BYTES])
+def test_odd_plays_merge_alike_in_large_and_small_files(
+    spark, tmp_path, monkeypatch, small_file_bytes
+):
+    monkeypatch.setattr(incremental, "SMALL_FILE_BYTES", small_file_bytes)
+    batches = [
+        [("a", 1, 5), ("b", 2, 5), ("c", None, 5), ("d", 3, None), ("e", 14, 5)],
+        [(None, 1, 6), ("older", 2, 4), ("f", None, 7), ("e", 14, 5), *[("g", 25, 5)] * 2],
+        [("h", 6, 8)],
+        [],
+    ]
+    for number, batch in enumerate(batches):
+        plays = spark.createDataFrame(batch, "note string, play_id bigint, received_at bigint")
+        plays.coalesce(1).write.parquet(f"{tmp_path}/{number}")
+        incremental.merge_plays(spark, f"{tmp_path}/{number}", f"{tmp_path}/t", ids_per_bucket=10)
+    merged = read_dataset(spark, f"{tmp_path}/t")
+    assert merged.columns == ["note", "play_id", "received_at", "first_received_at"]
+    corrected = [(None, 1, 6, 5), ("b", 2, 5, 4), ("f", None, 7, 5)]
+    unchanged = [("d", 3, None, None), ("e", 14, 5, 5), ("g", 25, 5, 5), ("h", 6, 8, 8)]
+    assert_same_rows(merged.collect(), corrected + unchanged)
+
+
+def test_a_merge_stopped_between_its_writes_leaves_the_previous_plays(
+    spark, deliver, tmp_path, monkeypatch
+):
+    def stopping(*arguments, **options):
+        raise InterruptedError
+
+    monkeypatch.setattr(incremental, "SMALL_FILE_BYTES", 0)
+    table = f"{tmp_path}/plays"
+    changes = deliver("changes", [play(number, epa=7, received_at=LATER) for number in (35, 100)])
+    incremental.merge_plays(spark, deliver("all", ten_weeks()), table)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(BucketTable, "replaced", stopping)
+        incremental.merge_plays(spark, changes, table)
+    assert read_dataset(spark, table).selectExpr("count(*)", "sum(epa)").first() == (100, 100)
+    incremental.merge_plays(spark, changes, table)
+    assert read_dataset(spark, table).selectExpr("count(*)", "sum(epa)").first() == (101, 113)
+
+
 def test_a_moved_play_refreshes_only_the_two_games_concerned(spark, deliver, tmp_path, files_read):
     table = f"{tmp_path}/features"
     incremental.refresh_features(spark, deliver("all", ten_weeks()), table, ids_per_bucket=10)
