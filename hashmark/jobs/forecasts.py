Put game spreads on team rows with one shuffle

Symptom: compute_spreads shuffled 131 MB for 0.02 GB of input.
Evidence: Aggregating games and joining them back by salt took three shuffles and 77 MB, though a game has about two rows. The checkpoint also made the join before it carry two unused columns.
Fix: Ordinary games get their values from one window over just the needed columns. Games with more than a task's share of the rows are found by a bounded count and keep the salted join. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 498 -> 443 s, shuffle 1.47 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.26 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 168 -> 126 MB; at 6 GB of input CPU 1642 -> 1211 s, shuffle 8.83 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.53 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 425 -> 332 s, shuffle 1.12 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.21 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -37,6 +37,7 @@ def save_forecast_spreads(
     require_columns(features, [*TEAM_GAME_KEY, *FINAL_SCORES])
     is_home = f"{home_indicator(features.columns)} AS is_home"
     results = features.selectExpr(*TEAM_GAME_KEY, *FINAL_SCORES, is_home)
-    matched = checkpoint(matched_forecasts(read_dataset(spark, forecasts_path), results))
-    spreads = with_game_spreads(matched, ["forecaster", "game_id"])
+    matched = matched_forecasts(read_dataset(spark, forecasts_path), results)
+    needed = checkpoint(matched.select(*FORECAST_KEY, "predicted_points", *FINAL_SCORES, "is_home"))
+    spreads = with_game_spreads(needed, ["forecaster", "game_id"])
     return publish(spreads.select(*FORECAST_KEY, "predicted_points", *GAME_VALUES), output_path)

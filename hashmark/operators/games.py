@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from hashmark.functions.games import home_indicator, own_points
+from hashmark.functions.quoting import identifier
 from hashmark.operators.frames import aggregate, derive, require_columns
+from hashmark.operators.joins import split_hot_keys
 from hashmark.schemas import FINAL_SCORES, SCORE_COLUMNS, TARGET, TEAM_GAME_KEY
 
 # The rows of one game are spread over up to this many tasks when game values are joined back.
@@ -20,6 +23,7 @@ GAME_VALUES = {
     "actual_total": "bigint(final_home_score) + final_away_score",
     "prediction_error": "predicted_spread - actual_spread",
 }
+_NAMED_GAME_VALUES = [f"{sql} AS {name}" for name, sql in GAME_VALUES.items()]
 _GREATEST_SCORES = {score: f"max({score})" for score in FINAL_SCORES}
 HAS_BOTH_SIDES = "home IS NOT NULL AND away IS NOT NULL"
 
@@ -38,6 +42,14 @@ def with_target(features: DataFrame) -> DataFrame:
     return targeted.drop(*SCORE_COLUMNS)
 
 
+def _side_aggregates(rows: DataFrame, value: str) -> dict[str, str]:
+    is_home = home_indicator(rows.columns)
+    return {
+        "home": f"min_by({value}, CASE WHEN {is_home} = 1 THEN posteam END)",
+        "away": f"min_by({value}, CASE WHEN {is_home} = 0 THEN posteam END)",
+    }
+
+
 def game_sides(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], /, **aggregates: str
 ) -> DataFrame:
@@ -46,21 +58,14 @@ def game_sides(
     A side that several rows claim goes to the least team name; one without a row is null.
     """
     require_columns(rows, [*keys, "posteam", *columns])
-    is_home = home_indicator(rows.columns)
     side = f"struct({', '.join(['posteam', *columns])})"
-    return aggregate(
-        rows,
-        keys,
-        home=f"min_by({side}, CASE WHEN {is_home} = 1 THEN posteam END)",
-        away=f"min_by({side}, CASE WHEN {is_home} = 0 THEN posteam END)",
-        **aggregates,
-    )
+    return aggregate(rows, keys, **_side_aggregates(rows, side), **aggregates)
 
 
 def _game_values(scored: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     require_columns(scored, FINAL_SCORES)
     games = game_sides(scored, keys, ["predicted_points"], **_GREATEST_SCORES, **aggregates)
-    return games.selectExpr("*", *(f"{sql} AS {name}" for name, sql in GAME_VALUES.items()))
+    return games.selectExpr("*", *_NAMED_GAME_VALUES)
 
 
 def game_spreads(scored: DataFrame, keys: Sequence[str] = ("game_id",)) -> DataFrame:
@@ -70,17 +75,43 @@ def game_spreads(scored: DataFrame, keys: Sequence[str] = ("game_id",)) -> DataF
     return games.selectExpr(*keys, *teams, *GAME_VALUES)
 
 
+def _spreads_by_join(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The join back is salted by team. A game is repeated only for the salts that its rows have."""
+    salted = derive(scored, _salt=f"pmod(hash(posteam), {GAME_SALTS})")
+    games = _game_values(salted, keys, salts="collect_set(_salt)")
+    repeated = games.selectExpr(*keys, *GAME_VALUES, "explode(salts) AS _salt")
+    return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+
+
+def _spreads_by_window(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As in a join, a row with a null key belongs to no game."""
+    is_keyed = F.expr(" AND ".join(f"{identifier(key)} IS NOT NULL" for key in keys))
+
+    def over_game(sql: str) -> Column:
+        return F.expr(sql).over(Window.partitionBy(*keys))
+
+    sides = (
+        F.struct(over_game(sql).alias("predicted_points")).alias(side)
+        for side, sql in _side_aggregates(scored, "predicted_points").items()
+    )
+    scores = (over_game(sql).alias(score) for score, sql in _GREATEST_SCORES.items())
+    # Left to the window, the shuffle would also carry the arguments of its aggregates.
+    rows = scored.repartition(*keys)
+    rows = rows.withColumn("_game", F.when(is_keyed, F.struct(*sides, *scores)))
+    # A row's own scores have the same names as those of its game.
+    games = rows.selectExpr("struct(*) AS _row", "_game.*")
+    return games.selectExpr("_row.*", *_NAMED_GAME_VALUES).drop("_game")
+
+
 def with_game_spreads(scored: DataFrame, keys: Sequence[str] = ("game_id",)) -> DataFrame:
     """Put each game's predicted and actual spread and total on all of its team rows.
 
-    The join back is salted by team. A game is repeated only for the salts that its rows have, so
-    an ordinary game costs two rows and a game id shared by very many rows is spread over tasks.
+    The keys are counted first, so `scored` should be cheap to read again. Ordinary games then take
+    one shuffle, for a window. A game id shared by very many rows is spread over tasks by a join.
     """
-    require_columns(scored, ["posteam"])
-    salted = derive(scored.drop(*GAME_VALUES), _salt=f"pmod(hash(posteam), {GAME_SALTS})")
-    games = _game_values(salted, keys, salts="collect_set(_salt)")
-    repeated = games.selectExpr(*keys, *GAME_VALUES, "explode(salts) AS _salt")
-    return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+    require_columns(scored, [*keys, "posteam"])
+    ordinary, crowded = split_hot_keys(scored.drop(*GAME_VALUES), keys)
+    return _spreads_by_join(crowded, keys).unionByName(_spreads_by_window(ordinary, keys))
 
 
 def paired_predictions(scored: DataFrame, keys: Sequence[str] = ("game_id",)) -> DataFrame:

@@ -11,6 +11,8 @@ from hashmark.workspace import literal_frame
 
 # A key with fewer rows is not worth splitting, however small the table.
 MIN_ROWS_PER_PIECE = 256
+# So many that a slot without a hot key stays far below a task's share of the rows.
+SLOTS_PER_TASK = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -35,6 +37,19 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
     return [(key, math.ceil(count / share)) for key, count in largest.items() if count > share]
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of keys that one task can take whole, and all rows of the remaining keys.
+
+    Keys are counted by slots of their hash, so the count does not grow with their number, and the
+    few that share a slot with a hot key go with it. Without a hot key, the second reads nothing.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slotted = rows.withColumn("_slot", F.pmod(_hash(keys), F.lit(SLOTS_PER_TASK * tasks)))
+    hot_slots = [slot for slot, _ in _hot_keys(slotted, ["_slot"])]
+    is_hot = _hash(["_slot"]).isin(hot_slots) if hot_slots else F.lit(False)
+    return slotted.where(~is_hot).drop("_slot"), slotted.where(is_hot).drop("_slot")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -10,6 +10,7 @@ from hashmark.operators.evaluation import game_errors, season_errors, team_error
 from hashmark.operators.games import paired_predictions, with_game_spreads, with_target
 from hashmark.sources.datasets import read_dataset
 from hashmark.sources.storage import table_path
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -59,6 +60,49 @@ def test_a_game_id_shared_by_thousands_of_rows_keeps_them_all(spark):
     assert spreads.collect() == [(3, 4999, 5000)]
 
 
+def test_ordinary_games_get_their_spreads_in_one_shuffle(scored, capsys):
+    with_game_spreads(scored).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert "Join" not in plan
+
+
+def test_a_crowded_game_is_spread_over_tasks_beside_ordinary_ones(never_broadcasting):
+    rows = never_broadcasting.range(6000).selectExpr(
+        *("string(if(id < 3000, 0, id div 2)) AS game_id", "lpad(id, 4, '0') AS posteam"),
+        *("id % 2 AS is_home", "7 AS final_home_score", "0 AS final_away_score"),
+        "id * 3D AS predicted_points",
+    )
+    spreads = with_game_spreads(rows).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert [(row.predicted_spread, row.actual_spread) for row in spreads] == [(3, 7)] * 6000
+    assert len({row.task for row in spreads if row.game_id == "0"}) > 1
+
+
+@pytest.mark.parametrize("crowded_game", ["no game", "g1", "g2", None])
+def test_odd_games_get_the_same_spreads_crowded_or_not(spark, scored, crowded_game):
+    first, second, unknown = (9.0, 4.0, 5.0, 13.0, 10, 50, -5.0), (None, 2.0), [None] * 5
+    cases = [
+        (("g1", "OWL", 1, 24, None, 27.0), first),
+        (("g1", "ELK", 1, None, 17, 9.0), first),
+        (("g1", "YAK", 0, 24, 17, 4.0), first),
+        (("g1", "ANT", None, 30, 17, 1.0), first),
+        (("g1", None, 0, 24, 20, 3.0), first),
+        (("g2", "ELK", 1, None, 3, None), (*second, *unknown)),
+        (("g2", "OWL", 1, None, 3, 8.0), (*second, *unknown)),
+        (("g2", "YAK", 0, None, 3, 2.0), (*second, *unknown)),
+        (("g3", "OWL", 1, 7, 3, 6.0), (6.0, None, None, None, 4, 10, None)),
+        ((None, "OWL", 1, 7, 3, 6.0), (None, None, *unknown)),
+        ((None, "ELK", 0, 7, 3, 5.0), (None, None, *unknown)),
+    ]
+    cases += [case for case in cases if case[0][0] == crowded_game] * 200
+    spreads = with_game_spreads(spark.createDataFrame([row for row, _ in cases], scored.schema))
+    assert_same_rows(spreads.collect(), [(*row, *values) for row, values in cases])
+
+
+def test_no_rows_give_no_spreads(scored):
+    assert with_game_spreads(scored.where("false")).collect() == []
+
+
 @pytest.mark.parametrize("column", ["game_id", "final_away_score", "is_home", "predicted_points"])
 def test_spreads_need_their_columns(scored, column):
     with pytest.raises(SchemaError, match=column):
