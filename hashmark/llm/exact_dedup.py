Fit language references without shuffling the vocabulary

Symptom: quality_verdicts shuffled 105 MB for 0.10 GB of documents, all of it while fitting references.
Fix: Only words common in the texts' openings are counted by name, the rest by hash slot; slots that could hide a common word are counted again, so references stay exact. The survivors among copies are stored once for all passes.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 661 -> 683 s, shuffle 0.48 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.74 GB, longest task 23 -> 29 s, peak JVM execution memory of a task 102 -> 72 MB; at 6 GB of input CPU 4994 -> 4496 s, shuffle 3.91 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 36.32 -> 37.38 GB, longest task 79 -> 65 s, peak JVM execution memory of a task 217 -> 102 MB; with hot keys, at 0.6 GB of input CPU 473 -> 457 s, shuffle 0.18 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.28 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 85 -> 72 MB.

@@ -14,7 +14,7 @@ from hashmark.llm.texts import ids_and_texts, with_original
 from hashmark.operators.frames import aggregate, derive
 from hashmark.operators.joins import join_lookup
 from hashmark.operators.prefilter import SIEVE_BITS, Sieve
-from hashmark.workspace import stage, temporary_tables
+from hashmark.workspace import Stage, stage, temporary_tables
 
 PREFIX_CHARS = 256
 
@@ -79,8 +79,11 @@ class ExactDuplicates:
         alone = hashed.where("digest IS NULL")
         return grouped.union(alone.selectExpr("doc_id", "doc_id", "1L", "true", *restored))
 
-    def distinct(self) -> DataFrame:
-        """The rows that stay, unchanged. Ties in text and id are decided by the other columns."""
+    def distinct(self, keep: Stage | None = None) -> DataFrame:
+        """The rows that stay, unchanged. Ties in text and id are decided by the other columns.
+
+        For a result that is read several times, `keep` stores the part that takes a shuffle.
+        """
         rows = derive(with_original(self._docs), **self._head)
         suspects = self._same_head.caught(rows).selectExpr(
             f"{FULL_HASH} AS digest",
@@ -88,9 +91,11 @@ class ExactDuplicates:
             "original",
         )
         winners = aggregate(suspects, ["digest"], original="max_by(original, merit)")
-        return self._same_head.passed(rows).select("original.*").union(winners.select("original.*"))
+        winners = winners.select("original.*")
+        alone = self._same_head.passed(rows).select("original.*")
+        return alone.union(keep(winners) if keep else winners)
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, keep: Stage | None = None) -> DataFrame:
     """Of each group of identical texts, the row with the largest id; see `ExactDuplicates`."""
-    return ExactDuplicates(docs).distinct()
+    return ExactDuplicates(docs).distinct(keep)

@@ -9,17 +9,23 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hashmark.functions.quoting import text_literal
 from hashmark.llm.exact_dedup import drop_exact_duplicates
 from hashmark.llm.texts import WORDS, bind, constant, ids_and_texts, with_original
 from hashmark.operators.frames import aggregate, derive, top_per_key
-from hashmark.workspace import collect_bounded, temporary_tables
+from hashmark.workspace import Stage, collect_bounded, temporary_tables
 
 MAX_LANGUAGES = 2_000
 
+# These four decide what finding the common words costs, never which are found.
+OPENING_WORDS = 8
+LONGEST_GUESS = 32
+GUESSES_PER_WORD = 10
+WORD_SLOTS = 4096
+
 # After a to z and white space, the classes are these and then one for all remaining symbols.
 # Digits count with punctuation, so that a date or a phone number is nothing new to a language.
 CHARACTER_CLASSES = {
@@ -72,6 +78,10 @@ def _total(values: str, zero: str = "0D") -> str:
     return f"aggregate({values}, {zero}, (total, value) -> total + value)"
 
 
+def _is_among(words: Iterable[str]) -> str:
+    return f"word IN ({', '.join(map(text_literal, sorted(words) or ['']))})"
+
+
 def _count_marks(characters: str) -> str:
     return f"length(regexp_replace(marks, {text_literal(f'[^{characters}]+')}, ''))"
 
@@ -141,8 +151,7 @@ def jensen_shannon(first: str, second: str) -> str:
 
 def _with_word_shares(rows: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     """Add `found`, a map from each word of the vocabulary that a text has to its share there."""
-    is_common = f"word IN ({', '.join(map(text_literal, sorted(vocabulary) or ['']))})"
-    rows = bind(rows, common=f"filter(words, word -> {is_common})")
+    rows = bind(rows, common=f"filter(words, word -> {_is_among(vocabulary)})")
     # Once sorted and joined, a common word is one run, whose length tells how often it occurs.
     joined = "concat(' ', array_join(sort_array(common), '  '), ' ')"
     rows = bind(rows, runs=f"regexp_extract_all({joined}, r'( [^ ]+ )\\1*+', 0)")
@@ -208,14 +217,8 @@ def _judged(rows: DataFrame, references: Sequence[Reference], limits: Limits) ->
     )
 
 
-def fit_references(docs: DataFrame, n_common: int = 20, min_documents: int = 10) -> list[Reference]:
-    """A reference for each `lang` with at least `min_documents` different texts that have words.
-
-    The texts need not be clean: copies count once, and the class shares are medians. Common words
-    are letters alone, as written. A null or absent `lang` is one more language. No texts give no
-    references.
-    """
-    texts = drop_exact_duplicates(ids_and_texts(docs, _lang(docs)))
+def _class_profiles(texts: DataFrame, min_documents: int) -> list[Row]:
+    """The median class `shares` of each language with enough texts."""
     # Rounded shares have few values, which bounds the memory of an exact median.
     medians = (f"median(round(class_shares[{number}], 3))" for number in range(N_CLASSES))
     languages = aggregate(
@@ -224,17 +227,72 @@ def fit_references(docs: DataFrame, n_common: int = 20, min_documents: int = 10)
         n_documents="count(*)",
         shares=f"array({', '.join(medians)})",
     ).where(f"n_documents >= {min_documents:d}")
-    profiles = collect_bounded(languages, MAX_LANGUAGES, "languages")
-    fitted = constant([row.lang for row in profiles], "array<string>")
-    own_texts = texts.where(f"exists({fitted}, one -> one <=> lang)")
-    words = own_texts.selectExpr("lang", f"explode({WORDS}) AS word")
-    counts = aggregate(words, ["lang", "word"], n="count(*)")
-    could_be_common = r"if(n > 1 AND word RLIKE '^[\\p{L}\\p{M}]+$', word, NULL)"
+    return collect_bounded(languages, MAX_LANGUAGES, "languages")
+
+
+def _words_in(texts: DataFrame, langs: Sequence[str | None]) -> DataFrame:
+    own_texts = texts.where(f"exists({constant(langs, 'array<string>')}, one -> one <=> lang)")
+    return own_texts.selectExpr("lang", f"explode({WORDS}) AS word")
+
+
+def _commonest(counts: DataFrame, n_common: int) -> DataFrame:
+    named = counts.where(r"n > 1 AND word RLIKE '^[\\p{L}\\p{M}]+$'")
+    return top_per_key(named, ["lang"], [F.desc("n"), "word"], n_common)
+
+
+def _likely_words(
+    texts: DataFrame, langs: Sequence[str | None], n_each: int, keep: Stage
+) -> set[str]:
+    """Each language's commonest words in the openings of its texts, dashes and the like too."""
+    openings = derive(texts, text=f"substring_index(text, ' ', {OPENING_WORDS})")
+    counts = aggregate(_words_in(openings, langs), ["lang", "word"], n="count(*)")
+    repeated = keep(counts.where(f"n > 1 AND length(word) <= {LONGEST_GUESS}"))
+    likely = top_per_key(repeated, ["lang"], [F.desc("n"), "word"], n_each)
+    return {row.word for row in likely.collect()}
+
+
+def _common_words(
+    texts: DataFrame, langs: Sequence[str | None], n_common: int, keep: Stage
+) -> tuple[dict[str | None, int], list[Row]]:
+    """Each language's number of words, and exactly its most common ones with their counts.
+
+    Rare words are most of a vocabulary, so only likely words are counted by name, and all others
+    by slots of their hash. No word occurs more often than its slot, so a common word that the guess
+    missed lies in a slot that reaches the last common word. Such slots are counted again by name.
+    """
+    likely = _likely_words(texts, langs, GUESSES_PER_WORD * n_common, keep)
+    slot = f"if({_is_among(likely)}, NULL, pmod(hash(word), {WORD_SLOTS}))"
+    words = derive(derive(_words_in(texts, langs), slot=slot), word="if(slot IS NULL, word, NULL)")
+    counts = keep(aggregate(words, ["lang", "word", "slot"], n="count(*)"))
+    n_words = dict(aggregate(counts, ["lang"], n="sum(n)").collect())
+
+    last = _commonest(counts, n_common).where(f"rank_no = {n_common:d}")
+    bars = last.selectExpr("lang AS bar_lang", "n AS bar")
+    slots = counts.where("slot IS NOT NULL").join(bars, F.expr("lang <=> bar_lang"), "left")
+    heavy = aggregate(
+        slots.where("n > 1 AND n >= coalesce(bar, 0)"),
+        [],
+        langs="collect_set(struct(lang)).lang",
+        slots="collect_set(slot)",
+    ).first()
+    if heavy.slots:
+        missed = derive(_words_in(texts, heavy.langs), slot=slot)
+        missed = missed.where(F.col("slot").isin(heavy.slots))
+        counts = counts.union(aggregate(missed, ["lang", "word", "slot"], n="count(*)"))
+    return n_words, _commonest(counts, n_common).collect()
+
+
+def fit_references(docs: DataFrame, n_common: int = 20, min_documents: int = 10) -> list[Reference]:
+    """A reference for each `lang` with at least `min_documents` different texts that have words.
+
+    The texts need not be clean: copies count once, and the class shares are medians. Common words
+    are letters alone, as written. A null or absent `lang` is one more language. No texts give no
+    references.
+    """
     with temporary_tables(docs.sparkSession) as keep:
-        counts = keep(aggregate(derive(counts, word=could_be_common), ["lang", "word"], n="sum(n)"))
-        n_words = dict(aggregate(counts, ["lang"], n="sum(n)").collect())
-        named = counts.dropna(subset="word")
-        top_words = top_per_key(named, ["lang"], [F.desc("n"), "word"], n_common).collect()
+        texts = drop_exact_duplicates(ids_and_texts(docs, _lang(docs)), keep)
+        profiles = _class_profiles(texts, min_documents)
+        n_words, top_words = _common_words(texts, [row.lang for row in profiles], n_common, keep)
 
     def reference(lang: str | None, shares: list[float]) -> Reference:
         ranked = sorted((row.rank_no, row.word, row.n) for row in top_words if row.lang == lang)

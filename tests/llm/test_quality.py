@@ -2,14 +2,18 @@
 
 import unicodedata
 from collections import Counter
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
+from hashmark.llm import quality_rules
 from hashmark.llm.quality_classifier import QualityModel, text_statistics
 from hashmark.llm.quality_rules import drop_low_quality, fit_references, judge_quality
 from hashmark.workspace import small_frame, stage
 from tests.comparison import assert_same_rows
+from tests.event_log import logged_events, shuffled_bytes
 from tests.llm.corpus import COMMON, documents, odd_documents, prose, words_of
 
 # Made-up ways of ruining a text, with the rule that should catch each.
@@ -98,6 +102,36 @@ def test_distances_are_jensen_shannon_distances(spark, references):
     assert row.word_distance == pytest.approx(jensen_shannon(histogram, english.word_shares))
 
 
+def test_fitting_does_not_shuffle_the_rare_words(spark, tmp_path):
+    random = Random(0)
+    # The words are made up for the test, so that nearly all occur once.
+    rare = ["".join(random.choices(ascii_lowercase, k=12)) for _ in range(100_000)]
+    rows = [(n, " the ".join(rare[n::20]), "en") for n in range(20)]
+    docs = stage(documents(spark, rows, 1))
+    with logged_events(spark, tmp_path) as events:
+        (english,) = fit_references(docs, n_common=1)
+    assert (english.words, english.word_shares[0]) == (["the"], 99_980 / 199_980)
+    assert 0 < shuffled_bytes(events) < sum(map(len, rare)) / 10
+
+
+@pytest.mark.parametrize("n_slots", [1, 4096])
+def test_common_words_are_exact_wherever_they_stand(spark, monkeypatch, n_slots):
+    monkeypatch.setattr(quality_rules, "WORD_SLOTS", n_slots)
+    # Made-up texts: words that no opening has beat or tie with those that all have.
+    late = [(n, f"b c d e f g h i {n} a late late x! x! x!", "xx") for n in range(5)]
+    sparse = [(None, f"{n} 1 2 3 4 5 6 7 8 twice {'ab'[n]}", "yy") for n in range(2)]
+    unnamed = [(7, "0 " * 8 + "end " * 5000, None)]
+    rows = [row[:3] for row in odd_documents()] + 2 * late + sparse + unnamed
+    references = fit_references(stage(documents(spark, rows)), n_common=3, min_documents=2)
+    assert [reference.lang for reference in references] == ["en", "xx", "yy", None]
+    for reference in references:
+        texts = {text for _, text, lang in rows if lang == reference.lang}
+        counts = Counter(word for text in texts for word in words_of(text))
+        ranked = sorted((-n, word) for word, n in counts.items() if n > 1 and word.isalpha())[:3]
+        assert reference.words == [word for _, word in ranked]
+        assert reference.word_shares[:-1] == [-n / counts.total() for n, _ in ranked]
+
+
 def labels(spark, rows):
     return small_frame(spark, rows, "doc_id bigint, label int")
 
